@@ -1,0 +1,22 @@
+"""Arithmetic on short numeric arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playlake.functions.columns import ColumnOrName
+
+
+def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def unit(vector: ColumnOrName) -> Column:
+    """The vector scaled to length one; a zero vector stays as it is."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: F.when(squares > 0, value / F.sqrt(squares)).otherwise(0.0)),
+    )

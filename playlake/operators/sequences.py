@@ -1,13 +1,13 @@
 """Window functions for ordered groups that are too large for one task.
 
 The caller names a ``section`` column that cuts each group into consecutive stretches of its order,
-such as the hour of an event's time. Sections are processed in parallel, and only a row or two per
+such as the hour of an event's time. Sections are processed in parallel, and only a few rows per
 section come together to carry the result across the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,36 +16,28 @@ from playlake.functions.columns import ColumnOrName, or_zero
 from playlake.operators.joins import lookup
 
 
-def with_next(
-    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: str, name: str
+def with_neighbours(
+    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: str, offsets: Mapping[str, int]
 ) -> DataFrame:
-    """Add the column ``name``: ``value`` of the group's next row, or null on its last row."""
-    return _with_neighbour(rows, group, section, order, value, name, step=1)
+    """Add ``value`` of nearby rows of the group, as ``lead`` and ``lag`` do.
 
-
-def with_previous(
-    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the column ``name``: ``value`` of the group's previous row, or null on its first row."""
-    return _with_neighbour(rows, group, section, order, value, name, step=-1)
-
-
-def _with_neighbour(
-    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: str, name: str, step: int
-) -> DataFrame:
+    ``offsets`` maps each new column to a distance: 1 is the next row and -1 the previous one.
+    """
+    reach = max(abs(offset) for offset in offsets.values())
     inside = Window.partitionBy(*group, section).orderBy(*order)
-    marked = rows.withColumns(
+    # Wrapped in a struct, a null value differs from a missing row.
+    wrapped = F.struct(value)
+    is_inner = F.lag(F.lit(True), reach).over(inside) & F.lead(F.lit(True), reach).over(inside)
+    local = rows.withColumns(
         {
-            name: F.lead(value, step).over(inside),
-            "_looks_out": F.lead(F.lit(True), step).over(inside).isNull(),
-            "_looked_at": F.lead(F.lit(True), -step).over(inside).isNull(),
+            "_inner_section": F.when(is_inner, F.col(section)),
+            **{name: F.lead(wrapped, offset).over(inside) for name, offset in offsets.items()},
         }
     )
-    # The end rows of a group's sections share one partition; inner rows keep to their section.
-    inner_section = F.when(~F.col("_looks_out") & ~F.col("_looked_at"), F.col(section))
-    across = Window.partitionBy(*group, inner_section).orderBy(*order)
-    neighbour = F.when(F.col("_looks_out"), F.lead(value, step).over(across)).otherwise(F.col(name))
-    return marked.withColumn(name, neighbour).drop("_looks_out", "_looked_at")
+    # The end rows of all sections of a group share one partition, where they find what they lack.
+    across = Window.partitionBy(*group, "_inner_section").orderBy(*order)
+    complete = {name: F.coalesce(name, F.lead(wrapped, offset).over(across))[value] for name, offset in offsets.items()}
+    return local.withColumns(complete).drop("_inner_section")
 
 
 def with_running_total(

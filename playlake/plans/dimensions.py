@@ -9,7 +9,7 @@ from playlake.functions import epoch
 from playlake.functions.columns import ColumnOrName
 from playlake.functions.text import is_filled
 from playlake.operators.ranking import keep_first
-from playlake.operators.sequences import with_next, with_previous, with_running_total
+from playlake.operators.sequences import with_neighbours, with_running_total
 from playlake.plans.plays import has_listener, has_time, plays
 
 USER_ATTRIBUTES = ("first_name", "last_name", "gender", "level")
@@ -34,15 +34,19 @@ def latest_play_first() -> list[ColumnOrName]:
     return [F.desc_nulls_last("last_played"), *USER_ATTRIBUTES]
 
 
-def users_as_last_seen(log: DataFrame) -> DataFrame:
-    """Everyone who played a song, with the attributes and the time of their latest play."""
+def user_versions(log: DataFrame) -> DataFrame:
+    """The user's attributes as each play shows them, with its time as ``last_played``."""
     versions = plays(log).select("userid", "firstname", "lastname", "gender", "level", epoch.instant("ts"))
-    return keep_first(versions.toDF("user_id", *USER_ATTRIBUTES, "last_played"), ["user_id"], latest_play_first())
+    return versions.toDF("user_id", *USER_ATTRIBUTES, "last_played")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    return keep_first(versions, ["user_id"], latest_play_first())
 
 
 def users(log: DataFrame) -> DataFrame:
     """Everyone who played a song, with their current name, gender and subscription level."""
-    return users_as_last_seen(log).drop("last_played")
+    return latest_versions(user_versions(log)).drop("last_played")
 
 
 def time(log: DataFrame) -> DataFrame:
@@ -99,10 +103,10 @@ def level_history(log: DataFrame) -> DataFrame:
     # Most events repeat the level before them. Dropping those hour by hour shrinks all later steps.
     in_hour = Window.partitionBy("user_id", "hour").orderBy("ts")
     possible_changes = levels.withColumn("level_before", F.lag("level").over(in_hour)).where(changed)
-    changes = with_previous(possible_changes, **timeline, value="level", name="level_before").where(changed)
+    changes = with_neighbours(possible_changes, **timeline, value="level", offsets={"level_before": -1}).where(changed)
 
     numbered = with_running_total(changes, **timeline, value=F.lit(1), name="version")
-    return with_next(numbered, **timeline, value="ts", name="next_ts").select(
+    return with_neighbours(numbered, **timeline, value="ts", offsets={"next_ts": 1}).select(
         "user_id",
         F.col("version").cast("int"),
         "level",

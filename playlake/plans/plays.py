@@ -83,7 +83,7 @@ def play_details(log: DataFrame, *extra: str) -> DataFrame:
     return plays(log).select(*fact_key(), "level", "location", F.col("useragent").alias("user_agent"), *TRACK, *extra)
 
 
-def with_year_and_month(rows: DataFrame) -> DataFrame:
-    """Add the partition columns of every table that is keyed on ``start_time``."""
-    millis = F.unix_millis("start_time")
+def with_year_and_month(rows: DataFrame, timestamp: str = "start_time") -> DataFrame:
+    """Add the partition columns of a table that is kept by the UTC month of a timestamp."""
+    millis = F.unix_millis(timestamp)
     return rows.withColumns({"year": epoch.year(millis), "month": epoch.month(millis)})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
-from playlake.operators.sequences import with_next
+from playlake.operators.sequences import with_neighbours
 from playlake.plans.matching import with_catalog_id
 from playlake.plans.plays import PLAY_KEY, SESSION, TRACK, session_plays
 
@@ -16,14 +18,18 @@ def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFra
     return with_catalog_id(session_plays(log).select(*PLAY_KEY, *TRACK), catalog, id_column)
 
 
-def with_next_in_session(rows: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
-    """Add ``value`` of the session's next row. Sessions are cut by the hour, so they can be of any length."""
+def with_later_rows(rows: DataFrame, order: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
+    """Add ``value`` of later rows of the session. Sessions are cut by the hour, so they can be of any length."""
     hourly = rows.withColumn("_hour", epoch.period("ts", epoch.HOUR_MS))
-    return with_next(hourly, SESSION, "_hour", order, value, name).drop("_hour")
+    return with_neighbours(hourly, SESSION, "_hour", order, value, offsets).drop("_hour")
+
 
+def transitions(items: DataFrame, id_column: str, reach: int = 1) -> DataFrame:
+    """How often, as ``weight``, ``dst`` comes at most ``reach`` plays after a different item ``src``.
 
-def transitions(items: DataFrame, id_column: str) -> DataFrame:
-    """How often, as ``weight``, the item ``dst`` directly follows a different item ``src`` in a session."""
-    steps = with_next_in_session(items.distinct(), ["ts", id_column], id_column, "dst")
-    moves = steps.where(F.col(id_column) != F.col("dst"))
-    return moves.groupBy(F.col(id_column).alias("src"), "dst").agg(F.count("*").alias("weight"))
+    ``items`` are distinct session items. Those of one instant are taken in the order of their ids.
+    """
+    offsets = {f"_after_{distance}": distance for distance in range(1, reach + 1)}
+    followed = with_later_rows(items, ["ts", id_column], id_column, offsets)
+    steps = followed.select(F.col(id_column).alias("src"), F.explode(F.array(*offsets)).alias("dst"))
+    return steps.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))

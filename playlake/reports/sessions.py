@@ -10,7 +10,7 @@ from playlake.operators.joins import lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans.matching import with_catalog_id
 from playlake.plans.plays import PLAY_KEY, SESSION, TRACK, distinct_track_plays, has_time, is_play, session_plays
-from playlake.plans.sessions import session_items, transitions, with_next_in_session
+from playlake.plans.sessions import session_items, transitions, with_later_rows
 
 SKIP_MS = 30 * epoch.SECOND_MS
 
@@ -47,7 +47,7 @@ def summaries(log: DataFrame) -> DataFrame:
 
 def next_songs(log: DataFrame, catalog: DataFrame, places: int = 3) -> DataFrame:
     """For each song, those that most often come next in a session, with their probability."""
-    moves = transitions(session_items(log, catalog, "song_id"), "song_id")
+    moves = transitions(session_items(log, catalog, "song_id").distinct(), "song_id")
     departures = moves.groupBy("src").agg(F.sum("weight").alias("departures"))
     return lookup(top_per_group(moves, ["src"], [F.desc("weight"), "dst"], places), departures, ["src"]).select(
         F.col("src").alias("song_id"),
@@ -66,7 +66,7 @@ def skip_rates(log: DataFrame, catalog: DataFrame, skip_ms: int = SKIP_MS) -> Da
     """
     heard = distinct_track_plays(session_plays(log))
     instants = session_plays(log).select(*PLAY_KEY).distinct()
-    followed = with_next_in_session(instants, ["ts"], "ts", "next_ts").where(F.col("next_ts").isNotNull())
+    followed = with_later_rows(instants, ["ts"], "ts", {"next_ts": 1}).where(F.col("next_ts").isNotNull())
     per_track = (
         lookup(heard, followed, PLAY_KEY)
         .groupBy(*TRACK)
