@@ -25,8 +25,15 @@ from playlake.operators.joins import lookup
 from playlake.plans import dimensions
 from playlake.plans.plays import FACT_KEY
 from playlake.sources import archive, json_files
-from playlake.sources.queries import read_catalog_json, read_log_json, restored_catalog_glob, restored_log_glob
-from playlake.sources.staging import catalog_updates, log_and_catalog, log_lines, song_catalog
+from playlake.sources.queries import read_catalog_json, read_log_json
+from playlake.sources.staging import (
+    catalog_updates,
+    log_and_catalog,
+    log_lines,
+    restored_catalog_glob,
+    restored_log_glob,
+    song_catalog,
+)
 from playlake.storage.tables import Table
 from playlake.storage.workspace import scratch_path
 

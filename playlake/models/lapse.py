@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
 from playlake.functions.columns import sum_if
+from playlake.functions.vectors import dot
 from playlake.plans.plays import listener_plays
 from playlake.storage.workspace import materialize
 
@@ -33,13 +34,19 @@ def predict_lapse(log: DataFrame, cutoff_ms: int, horizon_days: int = HORIZON_DA
     )
     today = cutoff_ms // epoch.DAY_MS
     examples = materialize(_listeners_on(days, today - horizon_days, horizon_days))
-    listeners = _listeners_on(days, today, horizon_days)
-    if examples.select("lapsed").distinct().count() < 2:
-        probability = F.col("silent_days") / (F.col("silent_days") + horizon_days)
+    if examples.select("lapsed").distinct().count() == 2:
+        probability = _fit(examples)
     else:
-        model = LogisticRegression(regParam=0.01, tol=1e-5).fit(examples.withColumn("label", F.col("lapsed").cast("int")))
-        listeners, probability = model.transform(listeners), vector_to_array(F.col("probability"))[1]
-    return listeners.select("user_id", "lapsed", probability.alias("probability"))
+        probability = F.col("silent_days") / (F.col("silent_days") + horizon_days)
+    return _listeners_on(days, today, horizon_days).select("user_id", "lapsed", probability.alias("probability"))
+
+
+def _fit(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression of ``features``, so scoring needs no model object."""
+    labelled = examples.select(array_to_vector(F.col("features")), F.col("lapsed").cast("int"))
+    model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled.toDF("features", "label"))
+    log_odds = dot(F.lit(model.coefficients.toArray().tolist()), "features") + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _listeners_on(days: DataFrame, today: int, horizon_days: int) -> DataFrame:
@@ -68,5 +75,4 @@ def _listeners_on(days: DataFrame, today: int, horizon_days: int) -> DataFrame:
             (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("lapsed"),
         )
         .where(F.col("silent_days").isNotNull())
-        .withColumn("features", array_to_vector(F.col("features")))
     )

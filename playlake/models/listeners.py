@@ -41,7 +41,8 @@ def time_of_day_segments(log: DataFrame, segments: int = 4, starts: int = 3) ->
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    fits = (KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts))
+    # The default block solver fails when there are fewer users than segments.
+    fits = (KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     favourites = [(centre.argmax(), -centre.max(), label) for label, centre in enumerate(model.clusterCenters())]
     numbers = [sorted(favourites).index(favourite) for favourite in favourites]

@@ -56,7 +56,7 @@ def with_running_total(
     return (
         rows.select("*", stretch)
         .join(carried, "_stretch")
-        .withColumn(name, F.col("_carried") + F.sum(value).over(so_far))
+        .withColumn(name, F.col("_carried") + or_zero(F.sum(value).over(so_far)))
         .drop("_stretch", "_carried")
     )
 

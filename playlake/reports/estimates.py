@@ -89,7 +89,8 @@ def heavy_tracks(log: DataFrame, share: float = 0.002) -> DataFrame:
     parts = _merge_groups(items).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch")
     )
-    whole = parts.agg(
+    # Grouped on a constant, an empty log gives no row instead of a sketch that cannot be read.
+    whole = parts.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")

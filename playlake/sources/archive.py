@@ -34,15 +34,18 @@ def matches_glob(path: ColumnOrName, glob: str) -> Column:
     return F.regexp_like(path, F.lit(rf"\A{pattern}\z"))
 
 
-def pack(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """The files that match ``glob`` below ``root`` as archive rows, with lines numbered from 1."""
-    lines = json_files.read_lines(spark, f"{root}/{glob}").withColumns(
-        {"file_path": json_files.relative_path(spark, root), "read_order": F.monotonically_increasing_id()}
-    )
+def numbered_lines(spark: SparkSession, glob: str) -> DataFrame:
+    """Every line of the matching files with its absolute ``file_path`` and its ``line_no``, from 1."""
+    lines = json_files.read_lines(spark, glob).withColumn("read_order", F.monotonically_increasing_id())
     numbered = with_running_total(lines, ["file_path"], "split_start", ["read_order"], F.lit(1), "line_no")
     return numbered.select("file_path", "line_no", "body")
 
 
+def pack(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """The files that match ``glob`` below ``root`` as archive rows."""
+    return numbered_lines(spark, f"{root}/{glob}").withColumn("file_path", json_files.relative_path(spark, root))
+
+
 def restore_logs(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write archived log files to a new scratch tree and return its root.
 

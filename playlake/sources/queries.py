@@ -4,16 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.sources import archive, json_files
-from playlake.sources.staging import log_lines, song_files
-
-
-def restored_catalog_glob(spark: SparkSession, data_dir: str) -> str:
-    return f"{archive.restore_catalog(song_files(spark, data_dir))}/{json_files.CATALOG_GLOB}"
-
-
-def restored_log_glob(spark: SparkSession, data_dir: str) -> str:
-    return f"{archive.restore_logs(log_lines(spark, data_dir))}/{json_files.LOG_GLOB}"
+from playlake.sources import json_files
+from playlake.sources.staging import restored_catalog_glob, restored_log_glob
 
 
 def read_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
+from playlake.sources import archive, json_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -38,3 +39,13 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw catalogue files: one row per file, which has a single line."""
     return _read(spark, data_dir, "song_files", "file_path string, body string")
+
+
+def restored_log_glob(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived log files to scratch space and return the glob that selects them there."""
+    return f"{archive.restore_logs(log_lines(spark, data_dir))}/{json_files.LOG_GLOB}"
+
+
+def restored_catalog_glob(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived catalogue files to scratch space and return the glob that selects them there."""
+    return f"{archive.restore_catalog(song_files(spark, data_dir))}/{json_files.CATALOG_GLOB}"

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake.layout import BY_MONTH
-from playlake.sources.queries import restored_log_glob
-from playlake.sources.staging import activity_log, log_and_catalog
+from playlake.sources.staging import activity_log, log_and_catalog, restored_log_glob
 from playlake.storage.tables import Table
 from playlake.storage.workspace import scratch_path
 from playlake.streaming import counters, loading, shared_accounts, spells

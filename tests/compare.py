@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import io
 from pathlib import Path
 
 import duckdb
@@ -61,3 +63,16 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if got != wanted:
             close = [pytest.approx(v, rel=1e-9, nan_ok=True) if isinstance(v, float) else v for v in wanted]
             assert list(got) == close, f"{got}, expected {wanted}"
+
+
+def statements(*pairs):
+    """Parametrize a test over pairs of a ``query`` and the ``statement`` that it must equal."""
+    return pytest.mark.parametrize(("query", "statement"), pairs, ids=[query.__name__ for query, _ in pairs])
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
