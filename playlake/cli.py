@@ -20,8 +20,7 @@ from playlake.lake.sampling import UserSample
 from playlake.lake.song_updates import SongStore
 from playlake.session import build_session
 from playlake.sources import archive, json_files, staging
-from playlake.storage import files
-from playlake.storage.tables import Table
+from playlake.storage.tables import ForeignDataError, Table
 from playlake.streaming import counters, loading, runner, shared_accounts, spells
 from playlake.streaming.events import read_events
 
@@ -96,8 +95,7 @@ def rematch(spark: SparkSession, args: argparse.Namespace) -> None:
 def update_songs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the catalogue updates into a songs table, which is first made from the catalogue if need be."""
     store = SongStore(args.output)
-    if not files.exists(spark, store.songs.path):
-        store.create(staging.song_catalog(spark, args.data))
+    store.create(staging.song_catalog(spark, args.data))
     store.merge(staging.catalog_updates(spark, args.data))
     store.read(spark).groupBy("outcome").count().show()
 
@@ -209,7 +207,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error("the songplays stream needs --catalog")
     try:
         args.action(spark or build_session(), args)
-    except (EmptyInputError, integrity.IntegrityError, compaction.CompactionError) as error:
+    except (EmptyInputError, ForeignDataError, integrity.IntegrityError, compaction.CompactionError) as error:
         print(f"playlake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A literal array, sent to Spark in one piece; ``lit`` would make a call for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def sort_order(*columns: ColumnOrName) -> list[Column]:
     """Turn names into ascending keys with nulls last; explicit sort expressions pass through."""
     return [F.asc_nulls_last(column) if isinstance(column, str) else column for column in columns]

@@ -36,6 +36,10 @@ def period(millis: ColumnOrName, width_ms: int) -> Column:
     return F.floor(as_column(millis) / width_ms)
 
 
+def period_start(millis: ColumnOrName, width_ms: int) -> Column:
+    return period(millis, width_ms) * width_ms
+
+
 def date(millis: ColumnOrName) -> Column:
     return F.when(is_instant(millis), F.date_from_unix_date(period(millis, DAY_MS)))
 

@@ -30,9 +30,8 @@ def parse_object(line: ColumnOrName, record_type: str) -> Column:
     return F.explode(F.transform(F.array(envelope), unwrap))
 
 
-def value_kind(value: Column) -> Column:
-    """Classify a variant as long, double, boolean, struct, array or string; null if it is null."""
-    type_name = F.schema_of_variant(value)
+def kind_of(type_name: Column) -> Column:
+    """Classify a variant's type as long, double, boolean, struct, array or string; null for a null."""
     return (
         F.when(type_name.isNull() | (type_name == "VOID"), None)
         .when(type_name.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)"), "long")

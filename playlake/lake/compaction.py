@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.frames import digest
+from playlake.operators.frames import digest, shuffle_tasks
 from playlake.operators.joins import lookup
 from playlake.storage import files
 from playlake.storage.tables import Table
@@ -21,7 +21,7 @@ class CompactionError(Exception):
 
 
 def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Copy ``source`` into the coarser layout of ``target`` and confirm that no row has changed.
+    """Copy ``source`` into the new, coarser table ``target`` and confirm that no row has changed.
 
     Each new folder gets one file per ``file_bytes`` that its rows took before, so a small folder
     is one file and a large one is written by many tasks. The source is left in place. Returns
@@ -38,8 +38,7 @@ def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int =
     placed = lookup(rows, before, folder, nulls_match=True).withColumn(
         "_piece", F.pmod(F.xxhash64(*source.columns), wanted)
     )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    target.overwrite(placed.repartition(tasks, *folder, "_piece"), arranged=True)
+    target.write_new(placed.repartition(shuffle_tasks(placed), *folder, "_piece"), arranged=True)
 
     rewritten = _with_files(spark, target)
     if digest(rows.select(*source.columns)) != digest(rewritten.select(*source.columns)):

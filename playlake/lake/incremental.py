@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playlake import schemas
 from playlake.functions.columns import or_zero
 from playlake.lake.layout import BY_MONTH
+from playlake.operators.frames import cached
 from playlake.operators.joins import lookup
 from playlake.plans import facts
 from playlake.plans.plays import FACT_KEY
@@ -42,10 +43,11 @@ def append_new_facts(table: Table, candidates: DataFrame) -> int:
     part of an earlier attempt reached the table is simply not new, so the call can be repeated.
     """
     spark = candidates.sparkSession
-    stored = table.read_touched(candidates)
-    new = lookup(candidates, stored.select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
     first_id = _next_id(spark, table)
-    numbered = facts.with_dense_ids(new, first_id)
+    with cached(candidates):
+        stored = table.read_touched(candidates)
+        new = lookup(candidates, stored.select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
+        numbered = facts.with_dense_ids(new, first_id)
     size = numbered.count()
     if size or not files.exists(spark, table.path):
         # Ids are reserved before they are used: a stop may leave a gap but never a repeated id.

@@ -30,7 +30,7 @@ def rejection_reason(record: Column) -> Column:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """The accepted and the rejected lines of a delivery.
+    """The accepted and the rejected lines of a delivery, under a ``root`` that must not exist yet.
 
     They are the two partitions of one write, so lines are parsed once, nothing is shuffled, and
     both tables are committed together.
@@ -47,7 +47,7 @@ class Quarantine:
         return Table(f"{self.root}/verdict=rejected", f"{_ORIGIN}, {_FAULT}")
 
     def screen(self, lines: DataFrame) -> dict[str, int]:
-        """Replace both tables from rows of ``file_path``, ``line_no`` and ``body``, and count them."""
+        """Write both tables from rows of ``file_path``, ``line_no`` and ``body``, and count them."""
         spark = lines.sparkSession
         parsed = parse_lines(lines, schemas.LOG_LINE).withColumn("reason", rejection_reason(F.col("record")))
         passed = F.col("reason").isNull()
@@ -55,7 +55,7 @@ class Quarantine:
             {"verdict": F.when(passed, "accepted").otherwise("rejected"), "body": F.when(~passed, F.col("body"))}
         )
         both = Table(self.root, f"{_ORIGIN}, {_EVENT}, {_FAULT}, verdict string", ("verdict",))
-        total = both.overwrite(judged.select("*", *record_fields(judged)), arranged=True)
+        total = both.write_new(judged.select("*", *record_fields(judged)), arranged=True)
         self.accepted.create(spark)
         self.rejected.create(spark)
         rejected = self.rejected.read(spark).count()

@@ -39,7 +39,7 @@ class UserSample:
         return bucket_of("userid", _LOTS, self.seed) < self.fraction * _LOTS
 
     def write(self, log: DataFrame, catalog: DataFrame) -> dict[str, int]:
-        events = self.log.overwrite(log.where(self.is_drawn()))
+        events = self.log.write_new(log.where(self.is_drawn()))
         played = plays(self.log.read(log.sparkSession)).select(*TRACK).distinct().toDF("title", "artist_name")
-        records = self.catalog.overwrite(lookup(catalog, played, played.columns, "left_semi"))
+        records = self.catalog.write_new(lookup(catalog, played, played.columns, "left_semi"))
         return {"log_rows": events, "catalog_rows": records}

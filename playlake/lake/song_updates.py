@@ -33,16 +33,16 @@ class SongStore:
     @property
     def songs(self) -> Table:
         schema = f"{schemas.SONGS}, in_catalog boolean, delivered_at timestamp, track_id string, bucket int"
-        return Table(f"{self.root}/songs", schema, ("bucket",))
+        return Table(f"{self.root}/current_songs", schema, ("bucket",))
 
     @property
     def set_aside(self) -> Table:
         return Table(f"{self.root}/updates_without_id", schemas.CATALOG_UPDATE)
 
-    def create(self, catalog: DataFrame) -> int:
-        """Start the table afresh with one row per non-null song id of the catalogue."""
+    def create(self, catalog: DataFrame) -> None:
+        """Start the table with one row per non-null song id of the catalogue, unless that has been done."""
         rows = self._bucketed(dimensions.songs(catalog)).withColumn("in_catalog", F.lit(True))
-        return self.songs.overwrite(rows.to(StructType.fromDDL(self.songs.schema)))
+        self.songs.revise(catalog.sparkSession, lambda: rows.to(StructType.fromDDL(self.songs.schema)), "catalog")
 
     def merge(self, updates: DataFrame) -> None:
         """Let each song's latest delivery replace its row as a whole. Nothing is deleted."""

@@ -29,7 +29,7 @@ def forecast_hourly_plays(
         "weekend": epoch.weekday("hour_ms").isin("Sat", "Sun"),
         "hour": epoch.hour("hour_ms"),
     }
-    hour_ms = (epoch.period("ts", epoch.HOUR_MS) * epoch.HOUR_MS).alias("hour_ms")
+    hour_ms = epoch.period_start("ts", epoch.HOUR_MS).alias("hour_ms")
     hourly = materialize(timed_plays(log).select(*PLAY_KEY).distinct().groupBy(hour_ms).count())
 
     history = hourly.where(F.col("hour_ms") < cutoff_ms).withColumns(calendar)

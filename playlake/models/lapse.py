@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playlake.functions import epoch
 from playlake.functions.columns import sum_if
-from playlake.functions.vectors import dot
 from playlake.plans.plays import listener_plays
 from playlake.storage.workspace import materialize
 
@@ -45,7 +44,8 @@ def _fit(examples: DataFrame) -> Column:
     """The fitted model as a plain expression of ``features``, so scoring needs no model object."""
     labelled = examples.select(array_to_vector(F.col("features")), F.col("lapsed").cast("int"))
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled.toDF("features", "label"))
-    log_odds = dot(F.lit(model.coefficients.toArray().tolist()), "features") + model.intercept
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import or_zero
 from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, degrees, undirected
 from playlake.operators.joins import lookup
@@ -15,6 +16,9 @@ from playlake.plans.plays import PLAY_KEY, TRACK, listener_plays
 from playlake.plans.sessions import transitions
 from playlake.storage.workspace import materialize
 
+# Chances are whole millionths. These add up alike in any order, so the lists are the same in every run.
+_CERTAINTY = 1_000_000
+
 _RANKS_PER_ROW = 1000
 
 
@@ -34,24 +38,34 @@ def recommend_artists(
     users = heard.groupBy("userid").agg(F.sum("plays").alias("all_plays"), F.count("*").alias("artists"))
     popularity = number_rows(heard.groupBy("artist_id").count(), [F.desc("count"), "artist_id"], "rank").drop("count")
 
-    model = lookup(_neighbour_model(items, neighbours), popularity, ["artist_id"])
-    reached = lookup(heard.withColumnRenamed("artist_id", "src"), model, ["src"])
-    evidence = reached.select("userid", "artist_id", "rank", (F.col("plays") * F.col("chance")).alias("evidence"))
-    fallback = lookup(_first_ranks(users, places), popularity, ["rank"]).withColumn("evidence", F.lit(0))
-    totals = union_all([evidence, fallback]).groupBy("userid", "artist_id", "rank").agg(F.sum("evidence").alias("evidence"))
-
-    unheard = lookup(totals, heard, ["userid", "artist_id"], "left_anti")
+    # From here on an artist goes by its rank, a narrow key that also breaks ties.
+    model = lookup(_neighbour_model(items, neighbours), popularity, ["artist_id"]).drop("artist_id")
+    reached = lookup(heard.withColumnRenamed("artist_id", "src"), materialize(model), ["src"])
+    options = [
+        reached.select("userid", "rank", (F.col("plays") * F.col("chance")).alias("evidence")),
+        _first_ranks(users, places).where(F.col("rank") < popularity.count()),
+        lookup(heard, popularity, ["artist_id"]).select("userid", "rank", "plays"),
+    ]
+    unheard = (
+        union_all(options)
+        .groupBy("userid", "rank")
+        .agg(or_zero(F.sum("evidence")).alias("evidence"), F.sum("plays").alias("plays"))
+        .where(F.col("plays").isNull())
+    )
     best = top_per_group(unheard, ["userid"], [F.desc("evidence"), "rank"], places)
-    score = F.col("evidence").cast("double") / F.col("all_plays")
-    return lookup(best, users, ["userid"]).select(F.col("userid").alias("user_id"), "place", "artist_id", score.alias("score"))
+    return lookup(lookup(best, users, ["userid"]), popularity, ["rank"]).select(
+        F.col("userid").alias("user_id"),
+        "place",
+        "artist_id",
+        (F.col("evidence") / F.col("all_plays") / _CERTAINTY).alias("score"),
+    )
 
 
 def _neighbour_model(items: DataFrame, neighbours: int) -> DataFrame:
     moves = undirected(transitions(items.where(F.col("sessionid").isNotNull()), "artist_id"))
-    nearest = top_per_group(moves, ["src"], [F.desc("weight"), "dst"], neighbours)
-    # Decimals add up alike in any order, which keeps ties, and so the lists, the same in every run.
-    chance = (F.col("weight") / F.col("src_degree")).cast("decimal(10, 9)")
-    return attach(nearest, degrees(moves), "src").select("src", F.col("dst").alias("artist_id"), chance.alias("chance"))
+    nearest = attach(top_per_group(moves, ["src"], [F.desc("weight"), "dst"], neighbours), degrees(moves), "src")
+    chance = F.ceil(F.col("weight") / F.col("src_degree") * _CERTAINTY)
+    return nearest.select("src", F.col("dst").alias("artist_id"), chance.alias("chance"))
 
 
 def _first_ranks(users: DataFrame, places: int) -> DataFrame:

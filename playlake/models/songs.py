@@ -25,7 +25,7 @@ def song_vectors(log: DataFrame, catalog: DataFrame, dimensions: int = 32) -> Da
     """
 
     def node(kind: str, name: str) -> Column:
-        return F.concat(F.lit(f"{kind}:"), name)
+        return F.xxhash64(F.lit(kind), name)
 
     per_track = distinct_track_plays(plays(log)).groupBy(*TRACK).count().withColumn("credit", F.col("artist"))
     played = materialize(with_catalog_id(per_track, catalog, "song_id"))

@@ -13,6 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import constant
 from playlake.operators.joins import tiled_join
 
 MAX_EDITS = 2
@@ -52,19 +53,18 @@ def _growths(first: int, second: int) -> list[tuple[int, int]]:
 def _with_signatures(
     rows: DataFrame, text: str, on: Sequence[str], variants: list[tuple[int, int, int, int]], pieces: int
 ) -> DataFrame:
-    """One row per distinct signature, each a guess at the original's length and unspoilt pieces."""
-
-    def signature(variant: Column) -> Column:
-        first, second, first_growth, second_growth = (variant[index] for index in range(4))
-        length = F.length(text) - first_growth - second_growth
-
-        def cut(piece: Column) -> Column:
-            return (length * piece / pieces).cast("int")
-
-        head = F.substr(text, F.lit(1), cut(first))
-        middle = F.substr(text, cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
-        tail = F.right(text, length - cut(second + 1))
-        return F.xxhash64(*on, length, first, second, head, middle, tail)
-
-    signatures = F.transform(F.lit([list(variant) for variant in variants]), signature)
-    return rows.withColumn("_signature", F.explode(F.array_distinct(signatures)))
+    """One row per variant, whose signature is a guess at the original's length and unspoilt pieces."""
+    first, second, first_growth, second_growth = (F.col("_variant")[index] for index in range(4))
+    length = F.col("_length") - first_growth - second_growth
+
+    def cut(piece: Column) -> Column:
+        return (length * piece / pieces).cast("int")
+
+    head = F.substr(text, F.lit(1), cut(first))
+    middle = F.substr(text, cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
+    tail = F.right(text, length - cut(second + 1))
+    return (
+        rows.withColumn("_length", F.length(text))
+        .withColumn("_variant", F.explode(constant(variants, "array<array<int>>")))
+        .select(*rows.columns, F.xxhash64(*on, length, first, second, head, middle, tail).alias("_signature"))
+    )

@@ -4,15 +4,11 @@ Spark's Word2Vec keeps the vectors of the whole vocabulary on one machine and br
 they stay a DataFrame throughout; only a square matrix of the vectors' length is ever collected.
 """
 
-from __future__ import annotations
-
-import json
-
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.vectors import dot, unit
 from playlake.operators.graphs import attach, degrees
 from playlake.storage.workspace import materialize
 
@@ -30,20 +26,27 @@ def embed(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     scale = F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
     links = materialize(attach(graph, nodes, "src", "dst").select("src", "dst", (F.col("weight") / scale).alias("share")))
 
-    start = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64("node", axis) / 2.0**63)
-    vectors = nodes.select("node", start.alias("vector"))
+    # Start vectors follow from the node alone, so the first step needs no join.
+    start = F.array(*(F.xxhash64("src", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
+    arrivals = links.withColumn("src_vector", start)
     for _ in range(steps):
-        arrivals = attach(links, vectors, "src").groupBy(F.col("dst").alias("node"))
-        vectors = arrivals.agg(_weighted_sum("share", "src_vector", dimensions).alias("vector"))
-    vectors = materialize(vectors)
+        summed = _weighted_sum("share", "src_vector", dimensions).cast("array<float>")
+        vectors = materialize(arrivals.groupBy(F.col("dst").alias("node")).agg(summed.alias("vector")))
+        arrivals = attach(links, vectors, "src")
+
+    axes = _whitening_axes(vectors, dimensions)
+
+    @F.pandas_udf("array<float>")
+    def whitened_direction(batch: pd.Series) -> pd.Series:
+        whitened = np.stack(batch) @ axes
+        lengths = np.linalg.norm(whitened, axis=1, keepdims=True)
+        return pd.Series(list((whitened / np.where(lengths > 0, lengths, 1)).astype("float32")))
 
-    axes = F.from_json(F.lit(json.dumps(_whitening_axes(vectors, dimensions).tolist())), "array<array<double>>")
-    whitened = vectors.select("node", F.transform(axes, lambda axis: dot(axis, "vector")).alias("vector"))
-    return whitened.withColumn("vector", unit("vector").cast("array<float>"))
+    return vectors.withColumn("vector", whitened_direction("vector"))
 
 
 def _weighted_sum(weight: str, vector: str, dimensions: int) -> Column:
-    return F.array(*(F.sum(F.col(weight) * F.col(vector)[axis]) for axis in range(dimensions)))
+    return F.array(*(F.sum(F.col(weight).cast("double") * F.col(vector)[axis]) for axis in range(dimensions)))
 
 
 def _whitening_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:

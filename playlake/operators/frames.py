@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,6 +26,20 @@ def digest(rows: DataFrame) -> Digest:
     return Digest(*rows.agg(F.count("*"), set_fingerprint(*rows.columns)).first())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions within a block. The lineage stays, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asked for explicitly, they are never coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few literal rows, such as a job's report. It starts no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import or_zero
+from playlake.operators.frames import shuffle_tasks
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -29,8 +30,13 @@ def lookup(
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in zip(on, theirs, strict=True)
     ]
-    renamed = table.withColumnsRenamed(dict(zip(on, theirs, strict=True)))
-    return rows.join(renamed, [F.xxhash64(*on) == F.xxhash64(*theirs), *same], how).drop(*theirs)
+    key_hash = F.xxhash64(*on)
+    hashed = table.withColumn("_lookup", key_hash).withColumnsRenamed(dict(zip(on, theirs, strict=True)))
+    joined = rows.join(hashed, [key_hash == F.col("_lookup"), *same], "left" if how == "inner" else how)
+    if how == "inner":
+        # In a true inner join Spark may broadcast ``rows``, which look small when they compress well.
+        joined = joined.where(key_hash.eqNullSafe(F.col("_lookup")))
+    return joined.drop("_lookup", *theirs)
 
 
 def flag_found(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -59,13 +65,15 @@ def stream_lookup(
     return spread.join(copies, [*on, "_salt"]).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 1000) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 500) -> DataFrame:
     """Many-to-many inner join for keys that may be hot on both sides.
 
     A key's rows are cut into runs of about ``tile_rows`` on each side, and each left run meets each
-    right run in a tile of its own. Tiles are spread over all tasks. Keys with fewer rows than that,
-    normally nearly all, are not copied.
+    right run in a tile of its own. Tiles are spread over all tasks, and smaller keys are not copied.
+    ``right`` is checked first: if none of its keys fills a run, this is a plain lookup.
     """
+    if right.groupBy(*on).count().where(F.col("count") > tile_rows).isEmpty():
+        return lookup(left, right, on)
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
     grid = (
         sides.groupBy(*on)
@@ -77,7 +85,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     )
     tile = [*on, "_tile_row", "_tile_column"]
     # A fixed task count, as a tile's work is in its output, which adaptive coalescing cannot see.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left)
 
     def place(side: DataFrame, own: str, own_runs: str, other: str, other_runs: str) -> DataFrame:
         own_run = F.pmod(F.xxhash64(*side.columns), F.col(own_runs))

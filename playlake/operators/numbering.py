@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import ColumnOrName, sort_order
+from playlake.functions.columns import ColumnOrName, constant, sort_order
 from playlake.storage.workspace import materialize
 
 
@@ -29,5 +28,5 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     for partition, first_position, size in summaries:
         shifts[partition] = start - first_position
         start += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_partition")]
+    shift = constant(shifts, "array<bigint>")[F.col("_partition")]
     return placed.withColumn(name, F.col("_position") + shift).drop("_partition", "_position")

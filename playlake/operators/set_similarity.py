@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.hashing import set_fingerprint
-from playlake.operators.frames import union_all
+from playlake.operators.frames import shuffle_tasks, union_all
 from playlake.operators.joins import lookup, tiled_join
 from playlake.storage.workspace import materialize
 
+_ELEMENTS_PER_PIECE = 10_000
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.99, band_rows: int = 6) -> DataFrame:
+
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.999, band_rows: int = 6) -> DataFrame:
     """Pairs of owners ``a`` < ``b`` with their ``shared`` elements and a ``jaccard`` of at least ``threshold``.
 
     ``members`` has the columns ``owner`` and ``element``. Every pair and figure returned is exact. A
@@ -51,6 +53,8 @@ def _candidates(elements: DataFrame, threshold: float, bands: int, band_rows: in
     minima = (F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(band_rows))
     buckets = materialize(
         elements.select("set_id", "size", F.xxhash64("element").alias("hash"))
+        # With a set's rows in one task, or few for a large set, their minima combine before the shuffle.
+        .repartition(shuffle_tasks(elements), "set_id", F.pmod("hash", F.ceil(F.col("size") / _ELEMENTS_PER_PIECE)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

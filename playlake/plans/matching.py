@@ -81,6 +81,6 @@ def misspelt_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("artist_name").alias("artist"), "title")
         .agg(F.min("song_id").alias("song_id"))
     )
-    near = within_two_edits(materialize(unmatched_tracks(log, catalog)), "song", titles, "title", on=["artist"])
+    near = within_two_edits(unmatched_tracks(log, catalog), "song", titles, "title", on=["artist"])
     nearest = keep_first(near, TRACK, ["distance", "title"])
     return nearest.select(*TRACK, "title", "song_id", "distance")

@@ -37,8 +37,9 @@ def _places_among(weekly: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     return (
         lookup(weekly, targets, ["week_start"])
-        .select("week_start", F.inline(F.filter("targets", lambda target: standing <= target)))
-        .groupBy("week_start", "song_id")
+        .withColumn("target", F.explode("targets"))
+        .where(standing <= F.col("target"))
+        .groupBy("week_start", F.col("target.song_id").alias("song_id"))
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
 

@@ -92,7 +92,7 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's listeners per month and overall, estimated from stored monthly sketches."""
     table = estimates.listener_sketch_table(scratch_path(spark, "listener-sketches"))
-    table.overwrite(estimates.listener_sketches(*log_and_catalog(spark, data_dir)))
+    table.write_new(estimates.listener_sketches(*log_and_catalog(spark, data_dir)))
     return estimates.listeners_from_sketches(table.read(spark))
 
 

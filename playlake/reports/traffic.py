@@ -28,8 +28,8 @@ def by_weekday_and_hour(log: DataFrame) -> DataFrame:
 def rollup(log: DataFrame) -> DataFrame:
     """Distinct plays, sessions and listeners for every combination of month, level and gender.
 
-    A plain ``cube`` with three distinct counts shuffles each play many times over. Here it is
-    shuffled once, lists the cells that it counts in, and is summed up to sessions, users and cells.
+    A plain ``cube`` with three distinct counts copies each play 24 times. Here plays are counted per
+    session first; only those counts are copied to their cells and summed up to users and cells.
     """
 
     def cells_of(labels: Column) -> Column:
@@ -42,9 +42,9 @@ def rollup(log: DataFrame) -> DataFrame:
 
     # The set holds the few combinations of level and gender under which one play was logged.
     labelled = timed_plays(log).groupBy(*PLAY_KEY).agg(F.collect_set(F.struct("level", "gender")).alias("labels"))
-    cells = F.array_distinct(F.flatten(F.transform("labels", cells_of)))
+    alike = labelled.groupBy(*SESSION, epoch.month_start("ts").alias("month_start"), "labels").count()
     cell = ["rolled_up", "month_start", "level", "gender"]
-    monthly = labelled.select(*SESSION, epoch.month_start("ts").alias("month_start"), F.inline(cells))
+    monthly = alike.select("*", F.inline(F.array_distinct(F.flatten(F.transform("labels", cells_of)))))
     with_all_months = (
         monthly.withColumn("months", F.explode(F.lit([0, MONTH_ROLLED_UP])))
         .withColumn("rolled_up", F.col("rolled_up") + F.col("months"))
@@ -52,7 +52,7 @@ def rollup(log: DataFrame) -> DataFrame:
     )
     return (
         with_all_months.groupBy(*cell, *SESSION)
-        .agg(F.count("*").alias("plays"))
+        .agg(F.sum("count").alias("plays"))
         .groupBy(*cell, "userid")
         .agg(F.sum("plays").alias("plays"), F.count("*").alias("sessions"))
         .groupBy(*cell)
@@ -80,7 +80,7 @@ def daily_peaks(log: DataFrame) -> DataFrame:
     def step(at: Column, change: int, starts: int) -> Column:
         return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
 
-    midnight = (epoch.period("ts", epoch.DAY_MS) + 1) * epoch.DAY_MS
+    midnight = epoch.period_start("ts", epoch.DAY_MS) + epoch.DAY_MS
     start, end = step(F.col("ts"), 1, 1), step(F.col("end"), -1, 0)
     steps = F.when(F.col("end") < midnight, F.array(start, end)).otherwise(F.array(start, step(midnight, 1, 0), end))
     instants = (

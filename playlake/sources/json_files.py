@@ -18,7 +18,10 @@ from playlake.storage import files
 CATALOG_GLOB = "song_data/*/*/*/*.json"
 LOG_GLOB = "log_data/*/*/*.json"
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+# A stream works off a backlog in batches of this many files, so a failure repeats only one batch.
+FILES_PER_BATCH = 10_000
+
+_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*+)?"
 
 
 def read_lines(spark: SparkSession, glob: str, streaming: bool = False) -> DataFrame:
@@ -31,11 +34,11 @@ def read_lines(spark: SparkSession, glob: str, streaming: bool = False) -> DataF
     check and list every file on its own, which dominates the run when each song is one file.
     """
     folders, file_name = posixpath.split(glob)
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH) if streaming else spark.read
     text = reader.text(folders or ".", lineSep="\n", pathGlobFilter=file_name, recursiveFileLookup=True)
+    depth = files.depth(spark, re.sub(r"\{([^,}]*)[^}]*\}", r"\1", glob))
+    at_glob_depth = F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}$")
     encoded_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    first_alternative = re.sub(r"\{([^,}]*)[^}]*\}", r"\1", glob)
-    at_glob_depth = F.regexp_count(encoded_path, F.lit("/")) == files.depth(spark, first_alternative)
     return text.where(at_glob_depth).select(
         F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -30,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of ``folder`` match a glob pattern."""
+    file_system, location = _locate(spark, re.sub(r"([*?\[\]{}\\])", r"\\\1", folder) + f"/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

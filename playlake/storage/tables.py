@@ -1,4 +1,4 @@
-"""A Parquet table in Hive-style folders, and the three ways to write one."""
+"""A Parquet table in Hive-style folders, and the ways to write one."""
 
 from __future__ import annotations
 
@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.functions.columns import ColumnOrName
-from playlake.operators.frames import literal_frame
+from playlake.operators.frames import literal_frame, shuffle_tasks
 from playlake.operators.ranking import keep_first
 from playlake.storage import files
 
+# What a table's folder may hold: markers, checksums, partition folders and data files.
+_TABLE_ENTRIES = "{_*,.*,*=*,part-*.parquet}"
+
+
+class ForeignDataError(ValueError):
+    """A folder that was to be replaced is not a table."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,19 +61,31 @@ class Table:
         touched = [row[0] for row in rows.select(*self.partition_by).distinct().select(folder).collect()]
         return self.read(spark).where(folder.isin(touched))
 
-    def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Replace the whole table, stale folders included, and return the number of rows written.
+    def write_new(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Write a table whose folder must not exist yet, and return the number of rows.
 
-        Pass ``arranged`` if the rows of a folder already lie together, to save a shuffle.
+        With any write, pass ``arranged`` if the rows of a folder already lie together, to save a shuffle.
         """
+        return self._write(rows, "errorifexists", {}, arranged)
+
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Replace the whole table, stale folders included."""
+        self.require_replaceable(rows.sparkSession)
         return self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, arranged)
 
-    def overwrite_touched(self, rows: DataFrame) -> int:
+    def overwrite_touched(self, rows: DataFrame, arranged: bool = False) -> int:
         """Replace only the folders that ``rows`` belong in."""
-        return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, False)
+        if not self.partition_by:
+            return self.overwrite(rows)
+        return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, arranged)
+
+    def require_replaceable(self, spark: SparkSession) -> None:
+        """Refuse a folder that holds anything but a Parquet table, as the path is then likely mistyped."""
+        if files.count_matches(spark, self.path, "*") > files.count_matches(spark, self.path, _TABLE_ENTRIES):
+            raise ForeignDataError(f"{self.path} holds files that belong to no table, so it is not replaced.")
 
     def append(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Add rows and return their number."""
+        """Add rows to the table."""
         # Under a shared attempt number, a commit would also publish what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
         return self._write(rows, "append", attempt, arranged)
@@ -123,8 +142,7 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, splitting a folder that is too large for one task."""
         if self.range_key:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return rows.repartitionByRange(tasks, *self.partition_by, self.range_key)
+            return rows.repartitionByRange(shuffle_tasks(rows), *self.partition_by, self.range_key)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str], arranged: bool) -> int:

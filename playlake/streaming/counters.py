@@ -31,7 +31,7 @@ def count_hourly_plays(events: DataFrame, table: Table) -> Job:
     """
     play_mark = F.struct("ts", "sessionid")
     marks = on_time_plays(events).select(
-        epoch.instant(epoch.period("ts", epoch.HOUR_MS) * epoch.HOUR_MS).alias("hour_start"),
+        epoch.instant(epoch.period_start("ts", epoch.HOUR_MS)).alias("hour_start"),
         "userid",
         F.inline(F.array(play_mark, F.lit(None))),
     )

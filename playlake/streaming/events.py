@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,5 +39,18 @@ def on_time_plays(events: DataFrame) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame, event_time: str, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop repeats across batches. Keys, by default whole rows, are forgotten behind the watermark."""
-    return rows.withWatermark(event_time, f"{WATERMARK_DAYS} days").dropDuplicates(list(key or rows.columns))
+    """Drop repeats across batches. Keys, by default whole rows, are forgotten behind the watermark.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy of a key to one task.
+    Copies are therefore first dropped within each Arrow batch, which needs no shuffle or state.
+    """
+    key = list(key or rows.columns)
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema)
+    return thinned.withWatermark(event_time, f"{WATERMARK_DAYS} days").dropDuplicates(key)

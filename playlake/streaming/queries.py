@@ -62,7 +62,7 @@ def stream_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = _new_table(spark, shared_accounts.flags_table)
     seen = _new_table(spark, shared_accounts.seen_plays_table)
     replay(activity_log(spark, data_dir), lambda events: shared_accounts.flag_shared_accounts(events, flags, seen))
-    return flags.read(spark).drop("month_start")
+    return shared_accounts.daily_flags(flags.read(spark))
 
 
 def _new_table(spark: SparkSession, define: Callable[[str], Table]) -> Table:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake import schemas
+from playlake.operators.frames import cached, shuffle_tasks
 from playlake.storage.tables import Table
 from playlake.storage.workspace import scratch_path
 from playlake.streaming.events import read_events
@@ -22,6 +23,8 @@ Job = Mapping[str, DataStreamWriter]
 
 _POLL_SECONDS = 5
 
+_REPLAY_ROWS_PER_TASK = 250_000
+
 
 def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each non-empty batch and its number to ``store``.
@@ -31,12 +34,9 @@ def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame,
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             if batch.count():
                 store(batch, number)
-        finally:
-            batch.unpersist()
 
     return updates.writeStream.outputMode(output_mode).foreachBatch(process)
 
@@ -55,20 +55,27 @@ def run(job: Job, checkpoint: str, every: str | None = None) -> None:
             query.stop()
 
 
-def deliveries(log: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """Cut the log into at most ``parts`` runs of consecutive delivery days, oldest first."""
-    days = sorted(day for (day,) in log.select("file_date").distinct().collect())
+def deliveries(log: DataFrame, min_parts: int) -> Iterator[DataFrame]:
+    """Cut the log into runs of consecutive delivery days, oldest first.
+
+    A batch's keys all stay in state until it ends, so a larger log is cut into more parts, down to
+    single days.
+    """
+    days = sorted(log.groupBy("file_date").count().collect())
+    parts = max(min_parts, math.ceil(sum(rows for _, rows in days) / (shuffle_tasks(log) * _REPLAY_ROWS_PER_TASK)))
     length = max(1, math.ceil(len(days) / parts))
     for start in range(0, len(days), length):
         stretch = days[start : start + length]
-        yield log.where(F.col("file_date").between(stretch[0], stretch[-1]))
+        yield log.where(F.col("file_date").between(stretch[0].file_date, stretch[-1].file_date))
 
 
-def replay(log: DataFrame, job: Callable[[DataFrame], Job], parts: int = 2) -> None:
+def replay(log: DataFrame, job: Callable[[DataFrame], Job], min_parts: int = 2) -> None:
     """Feed a stored log to a job in order of delivery. The job stops and resumes between the parts."""
     spark = log.sparkSession
     folder = scratch_path(spark, "replay")
     inbox = Table(f"{folder}/inbox", schemas.ACTIVITY_LOG)
-    for delivery in deliveries(log, parts):
+    inbox.create(spark)
+    writers = job(read_events(spark, inbox.path))
+    for delivery in deliveries(log, min_parts):
         inbox.append(delivery)
-        run(job(read_events(spark, inbox.path)), f"{folder}/checkpoint")
+        run(writers, f"{folder}/checkpoint")

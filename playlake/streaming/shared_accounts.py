@@ -1,4 +1,9 @@
-"""Accounts that play from two places at nearly the same time."""
+"""Accounts that play from two places at nearly the same time.
+
+A play is flagged if, at most five minutes earlier, the user played in another session and another
+place. A stream-to-stream join would pair every play of a busy account with all those around it.
+Here time is cut into half-hour stretches that are swept on their own, and nothing is paired.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import epoch
 from playlake.functions.text import is_filled
-from playlake.operators.joins import lookup
+from playlake.operators.frames import cached
 from playlake.plans.plays import has_listener
 from playlake.storage.tables import Table
 from playlake.streaming.events import first_arrivals, on_time_plays
@@ -15,86 +20,72 @@ from playlake.streaming.runner import Job, each_batch
 
 OVERLAP_MS = 5 * epoch.MINUTE_MS
 
-# A user's plays are swept in independent stretches of this length, which must exceed the overlap.
+# Must exceed the overlap and divide a day.
 _STRETCH_MS = 30 * epoch.MINUTE_MS
 
+_USER_STRETCH = ["user_id", "stretch"]
+
 
 def flags_table(path: str) -> Table:
-    return Table(path, "user_id string, play_date date, flagged_plays bigint, month_start date", ("month_start",))
+    """Flagged plays per user and stretch, which is named by its start in epoch milliseconds."""
+    return Table(path, "user_id string, stretch bigint, flagged_plays bigint, month_start date", ("month_start",))
 
 
 def seen_plays_table(path: str) -> Table:
+    """The plays so far. Those older than the watermark are never needed again and may be expired."""
     return Table(path, "user_id string, ts bigint, session_id bigint, location string, batch bigint", ("batch",))
 
 
-def flag_shared_accounts(events: DataFrame, flags: Table, seen: Table) -> Job:
-    """Keep, per user and day, the number of plays that closely follow one from another session and place.
+def daily_flags(flags: DataFrame) -> DataFrame:
+    """The stored flags, summed per user and UTC day."""
+    days = flags.groupBy("user_id", epoch.date("stretch").alias("play_date"))
+    return days.agg(F.sum("flagged_plays").alias("flagged_plays"))
+
 
-    A stream-to-stream join would pair every play of a busy account with all those around it. Plays
-    are kept in ``seen`` instead, and each batch recounts just the user-days that it can affect.
-    """
+def flag_shared_accounts(events: DataFrame, flags: Table, seen: Table) -> Job:
+    """Keep the flags current. Each batch recounts just the stretches that its plays fall in or reach."""
     placed = on_time_plays(events).where(has_listener() & is_filled("location") & F.col("sessionid").isNotNull())
-    located = placed.select(
-        F.col("userid").alias("user_id"),
-        "ts",
-        F.col("sessionid").alias("session_id"),
-        "location",
-        epoch.instant("ts").alias("played_at"),
-    )
+    located = placed.select("userid", "ts", "sessionid", "location", epoch.instant("ts"))
+    new_plays = first_arrivals(located.toDF("user_id", "ts", "session_id", "location", "played_at"), "played_at")
 
     def store(batch: DataFrame, number: int) -> None:
-        seen.overwrite_touched(batch.withColumn("batch", F.lit(number)))
-        counts = _recount(batch, seen.read(batch.sparkSession)).persist()
-        try:
-            flags.upsert(counts, ["user_id", "play_date"], [F.desc("flagged_plays")])
-        finally:
-            counts.unpersist()
-
-    return {"shared_accounts": each_batch(first_arrivals(located, "played_at"), "append", store)}
-
+        seen.overwrite_touched(batch.withColumn("batch", F.lit(number)), arranged=True)
+        # With a literal bound, the scan skips all older files by their statistics.
+        since = batch.agg(F.min("ts")).first()[0] - _STRETCH_MS - OVERLAP_MS
+        recent = seen.read(batch.sparkSession).where(F.col("ts") >= since)
+        touched = _steps(batch).select(*_USER_STRETCH).distinct()
+        with cached(_count_flags(_steps(recent).join(touched, _USER_STRETCH, "left_semi"))) as counts:
+            flags.upsert(counts, _USER_STRETCH, [F.desc("flagged_plays")])
 
-def _recount(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Flag counts of the batch's users for every day that their new plays fall in or reach into."""
-    day_start = epoch.period(F.min("ts"), epoch.DAY_MS) * epoch.DAY_MS
-    day_end = (epoch.period(F.max("ts") + OVERLAP_MS, epoch.DAY_MS) + 1) * epoch.DAY_MS
-    reach = (day_start.alias("since"), day_end.alias("until"))
+    return {"shared_accounts": each_batch(new_plays, "append", store)}
 
-    def matters(since: Column | int, until: Column | int) -> Column:
-        return (F.col("ts") >= since - OVERLAP_MS) & (F.col("ts") < until)
-
-    # The bounds of the whole batch are literals, with which the scan skips all older files.
-    recent = seen.where(matters(*batch.agg(*reach).first()))
-    context = lookup(recent, batch.groupBy("user_id").agg(*reach), ["user_id"])
-    return (
-        overlapping_plays(context.where(matters(F.col("since"), F.col("until"))))
-        .where(F.col("ts") >= F.col("since"))
-        .groupBy("user_id", epoch.date("ts").alias("play_date"), epoch.month_start("ts").alias("month_start"))
-        .agg(F.count("*").alias("flagged_plays"))
-    )
 
+def _steps(plays: DataFrame) -> DataFrame:
+    """Count each play in at its start and out after the overlap, in every stretch that this touches."""
 
-def overlapping_plays(plays: DataFrame) -> DataFrame:
-    """Of distinct plays, those at most five minutes after one of the user's in another session and place.
-
-    Nothing is paired. A play counts one from its start until the five minutes are over, and running
-    sums give how many are counting: all, less those of the same session, less those of the same
-    place, plus those of both, which were taken away twice.
-    """
+    def stretch_of(at: Column) -> Column:
+        return epoch.period_start(at, _STRETCH_MS).alias("stretch")
 
     def step(stretch: Column, at: Column, change: int) -> Column:
-        return F.struct(stretch.alias("stretch"), at.alias("at"), F.lit(change).alias("change"))
+        return F.struct(stretch, at.alias("at"), F.lit(change).alias("change"))
 
     start, end = F.col("ts"), F.col("ts") + OVERLAP_MS + 1
-    own, last = epoch.period(start, _STRETCH_MS), epoch.period(end, _STRETCH_MS)
-    steps = F.array_distinct(F.array(step(own, start, 1), step(last, start, 1), step(last, end, -1)))
+    steps = F.array(step(stretch_of(start), start, 1), step(stretch_of(end), start, 1), step(stretch_of(end), end, -1))
+    return plays.select("user_id", "session_id", "location", F.inline(F.array_distinct(steps)))
+
 
-    def counting(*same: str) -> Column:
-        return F.sum("change").over(Window.partitionBy("user_id", "stretch", *same).orderBy("at"))
+def _count_flags(steps: DataFrame) -> DataFrame:
+    """Find each play's partners among the plays counted in at its start, by inclusion and exclusion."""
 
-    partners = counting() - counting("session_id") - counting("location") + counting("session_id", "location")
+    def counted_in(*same: str) -> Column:
+        return F.sum("change").over(Window.partitionBy(*_USER_STRETCH, *same).orderBy("at"))
+
+    partners = counted_in() - counted_in("session_id") - counted_in("location") + counted_in("session_id", "location")
+    starts_here = (F.col("change") == 1) & (F.col("at") >= F.col("stretch"))
     return (
-        plays.select("*", F.inline(steps))
-        .withColumn("partners", partners)
-        .where((F.col("change") == 1) & (F.col("stretch") == own) & (F.col("partners") > 0))
-        .select(*plays.columns)
+        steps.withColumn("partners", partners)
+        .where(starts_here & (F.col("partners") > 0))
+        .groupBy(*_USER_STRETCH)
+        .agg(F.count("*").alias("flagged_plays"))
+        .withColumn("month_start", epoch.month_start("stretch"))
     )

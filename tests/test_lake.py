@@ -18,9 +18,9 @@ from playlake.lake.song_updates import SongStore
 from playlake.plans import facts
 from playlake.plans import sql as star_sql
 from playlake.sources.staging import catalog_updates, log_and_catalog, song_catalog
-from playlake.storage.tables import Table
+from playlake.storage.tables import ForeignDataError, Table
 from tests.compare import assert_same, rows_of, run_sql, sql_rows, statements
-from tests.datasets import T0, catalog_of, frame, log_line, log_of, play, record
+from tests.datasets import T0, catalog_of, frame, log_line, log_of, play, record, write_files
 
 DECEMBER, JANUARY = datetime.date(2024, 12, 1), datetime.date(2025, 1, 1)
 
@@ -101,6 +101,13 @@ def test_a_prefix_that_would_replace_other_data_is_refused(prefix):
         Lake("/lake", {"songs": prefix})
 
 
+def test_a_folder_of_other_files_is_not_mistaken_for_an_old_table(catalog, tmp_path):
+    write_files(tmp_path, {"songs/A/TR1.json": ["{}"]})
+    with pytest.raises(ForeignDataError):
+        Refresh(Lake(str(tmp_path))).load_catalog(catalog)
+    assert (tmp_path / "songs/A/TR1.json").exists()
+
+
 def test_a_trial_writes_the_first_rows_but_matches_against_all_songs(spark, lake, catalog):
     log = log_of(spark, [play(T0 + n, song="Sun", artist="Bo") for n in range(3)])
     counts = Refresh(lake, RefreshOptions(row_limit=1)).load_all(catalog, log)

@@ -42,7 +42,7 @@ def test_streamed_facts_have_one_matching_play_per_key(spark, sample_dir):
 def test_late_plays_are_set_aside_and_repeats_dropped_over_many_restarts(spark, messy_dir, tmp_path):
     log, catalog = log_and_catalog(spark, messy_dir)
     facts, late = loading.facts_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
-    replay(log, lambda events: loading.match_songplays(events, catalog, facts, late), parts=5)
+    replay(log, lambda events: loading.match_songplays(events, catalog, facts, late), min_parts=5)
     assert_one_possible_fact_per_key(rows_of(facts.read(spark)), messy_dir)
     assert_same(late.read(spark), run_sql(messy_dir, sql.LATE_PLAYS))
 
@@ -113,4 +113,4 @@ def test_a_play_that_arrives_later_flags_one_of_the_next_day(spark, tmp_path, de
     deliver(job, [play(before_midnight + 5 * MINUTE_MS), play(before_midnight + 5 * MINUTE_MS + 1)])
     assert rows_of(flags.read(spark)) == []
     deliver(job, [play(before_midnight, sessionid=11, location="Oslo", file_date=WEDNESDAY)])
-    assert rows_of(flags.read(spark).drop("month_start")) == [("1", TUESDAY, 1)]
+    assert rows_of(shared_accounts.daily_flags(flags.read(spark))) == [("1", TUESDAY, 1)]
