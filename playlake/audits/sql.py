@@ -33,7 +33,9 @@ SONG_COUNT = "SELECT count(DISTINCT song_id) AS songs FROM song_catalog"
 
 PLAYED_SONGS = f"SELECT DISTINCT song_id FROM song_catalog SEMI JOIN ({_CANDIDATES}) ON {_SAME_TRACK}"
 
-CREDIT_COUNT = "SELECT count(DISTINCT (artist_id, artist_name)) AS artists FROM song_catalog WHERE artist_id IS NOT NULL"
+CREDIT_COUNT = """
+SELECT count(DISTINCT (artist_id, artist_name)) AS artists FROM song_catalog WHERE artist_id IS NOT NULL
+"""
 
 PLAYED_ARTISTS = f"""
 SELECT artist_id, count(ts) > 0 AS played FROM song_catalog LEFT JOIN ({_CANDIDATES}) ON {_SAME_TRACK} GROUP BY 1
@@ -48,7 +50,9 @@ SELECT (row_number() OVER (ORDER BY names DESC, artist_id))::INT AS place, * FRO
 QUALIFY place <= 10
 """
 
-ARTIST_ALIASES = f"SELECT DISTINCT artist_id, artist_name FROM song_catalog JOIN ({MULTINAME_ARTISTS}) USING (artist_id)"
+ARTIST_ALIASES = f"""
+SELECT DISTINCT artist_id, artist_name FROM song_catalog JOIN ({MULTINAME_ARTISTS}) USING (artist_id)
+"""
 
 STAGING_SUMMARY = f"""
 SELECT 'log_rows' AS metric, count(*) AS n FROM activity_log
@@ -117,7 +121,8 @@ WITH classified AS (
 SELECT year(epoch_ms(ts))::INT AS year, month(epoch_ms(ts))::INT AS month, count(*) AS log_rows,
        count(*) FILTER (outcome = 'not_plays') AS not_plays, count(*) FILTER (outcome = 'no_title') AS no_title,
        count(*) FILTER (outcome = 'no_artist') AS no_artist,
-       count(*) FILTER (outcome = 'kept') - count(DISTINCT (ts, userid, sessionid)) FILTER (outcome = 'kept') AS repeats,
+       count(*) FILTER (outcome = 'kept')
+       - count(DISTINCT (ts, userid, sessionid)) FILTER (outcome = 'kept') AS repeats,
        count(DISTINCT (ts, userid, sessionid)) FILTER (outcome = 'kept') AS facts
 FROM classified GROUP BY 1, 2
 """

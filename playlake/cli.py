@@ -83,7 +83,7 @@ def append_plays(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the new facts of one load of raw log files to a fact table, and park its unmatched plays."""
     log, catalog = json_files.read_log(spark, args.log), json_files.read_catalog(spark, args.catalog)
     _print_count("facts added", incremental.load_plays(incremental.fact_table(args.facts), log, catalog, args.month))
-    parking.park_unmatched(parking.parked_table(args.parked), log, catalog)
+    _print_count("plays parked", parking.park_unmatched(parking.parked_table(args.parked), log, catalog))
 
 
 def rematch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +155,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(action: Callable[[SparkSession, argparse.Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for flag in paths:
             command.add_argument(flag, required=True, help=_PATHS[flag])
@@ -168,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}-prefix", default=name, help=f"folder of {name} below the root")
     for command in loads:
         command.add_argument(
-            "--trial", type=int, nargs="?", const=TRIAL_ROWS, default=0, metavar="ROWS", help="write only 5 rows, or ROWS"
+            "--trial", type=int, nargs="?", const=TRIAL_ROWS, default=0, metavar="ROWS", help="write 5 rows, or ROWS"
         )
         command.add_argument("--run-id", help="started again under the same id, a run keeps its finished tables")
         command.add_argument("--allow-empty", action="store_true", help="replace the tables even if an input is empty")

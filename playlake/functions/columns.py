@@ -24,6 +24,11 @@ def sort_order(*columns: ColumnOrName) -> list[Column]:
     return [F.asc_nulls_last(column) if isinstance(column, str) else column for column in columns]
 
 
+def row_bytes(*columns: str) -> Column:
+    """About how much a row of these columns takes uncompressed: their text and a word for each."""
+    return F.octet_length(F.concat_ws("", *columns)) + 8 * len(columns)
+
+
 def or_zero(column: ColumnOrName) -> Column:
     return F.coalesce(as_column(column), F.lit(0))
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import row_bytes
 from playlake.operators.frames import digest, shuffle_tasks
 from playlake.operators.joins import lookup
 from playlake.storage import files
 from playlake.storage.tables import Table
 from playlake.storage.workspace import materialize
 
-FILE_BYTES = 128 * 2**20
+# Uncompressed; such a file takes roughly half of that on disk.
+FILE_BYTES = 256 * 2**20
 
 
 class CompactionError(Exception):
@@ -23,9 +23,9 @@ class CompactionError(Exception):
 def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Copy ``source`` into the new, coarser table ``target`` and confirm that no row has changed.
 
-    Each new folder gets one file per ``file_bytes`` that its rows took before, so a small folder
-    is one file and a large one is written by many tasks. The source is left in place. Returns
-    ``files_before`` and ``files_after`` for each new folder.
+    Each new folder gets one file per ``file_bytes`` of row data, so a small folder is one file and
+    a large one is written by many tasks. The source is left in place. Returns ``files_before``
+    and ``files_after`` for each new folder.
     """
     old_path, new_path = (f"{files.qualified(spark, table.path)}/" for table in (source, target))
     if old_path.startswith(new_path) or new_path.startswith(old_path):
@@ -33,25 +33,20 @@ def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int =
     folder = target.partition_by
     # Opening the small files is the slow part, so it is done once.
     rows = materialize(_with_files(spark, source))
-    before = _file_counts(rows, folder, "files_before")
-    wanted = F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files_before"))
-    placed = lookup(rows, before, folder, nulls_match=True).withColumn(
-        "_piece", F.pmod(F.xxhash64(*source.columns), wanted)
+    before = rows.groupBy(*folder).agg(
+        F.count_distinct("_file").alias("files_before"), F.sum(row_bytes(*source.columns)).alias("bytes")
     )
+    pieces = F.least(F.ceil(F.col("bytes") / file_bytes), F.col("files_before"))
+    piece = F.pmod(F.xxhash64(*source.columns), pieces)
+    placed = lookup(rows, before, folder, nulls_match=True).withColumn("_piece", piece)
     target.write_new(placed.repartition(shuffle_tasks(placed), *folder, "_piece"), arranged=True)
 
     rewritten = _with_files(spark, target)
     if digest(rows.select(*source.columns)) != digest(rewritten.select(*source.columns)):
         raise CompactionError(f"{target.path} differs from {source.path}")
-    after = _file_counts(rewritten, folder, "files_after")
-    return lookup(before.drop("bytes"), after.drop("bytes"), folder, nulls_match=True)
+    after = rewritten.groupBy(*folder).agg(F.count_distinct("_file").alias("files_after"))
+    return lookup(before.drop("bytes"), after, folder, nulls_match=True)
 
 
 def _with_files(spark: SparkSession, table: Table) -> DataFrame:
-    stored = spark.read.schema(table.schema).parquet(table.path)
-    return stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
-
-
-def _file_counts(rows: DataFrame, folder: Sequence[str], name: str) -> DataFrame:
-    data_files = rows.select(*folder, "_file", "_bytes").distinct()
-    return data_files.groupBy(*folder).agg(F.count("*").alias(name), F.sum("_bytes").alias("bytes"))
+    return table.read(spark).withColumn("_file", F.col("_metadata.file_path"))

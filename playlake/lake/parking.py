@@ -1,52 +1,55 @@
-"""Keeping unmatched plays until their song is delivered."""
+"""Keeping unmatched plays until their song is delivered.
+
+A large share of all plays is unmatched and each delivery resolves few of them, so the parked table
+is only ever appended to. A play stops being parked when its key appears in the fact table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.lake.incremental import append_new_facts
+from playlake.lake.layout import BY_MONTH
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
-from playlake.plans.facts import FACT_PREFERENCE
+from playlake.plans.facts import FACT_ORDER
 from playlake.plans.matching import catalog_tracks, in_catalog, not_in_catalog
 from playlake.plans.plays import FACT_KEY, TRACK, play_details, with_year_and_month
 from playlake.storage.tables import Table
-from playlake.storage.workspace import materialize
 
 
 def parked_table(path: str) -> Table:
-    return Table(
-        path,
+    schema = (
         "start_time timestamp, user_id string, session_id bigint, level string, location string, "
-        "user_agent string, song string, artist string",
+        "user_agent string, song string, artist string, year int, month int"
     )
+    return Table(path, schema, BY_MONTH)
 
 
-def park_unmatched(parked: Table, log: DataFrame, catalog: DataFrame) -> None:
-    """Add the plays of every key that has no matching play. Parking a play twice keeps it once."""
-    details = play_details(log)
+def park_unmatched(parked: Table, log: DataFrame, catalog: DataFrame) -> int:
+    """Add the plays of every key that has no matching play, once each, and return how many are new."""
+    details = with_year_and_month(play_details(log))
     matched_keys = in_catalog(details, catalog).select(*FACT_KEY).distinct()
     unmatched = lookup(not_in_catalog(details, catalog), matched_keys, FACT_KEY, "left_anti", nulls_match=True)
-    parked.upsert(unmatched, parked.columns, prefer=[])
+    stored = parked.read_touched(details)
+    return parked.append(lookup(unmatched.distinct(), stored, parked.columns, "left_anti", nulls_match=True))
 
 
 def rematch(parked: Table, updates: DataFrame, fact_table: Table) -> int:
     """Turn the parked plays that ``updates`` can resolve into facts, and return how many are new.
 
-    The earliest delivery wins. Facts are added before their plays leave the parked table, and
-    adding a fact twice has no effect, so a stop in between loses and doubles nothing.
+    The earliest delivery wins, and a key that is already a fact is left as it is.
     """
-    spark = updates.sparkSession
     earliest = ["resolved_at", "track_id"]
     delivered = catalog_tracks(updates).select(
         *TRACK, "song_id", "artist_id", "track_id", F.col("delivered_at").alias("resolved_at")
     )
-    parked.recover(spark)
-    matches = lookup(parked.read(spark), keep_first(delivered, TRACK, earliest), TRACK)
-    resolved = materialize(with_year_and_month(keep_first(matches, FACT_KEY, [*earliest, *FACT_PREFERENCE])))
-    added = append_new_facts(fact_table, resolved.drop(*TRACK, "track_id"))
-    parked.revise(
-        spark, lambda: lookup(parked.read(spark), resolved.select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
-    )
-    return added
+    matches = lookup(parked.read(updates.sparkSession), keep_first(delivered, TRACK, earliest), TRACK)
+    resolved = keep_first(matches, FACT_KEY, [*earliest, *FACT_ORDER])
+    return append_new_facts(fact_table, resolved.drop(*TRACK, "track_id"))
+
+
+def still_parked(spark: SparkSession, parked: Table, fact_table: Table) -> DataFrame:
+    """The parked plays that are still waiting for their song."""
+    return lookup(parked.read(spark), fact_table.read(spark).select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)

@@ -92,7 +92,8 @@ def lake_restart_after_stop(spark: SparkSession, data_dir: str, stop_after: str
             raise InterruptedError(item)
 
     lake = _new_lake(spark)
-    arguments = (spark, *_raw_globs(spark, data_dir), lake, RefreshOptions(run_id="drill", allow_empty=True))
+    options = RefreshOptions(run_id="drill", allow_empty=True, concurrent=False)
+    arguments = (spark, *_raw_globs(spark, data_dir), lake, options)
     with contextlib.suppress(InterruptedError):
         refresh_from_files(*arguments, progress=stop)
     refresh_from_files(*arguments, progress=_log_count)
@@ -142,7 +143,7 @@ def rematch_parked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     parking.park_unmatched(parked, *log_and_catalog(spark, data_dir))
     _log_count("resolved plays", parking.rematch(parked, catalog_updates(spark, data_dir), fact_table))
     resolved = fact_table.read(spark).select(*FACT_KEY, "song_id", "artist_id", "resolved_at")
-    return union_all([resolved, parked.read(spark).select(*FACT_KEY).distinct()])
+    return union_all([resolved, parking.still_parked(spark, parked, fact_table).select(*FACT_KEY).distinct()])
 
 
 def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.columns import sort_order
@@ -36,11 +38,13 @@ class RefreshOptions:
     run_id: makes the run restartable. Started again under the same id on the same input, it keeps
         the tables that it had finished. Without an id every table is written.
     allow_empty: go on even if there are no catalogue records or no plays.
+    concurrent: write the tables side by side, so that executors stay busy while one is committed.
     """
 
     row_limit: int = 0
     run_id: str | None = None
     allow_empty: bool = False
+    concurrent: bool = True
 
 
 class Refresh:
@@ -60,27 +64,19 @@ class Refresh:
     def load_all(self, catalog: DataFrame, log: DataFrame) -> dict[str, int]:
         """Replace all five tables. Both inputs are read in full before any output is touched."""
         records, play_rows = self._stage("catalog_records", catalog), self._stage("plays", plays(log))
-        self._write_log_tables(play_rows, *self._write_catalog_tables(records))
+        tables = _catalog_tables(records)
+        self._write_all(tables | _log_tables(play_rows, **tables))
         return self.counts
 
     def load_catalog(self, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replace songs and artists, and return them whole, whatever the row limit."""
-        return self._write_catalog_tables(self._stage("catalog_records", catalog))
+        tables = _catalog_tables(self._stage("catalog_records", catalog))
+        self._write_all(tables)
+        return tables["songs"], tables["artists"]
 
     def load_log(self, log: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
         """Replace users, time and songplays, resolving plays against the catalogue stage's tables."""
-        self._write_log_tables(self._stage("plays", plays(log)), songs, artists)
-
-    def _write_catalog_tables(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        songs, artists = dimensions.songs(records), dimensions.artists(records)
-        self._write("songs", songs)
-        self._write("artists", artists)
-        return songs, artists
-
-    def _write_log_tables(self, play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
-        self._write("users", dimensions.users(play_rows))
-        self._write("time", dimensions.time(play_rows))
-        self._write("songplays", facts.independent_facts(play_rows, songs, artists))
+        self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
 
     def _stage(self, item: str, rows: DataFrame) -> DataFrame:
         staged = materialize(rows.drop(*_UNUSED_COLUMNS))
@@ -92,17 +88,29 @@ class Refresh:
         self._report(item, size)
         return staged
 
-    def _write(self, name: str, rows: DataFrame) -> None:
+    def _write_all(self, tables: dict[str, DataFrame]) -> None:
+        spark = next(iter(tables.values())).sparkSession
+        for name in tables:
+            self.lake.table(name).require_replaceable(spark)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            if self.options.concurrent:
+                started = [pool.submit(inheritable_thread_target(spark)(self._write), *job) for job in tables.items()]
+                sizes = (write.result() for write in started)
+            else:
+                sizes = (self._write(name, rows) for name, rows in tables.items())
+            for name, size in zip(tables, sizes, strict=True):
+                self._report(name, size)
+
+    def _write(self, name: str, rows: DataFrame) -> int:
         """Write a table, unless the marker in its folder shows that this very run has finished it."""
         if not self.options.run_id:
-            self._report(name, self._replace(name, rows))
-            return
+            return self._replace(name, rows)
         marker = f"{self.lake.table(name).path}/_RUN"
         stamp, _, size = files.read_marker(rows.sparkSession, marker).rpartition("\n")
         if stamp != self._stamp:
             size = self._replace(name, rows)
             files.write_marker(rows.sparkSession, marker, f"{self._stamp}\n{size}")
-        self._report(name, int(size))
+        return int(size)
 
     def _replace(self, name: str, rows: DataFrame) -> int:
         limit = self.options.row_limit
@@ -120,6 +128,18 @@ class Refresh:
             self._progress(item, size)
 
 
+def _catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
+    return {"songs": dimensions.songs(records), "artists": dimensions.artists(records)}
+
+
+def _log_tables(play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "users": dimensions.users(play_rows),
+        "time": dimensions.time(play_rows),
+        "songplays": facts.independent_facts(play_rows, songs, artists),
+    }
+
+
 def refresh_from_files(
     spark: SparkSession,
     catalog_glob: str,

@@ -91,5 +91,6 @@ def _weigh(graph: DataFrame, nodes: DataFrame, total: float, resolution: float)
         )
     )
     # Sums of decimals do not depend on the order of the rows, so neither do the decisions.
-    quality, reachable = choices.agg(*(F.sum(F.col(name).cast("decimal(22, 20)")) for name in ("surplus", "best_surplus"))).first()
+    sums = (F.sum(F.col(name).cast("decimal(28, 20)")) for name in ("surplus", "best_surplus"))
+    quality, reachable = choices.agg(*sums).first()
     return _Options(choices, float(quality), 2 * float(reachable - quality))

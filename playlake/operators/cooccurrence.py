@@ -65,7 +65,9 @@ def _count_pairs(members: DataFrame) -> DataFrame:
     return both_ways(pairs.groupBy("src", "dst").agg(F.count("*").alias("shared")))
 
 
-def _long_candidates(in_long: DataFrame, kinds: DataFrame, hopeful: DataFrame, places: int, min_shared: int) -> DataFrame:
+def _long_candidates(
+    in_long: DataFrame, kinds: DataFrame, hopeful: DataFrame, places: int, min_shared: int
+) -> DataFrame:
     """Pairs that can make an item's list through long baskets alone."""
     if min_shared > 1:
         longest = top_per_group(in_long, ["node"], [F.desc("length"), "basket"], min_shared - 1)

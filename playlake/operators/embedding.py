@@ -23,8 +23,8 @@ def embed(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     graph = materialize(edges)
     nodes = materialize(degrees(graph))
     padding = (nodes.agg(F.avg("degree")).first()[0] or 0.0) / 2
-    scale = F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
-    links = materialize(attach(graph, nodes, "src", "dst").select("src", "dst", (F.col("weight") / scale).alias("share")))
+    share = F.col("weight") / F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
+    links = materialize(attach(graph, nodes, "src", "dst").select("src", "dst", share.alias("share")))
 
     # Start vectors follow from the node alone, so the first step needs no join.
     start = F.array(*(F.xxhash64("src", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))

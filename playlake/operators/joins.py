@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import or_zero
+from playlake.functions.columns import or_zero, row_bytes
 from playlake.operators.frames import shuffle_tasks
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -57,8 +57,7 @@ def stream_lookup(
     The table is measured first. It is broadcast if its values fit in ``broadcast_limit`` bytes;
     otherwise it is copied ``salts`` times, and the events of each key are spread over the copies.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns)
-    if table.agg(or_zero(F.sum(row_bytes))).first()[0] <= broadcast_limit:
+    if table.agg(or_zero(F.sum(row_bytes(*table.columns)))).first()[0] <= broadcast_limit:
         return events.join(F.broadcast(table), list(on))
     copies = table.withColumn("_salt", _each_below(F.lit(salts)))
     spread = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns) % salts + F.spark_partition_id(), salts))

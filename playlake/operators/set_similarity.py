@@ -18,7 +18,9 @@ from playlake.storage.workspace import materialize
 _ELEMENTS_PER_PIECE = 10_000
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.999, band_rows: int = 6) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.999, band_rows: int = 6
+) -> DataFrame:
     """Pairs of owners ``a`` < ``b`` with their ``shared`` elements and a ``jaccard`` of at least ``threshold``.
 
     ``members`` has the columns ``owner`` and ``element``. Every pair and figure returned is exact. A

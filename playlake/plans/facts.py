@@ -15,7 +15,7 @@ from playlake.plans.matching import catalog_tracks, track_records
 from playlake.plans.plays import FACT_KEY, TRACK, fact_key, listener_plays, play_details, with_year_and_month
 
 # Of several matching plays with one key, the first in this order becomes the fact.
-FACT_PREFERENCE = ("level", "song_id", "artist_id", "location", "user_agent")
+FACT_ORDER = ("level", "song_id", "artist_id", "location", "user_agent")
 
 
 def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def paired_facts(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _one_per_key(matches: DataFrame) -> DataFrame:
-    return with_year_and_month(keep_first(matches.drop(*TRACK), FACT_KEY, FACT_PREFERENCE))
+    return with_year_and_month(keep_first(matches.drop(*TRACK), FACT_KEY, FACT_ORDER))
 
 
 def with_unique_ids(facts: DataFrame) -> DataFrame:

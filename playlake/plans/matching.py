@@ -14,7 +14,6 @@ from playlake.operators.edit_distance import within_two_edits
 from playlake.operators.joins import flag_found, lookup
 from playlake.operators.ranking import keep_first
 from playlake.plans.plays import TRACK, count_listeners, distinct_track_plays, has_track, plays
-from playlake.storage.workspace import materialize
 
 
 def catalog_tracks(catalog: DataFrame) -> DataFrame:

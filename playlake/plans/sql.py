@@ -112,7 +112,9 @@ WITH used AS ({LISTENER_PLAYS}), usual_names AS (
     SELECT ts, userid, sessionid, song_id, artist_id, title, year, duration
     FROM used JOIN song_catalog ON song = title AND artist = artist_name
     WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ts, userid, sessionid ORDER BY song_id, artist_id, title, year, duration) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY ts, userid, sessionid ORDER BY song_id, artist_id, title, year, duration
+    ) = 1
 )
 SELECT epoch_ms(ts) AS start_time, userid AS user_id, sessionid AS session_id, song_id, artist_id, title,
        year AS release_year, duration, artist_name, current_level, hour(epoch_ms(ts))::INT AS hour,

@@ -87,8 +87,8 @@ WITH runs AS (
     WHERE ts IS NOT NULL AND length BETWEEN 1 AND 86400 GROUP BY ts, userid, sessionid
 ), loads AS (
     SELECT starts.ts, starts.n, count(*) AS running
-    FROM (SELECT ts, count(*) AS n FROM runs GROUP BY ts) starts JOIN runs ON runs.ts <= starts.ts AND starts.ts < finish
-    GROUP BY ALL
+    FROM (SELECT ts, count(*) AS n FROM runs GROUP BY ts) starts
+    JOIN runs ON runs.ts <= starts.ts AND starts.ts < finish GROUP BY ALL
 )
 SELECT {_DATE} AS play_date, sum(n)::BIGINT AS plays, max(running) AS peak,
        epoch_ms(first(ts ORDER BY running DESC, ts)) AS peak_time

@@ -7,7 +7,7 @@ checkpoint folder, from which it resumes when it is run again.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake import schemas
 from playlake.operators.frames import cached, shuffle_tasks
+from playlake.session import configured
 from playlake.storage.tables import Table
 from playlake.storage.workspace import scratch_path
 from playlake.streaming.events import read_events
@@ -55,27 +56,29 @@ def run(job: Job, checkpoint: str, every: str | None = None) -> None:
             query.stop()
 
 
-def deliveries(log: DataFrame, min_parts: int) -> Iterator[DataFrame]:
-    """Cut the log into runs of consecutive delivery days, oldest first.
+def replay(log: DataFrame, job: Callable[[DataFrame], Job], min_parts: int = 2) -> None:
+    """Feed a stored log to a job in runs of consecutive delivery days. The job stops and resumes between them.
 
-    A batch's keys all stay in state until it ends, so a larger log is cut into more parts, down to
-    single days.
+    A batch's keys all stay in state until it ends, so a large log is cut into more parts, down to
+    single days. Each partition of state writes files in every batch, so a small log gets fewer.
     """
+    spark = log.sparkSession
     days = sorted(log.groupBy("file_date").count().collect())
-    parts = max(min_parts, math.ceil(sum(rows for _, rows in days) / (shuffle_tasks(log) * _REPLAY_ROWS_PER_TASK)))
-    length = max(1, math.ceil(len(days) / parts))
-    for start in range(0, len(days), length):
-        stretch = days[start : start + length]
-        yield log.where(F.col("file_date").between(stretch[0].file_date, stretch[-1].file_date))
-
+    task_loads = math.ceil(sum(rows for _, rows in days) / _REPLAY_ROWS_PER_TASK)
+    tasks = min(shuffle_tasks(log), max(task_loads, spark.sparkContext.defaultParallelism))
+    length = max(1, math.ceil(len(days) / max(min_parts, math.ceil(task_loads / tasks))))
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        # No job holds back output for the watermark, and the next part evicts old state anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
-def replay(log: DataFrame, job: Callable[[DataFrame], Job], min_parts: int = 2) -> None:
-    """Feed a stored log to a job in order of delivery. The job stops and resumes between the parts."""
-    spark = log.sparkSession
     folder = scratch_path(spark, "replay")
     inbox = Table(f"{folder}/inbox", schemas.ACTIVITY_LOG)
     inbox.create(spark)
     writers = job(read_events(spark, inbox.path))
-    for delivery in deliveries(log, min_parts):
-        inbox.append(delivery)
-        run(writers, f"{folder}/checkpoint")
+    for start in range(0, len(days), length):
+        part = days[start : start + length]
+        inbox.append(log.where(F.col("file_date").between(part[0].file_date, part[-1].file_date)))
+        with configured(spark, settings):
+            run(writers, f"{folder}/checkpoint")

@@ -170,7 +170,7 @@ def _messy_log_lines(draw: random.Random, events: list[dict]) -> list[dict]:
 
 def _messy_song_files(draw: random.Random, catalog: list[dict]) -> list[dict]:
     paths = ["A/B/C/{}.json"] * 9 + ["A/B/D/{}.json"] * 9 + ["A/B/{}.json", "A/B/C/old/{}.json", "A/B/C/{}.json.bak"]
-    mistyped = [{}] * 8 + [{"year": "unknown"}, {"year": 2**40}, {"title": 1999}, {"duration": "NaN"}, {"x": {"year": 1}}]
+    mistyped = [{}] * 8 + [{"year": "old"}, {"year": 2**40}, {"title": 1999}, {"duration": "NaN"}, {"x": {"year": 1}}]
     bodies = [_spoil(draw, json.dumps(_finite({**fields, **draw.choice(mistyped)}))) for fields in catalog]
     return [
         {"file_path": f"song_data/{draw.choice(paths).format(f'TR{number}')}", "body": body}

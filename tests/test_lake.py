@@ -197,9 +197,9 @@ def test_parked_plays_become_facts_once_and_the_rest_stay(spark, catalog, tmp_pa
     log = log_of(spark, [play(T0), play(T0, song="New"), play(T0 + 1, song="New"), play(T0 + 2, song="Never")])
     delivery = {"track_id": "T1", "delivered_at": datetime.datetime(2025, 1, 5), **record("S3", "New", "A1", "Ana")}
     for expected in (1, 0):
-        parking.park_unmatched(parked, log, catalog)
+        assert parking.park_unmatched(parked, log, catalog) == 2 * expected
         assert parking.rematch(parked, frame(spark, [delivery], schemas.CATALOG_UPDATE), table) == expected
-        assert rows_of(parked.read(spark).select("song")) == [("Never",)]
+        assert rows_of(parking.still_parked(spark, parked, table).select("song")) == [("Never",)]
     assert rows_of(table.read(spark).select(F.unix_millis("start_time"), "song_id")) == [(T0 + 1, "S3")]
 
 
@@ -227,7 +227,8 @@ def test_every_screened_line_is_either_typed_or_kept_unchanged(spark, tmp_path):
     quarantine = Quarantine(str(tmp_path / "screened"))
     counts = quarantine.screen(frame(spark, lines, "file_path string, line_no bigint, body string"))
     assert counts == {"accepted": 2, "rejected": 2}
-    assert rows_of(quarantine.accepted.read(spark).select("line_no", "userid", "ts")) == [(1, "77", T0), (5, None, None)]
+    accepted = quarantine.accepted.read(spark)
+    assert rows_of(accepted.select("line_no", "userid", "ts")) == [(1, "77", T0), (5, None, None)]
     assert rows_of(quarantine.rejected.read(spark)) == [
         ("a.json", 2, "malformed", bodies[1]),
         ("a.json", 4, "no_level", bodies[3]),

@@ -102,7 +102,8 @@ def test_recommendations_beat_the_most_popular_artists(spark, large_dir):
     before, after = split_listening(spark, large_dir)
     fans = Counter(artist for heard in before.values() for artist in heard)
     popular = sorted(fans, key=lambda artist: (-fans[artist], artist))
-    baseline = sum(len(after[user] & set([a for a in popular if a not in heard][:10])) for user, heard in before.items())
+    unheard = {user: [artist for artist in popular if artist not in heard] for user, heard in before.items()}
+    baseline = sum(artist in after[user] for user, artists in unheard.items() for artist in artists[:10])
     hits = sum(artist in after[user] for user, _, artist, _ in rows_of(queries.recommend_artists(spark, large_dir)))
     assert hits >= 2 * baseline
 

@@ -24,7 +24,8 @@ def series(spark):
     """Ordered groups, one of them hot and one null, in sections of every size from one row up."""
     draw = random.Random(1)
     positions = draw.sample(range(-300, 300), 400)
-    rows = [(draw.choice(["hot"] * 6 + ["b", "c", None]), at // 10, at, draw.choice([None, 1, 2, -5])) for at in positions]
+    owners = ["hot"] * 6 + ["b", "c", None]
+    rows = [(draw.choice(owners), at // 10, at, draw.choice([None, 1, 2, -5])) for at in positions]
     return literal_frame(spark, rows, "owner string, section int, at int, value int")
 
 

@@ -96,8 +96,8 @@ def test_a_long_file_is_restored_in_pieces_that_map_back_to_it(spark):
     lines = frame(spark, [{"file_path": path, "line_no": n, "body": str(n)} for n in range(1, 26)], ARCHIVE)
     root = archive.restore_logs(lines, lines_per_piece=10)
     assert len(list(Path(root.removeprefix("file://")).glob(json_files.LOG_GLOB))) == 3
-    restored = archive.pack(spark, root, json_files.LOG_GLOB).withColumn("file_path", archive.original_path("file_path"))
-    assert_same(restored.drop("line_no"), lines.drop("line_no"))
+    pieces = archive.pack(spark, root, json_files.LOG_GLOB)
+    assert_same(pieces.select(archive.original_path("file_path").alias("file_path"), "body"), lines.drop("line_no"))
 
 
 def test_an_archived_path_cannot_leave_its_tree(spark):

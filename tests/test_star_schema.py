@@ -27,7 +27,10 @@ def test_equals_its_statement(spark, data_dir, query, statement):
     assert_same(query(spark, data_dir), run_sql(data_dir, statement))
 
 
-@statements((queries.fact_songplays_paired, sql.PAIRED_FACTS), (queries.fact_songplays_independent, sql.INDEPENDENT_FACTS))
+@statements(
+    (queries.fact_songplays_paired, sql.PAIRED_FACTS),
+    (queries.fact_songplays_independent, sql.INDEPENDENT_FACTS),
+)
 def test_facts_equal_their_statement_and_have_unique_ids(spark, data_dir, query, statement):
     found = query(spark, data_dir).toArrow()
     assert_same(found.drop_columns("songplay_id"), run_sql(data_dir, statement).drop_columns("songplay_id"))
@@ -51,7 +54,8 @@ def test_misspelt_titles_equal_a_comparison_of_all_pairs(spark, data_dir):
 def test_time_is_in_utc_with_iso_weeks_and_calendar_years(spark):
     monday = datetime.datetime(2024, 12, 30, 0, 0, 0, 796_000)
     last_of_1969 = datetime.datetime(1969, 12, 31, 23, 59, 59, 999_000)
-    assert rows_of(dimensions.time(log_of(spark, [play(T0 + 796), play(T0 + 796), play(-1), play(5, page="Home")]))) == [
+    log = log_of(spark, [play(T0 + 796), play(T0 + 796), play(-1), play(5, page="Home")])
+    assert rows_of(dimensions.time(log)) == [
         (last_of_1969, 23, 31, 1, 12, 1969, "Wed"),
         (monday, 0, 30, 1, 12, 2024, "Mon"),
     ]
