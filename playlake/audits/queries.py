@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.audits import accounting, candidates, keys, profiling, summary
+from playlake.audits import accounting, candidates, comparison, keys, profiling, summary
 from playlake.sources import archive, json_files
-from playlake.sources.staging import activity_log, log_and_catalog, log_lines, song_catalog
+from playlake.sources.staging import activity_log, catalog_updates, log_and_catalog, log_lines, song_catalog
 
 
 def staging_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,16 @@ def audit_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.join_fanout(*log_and_catalog(spark, data_dir))
 
 
+def audit_paired_matching_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the facts that matching on whole catalogue records would add, remove or change."""
+    return comparison.paired_matching_impact(*log_and_catalog(spark, data_dir))
+
+
+def audit_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs, artists and facts that a refresh with the catalogue updates would add, remove or change."""
+    return comparison.update_impact(*log_and_catalog(spark, data_dir), catalog_updates(spark, data_dir))
+
+
 def audit_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive and how often they are sent again, per delivery day."""
     return accounting.late_arrivals(activity_log(spark, data_dir))

@@ -1,6 +1,6 @@
 """The audits, stated plainly in DuckDB's SQL. The tests compare with it."""
 
-from playlake.plans.sql import PLAYS, SONGS
+from playlake.plans.sql import ARTISTS, INDEPENDENT_FACTS, PAIRED_FACTS, PLAYS, SONGS
 from playlake.sources.sql import LOG_OBJECTS, PARSED_LOG_LINES
 
 _ELIGIBLE = f"{PLAYS} AND ts IS NOT NULL AND userid IS NOT NULL AND level IS NOT NULL"
@@ -98,6 +98,39 @@ WITH played AS (
 SELECT * FROM sized WHERE joined_rows > 0 AND (crossed OR joined_rows > play_rows)
 """
 
+_CHANGE_COUNTS = """
+count(*) FILTER (was.key IS NULL) AS added, count(*) FILTER (now.key IS NULL) AS removed,
+count(*) FILTER (was.contents <> now.contents) AS changed, count(*) FILTER (was.contents = now.contents) AS unchanged
+"""
+
+_FACT_VERSION = """
+json_array(start_time, user_id, session_id) AS key,
+json_array(level, song_id, artist_id, location, user_agent) AS contents
+"""
+
+PAIRED_MATCHING_IMPACT = f"""
+SELECT coalesce(was.year, now.year) AS year, coalesce(was.month, now.month) AS month, {_CHANGE_COUNTS}
+FROM (SELECT year, month, {_FACT_VERSION} FROM ({INDEPENDENT_FACTS})) was
+FULL JOIN (SELECT year, month, {_FACT_VERSION} FROM ({PAIRED_FACTS})) now ON was.key = now.key GROUP BY 1, 2
+"""
+
+_TABLE_VERSIONS = f"""
+SELECT 'songplays' AS table_name, {_FACT_VERSION} FROM ({INDEPENDENT_FACTS})
+UNION ALL SELECT 'songs', json_array(song_id), json_array(title, artist_id, year, duration + 0) FROM ({SONGS})
+UNION ALL SELECT 'artists', json_array(artist_id, name), json_array(location, latitude + 0, longitude + 0)
+FROM ({ARTISTS})
+"""
+
+UPDATE_IMPACT = f"""
+WITH latest AS (
+    SELECT * EXCLUDE (track_id, delivered_at) FROM catalog_updates WHERE song_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY delivered_at DESC, track_id DESC) = 1
+), revised AS (SELECT * FROM song_catalog ANTI JOIN latest USING (song_id) UNION ALL SELECT * FROM latest)
+SELECT table_name, {_CHANGE_COUNTS}
+FROM ({_TABLE_VERSIONS}) was
+FULL JOIN (WITH song_catalog AS (SELECT * FROM revised) {_TABLE_VERSIONS}) now USING (table_name, key) GROUP BY 1
+"""
+
 LATE_ARRIVALS = """
 SELECT file_date, (file_date - epoch_ms(ts)::DATE)::INT AS days_late, count(*) AS log_rows,
        count(*) FILTER (file_date > first_date) AS resent_rows

@@ -100,6 +100,12 @@ def update_songs(spark: SparkSession, args: argparse.Namespace) -> None:
     store.read(spark).groupBy("outcome").count().show()
 
 
+def stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse raw files into a new data directory, on which the named queries can run."""
+    for item, size in staging.stage_files(spark, args.catalog, args.log, args.output).items():
+        _print_count(item, size)
+
+
 def screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split raw log lines into typed events and a quarantine."""
     for item, size in Quarantine(args.output).screen(archive.numbered_lines(spark, args.log)).items():
@@ -179,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(rematch, "--data", "--facts", "--parked")
     add(update_songs, "--data", "--output")
+    add(stage, "--catalog", "--log", "--output")
     add(screen, "--log", "--output")
     add(sample, "--data", "--output").add_argument("--fraction", type=float, default=0.1, help="share of the users")
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from playlake import schemas
 from playlake.functions.hashing import bucket_of
 from playlake.operators.joins import lookup
 from playlake.plans.plays import TRACK, plays
+from playlake.sources import staging
 from playlake.storage.tables import Table
 
 _LOTS = 1_000_000
@@ -29,11 +29,11 @@ class UserSample:
 
     @property
     def log(self) -> Table:
-        return Table(f"{self.root}/activity_log.parquet", schemas.ACTIVITY_LOG)
+        return staging.table(self.root, "activity_log")
 
     @property
     def catalog(self) -> Table:
-        return Table(f"{self.root}/song_catalog.parquet", schemas.CATALOG)
+        return staging.table(self.root, "song_catalog")
 
     def is_drawn(self) -> Column:
         return bucket_of("userid", _LOTS, self.seed) < self.fraction * _LOTS

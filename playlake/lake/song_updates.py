@@ -46,12 +46,12 @@ class SongStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Let each song's latest delivery replace its row as a whole. Nothing is deleted."""
-        newest = [F.desc_nulls_last("delivered_at"), F.desc("track_id")]
-        offered = self._bucketed(updates.select(*_SONG_COLUMNS, "delivered_at", "track_id"))
-        winners = keep_first(offered, ["song_id"], newest).withColumn("in_catalog", F.lit(False))
+        newest = dimensions.latest_delivery_first()
+        latest = dimensions.latest_deliveries(updates).select(*_SONG_COLUMNS, "delivered_at", "track_id")
+        winners = self._bucketed(latest).withColumn("in_catalog", F.lit(False))
 
         def merged() -> DataFrame:
-            stored_and_new = union_all([self.songs.read_touched(offered), winners])
+            stored_and_new = union_all([self.songs.read_touched(winners), winners])
             known = F.max("in_catalog").over(Window.partitionBy("song_id"))
             return keep_first(stored_and_new.withColumn("in_catalog", known), ["song_id"], newest)
 

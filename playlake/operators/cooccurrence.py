@@ -1,17 +1,22 @@
 """Exact nearest partners of items by the baskets that they share, for baskets of any length.
 
-Short baskets list their pairs, which costs a bounded number of rows per member. Long baskets never
-do. Their items are grouped into kinds, by the exact set of long baskets that they lie in, and three
-facts narrow the search without losing a partner:
+Short baskets list their pairs, which costs a bounded number of rows per member. For long baskets,
+items are grouped into kinds, by the exact set of long baskets that they lie in, and three facts
+narrow the search without losing a partner:
 
 * A pair with m shared baskets shares one that is not among the m - 1 longest of either item.
 * An item whose long baskets alone cannot beat its current last partner need not search them.
 * Of partners met only in long baskets, those of one kind rank by their number of baskets, so only
   the first few of each kind can be listed.
+
+A few huge baskets therefore cost little. Dozens of huge, unlike baskets that outweigh all others
+leave nothing to rule out; their kinds are then compared pair by pair, spread over tiles.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,7 @@ from playlake.functions.hashing import set_fingerprint
 from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, both_ways
 from playlake.operators.joins import lookup, tiled_join
+from playlake.operators.numbering import number_rows
 from playlake.operators.ranking import top_per_group
 from playlake.storage.workspace import materialize
 
@@ -33,29 +39,43 @@ def top_partners(members: DataFrame, places: int, min_shared: int, short_basket:
     go to the lesser partner. ``short_basket`` only chooses the method, never the result.
     """
     members = materialize(members.distinct())
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"))
+    ranking = _Ranking(materialize(members.groupBy("node").agg(F.count("*").alias("size"))), places, min_shared)
     lengths = members.groupBy("basket").agg(F.count("*").alias("length"))
     long_baskets = materialize(lengths.where(F.col("length") > short_basket))
     pairs = _count_pairs(lookup(members, long_baskets, ["basket"], "left_anti"))
+    if long_baskets.isEmpty():
+        return ranking.best(pairs)
 
-    def best(counted: DataFrame) -> DataFrame:
-        sized = attach(counted.where(F.col("shared") >= min_shared), sizes, "src", "dst")
+    pairs = materialize(pairs)
+    in_long = lookup(members, long_baskets, ["basket"])
+    kinds = materialize(lookup(_number_kinds(in_long), ranking.sizes, ["node"]))
+    baskets = materialize(lookup(in_long, kinds, ["node"]).select("kind", "basket", "length").distinct())
+    could_gain = F.col("long_baskets") / F.col("size") >= or_zero("bar")
+    hopeful = materialize(lookup(kinds, ranking.bars(pairs), ["node"], "left").where(could_gain))
+    all_pairs = union_all([pairs, _long_candidates(baskets, kinds, hopeful, ranking)])
+    in_short = all_pairs.groupBy("src", "dst").agg(or_zero(F.sum("shared")).alias("shared"))
+    return ranking.best(_add_long_overlap(in_short, baskets.drop("length"), kinds.select("node", "kind")))
+
+
+@dataclass(frozen=True)
+class _Ranking:
+    """Ranks pairs by their ``shared`` baskets, given each node's ``size`` in baskets."""
+
+    sizes: DataFrame
+    places: int
+    min_shared: int
+
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        sized = attach(pairs.where(F.col("shared") >= self.min_shared), self.sizes, "src", "dst")
         jaccard = F.col("shared") / (F.col("src_size") + F.col("dst_size") - F.col("shared"))
-        scored = sized.select("src", "dst", "shared", jaccard.alias("jaccard"))
-        return top_per_group(scored, ["src"], [F.desc("jaccard"), "dst"], places)
+        return sized.select("src", "dst", "shared", jaccard.alias("jaccard"))
 
-    if long_baskets.isEmpty():
-        return best(pairs)
+    def best(self, pairs: DataFrame) -> DataFrame:
+        return top_per_group(self.scored(pairs), ["src"], [F.desc("jaccard"), "dst"], self.places)
 
-    pairs = materialize(pairs)
-    in_long = materialize(lookup(members, long_baskets, ["basket"]))
-    kind = F.struct(F.count("*").alias("baskets"), set_fingerprint("basket").alias("fingerprint"))
-    kinds = materialize(lookup(in_long.groupBy("node").agg(kind.alias("kind")), sizes, ["node"]))
-    bars = best(pairs).where(F.col("place") == places).select(F.col("src").alias("node"), "jaccard")
-    hopeful = lookup(kinds, bars, ["node"], "left").where(F.col("kind.baskets") / F.col("size") >= or_zero("jaccard"))
-    candidates = _long_candidates(in_long, kinds, materialize(hopeful), places, min_shared)
-    all_pairs = union_all([pairs, candidates]).groupBy("src", "dst").agg(or_zero(F.sum("shared")).alias("shared"))
-    return best(_add_long_overlap(all_pairs, in_long, kinds.drop("size")))
+    def bars(self, pairs: DataFrame) -> DataFrame:
+        """The last score of each full list. Counting more baskets or pairs can only raise it."""
+        return self.best(pairs).where(F.col("place") == self.places).select("src", "jaccard").toDF("node", "bar")
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
@@ -65,24 +85,36 @@ def _count_pairs(members: DataFrame) -> DataFrame:
     return both_ways(pairs.groupBy("src", "dst").agg(F.count("*").alias("shared")))
 
 
-def _long_candidates(
-    in_long: DataFrame, kinds: DataFrame, hopeful: DataFrame, places: int, min_shared: int
-) -> DataFrame:
-    """Pairs that can make an item's list through long baskets alone."""
-    if min_shared > 1:
-        longest = top_per_group(in_long, ["node"], [F.desc("length"), "basket"], min_shared - 1)
-        in_long = lookup(in_long, longest.select("node", "basket"), ["node", "basket"], "left_anti")
-    meeting_points = materialize(lookup(in_long, kinds, ["node"]).select("basket", "kind").distinct())
-    searching = lookup(meeting_points, hopeful.select("kind").distinct(), ["kind"], "left_semi")
-    met = tiled_join(searching, meeting_points.toDF("basket", "other_kind"), ["basket"]).drop("basket").distinct()
+def _number_kinds(in_long: DataFrame) -> DataFrame:
+    """Each node's ``long_baskets`` and ``kind``. Kinds with fewer baskets have lower numbers."""
+    traits = ["long_baskets", "fingerprint"]
+    nodes = in_long.groupBy("node").agg(F.count("*"), set_fingerprint("basket")).toDF("node", *traits)
+    return lookup(nodes, number_rows(nodes.select(*traits).distinct(), traits, "kind"), traits).drop("fingerprint")
+
+
+def _long_candidates(baskets: DataFrame, kinds: DataFrame, hopeful: DataFrame, ranking: _Ranking) -> DataFrame:
+    """Pairs that can make a hopeful item's list through long baskets alone."""
+    skipped = ranking.min_shared - 1
+    if skipped:
+        longest = top_per_group(baskets, ["kind"], [F.desc("length"), "basket"], skipped)
+        baskets = materialize(lookup(baskets, longest.select("kind", "basket"), ["kind", "basket"], "left_anti"))
+    baskets = baskets.select("basket", "kind")
+    searching = lookup(baskets, hopeful.select("kind").distinct(), ["kind"], "left_semi")
+    meetings = tiled_join(searching, baskets.toDF("basket", "other_kind"), ["basket"])
+    met = meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("shared"))
+
     # One more than there are places, as the item itself may be among the first of its own kind.
-    firsts = top_per_group(kinds, ["kind"], ["size", "node"], places + 1).select("kind", "node")
-    offers = materialize(lookup(met, firsts.toDF("other_kind", "dst"), ["other_kind"]).select("kind", "dst"))
-    offered = tiled_join(hopeful.select("kind", F.col("node").alias("src")), offers, ["kind"])
-    return offered.where(F.col("src") != F.col("dst")).select("src", "dst")
+    firsts = top_per_group(kinds, ["kind"], ["size", "node"], ranking.places + 1).select("kind", "node")
+    offers = materialize(lookup(met, firsts.toDF("other_kind", "dst"), ["other_kind"]).drop("other_kind"))
+    offered = tiled_join(offers, hopeful.select("kind", F.col("node").alias("src")), ["kind"]).where("src != dst")
+
+    # The counts lack at most the skipped baskets; a pair that falls short even with them is out.
+    at_best = ranking.scored(offered.withColumn("shared", F.col("shared") + skipped))
+    with_bars = attach(at_best, materialize(ranking.bars(offered)), "src", how="left")
+    return with_bars.where(F.col("jaccard") >= or_zero("src_bar")).select("src", "dst")
 
 
-def _add_long_overlap(pairs: DataFrame, in_long: DataFrame, kinds: DataFrame) -> DataFrame:
+def _add_long_overlap(pairs: DataFrame, baskets: DataFrame, kinds: DataFrame) -> DataFrame:
     """Add the shared long baskets, counted once per pair of kinds and from the kind that has fewer."""
     both_long = F.col("src_kind").isNotNull() & F.col("dst_kind").isNotNull()
     typed = materialize(
@@ -92,7 +124,6 @@ def _add_long_overlap(pairs: DataFrame, in_long: DataFrame, kinds: DataFrame) ->
             F.when(both_long, F.greatest("src_kind", "dst_kind")).alias("more"),
         )
     )
-    baskets = materialize(lookup(in_long, kinds, ["node"]).select("kind", "basket").distinct())
     probes = tiled_join(typed.select("fewer", "more").distinct(), baskets.toDF("fewer", "basket"), ["fewer"])
     found = lookup(probes, baskets.toDF("more", "basket"), ["more", "basket"], "left_semi")
     counted = lookup(typed, found.groupBy("fewer", "more").count(), ["fewer", "more"], "left")

@@ -14,29 +14,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import constant
-from playlake.operators.joins import tiled_join
+from playlake.operators.frames import shuffle_tasks
+from playlake.operators.joins import lookup, tiled_join
+from playlake.storage.workspace import materialize
 
 MAX_EDITS = 2
 
+# Few pieces make few signatures. Many pieces tell apart texts that mostly agree, such as numbered tracks.
+_COARSE_PIECES, _FINE_PIECES = 4, 16
+
 
 def within_two_edits(
-    probes: DataFrame, probe_text: str, known: DataFrame, known_text: str, on: Sequence[str], pieces: int = 4
+    probes: DataFrame, probe_text: str, known: DataFrame, known_text: str, on: Sequence[str], crowd: int = 200
 ) -> DataFrame:
     """Join rows that agree ``on`` some columns and whose texts are at most two edits apart.
 
-    An edit inserts, deletes or replaces one code point; their number is added as ``distance``.
-    More ``pieces`` give more signatures per text but fewer pairs to compare; the result is the same.
+    An edit inserts, deletes or replaces one code point; their number is added as ``distance``. Where
+    more than ``crowd`` known texts share a signature, all texts with it are matched again on finer
+    pieces. That only chooses the method, never the result.
     """
-    gaps = list(combinations(range(pieces), 2))
-    as_written = [(first, second, 0, 0) for first, second in gaps]
-    as_edited = [(first, second, *growth) for first, second in gaps for growth in _growths(first, second)]
-    candidates = tiled_join(
-        _with_signatures(probes, probe_text, on, as_edited, pieces),
-        _with_signatures(known, known_text, on, as_written, pieces),
-        ["_signature", *on],
-    )
+    key = ["_signature", *on]
+
+    def signed(probe_rows: DataFrame, known_rows: DataFrame, pieces: int) -> tuple[DataFrame, DataFrame]:
+        gaps = list(combinations(range(pieces), 2))
+        as_edited = [(*gap, *growth) for gap in gaps for growth in _growths(*gap)]
+        as_written = [(*gap, 0, 0) for gap in gaps]
+        return (
+            _with_signatures(materialize(probe_rows), probe_text, as_edited, pieces),
+            _with_signatures(materialize(known_rows), known_text, as_written, pieces),
+        )
+
+    coarse_probes, coarse_known = coarse = signed(probes, known, _COARSE_PIECES)
+    crowded = materialize(coarse_known.groupBy(*key).count().where(F.col("count") > crowd))
+    pairs = lookup(coarse_probes, lookup(coarse_known, crowded, key, "left_anti"), key)
+    if not crowded.isEmpty():
+        in_crowds = (lookup(side, crowded, key, "left_semi").drop("_signature").distinct() for side in coarse)
+        pairs = pairs.unionByName(tiled_join(*signed(*in_crowds, _FINE_PIECES), key))
     distance = F.levenshtein(probe_text, known_text, MAX_EDITS)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).drop("_signature").distinct()
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).drop("_signature").distinct()
 
 
 def _growths(first: int, second: int) -> list[tuple[int, int]]:
@@ -50,9 +65,7 @@ def _growths(first: int, second: int) -> list[tuple[int, int]]:
     return list(product((-1, 0, 1), repeat=2))
 
 
-def _with_signatures(
-    rows: DataFrame, text: str, on: Sequence[str], variants: list[tuple[int, int, int, int]], pieces: int
-) -> DataFrame:
+def _with_signatures(rows: DataFrame, text: str, variants: list[tuple[int, int, int, int]], pieces: int) -> DataFrame:
     """One row per variant, whose signature is a guess at the original's length and unspoilt pieces."""
     first, second, first_growth, second_growth = (F.col("_variant")[index] for index in range(4))
     length = F.col("_length") - first_growth - second_growth
@@ -63,8 +76,12 @@ def _with_signatures(
     head = F.substr(text, F.lit(1), cut(first))
     middle = F.substr(text, cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
     tail = F.right(text, length - cut(second + 1))
+    # Spark's size estimates do not see each text growing into many rows. The texts are therefore
+    # spread over all tasks first, and the result is kept from being broadcast.
     return (
-        rows.withColumn("_length", F.length(text))
+        rows.repartition(shuffle_tasks(rows), *rows.columns)
+        .withColumn("_length", F.length(text))
         .withColumn("_variant", F.explode(constant(variants, "array<array<int>>")))
-        .select(*rows.columns, F.xxhash64(*on, length, first, second, head, middle, tail).alias("_signature"))
+        .select(*rows.columns, F.xxhash64(length, first, second, head, middle, tail).alias("_signature"))
+        .hint("merge")
     )

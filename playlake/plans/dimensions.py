@@ -20,6 +20,16 @@ def songs(catalog: DataFrame) -> DataFrame:
     return keep_first(catalog.select("song_id", "title", "artist_id", "year", "duration"), ["song_id"])
 
 
+def latest_delivery_first() -> list[Column]:
+    """The order in which a song's versions count: newest delivery first, and the catalogue's own last."""
+    return [F.desc_nulls_last("delivered_at"), F.desc("track_id")]
+
+
+def latest_deliveries(updates: DataFrame) -> DataFrame:
+    """The update that counts for each non-null song id."""
+    return keep_first(updates.where(F.col("song_id").isNotNull()), ["song_id"], latest_delivery_first())
+
+
 def artists(catalog: DataFrame) -> DataFrame:
     """One record per artist id and name, so that every credited name stays matchable.
 

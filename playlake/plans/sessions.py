@@ -12,6 +12,9 @@ from playlake.operators.sequences import with_neighbours
 from playlake.plans.matching import with_catalog_id
 from playlake.plans.plays import PLAY_KEY, SESSION, TRACK, session_plays
 
+# A task sees at most 600,000 instants of a session, or the ends of its 52,560 sections a year.
+_SECTION_MS = 10 * epoch.MINUTE_MS
+
 
 def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
     """When each song or artist, as ``id_column`` says, was heard in each session. Rows may repeat."""
@@ -19,9 +22,9 @@ def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFra
 
 
 def with_later_rows(rows: DataFrame, order: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
-    """Add ``value`` of later rows of the session. Sessions are cut by the hour, so they can be of any length."""
-    hourly = rows.withColumn("_hour", epoch.period("ts", epoch.HOUR_MS))
-    return with_neighbours(hourly, SESSION, "_hour", order, value, offsets).drop("_hour")
+    """Add ``value`` of later rows of the session. Sessions are cut in time, so they can be of any size."""
+    sections = rows.withColumn("_section", epoch.period("ts", _SECTION_MS))
+    return with_neighbours(sections, SESSION, "_section", order, value, offsets).drop("_section")
 
 
 def transitions(items: DataFrame, id_column: str, reach: int = 1) -> DataFrame:

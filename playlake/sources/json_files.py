@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import schemas
+from playlake.functions import epoch
 from playlake.functions.json_records import STRICT_JSON, parse_object
 from playlake.functions.text import has_content
 from playlake.storage import files
@@ -25,7 +26,7 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*+)?"
 
 
 def read_lines(spark: SparkSession, glob: str, streaming: bool = False) -> DataFrame:
-    """Every line of the matching files, as ``body``, with ``file_path`` and ``split_start``.
+    """Every line of the matching files, as ``body``, with ``file_path``, ``modified_at`` and ``split_start``.
 
     ``file_path`` is absolute and has no scheme; ``split_start`` is the byte offset at which the
     line's input split begins.
@@ -41,6 +42,7 @@ def read_lines(spark: SparkSession, glob: str, streaming: bool = False) -> DataF
     encoded_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     return text.where(at_glob_depth).select(
         F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("body"),
     )
@@ -80,6 +82,14 @@ def read_log(spark: SparkSession, glob: str, streaming: bool = False) -> DataFra
     return read_records(spark, glob, schemas.LOG_LINE, streaming)
 
 
+def read_dated_log(spark: SparkSession, glob: str) -> DataFrame:
+    """The log with ``file_date``: the date in each file's name, or else the UTC day on which it was written."""
+    named = F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
+    file_date = F.coalesce(named, epoch.date(F.unix_millis("modified_at")))
+    parsed = parse_lines(read_lines(spark, glob), schemas.LOG_LINE)
+    return parsed.select(*record_fields(parsed), file_date.alias("file_date"))
+
+
 def read_inferred(spark: SparkSession, glob: str) -> DataFrame:
     """Read JSON files with whatever fields they have, at the price of a pass to find them.
 

@@ -6,20 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 from playlake.sources import archive, json_files
+from playlake.storage.tables import Table
 
+SCHEMAS = {
+    "activity_log": schemas.ACTIVITY_LOG,
+    "song_catalog": schemas.CATALOG,
+    "catalog_updates": schemas.CATALOG_UPDATE,
+    "log_lines": "file_path string, line_no bigint, body string",
+    "song_files": "file_path string, body string",
+}
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+def table(data_dir: str, name: str) -> Table:
+    return Table(f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def stage_files(spark: SparkSession, catalog_glob: str, log_glob: str, data_dir: str) -> dict[str, int]:
+    """Parse raw files into the two main tables of a new data directory, and return their sizes."""
+    parsed = {
+        "song_catalog": json_files.read_catalog(spark, catalog_glob),
+        "activity_log": json_files.read_dated_log(spark, log_glob),
+    }
+    return {name: table(data_dir, name).write_new(rows) for name, rows in parsed.items()}
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed app events. Any column but ``file_date`` may be null, and any row may repeat."""
-    return _read(spark, data_dir, "activity_log", schemas.ACTIVITY_LOG)
+    return table(data_dir, "activity_log").read(spark)
 
 
 def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed song records. Any column may be null, and ids, titles and names may all repeat."""
-    return _read(spark, data_dir, "song_catalog", schemas.CATALOG)
+    return table(data_dir, "song_catalog").read(spark)
 
 
 def log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,17 +46,17 @@ def log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole song records delivered after the catalogue, each under a unique ``track_id``."""
-    return _read(spark, data_dir, "catalog_updates", schemas.CATALOG_UPDATE)
+    return table(data_dir, "catalog_updates").read(spark)
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw log files: one row per line."""
-    return _read(spark, data_dir, "log_lines", "file_path string, line_no bigint, body string")
+    return table(data_dir, "log_lines").read(spark)
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw catalogue files: one row per file, which has a single line."""
-    return _read(spark, data_dir, "song_files", "file_path string, body string")
+    return table(data_dir, "song_files").read(spark)
 
 
 def restored_log_glob(spark: SparkSession, data_dir: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from playlake import schemas
 from playlake.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, midnight_ms
+from playlake.sources import staging
 
 # A Monday that lies in ISO week 1 of the following year.
 MONDAY = datetime.date(2024, 12, 30)
@@ -22,14 +23,6 @@ T0 = midnight_ms(MONDAY)
 
 NAN, INFINITY = float("nan"), float("inf")
 
-_SCHEMAS = {
-    "activity_log": schemas.ACTIVITY_LOG,
-    "song_catalog": schemas.CATALOG,
-    "catalog_updates": schemas.CATALOG_UPDATE,
-    "log_lines": "file_path string, line_no bigint, body string",
-    "song_files": "file_path string, body string",
-}
-
 _TITLES = ["Rain", "rain", " Rain  ", "Rein", "Sun", "Café", "Café", "Ａ", "\U0001f3b5", "Fog", "", None]
 _NAMES = ["Ana", "ANA", "Bo", "Ana & Bo", "Ana  & Bo", "Various", "Жук", "", None]
 
@@ -83,7 +76,7 @@ def write_files(root: Path, contents: dict[str, list[str]]) -> None:
 
 def write_data_dir(folder: Path, **tables: list[dict]) -> str:
     """A data directory with the given rows; the other tables are empty."""
-    for name, schema in _SCHEMAS.items():
+    for name, schema in staging.SCHEMAS.items():
         pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 

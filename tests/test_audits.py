@@ -22,6 +22,8 @@ from tests.datasets import NAN
     (queries.audit_artist_aliases, sql.ARTIST_ALIASES),
     (queries.audit_key_conflicts, sql.KEY_CONFLICTS),
     (queries.audit_join_fanout, sql.JOIN_FANOUT),
+    (queries.audit_paired_matching_impact, sql.PAIRED_MATCHING_IMPACT),
+    (queries.audit_update_impact, sql.UPDATE_IMPACT),
     (queries.audit_late_arrivals, sql.LATE_ARRIVALS),
     (queries.reconcile_log_to_facts, sql.RECONCILIATION),
     (queries.profile_staging_columns, sql.COLUMN_PROFILE),

@@ -1,10 +1,12 @@
 import datetime
 import json
+import os
 
 import pytest
 
 from playlake.cli import main, named_queries
-from tests.datasets import T0, log_line, log_of, play, record, write_data_dir, write_files
+from tests.compare import rows_of
+from tests.datasets import MONDAY, T0, log_line, log_of, play, record, write_data_dir, write_files
 
 
 @pytest.fixture
@@ -57,6 +59,15 @@ def test_loads_updates_and_rematching(run, tmp_path):
     assert "inserted" in run("update-songs --data {} --output {}/store")
 
 
+def test_staged_files_can_be_queried(spark, run, tmp_path):
+    write_files(tmp_path, {"logs/2025/01/2025-01-02-events.json": [log_line(play(T0))]})
+    os.utime(tmp_path / "logs/2024/12/a.json", (T0 / 1000, T0 / 1000))
+    assert "activity_log: 4" in run("stage @{}/catalog.args @{}/log.args --output {}/staging")
+    run("query audit_late_arrivals --data {}/staging --output {}/late")
+    late = rows_of(spark.read.parquet(f"{tmp_path}/late"))
+    assert late == [(MONDAY, 0, 2, 0), (MONDAY, None, 1, 0), (datetime.date(2025, 1, 2), 3, 1, 1)]
+
+
 def test_screening_real_files(run):
     assert run("screen @{}/log.args --output {}/screened").split() == ["accepted:", "2", "rejected:", "1"]
 

@@ -115,15 +115,15 @@ def test_a_digest_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
     assert len({of(("x", None)), of((None, "x")), of(("x", None), ("x", None)), of()}) == 4
 
 
-@pytest.mark.parametrize("pieces", [3, 4])
-def test_edit_distance_join_finds_every_pair(spark, pieces):
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_edit_distance_join_finds_every_pair(spark, crowd):
     draw = random.Random(2)
     words = {"".join(draw.choices("ab\U0001f3b5", k=draw.randrange(10))) for _ in range(250)}
     long = "".join(draw.choices("abcdefgh ", k=400))
     words |= {long, long[1:-1], f"x{long[:200]}y{long[200:]}", f"{long[:50]}{long[53:]}"}
     texts = literal_frame(spark, [("same", word) for word in words], "artist string, a string")
     strangers = texts.withColumn("artist", F.lit("other"))
-    found = within_two_edits(texts, "a", texts.union(strangers).toDF("artist", "b"), "b", ["artist"], pieces)
+    found = within_two_edits(texts, "a", texts.union(strangers).toDF("artist", "b"), "b", ["artist"], crowd)
     near = ((a, b) for a, b in itertools.product(words, repeat=2) if abs(len(a) - len(b)) <= 2)
     expected = [(a, b, distance) for a, b in near if (distance := edit_distance(a, b)) <= 2]
     assert rows_of(found.select("a", "b", "distance")) == in_order(expected)
