@@ -25,6 +25,7 @@ def multiname_artists(catalog: DataFrame) -> DataFrame:
 
 
 def most_named_artists(catalog: DataFrame, places: int = 10) -> DataFrame:
+    """The ids with the most names. They are numbered after the limit, so the window sees only those."""
     ranking = Window.orderBy(F.desc("names"), F.asc_nulls_last("artist_id"))
     leaders = multiname_artists(catalog).limit(places)
     return leaders.select(F.row_number().over(ranking).alias("place"), "artist_id", "names")

@@ -15,7 +15,8 @@ from playlake.operators.joins import lookup
 from playlake.storage.workspace import materialize
 
 # The percentage of nodes that may move at once. If all did, neighbours would keep swapping places.
-_FIRST_ACTIVE_PERCENT = 80
+# Each step that gains nothing goes on to the next figure.
+_ACTIVE_PERCENTS = (80, 50, 50, 50, 25, 25, 10)
 
 
 class _Options(NamedTuple):
@@ -47,20 +48,19 @@ def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.
 def _move_nodes(graph: DataFrame, total: float, resolution: float, tolerance: float) -> DataFrame | None:
     """Improve on one community per node; None if no move is worth making.
 
-    Moves that are each good can be bad together. Such a step is taken back and tried with half as
-    many nodes, so modularity never falls.
+    Moves that are each good can be bad together. Such a step is taken back and tried with other and
+    fewer nodes, so modularity never falls.
     """
     alone = best = _weigh(graph, degrees(graph).withColumn("community", F.col("node")), total, resolution)
-    active_percent = _FIRST_ACTIVE_PERCENT
-    for step in count():
-        if best.possible_gain < tolerance or not active_percent:
-            break
-        choice = F.when(bucket_of("node", 100, step) < active_percent, F.col("best")).otherwise(F.col("community"))
-        tried = _weigh(graph, best.nodes.select("node", "degree", choice.alias("community")), total, resolution)
-        if tried.quality > best.quality:
+    seeds = count()
+    for percent in _ACTIVE_PERCENTS:
+        while best.possible_gain >= tolerance:
+            is_active = bucket_of("node", 100, next(seeds)) < percent
+            choice = F.when(is_active, F.col("best")).otherwise(F.col("community"))
+            tried = _weigh(graph, best.nodes.select("node", "degree", choice.alias("community")), total, resolution)
+            if tried.quality <= best.quality:
+                break
             best = tried
-        elif (tried.quality, tried.possible_gain) != (best.quality, best.possible_gain) or step % 4 == 3:
-            active_percent //= 2
     return None if best is alone else best.nodes.select("node", "community")
 
 

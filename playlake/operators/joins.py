@@ -22,8 +22,9 @@ def lookup(
     table if its size is under the session's threshold. Otherwise both sides are shuffled, and
     adaptive execution splits the partitions of hot keys.
 
-    It only splits joins that read both sides straight from a shuffle, and a table just aggregated
-    on the same keys would get no shuffle of its own. Joining on the keys' hash as well forces one.
+    Adaptive execution only splits joins that read both sides straight from a shuffle, and a table
+    just aggregated on the same keys would get no shuffle of its own. Joining on the keys' hash as
+    well forces one; the keys must therefore have the same types on both sides.
     """
     theirs = [f"_lookup_{key}" for key in on]
     same = [

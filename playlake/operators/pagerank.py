@@ -17,7 +17,7 @@ _STEPS = 8
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node``'s ``score``: its long-run share of a walk over the weighted ``edges``.
+    """Each ``node``'s ``score``: its long-run share of a walk over ``edges`` of positive weight.
 
     The walk follows an edge with probability ``damping``; otherwise, and from a node without edges,
     it jumps to any node. Even jumps only scale the solution, so they are left to the final

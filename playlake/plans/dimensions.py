@@ -51,7 +51,9 @@ def user_versions(log: DataFrame) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    return keep_first(versions, ["user_id"], latest_play_first())
+    """Each user's latest version. Equal versions combine in a hash table first, so plays are never sorted."""
+    different = versions.groupBy("user_id", *USER_ATTRIBUTES).agg(F.max("last_played").alias("last_played"))
+    return keep_first(different, ["user_id"], latest_play_first())
 
 
 def users(log: DataFrame) -> DataFrame:

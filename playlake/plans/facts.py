@@ -65,12 +65,12 @@ def enriched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     usual_names = keep_first(credits, ["artist_id"], [F.desc("count"), "artist_name"]).drop("count")
     # Names are attached on the catalogue's side, which spares the plays one join.
     songs = lookup(keep_first(records, TRACK), usual_names, ["artist_id"], "left")
-    levels = events.select(F.col("userid").alias("user_id"), "ts", F.col("level").alias("current_level"))
-    current_levels = keep_first(levels, ["user_id"], [F.desc("ts"), "current_level"]).drop("ts")
+    levels = events.groupBy("userid", F.col("level").alias("current_level")).agg(F.max("ts").alias("ts"))
+    current_levels = keep_first(levels, ["userid"], [F.desc("ts"), "current_level"]).drop("ts")
 
-    matched = keep_first(lookup(events.select(*fact_key(), *TRACK), songs, TRACK), FACT_KEY, song_columns)
+    with_levels = lookup(events, current_levels, ["userid"]).select(*fact_key(), *TRACK, "current_level")
     millis = F.unix_millis("start_time")
-    return lookup(matched, current_levels, ["user_id"]).select(
+    return keep_first(lookup(with_levels, songs, TRACK), FACT_KEY, song_columns).select(
         *FACT_KEY,
         *song_columns,
         "artist_name",

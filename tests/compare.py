@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import functools
 import io
+import re
 from pathlib import Path
 
 import duckdb
@@ -65,6 +66,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             assert list(got) == close, f"{got}, expected {wanted}"
 
 
+def assert_equals_statement(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The result is right, and its plan has no step that compares all pairs or runs Python row by row."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same(result, run_sql(data_dir, statement))
+
+
 def statements(*pairs):
     """Parametrize a test over pairs of a ``query`` and the ``statement`` that it must equal."""
     return pytest.mark.parametrize(("query", "statement"), pairs, ids=[query.__name__ for query, _ in pairs])
@@ -73,6 +80,10 @@ def statements(*pairs):
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it finally ran."""
     result.collect()
+    return plan_of(result)
+
+
+def plan_of(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]

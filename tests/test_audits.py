@@ -1,6 +1,6 @@
 from playlake.audits import profiling, queries, sql
 from playlake.operators.frames import literal_frame
-from tests.compare import assert_same, rows_of, run_sql, statements
+from tests.compare import assert_equals_statement, rows_of, statements
 from tests.datasets import NAN
 
 
@@ -31,7 +31,7 @@ from tests.datasets import NAN
     (queries.read_log_tree, sql.FILE_PROFILE),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 def test_multiname_artists_come_with_the_most_names_first(spark, sample_dir):

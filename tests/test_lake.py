@@ -19,7 +19,7 @@ from playlake.plans import facts
 from playlake.plans import sql as star_sql
 from playlake.sources.staging import catalog_updates, log_and_catalog, song_catalog
 from playlake.storage.tables import ForeignDataError, Table
-from tests.compare import assert_same, rows_of, run_sql, sql_rows, statements
+from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
 from tests.datasets import T0, catalog_of, frame, log_line, log_of, play, record, write_files
 
 DECEMBER, JANUARY = datetime.date(2024, 12, 1), datetime.date(2025, 1, 1)
@@ -39,7 +39,7 @@ DECEMBER, JANUARY = datetime.date(2024, 12, 1), datetime.date(2025, 1, 1)
     (queries.rematch_parked_plays, sql.PARKED_PLAY_OUTCOMES),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 @pytest.fixture
@@ -108,6 +108,12 @@ def test_a_folder_of_other_files_is_not_mistaken_for_an_old_table(catalog, tmp_p
     assert (tmp_path / "songs/A/TR1.json").exists()
 
 
+def test_songs_can_be_kept_in_fewer_folders(catalog, tmp_path):
+    lake = Lake(str(tmp_path), songs_partition_by=("year",))
+    Refresh(lake).load_catalog(catalog)
+    assert folders(lake.table("songs")) == ["year=0", "year=2001"]
+
+
 def test_a_trial_writes_the_first_rows_but_matches_against_all_songs(spark, lake, catalog):
     log = log_of(spark, [play(T0 + n, song="Sun", artist="Bo") for n in range(3)])
     counts = Refresh(lake, RefreshOptions(row_limit=1)).load_all(catalog, log)

@@ -13,7 +13,7 @@ from playlake.models.holdout import cutoff_ms
 from playlake.plans.sql import LISTENER_PLAYS, PLAYS, SESSION_PLAYS, TRACK_IDS, TRACK_PLAYS
 from playlake.sources.staging import activity_log, log_and_catalog
 from tests import brute_force
-from tests.compare import assert_same, rows_of, run_sql, sql_rows, statements
+from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
 from tests.datasets import T0, log_of, play
 
 
@@ -22,7 +22,7 @@ from tests.datasets import T0, log_of, play
     (queries.artists_heard_together, sql.ARTISTS_HEARD_TOGETHER),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 def artists_and_moves(data_dir):

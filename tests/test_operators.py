@@ -93,6 +93,11 @@ def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in executed_plan(lookup(rows.toDF("key", "payload"), table, ["key"]))
 
 
+def test_a_lookup_never_broadcasts_its_rows(spark):
+    large_table = spark.range(3_000_000).withColumn("extra", F.lit(1))
+    assert "Broadcast" not in executed_plan(lookup(spark.range(10), large_table, ["id"]))
+
+
 def test_tiled_join_equals_a_plain_join(series):
     left, right = series.select("owner", "at"), series.where("at % 9 = 0").select("owner", "value")
     assert_same(tiled_join(left, right, ["owner"], tile_rows=7), left.join(right, "owner"))

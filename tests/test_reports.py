@@ -1,6 +1,6 @@
 from playlake.functions.epoch import DAY_MS
 from playlake.reports import charts, queries, sql
-from tests.compare import assert_same, rows_of, run_sql, sql_rows, statements
+from tests.compare import assert_equals_statement, rows_of, sql_rows, statements
 from tests.datasets import MONDAY, T0, catalog_of, log_of, play, record
 
 
@@ -22,7 +22,7 @@ from tests.datasets import MONDAY, T0, catalog_of, log_of, play, record
     (queries.song_skip_rates, sql.SKIP_RATES),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 def test_the_previous_place_reaches_beyond_the_chart(spark):

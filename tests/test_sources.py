@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from playlake.sources import archive, json_files, queries, sql
-from tests.compare import assert_same, rows_of, run_sql, statements
+from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, statements
 from tests.datasets import frame, write_files
 
 ARCHIVE = "file_path string, line_no bigint, body string"
@@ -14,7 +14,7 @@ ARCHIVE = "file_path string, line_no bigint, body string"
 
 @statements((queries.read_catalog_json, sql.CATALOG_RECORDS), (queries.read_log_json, sql.LOG_RECORDS))
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 def read(spark, tmp_path, lines):

@@ -5,7 +5,16 @@ import pytest
 from playlake.functions.epoch import MINUTE_MS
 from playlake.plans import dimensions, facts, queries, sql
 from tests.brute_force import edit_distance
-from tests.compare import assert_same, executed_plan, in_order, rows_of, run_sql, sql_rows, statements
+from tests.compare import (
+    assert_equals_statement,
+    assert_same,
+    executed_plan,
+    in_order,
+    rows_of,
+    run_sql,
+    sql_rows,
+    statements,
+)
 from tests.datasets import T0, catalog_of, log_of, play, record
 
 
@@ -24,7 +33,7 @@ from tests.datasets import T0, catalog_of, log_of, play, record
     (queries.match_normalized_names, sql.NORMALIZED_MATCHES),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 @statements(

@@ -11,7 +11,7 @@ from playlake.storage.tables import Table
 from playlake.streaming import counters, loading, queries, shared_accounts, spells, sql
 from playlake.streaming.events import read_events
 from playlake.streaming.runner import replay, run
-from tests.compare import assert_same, rows_of, run_sql, sql_rows, statements
+from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
 from tests.datasets import MONDAY, T0, log_line, log_of, play, write_files
 
 TUESDAY, WEDNESDAY = (MONDAY + datetime.timedelta(days) for days in (1, 2))
@@ -26,7 +26,7 @@ TUESDAY, WEDNESDAY = (MONDAY + datetime.timedelta(days) for days in (1, 2))
     (queries.stream_shared_accounts, sql.SHARED_ACCOUNTS),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), run_sql(data_dir, statement))
+    assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
 def assert_one_possible_fact_per_key(found, data_dir):
