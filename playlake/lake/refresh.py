@@ -76,6 +76,7 @@ class Refresh:
 
     def load_log(self, log: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
         """Replace users, time and songplays, resolving plays against the catalogue stage's tables."""
+        self._add_to_stamp(songs, artists)
         self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
 
     def _stage(self, item: str, rows: DataFrame) -> DataFrame:
@@ -83,11 +84,15 @@ class Refresh:
         size = staged.count()
         if not size and not self.options.allow_empty:
             raise EmptyInputError(f"Found no {item.replace('_', ' ')}; the stored tables are left as they were.")
-        if self.options.run_id:
-            self._stamp += f" {digest(staged).fingerprint}"
+        self._add_to_stamp(staged)
         self._report(item, size)
         return staged
 
+    def _add_to_stamp(self, *inputs: DataFrame) -> None:
+        """Tie the markers of a restartable run to its inputs, so that changed input is loaded again."""
+        if self.options.run_id:
+            self._stamp += "".join(f" {digest(rows).fingerprint}" for rows in inputs)
+
     def _write_all(self, tables: dict[str, DataFrame]) -> None:
         spark = next(iter(tables.values())).sparkSession
         for name in tables:

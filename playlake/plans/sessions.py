@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
+from playlake.operators.frames import shuffle_tasks
 from playlake.operators.sequences import with_neighbours
 from playlake.plans.matching import with_catalog_id
 from playlake.plans.plays import PLAY_KEY, SESSION, TRACK, session_plays
 
-# A task sees at most 600,000 instants of a session, or the ends of its 52,560 sections a year.
-_SECTION_MS = 10 * epoch.MINUTE_MS
-
 
 def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
     """When each song or artist, as ``id_column`` says, was heard in each session. Rows may repeat."""
@@ -22,8 +20,13 @@ def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFra
 
 
 def with_later_rows(rows: DataFrame, order: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
-    """Add ``value`` of later rows of the session. Sessions are cut in time, so they can be of any size."""
-    sections = rows.withColumn("_section", epoch.period("ts", _SECTION_MS))
+    """Add ``value`` of later rows of the session. Sessions are cut in time, so they can be of any size.
+
+    Short sections spread a huge session over more tasks, but bring more of its rows together at the
+    cuts. They are made about as short as it takes for a month of it to reach every task.
+    """
+    width_ms = min(max(30 * epoch.DAY_MS // shuffle_tasks(rows), epoch.MINUTE_MS), 2 * epoch.HOUR_MS)
+    sections = rows.withColumn("_section", epoch.period("ts", width_ms))
     return with_neighbours(sections, SESSION, "_section", order, value, offsets).drop("_section")
 
 

@@ -80,6 +80,14 @@ def test_streams(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/live/songplays").count() == 1
 
 
+@pytest.mark.parametrize("job", ["users", "hourly-plays", "trending-songs", "spells", "shared-accounts"])
+def test_each_stream_fills_the_table_of_its_name(spark, run, tmp_path, job):
+    log_of(spark, [play(T0), play(T0 + 1, sessionid=11, location="Oslo")]).write.parquet(f"{tmp_path}/inbox")
+    run(f"stream {job} --inbox {{}}/inbox --output {{}}/live --checkpoint {{}}/checkpoint")
+    stored = spark.read.parquet(f"{tmp_path}/live/{job.replace('-', '_')}")
+    assert stored.count() == (4 if job == "trending-songs" else 1)
+
+
 def test_queries_run_on_a_sample(spark, run, sample_dir, tmp_path):
     run(f"sample --data {sample_dir} --output {{}}/small --fraction 0.3")
     assert "first_name" in run("query dim_users --data {}/small")

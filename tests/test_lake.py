@@ -15,7 +15,7 @@ from playlake.lake.quarantine import Quarantine
 from playlake.lake.refresh import EmptyInputError, Refresh, RefreshOptions
 from playlake.lake.sampling import UserSample
 from playlake.lake.song_updates import SongStore
-from playlake.plans import facts
+from playlake.plans import dimensions, facts
 from playlake.plans import sql as star_sql
 from playlake.sources.staging import catalog_updates, log_and_catalog, song_catalog
 from playlake.storage.tables import ForeignDataError, Table
@@ -142,6 +142,13 @@ def test_a_restart_on_changed_input_writes_the_tables_again(spark, lake, catalog
     assert rows_of(lake.read(spark, "songs").select("title")) == [("Renamed",)] * 2
 
 
+def test_a_restarted_log_stage_notices_changed_songs(spark, lake, catalog, log):
+    songs, artists = dimensions.songs(catalog), dimensions.artists(catalog)
+    for known_songs in (songs, songs.where("song_id = 'S2'")):
+        Refresh(lake, RefreshOptions(run_id="tonight")).load_log(log, known_songs, artists)
+    assert rows_of(lake.read(spark, "songplays").select("song_id")) == [("S2",)]
+
+
 def test_a_damaged_lake_fails_its_check(spark, lake, catalog, log):
     Refresh(lake).load_all(catalog, log)
     lake.table("users").overwrite(frame(spark, [{"user_id": "1"}, {"user_id": "1"}, {}], schemas.USERS))
