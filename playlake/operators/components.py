@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from playlake.operators.graphs import attach, both_ways
 from playlake.operators.joins import lookup
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, materialized, release
 
 # How far a node follows its chain of leaders in one pass. In a random order, few chains are longer.
 _HOPS = 2
 
 
+@materialized
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``node``: ``component``, the least node that it is linked to by any path, and its ``size``.
 
@@ -23,7 +24,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = _simple_graph(edges.select("src", "dst"))
     while not links.isEmpty():
         merges.append(_leaders(links, seed=len(merges)))
-        links = _simple_graph(attach(links, merges[-1], "src", "dst").select("src_leader", "dst_leader"))
+        contracted = _simple_graph(attach(links, merges[-1], "src", "dst").select("src_leader", "dst_leader"))
+        release(links)
+        links = contracted
 
     # Composed from the smallest graph back to the largest, so the joins shrink as the graph did.
     roots = None

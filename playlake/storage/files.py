@@ -42,13 +42,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when Spark exits."""
-    path = f"{parent}/playlake-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. That folder alone is removed when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._root = f"{parent}/playlake-{uuid.uuid4().hex}"
+        self._handed_out: set[str] = set()
+        file_system, location = _locate(spark, self._root)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self, purpose: str) -> str:
+        path = f"{self._root}/{purpose}-{uuid.uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def take_back(self, path: str) -> None:
+        """Remove what was written to a path from ``new_path``. Any other path is left alone."""
+        if path in self._handed_out:
+            self._handed_out.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -1,21 +1,35 @@
 """Scratch space that every executor can reach and that survives the loss of any of them.
 
-Each application makes a folder of its own under the one named by ``spark.checkpoint.dir``. Lazy
-results keep reading from it, so it stays until the application exits.
+Each application makes a folder of its own under the one named by ``spark.checkpoint.dir``. A job
+frees the tables that it has superseded; those that a lazy result still reads stay until the
+application exits, or until the end of a ``scratch_scope`` that the caller has put around the job.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.storage import files
+from playlake.session import configured
+from playlake.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str], str] = {}
+# Nothing reads a shuffle again once its result is stored, so its files need not wait for garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_Arguments = ParamSpec("_Arguments")
+
+_own_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +50,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _own_folders:
-        _own_folders[owner] = files.make_temporary_folder(spark, shared)
-    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+        _own_folders[owner] = TemporaryFolder(spark, shared)
+    path = _own_folders[owner].new_path(purpose)
+    _scope.get(set()).add(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,4 +65,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from ``materialize`` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if table in _table_paths:
+            _free(_table_paths.pop(table))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[set[str]]:
+    """Free, at the end of the block, the scratch paths that this thread takes within it."""
+    taken: set[str] = set()
+    token = _scope.set(taken)
+    try:
+        yield taken
+    finally:
+        _scope.reset(token)
+        for path in taken:
+            _free(path)
+
+
+def materialized(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job of many steps store its result and free all else that it wrote on the way."""
+
+    @functools.wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
+        with configured(spark, _PROMPT_SHUFFLE_CLEANUP), scratch_scope() as taken:
+            result = job(*args, **kwargs)
+            if _table_paths.get(result) not in taken:
+                result = materialize(result)
+            taken.remove(_table_paths[result])
+        _scope.get(set()).add(_table_paths[result])
+        return result
+
+    return run
+
+
+def _free(path: str) -> None:
+    for folder in list(_own_folders.values()):
+        folder.take_back(path)
