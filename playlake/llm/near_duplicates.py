@@ -187,7 +187,7 @@ class NearDuplicates:
             placed = scramble(values + np.arange(coordinates, dtype=np.uint64))
             buckets = placed[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2)
             planes = np.packbits(np.hstack([values >> bit & 1 == 1 for bit in range(_SKETCH_BITS)]), axis=1)
-            fields = [shingles.totals, matrix_rows(buckets), matrix_rows(planes)]
+            fields = [shingles.totals, matrix_rows(buckets), matrix_rows(planes.view(np.int64))]
             return pa.StructArray.from_arrays(fields, ["total", "buckets", "sketch"])
 
         return text_function(sign, "total bigint, buckets array<bigint>, sketch array<bigint>", MAX_TEXTS)("text")
