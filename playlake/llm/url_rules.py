@@ -133,7 +133,7 @@ def _listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
         .where(F.startswith("path", "prefix"))
         .select("key", "domain", F.concat("domain", "prefix").alias("rule"), "verdict")
     )
-    return keep_first(fits, ["key"], [F.length("rule").desc(), F.length("domain").desc(), "verdict"])
+    return keep_first(fits, ["key"], [F.length("rule").desc(), F.length("domain").desc(), F.desc("verdict")])
 
 
 def _frequent_itemsets(postings: DataFrame, frequent: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
