@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,33 +16,46 @@ from playlake.storage.workspace import materialize, materialized, release
 # How far a node follows its chain of leaders in one pass. In a random order, few chains are longer.
 _HOPS = 2
 
+LAST_PASS_LINKS = 500_000
+
+
+@materialized
+def connected_components(nodes: DataFrame, edges: DataFrame, last_pass_links: int = LAST_PASS_LINKS) -> DataFrame:
+    """Per ``node``: ``component``, the least node that it is linked to by any path, and its ``size``."""
+    alone = nodes.select("node", F.col("node").alias("leader"))
+    roots = materialize(follow(alone, component_leaders(edges, last_pass_links)))
+    summaries = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, summaries, ["leader"]).drop("leader")
+
 
 @materialized
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node``: ``component``, the least node that it is linked to by any path, and its ``size``.
+def component_leaders(edges: DataFrame, last_pass_links: int = LAST_PASS_LINKS) -> DataFrame:
+    """Per ``node`` that has an edge, a ``leader``: some node of its component, the same for all of it.
 
     In each pass every node merges into the first of its neighbours in a hashed order. The graph
-    shrinks by a constant factor, so a chain of n nodes takes about log n passes and not n.
+    shrinks by a constant factor, so a chain of n nodes takes about log n passes and not n. Once at
+    most ``last_pass_links`` are left, one task joins them up, as more passes would be all overhead.
     """
     merges = []
-    links = _simple_graph(edges.select("src", "dst"))
-    while not links.isEmpty():
-        merges.append(_leaders(links, seed=len(merges)))
-        contracted = _simple_graph(attach(links, merges[-1], "src", "dst").select("src_leader", "dst_leader"))
-        release(links)
-        links = contracted
+    links = materialize(edges.select("src", "dst"))
+    while links.count() > last_pass_links:
+        merges.append(_leaders(both_ways(links), seed=len(merges)))
+        merged = attach(links, merges[-1], "src", "dst").where(F.col("src_leader") != F.col("dst_leader"))
+        ends = F.least("src_leader", "dst_leader").alias("src"), F.greatest("src_leader", "dst_leader").alias("dst")
+        superseded, links = links, materialize(merged.select(*ends).distinct())
+        release(superseded)
 
     # Composed from the smallest graph back to the largest, so the joins shrink as the graph did.
-    roots = None
-    for step in [*reversed(merges), nodes.select("node", F.col("node").alias("leader"))]:
-        roots = step if roots is None else _follow(step, roots)
-    roots = materialize(roots)
-    summaries = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, summaries, ["leader"]).drop("leader")
+    roots = _last_pass(links)
+    for step in reversed(merges):
+        roots = follow(step, roots)
+    return roots
 
 
-def _simple_graph(pairs: DataFrame) -> DataFrame:
-    return materialize(both_ways(pairs.toDF("src", "dst").where(F.col("src") != F.col("dst"))).distinct())
+def follow(leaders: DataFrame, further: DataFrame) -> DataFrame:
+    """Replace each ``leader`` by its own leader in ``further``, if it has one."""
+    joined = lookup(leaders, further.toDF("leader", "next_leader"), ["leader"], "left")
+    return joined.withColumn("leader", F.coalesce("next_leader", "leader")).drop("next_leader")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -48,11 +65,20 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     first = F.min(F.least(ranked("src"), ranked("dst")))["node"]
     leaders = nearest = links.groupBy(F.col("src").alias("node")).agg(first.alias("leader"))
     for _ in range(_HOPS):
-        leaders = _follow(leaders, nearest)
+        leaders = follow(leaders, nearest)
     return materialize(leaders)
 
 
-def _follow(leaders: DataFrame, further: DataFrame) -> DataFrame:
-    """Replace each leader by its own leader in ``further``, if it has one."""
-    joined = lookup(leaders, further.toDF("leader", "next_leader"), ["leader"], "left")
-    return joined.select("node", F.coalesce("next_leader", "leader").alias("leader"))
+def _last_pass(links: DataFrame) -> DataFrame:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches]).dictionary_encode()
+            pairs, leaders = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+            while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+                np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
+                while (leaders != leaders[leaders]).any():
+                    leaders = leaders[leaders]
+                pairs = leaders[pairs]
+            yield pa.record_batch([ends.dictionary, ends.dictionary.take(leaders)], ["node", "leader"])
+
+    return links.repartition(1).mapInArrow(join_up, links.toDF("node", "leader").schema)
