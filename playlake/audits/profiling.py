@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from playlake.functions import epoch
 from playlake.functions.columns import or_zero, sum_if
-from playlake.functions.json_records import kind_of, parse_object
+from playlake.functions.json_records import kind_of, parse_fields
 from playlake.operators.frames import literal_frame, union_all
 from playlake.plans.plays import is_play
 from playlake.sources.json_files import parse_lines
@@ -49,12 +49,11 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
     A field of whole and fractional numbers is a double; any other mixture, or only nulls, a string.
     """
-    objects = lines.select(parse_object("body", "map<string, variant>").alias("fields"))
+    objects = lines.select(parse_fields("body").alias("fields"))
     # A name that a line repeats counts once.
     entries = F.transform(F.array_distinct(F.map_keys("fields")), lambda name: F.struct(name, F.col("fields")[name]))
-    values = objects.select(F.inline(entries).alias("field", "value"))
-    types = values.groupBy("field", F.schema_of_variant(F.col("value")).alias("type")).count()
-    seen = types.withColumn("kind", kind_of(F.col("type")))
+    values = objects.select(F.inline(entries).alias("name", "value"))
+    seen = values.groupBy(F.substr("name", F.lit(2)).alias("field"), kind_of(F.col("value")).alias("kind")).count()
     kinds = F.sort_array(F.collect_set("kind"))
     kind = F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(kinds == F.lit(["double", "long"]), "double")
     return seen.groupBy("field").agg(

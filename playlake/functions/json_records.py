@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from playlake.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no line can know.
+_SENTINEL = f"end_{secrets.token_hex(8)}"
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-def parse_object(line: ColumnOrName, record_type: str) -> Column:
-    """Parse a line as ``record_type``, a struct or map; null unless the line is one JSON object.
+
+def parse_object(line: ColumnOrName, record_type: StructType | MapType) -> Column:
+    """Parse a line as ``record_type``; null unless the line is one JSON object.
 
     A mistyped field is null and leaves the other fields intact. Spark's parser stops after the
-    first value and ignores what follows, so the line is wrapped in an envelope whose last field is
-    reached only if nothing trails the object.
+    first value and ignores what follows, so the line is put in a list with a sentinel after it. The
+    sentinel comes out as the second and last element only if the line is exactly one value.
     """
+    is_struct = isinstance(record_type, StructType)
+    element = StructType([*record_type, StructField(_SENTINEL, StringType())]) if is_struct else record_type
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), as_column(line), F.lit('],"complete":true}')),
-        f"values array<{record_type}>, complete boolean",
+        F.concat(F.lit(f'{{"{_SENTINEL}":['), as_column(line), F.lit(f',{{"{_SENTINEL}":""}}]}}')),
+        StructType([StructField(_SENTINEL, ArrayType(element))]),
         STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        values = parsed[_SENTINEL]
+        is_alone = (F.size(values) == 2) & F.get(values, 1)[_SENTINEL].isNotNull()
+        return F.when(is_alone, F.get(values, 0).dropFields(_SENTINEL) if is_struct else F.get(values, 0))
 
     # Exploding a one-element array parses each line once, however many filters use the result.
     return F.explode(F.transform(F.array(envelope), unwrap))
 
 
-def kind_of(type_name: Column) -> Column:
-    """Classify a variant's type as long, double, boolean, struct, array or string; null for a null."""
+def parse_fields(line: ColumnOrName) -> Column:
+    """Any JSON object as a map of texts, in which every name and every string value starts with an added ``s``.
+
+    The mark tells the string "7" from the number 7, which Spark's parser turns into the same text.
+    """
+    return parse_object(F.regexp_replace(line, _JSON_STRING, '"s$1"'), MapType(StringType(), StringType()))
+
+
+def kind_of(value: Column) -> Column:
+    """Classify a value from ``parse_fields`` by its written form; null for a null."""
     return (
-        F.when(type_name.isNull() | (type_name == "VOID"), None)
-        .when(type_name.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)"), "long")
-        .when(type_name.rlike("^DECIMAL|^DOUBLE"), "double")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("OBJECT"), "struct")
-        .when(type_name.startswith("ARRAY"), "array")
-        .otherwise("string")
+        F.when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"^-?\d+$"), "long")
+        .when(value.isNotNull(), "double")
     )

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from playlake import schemas
 from playlake.functions import epoch
 from playlake.functions.json_records import STRICT_JSON, parse_object
 from playlake.functions.text import has_content
+from playlake.session import configured
 from playlake.storage import files
 
 # Where the two deliveries lie below their root: songs by three letters of the track id, logs by
@@ -22,6 +26,11 @@ LOG_GLOB = "log_data/*/*/*.json"
 # A stream works off a backlog in batches of this many files, so a failure repeats only one batch.
 FILES_PER_BATCH = 10_000
 
+# By default a stream skips, without a word, files dated a week before its newest, as those of a backfill are.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
+BROKEN_LINE = "_corrupt_record"
+
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*+)?"
 
 
@@ -35,7 +44,9 @@ def read_lines(spark: SparkSession, glob: str, streaming: bool = False) -> DataF
     check and list every file on its own, which dominates the run when each song is one file.
     """
     folders, file_name = posixpath.split(glob)
-    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH) if streaming else spark.read
+    reader = spark.read
+    if streaming:
+        reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, **FILES_OF_ANY_AGE)
     text = reader.text(folders or ".", lineSep="\n", pathGlobFilter=file_name, recursiveFileLookup=True)
     depth = files.depth(spark, re.sub(r"\{([^,}]*)[^}]*\}", r"\1", glob))
     at_glob_depth = F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}$")
@@ -56,7 +67,7 @@ def relative_path(spark: SparkSession, root: str) -> Column:
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Drop blank lines and add ``record``: the typed fields, or null if the line is broken."""
-    return lines.where(has_content("body")).withColumn("record", parse_object("body", f"struct<{schema}>"))
+    return lines.where(has_content("body")).withColumn("record", parse_object("body", StructType.fromDDL(schema)))
 
 
 def record_fields(parsed: DataFrame) -> list[Column]:
@@ -93,6 +104,34 @@ def read_dated_log(spark: SparkSession, glob: str) -> DataFrame:
 def read_inferred(spark: SparkSession, glob: str) -> DataFrame:
     """Read JSON files with whatever fields they have, at the price of a pass to find them.
 
-    Broken lines are kept in Spark's ``_corrupt_record`` column.
+    Names that differ only in case stay apart: in code point order, the later ones get ``_2``, ``_3``
+    and so on. Broken lines are kept in ``_corrupt_record``, the only column of an empty delivery.
     """
-    return spark.read.options(**STRICT_JSON).json(glob)
+    lines = read_lines(spark, glob).where(has_content("body"))
+    # Spark reports broken lines as one more field. Under a name that no line has, it stays empty.
+    spare = f"spare_{uuid.uuid4().hex}"
+    found = []
+    if not lines.isEmpty():
+        with configured(spark, {"spark.sql.caseSensitive": "true"}):
+            found = spark.read.options(**STRICT_JSON).json(glob, columnNameOfCorruptRecord=spare).drop(spare).schema
+    fields = StructType(list(found)).add(spare, "string")
+    record = F.col("record").cast(_with_distinct_names(fields, BROKEN_LINE))
+    parsed = lines.withColumn("record", parse_object("body", fields)).withColumn("record", record)
+    return parsed.select(F.when(F.col("record").isNull(), F.col("body")).alias(BROKEN_LINE), "record.*").drop(spare)
+
+
+def _with_distinct_names(data_type: DataType, *reserved: str) -> DataType:
+    """The type with a number added to each field name, at any depth, that Spark would confuse with another."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    result, given, written = StructType(), set(reserved), {name.lower() for name in data_type.names}
+    for field in data_type:
+        name = field.name
+        if name.lower() in given:
+            numbered = (f"{field.name}_{number}" for number in itertools.count(2))
+            name = next(option for option in numbered if option.lower() not in given | written)
+        given.add(name.lower())
+        result.add(name, _with_distinct_names(field.dataType))
+    return result

@@ -38,6 +38,7 @@ def test_a_line_that_is_not_one_object_is_a_row_of_nulls(spark, tmp_path):
     whole = '{"n": 12, "more": {"a": [1]}, "text": "abc"}'
     broken = [whole[:length] for length in range(1, len(whole))]
     broken += [f"[{whole}]", whole + whole, f"{whole},{whole}", f"{whole} x", f"{whole}]", "{'n': 1}", "null", "7"]
+    broken += [whole + '],"x":[1', whole + "]}", whole + '],"values":[' + whole, whole + ',{"x":[1']
     assert read(spark, tmp_path, [*broken, "", " \t"]) == [(None, None, None)] * len(broken)
 
 
@@ -80,6 +81,23 @@ def test_inferring_the_schema_keeps_undeclared_fields(spark, sample_dir):
     assert_same(inferred.select("ts", "page", "song"), expected)
 
 
+def test_inferred_names_that_differ_in_case_stay_apart(spark, tmp_path):
+    # The last line is corrupted on purpose.
+    lines = ['{"userId":"1"}', '{"userID":"2","userid_2":3,"geo":[{"a":4,"A":5}]}', '{"_corrupt_record":6}', '{"cut']
+    write_files(tmp_path, {"a.json": lines})
+    rows = json_files.read_inferred(spark, f"{tmp_path}/*.json").toArrow().to_pylist()
+    assert [{name: value for name, value in row.items() if value is not None} for row in rows] == [
+        {"userId_3": "1"},
+        {"userID": "2", "userid_2": 3, "geo": [{"A": 5, "a_2": 4}]},
+        {"_corrupt_record_2": 6},
+        {"_corrupt_record": '{"cut'},
+    ]
+
+
+def test_inferring_from_an_empty_delivery_gives_no_rows(spark, empty_dir):
+    assert queries.read_log_inferred(spark, empty_dir).collect() == []
+
+
 def test_packing_restored_logs_gives_the_archive_back(spark, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     lines = [
