@@ -10,62 +10,106 @@ from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, degrees, undirected
 from playlake.operators.joins import lookup
 from playlake.operators.numbering import number_rows
-from playlake.operators.ranking import top_per_group
+from playlake.operators.ranking import MAX_PLACES, top_per_group
 from playlake.plans.matching import with_catalog_id
-from playlake.plans.plays import PLAY_KEY, TRACK, listener_plays
+from playlake.plans.plays import PLAY_KEY, TRACK, has_listener, plays
 from playlake.plans.sessions import transitions
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, materialized
 
 # Chances are whole millionths. These add up alike in any order, so the lists are the same in every run.
 _CERTAINTY = 1_000_000
 
 _RANKS_PER_ROW = 1000
 
+# These two decide only how many passes it takes: the length of a shortlist in lists, and how much
+# weaker the links are that each further pass follows.
+_SHORTLIST_FACTOR = 3
+_DEEPENING = 16
 
+
+@materialized
 def recommend_artists(
-    log: DataFrame, catalog: DataFrame, cutoff_ms: int, places: int = 10, neighbours: int = 40
+    log: DataFrame, catalog: DataFrame, cutoff_ms: int, places: int = 10, first_neighbours: int = 256
 ) -> DataFrame:
     """Each listener's best unheard artists, learned only from plays before ``cutoff_ms``.
 
-    The model holds, for each artist, the ``neighbours`` most often played right before or after it.
-    ``score`` is the chance of reaching an artist in one such step from a random play of the user's.
-    Ties, among them all artists that score zero, go to the one with more listeners, so a list is
-    short only if the user has heard nearly everyone.
+    The model holds, for each artist, all those played right before or after it. ``score`` is the
+    chance of reaching an artist in one such step from a random play of the user's. Ties, among them
+    all artists that score zero, go to the one with more listeners, so a list is short only if the
+    user has heard nearly everyone.
+
+    Following every link of every heard artist would be quadratic in the hits. A first pass follows
+    only the strong links, at most ``first_neighbours`` of an artist, and bounds what the others could
+    add. Users whose list that leaves in doubt go deeper, so the lists are those of the whole model.
     """
-    earlier = listener_plays(log).where(F.col("ts") < cutoff_ms).select(*PLAY_KEY, *TRACK)
+    earlier = plays(log).where(has_listener() & (F.col("ts") < cutoff_ms)).select(*PLAY_KEY, *TRACK)
     items = materialize(with_catalog_id(earlier, catalog, "artist_id").distinct())
     heard = materialize(items.groupBy("userid", "artist_id").agg(F.count("*").alias("plays")))
-    users = heard.groupBy("userid").agg(F.sum("plays").alias("all_plays"), F.count("*").alias("artists"))
     popularity = number_rows(heard.groupBy("artist_id").count(), [F.desc("count"), "artist_id"], "rank").drop("count")
 
     # From here on an artist goes by its rank, a narrow key that also breaks ties.
-    model = lookup(_neighbour_model(items, neighbours), popularity, ["artist_id"]).drop("artist_id")
-    reached = lookup(heard.withColumnRenamed("artist_id", "src"), materialize(model), ["src"])
+    model, artists = materialize(_neighbour_model(items, popularity)), popularity.count()
+    waiting = lookup(heard, popularity, ["artist_id"]).select("userid", F.col("rank").alias("src"), "plays")
+    finished, least_chance = [], _CERTAINTY // first_neighbours
+    while True:
+        lists = _best_lists(waiting, model, least_chance, places, artists)
+        in_doubt = lists.groupBy("userid").agg(F.bool_or("certain").alias("certain")).where(~F.col("certain"))
+        finished.append(lists.join(in_doubt, "userid", "left_anti"))
+        if in_doubt.isEmpty():
+            break
+        waiting, least_chance = lookup(waiting, in_doubt, ["userid"], "left_semi"), least_chance // _DEEPENING
+    named = lookup(union_all(finished), popularity, ["rank"])
+    return named.select(F.col("userid").alias("user_id"), "place", "artist_id", "score")
+
+
+@materialized
+def _best_lists(heard: DataFrame, model: DataFrame, least_chance: int, places: int, artists: int) -> DataFrame:
+    """Shortlist by the links of ``least_chance`` or more, and score the shortlists with all links.
+
+    An artist's evidence is at most its ``lead`` plus the user's ``slack``, which counts the best weak
+    link of every heard artist. A list is right if any of its rows is ``certain``.
+    """
+    strong, weak = model.where(F.col("chance") >= least_chance), model.where(F.col("chance") < least_chance)
+    ceilings = weak.groupBy("src").agg(F.max("chance").alias("ceiling"))
+    tastes = materialize(lookup(heard, ceilings, ["src"], "left").fillna({"ceiling": 0}))
+    evidence, allowance = F.col("plays") * F.col("chance"), F.col("plays") * F.col("ceiling")
+    users = tastes.groupBy("userid").agg(
+        F.sum("plays").alias("all_plays"), F.count("*").alias("artists"), F.sum(allowance).alias("slack")
+    )
     options = [
-        reached.select("userid", "rank", (F.col("plays") * F.col("chance")).alias("evidence")),
-        _first_ranks(users, places).where(F.col("rank") < popularity.count()),
-        lookup(heard, popularity, ["artist_id"]).select("userid", "rank", "plays"),
+        lookup(tastes, strong, ["src"]).withColumns({"evidence": evidence, "lead": evidence - allowance}),
+        _first_ranks(users, places).where(F.col("rank") < artists),
+        tastes.select("userid", F.col("src").alias("rank"), F.lit(True).alias("heard")),
     ]
     unheard = (
         union_all(options)
         .groupBy("userid", "rank")
-        .agg(or_zero(F.sum("evidence")).alias("evidence"), F.sum("plays").alias("plays"))
-        .where(F.col("plays").isNull())
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("evidence", "lead")), F.count("heard").alias("heard"))
+        .where(F.col("heard") == 0)
     )
-    best = top_per_group(unheard, ["userid"], [F.desc("evidence"), "rank"], places)
-    return lookup(lookup(best, users, ["userid"]), popularity, ["rank"]).select(
-        F.col("userid").alias("user_id"),
+    length = max(places, min(_SHORTLIST_FACTOR * places, MAX_PLACES))
+    shortlists = materialize(top_per_group(unheard, ["userid"], [F.desc("lead"), "rank"], length))
+    asked = lookup(tastes.where(F.col("ceiling") > 0), shortlists.select("userid", "rank"), ["userid"])
+    rest = lookup(asked, weak, ["src", "rank"]).withColumn("evidence", evidence)
+    scored = union_all([shortlists, rest]).groupBy("userid", "rank").agg(F.sum("evidence").alias("evidence"))
+    bounds = users.join(shortlists.where(F.col("place") == length).select("userid", "lead"), "userid", "left")
+    out_of_reach = (F.col("place") == places) & (F.col("evidence") > or_zero("lead") + F.col("slack"))
+    return lookup(top_per_group(scored, ["userid"], [F.desc("evidence"), "rank"], places), bounds, ["userid"]).select(
+        "userid",
         "place",
-        "artist_id",
+        "rank",
         (F.col("evidence") / F.col("all_plays") / _CERTAINTY).alias("score"),
+        ((F.col("slack") == 0) | out_of_reach).alias("certain"),
     )
 
 
-def _neighbour_model(items: DataFrame, neighbours: int) -> DataFrame:
+def _neighbour_model(items: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The ``chance`` of a step from the artist ranked ``src`` to the one ranked ``rank``."""
     moves = undirected(transitions(items.where(F.col("sessionid").isNotNull()), "artist_id"))
-    nearest = attach(top_per_group(moves, ["src"], [F.desc("weight"), "dst"], neighbours), degrees(moves), "src")
+    ranks = popularity.withColumnRenamed("artist_id", "node")
+    links = attach(attach(moves, degrees(moves), "src"), ranks, "src", "dst")
     chance = F.ceil(F.col("weight") / F.col("src_degree") * _CERTAINTY)
-    return nearest.select("src", F.col("dst").alias("artist_id"), chance.alias("chance"))
+    return links.select("src_rank", "dst_rank", chance).toDF("src", "rank", "chance")
 
 
 def _first_ranks(users: DataFrame, places: int) -> DataFrame:

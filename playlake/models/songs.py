@@ -13,15 +13,13 @@ from playlake.plans.plays import TRACK, distinct_track_plays, plays
 from playlake.plans.sessions import session_items, transitions
 from playlake.storage.workspace import materialize
 
-# How many later plays of a session count as a song's company.
-CONTEXT_PLAYS = 3
 
-
-def song_vectors(log: DataFrame, catalog: DataFrame, dimensions: int = 32) -> DataFrame:
+def song_vectors(log: DataFrame, catalog: DataFrame, dimensions: int = 32, context_plays: int = 3) -> DataFrame:
     """A unit ``vector`` for every played song; the dot product is high for songs heard in like company.
 
-    ``plays`` tells how much evidence is behind a vector. Each song is also tied to its artist's name,
-    as strongly as by one encounter, which places the songs that were only ever played alone.
+    A song's company is the next ``context_plays`` of its session, and ``plays`` tells how much
+    evidence is behind a vector. Each song is also tied to its artist's name, as strongly as by one
+    encounter, which places the songs that were only ever played alone.
     """
 
     def node(kind: str, name: str) -> Column:
@@ -29,7 +27,7 @@ def song_vectors(log: DataFrame, catalog: DataFrame, dimensions: int = 32) -> Da
 
     per_track = distinct_track_plays(plays(log)).groupBy(*TRACK).count().withColumn("credit", F.col("artist"))
     played = materialize(with_catalog_id(per_track, catalog, "song_id"))
-    company = transitions(session_items(log, catalog, "song_id").distinct(), "song_id", CONTEXT_PLAYS)
+    company = transitions(session_items(log, catalog, "song_id").distinct(), "song_id", context_plays)
     edges = company.select(node("song", "src"), node("song", "dst"), "weight").union(
         played.select(node("song", "song_id"), node("artist", "credit"), F.lit(1))
     )

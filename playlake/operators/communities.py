@@ -8,25 +8,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.hashing import bucket_of
+from playlake.functions.hashing import row_hash
 from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, degrees
 from playlake.operators.joins import lookup
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, materialized, release
 
 # The percentage of nodes that may move at once. If all did, neighbours would keep swapping places.
-# Each step that gains nothing goes on to the next figure.
+# Each step that gains nothing goes on to the next figure, and beyond the last one halves it.
 _ACTIVE_PERCENTS = (80, 50, 50, 50, 25, 25, 10)
 
 
 class _Options(NamedTuple):
-    """Each node's community and the best one for it, with two sums over them in units of modularity."""
+    """Each node's community and the best one for it, two sums in units of modularity, and who gains most."""
 
     nodes: DataFrame
     quality: float
     possible_gain: float
+    keenest: object
 
 
+@materialized
 def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.001) -> DataFrame:
     """Assign each ``node`` of an undirected graph, given in both directions, a ``community``.
 
@@ -34,6 +36,8 @@ def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.
     move in turn, until less than ``tolerance`` of modularity is left to gain. A higher
     ``resolution`` gives smaller communities. The label is arbitrary but the same in every run.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     graph = materialize(edges)
     total = graph.agg(F.sum("weight")).first()[0]
     assignment = degrees(graph).select("node", F.col("node").alias("community"))
@@ -49,19 +53,25 @@ def _move_nodes(graph: DataFrame, total: float, resolution: float, tolerance: fl
     """Improve on one community per node; None if no move is worth making.
 
     Moves that are each good can be bad together. Such a step is taken back and tried with other and
-    fewer nodes, so modularity never falls.
+    fewer nodes, so modularity never falls. The best single move is always among them and always
+    gains on its own, so the search ends only on the tolerance.
     """
-    alone = best = _weigh(graph, degrees(graph).withColumn("community", F.col("node")), total, resolution)
-    seeds = count()
-    for percent in _ACTIVE_PERCENTS:
-        while best.possible_gain >= tolerance:
-            is_active = bucket_of("node", 100, next(seeds)) < percent
-            choice = F.when(is_active, F.col("best")).otherwise(F.col("community"))
-            tried = _weigh(graph, best.nodes.select("node", "degree", choice.alias("community")), total, resolution)
-            if tried.quality <= best.quality:
-                break
-            best = tried
-    return None if best is alone else best.nodes.select("node", "community")
+    best = _weigh(graph, degrees(graph).withColumn("community", F.col("node")), total, resolution)
+    if best.possible_gain < tolerance:
+        return None
+    seeds, setbacks, last = count(), 0, len(_ACTIVE_PERCENTS) - 1
+    while best.possible_gain >= tolerance:
+        percent = _ACTIVE_PERCENTS[min(setbacks, last)]
+        is_active = F.pmod(row_hash("node", seed=next(seeds)), 100 * 2 ** max(setbacks - last, 0)) < percent
+        choice = F.when(is_active | (F.col("node") == best.keenest), F.col("best")).otherwise(F.col("community"))
+        tried = _weigh(graph, best.nodes.select("node", "degree", choice.alias("community")), total, resolution)
+        if tried.quality > best.quality:
+            release(best.nodes)
+            best, setbacks = tried, setbacks - (setbacks > last)
+        else:
+            release(tried.nodes)
+            setbacks += 1
+    return best.nodes.select("node", "community")
 
 
 def _weigh(graph: DataFrame, nodes: DataFrame, total: float, resolution: float) -> _Options:
@@ -92,5 +102,6 @@ def _weigh(graph: DataFrame, nodes: DataFrame, total: float, resolution: float)
     )
     # Sums of decimals do not depend on the order of the rows, so neither do the decisions.
     sums = (F.sum(F.col(name).cast("decimal(28, 20)")) for name in ("surplus", "best_surplus"))
-    quality, reachable = choices.agg(*sums).first()
-    return _Options(choices, float(quality), 2 * float(reachable - quality))
+    gain = F.col("best_surplus") - F.col("surplus")
+    quality, reachable, keenest = choices.agg(*sums, F.max_by("node", F.struct(gain, "node"))).first()
+    return _Options(choices, float(quality), 2 * float(reachable - quality), keenest)

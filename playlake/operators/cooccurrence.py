@@ -6,6 +6,7 @@ narrow the search without losing a partner:
 
 * A pair with m shared baskets shares one that is not among the m - 1 longest of either item.
 * An item whose long baskets alone cannot beat its current last partner need not search them.
+  For any other, that partner's score raises m and bounds the size of the partners worth meeting.
 * Of partners met only in long baskets, those of one kind rank by their number of baskets, so only
   the first few of each kind can be listed.
 
@@ -26,11 +27,13 @@ from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, both_ways
 from playlake.operators.joins import lookup, tiled_join
 from playlake.operators.numbering import number_rows
-from playlake.operators.ranking import top_per_group
+from playlake.operators.ranking import MAX_PLACES, top_per_group
 from playlake.storage.workspace import materialize
 
 SHORT_BASKET = 128
 
+_ROUNDING = 1e-6
+
 
 def top_partners(members: DataFrame, places: int, min_shared: int, short_basket: int = SHORT_BASKET) -> DataFrame:
     """For each item ``src``, its first partners ``dst`` by ``jaccard``, with ``shared`` and ``place``.
@@ -94,14 +97,21 @@ def _number_kinds(in_long: DataFrame) -> DataFrame:
 
 def _long_candidates(baskets: DataFrame, kinds: DataFrame, hopeful: DataFrame, ranking: _Ranking) -> DataFrame:
     """Pairs that can make a hopeful item's list through long baskets alone."""
-    skipped = ranking.min_shared - 1
-    if skipped:
-        longest = top_per_group(baskets, ["kind"], [F.desc("length"), "basket"], skipped)
-        baskets = materialize(lookup(baskets, longest.select("kind", "basket"), ["kind", "basket"], "left_anti"))
-    baskets = baskets.select("basket", "kind")
-    searching = lookup(baskets, hopeful.select("kind").distinct(), ["kind"], "left_semi")
-    meetings = tiled_join(searching, baskets.toDF("basket", "other_kind"), ["basket"])
-    met = meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("shared"))
+    # To reach its bar, an item must share that part of its baskets, with a partner that is not too large.
+    needed = F.greatest(F.ceil(F.col("bar") * F.col("size") - _ROUNDING), F.lit(ranking.min_shared))
+    largest = F.coalesce(F.col("long_baskets") / F.col("bar") + _ROUNDING, F.lit(float("inf")))
+    demands = hopeful.groupBy("kind").agg(F.min(needed).alias("needed"), F.max(largest).alias("largest"))
+    supplies = kinds.groupBy("kind", "long_baskets").agg(F.min("size").alias("smallest"))
+    longest = top_per_group(baskets, ["kind"], [F.desc("length"), "basket"], MAX_PLACES).drop("length")
+    placed = materialize(lookup(baskets, longest, ["kind", "basket"], "left").fillna({"place": 2**31 - 1}))
+    searching = lookup(placed, demands, ["kind"]).where(F.col("place") >= F.col("needed"))
+    searched = lookup(placed, supplies, ["kind"]).where(F.col("place") >= ranking.min_shared)
+    meetings = tiled_join(
+        searching.select("basket", "kind", "needed", "largest"),
+        searched.select("basket", F.col("kind").alias("other_kind"), "long_baskets", "smallest"),
+        ["basket"],
+    ).where((F.col("long_baskets") >= F.col("needed")) & (F.col("smallest") <= F.col("largest")))
+    met = meetings.groupBy("kind", "other_kind", "needed").agg(F.count("*").alias("shared"))
 
     # One more than there are places, as the item itself may be among the first of its own kind.
     firsts = top_per_group(kinds, ["kind"], ["size", "node"], ranking.places + 1).select("kind", "node")
@@ -109,7 +119,7 @@ def _long_candidates(baskets: DataFrame, kinds: DataFrame, hopeful: DataFrame, r
     offered = tiled_join(offers, hopeful.select("kind", F.col("node").alias("src")), ["kind"]).where("src != dst")
 
     # The counts lack at most the skipped baskets; a pair that falls short even with them is out.
-    at_best = ranking.scored(offered.withColumn("shared", F.col("shared") + skipped))
+    at_best = ranking.scored(offered.withColumn("shared", F.col("shared") + F.col("needed") - 1))
     with_bars = attach(at_best, materialize(ranking.bars(offered)), "src", how="left")
     return with_bars.where(F.col("jaccard") >= or_zero("src_bar")).select("src", "dst")
 

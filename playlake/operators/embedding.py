@@ -4,57 +4,81 @@ Spark's Word2Vec keeps the vectors of the whole vocabulary on one machine and br
 they stay a DataFrame throughout; only a square matrix of the vectors' length is ever collected.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.graphs import attach, degrees
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, materialized, release
 
 
-def embed(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
+@materialized
+def embed(edges: DataFrame, dimensions: int = 32, tolerance: float = 0.002) -> DataFrame:
     """A unit ``vector`` per ``node`` of an undirected graph; nodes in like company point the same way.
 
-    Hashed start vectors are repeatedly replaced by the weighted sum of their neighbours', which
-    leaves the graph's strongest patterns. Weights are divided by the degrees so that hubs do not
-    dominate, and the degrees are padded so that a few rare nodes that met once do not either.
+    Hashed start vectors are repeatedly replaced by the weighted sum of their neighbours' and made
+    orthonormal again, which leaves the graph's strongest patterns. This goes on until a step adds
+    less than the share ``tolerance`` to the strength of the patterns held. Weights are divided by
+    the degrees so that hubs do not dominate, and the degrees are padded so that a few rare nodes
+    that met once do not either.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     graph = materialize(edges)
     nodes = materialize(degrees(graph))
     padding = (nodes.agg(F.avg("degree")).first()[0] or 0.0) / 2
     share = F.col("weight") / F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
     links = materialize(attach(graph, nodes, "src", "dst").select("src", "dst", share.alias("share")))
+    summed = _weighted_sum("share", "src_vector", dimensions).cast("array<float>").alias("vector")
+
+    def step(arrivals: DataFrame) -> DataFrame:
+        return materialize(arrivals.groupBy(F.col("dst").alias("node")).agg(summed))
 
     # Start vectors follow from the node alone, so the first step needs no join.
     start = F.array(*(F.xxhash64("src", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
-    arrivals = links.withColumn("src_vector", start)
-    for _ in range(steps):
-        summed = _weighted_sum("share", "src_vector", dimensions).cast("array<float>")
-        vectors = materialize(arrivals.groupBy(F.col("dst").alias("node")).agg(summed.alias("vector")))
-        arrivals = attach(links, vectors, "src")
+    vectors = step(links.withColumn("src_vector", start))
+    products, strength = _axis_products(vectors, dimensions), 0.0
+    while True:
+        earlier, vectors = vectors, step(attach(links, _orthonormal(vectors, products), "src"))
+        release(earlier)
+        products = _axis_products(vectors, dimensions)
+        if products.trace() - strength <= tolerance * products.trace():
+            return _orthonormal(vectors, products, unit_rows=True)
+        strength = products.trace()
 
-    axes = _whitening_axes(vectors, dimensions)
 
-    @F.pandas_udf("array<float>")
-    def whitened_direction(batch: pd.Series) -> pd.Series:
-        whitened = np.stack(batch) @ axes
-        lengths = np.linalg.norm(whitened, axis=1, keepdims=True)
-        return pd.Series(list((whitened / np.where(lengths > 0, lengths, 1)).astype("float32")))
+def _weighted_sum(weight: str, vector: str, dimensions: int) -> Column:
+    return F.array(*(F.sum(F.col(weight).cast("double") * F.col(vector)[axis]) for axis in range(dimensions)))
 
-    return vectors.withColumn("vector", whitened_direction("vector"))
 
+def _axis_products(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """The dot product of every two axes, over all nodes."""
 
-def _weighted_sum(weight: str, vector: str, dimensions: int) -> Column:
-    return F.array(*(F.sum(F.col(weight).cast("double") * F.col(vector)[axis]) for axis in range(dimensions)))
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = np.stack(batch["vector"]).astype(float)
+            yield pd.DataFrame({"cell": range(dimensions**2), "product": (matrix.T @ matrix).ravel()})
+
+    products = np.zeros(dimensions**2)
+    partial = vectors.select("vector").mapInPandas(multiply, "cell int, product double")
+    for cell, total in partial.groupBy("cell").sum("product").collect():
+        products[cell] = total
+    return products.reshape(dimensions, dimensions)
 
 
-def _whitening_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The matrix that gives every pattern equal weight; the strongest would otherwise drown the rest."""
-    rows = vectors.select("vector", F.posexplode("vector").alias("axis", "value")).groupBy("axis")
-    products = np.zeros((dimensions, dimensions))
-    for axis, sums in rows.agg(_weighted_sum("value", "vector", dimensions)).collect():
-        products[axis] = sums
+def _orthonormal(vectors: DataFrame, products: np.ndarray, unit_rows: bool = False) -> DataFrame:
+    """Give every pattern equal weight; the strongest would otherwise drown the rest."""
     strengths, patterns = np.linalg.eigh(products)
     present = strengths > 1e-12 * strengths.max()
-    return patterns[:, present] / np.sqrt(strengths[present]) @ patterns[:, present].T
+    axes = patterns[:, present] / np.sqrt(strengths[present]) @ patterns[:, present].T
+
+    @F.pandas_udf("array<float>")
+    def whiten(batch: pd.Series) -> pd.Series:
+        whitened = np.stack(batch) @ axes
+        lengths = np.linalg.norm(whitened, axis=1, keepdims=True)
+        return pd.Series(list((whitened / np.where(unit_rows & (lengths > 0), lengths, 1)).astype("float32")))
+
+    return vectors.withColumn("vector", whiten("vector"))

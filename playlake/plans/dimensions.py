@@ -10,7 +10,7 @@ from playlake.functions.columns import ColumnOrName
 from playlake.functions.text import is_filled
 from playlake.operators.ranking import keep_first
 from playlake.operators.sequences import with_neighbours, with_running_total
-from playlake.plans.plays import has_listener, has_time, plays
+from playlake.plans.plays import has_date, has_listener, plays
 
 USER_ATTRIBUTES = ("first_name", "last_name", "gender", "level")
 
@@ -104,7 +104,7 @@ def level_history(log: DataFrame) -> DataFrame:
     Events of any page count. Where they disagree at one instant, the greatest level wins.
     """
     levels = (
-        log.where(has_time() & has_listener() & F.col("level").isNotNull())
+        log.where(has_date() & has_listener() & F.col("level").isNotNull())
         .groupBy(F.col("userid").alias("user_id"), "ts")
         .agg(F.max("level").alias("level"))
         .withColumn("hour", epoch.period("ts", epoch.HOUR_MS))

@@ -30,6 +30,12 @@ def is_play() -> Column:
 
 
 def has_time() -> Column:
+    """Enough to order events and to subtract their times."""
+    return F.col("ts").isNotNull()
+
+
+def has_date() -> Column:
+    """False also for a time that lies beyond the calendar, as from a clock that reports nanoseconds."""
     return epoch.is_instant("ts")
 
 
@@ -52,17 +58,17 @@ def plays(log: DataFrame) -> DataFrame:
 
 
 def timed_plays(log: DataFrame) -> DataFrame:
-    return log.where(is_play() & has_time())
+    return log.where(is_play() & has_date())
 
 
 def listener_plays(log: DataFrame) -> DataFrame:
-    """Plays with a time and a logged-in user."""
-    return log.where(is_play() & has_time() & has_listener())
+    """Plays with a calendar time and a logged-in user."""
+    return log.where(is_play() & has_date() & has_listener())
 
 
 def session_plays(log: DataFrame) -> DataFrame:
     """Plays of a named track that can be placed in a logged-in user's session."""
-    return listener_plays(log).where(F.col("sessionid").isNotNull() & has_track())
+    return plays(log).where(has_time() & has_listener() & F.col("sessionid").isNotNull() & has_track())
 
 
 def distinct_track_plays(play_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import or_zero
 from playlake.operators.joins import lookup
 from playlake.plans.matching import with_catalog_id
-from playlake.plans.plays import MAX_SONG_SECONDS, TRACK, distinct_track_plays, timed_plays
+from playlake.plans.plays import MAX_SONG_SECONDS, TRACK, distinct_track_plays, has_time, plays
 
 
 def by_release_decade(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def by_artist_origin(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _with_plays(items: DataFrame, log: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
     """Add each item's plays, null if it has none. Plays are counted per track before any join."""
-    per_track = distinct_track_plays(timed_plays(log)).groupBy(*TRACK).count()
+    per_track = distinct_track_plays(plays(log).where(has_time())).groupBy(*TRACK).count()
     per_item = with_catalog_id(per_track, catalog, id_column).groupBy(id_column).agg(F.sum("count").alias("plays"))
     return lookup(items, per_item, [id_column], "left")
 

@@ -27,12 +27,13 @@ def ring_of_cliques(spark, cliques, size=8):
     return undirected(literal_frame(spark, inside + between, EDGES))
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("last_pass_links", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, last_pass_links):
     chain = random.Random(5).sample(range(600), 600)
     edges = [*itertools.pairwise(chain), *((900, spoke) for spoke in range(700, 900)), (950, 950)]
     nodes = nodes_of(spark, [*range(600), *range(700, 901), 950, 951])
     expected = [(n, 0, 600) for n in range(600)] + [(n, 700, 201) for n in range(700, 901)]
-    found = connected_components(nodes, literal_frame(spark, edges * 2, "src int, dst int"))
+    found = connected_components(nodes, literal_frame(spark, edges * 2, "src int, dst int"), last_pass_links)
     assert rows_of(found) == [*expected, (950, 950, 1), (951, 951, 1)]
 
 
@@ -64,3 +65,21 @@ def test_embedded_nodes_lie_nearest_to_their_own_clique(spark):
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
     nearest = np.argsort(-vectors @ vectors.T)[:, :8]
     assert (nearest // 8 == np.arange(96)[:, None] // 8).all()
+
+
+def test_the_embedding_converges_on_the_leading_eigenvectors(spark):
+    edges = rows_of(ring_of_cliques(spark, 5, size=4))
+    weights = np.zeros((20, 20))
+    for src, dst, weight in edges:
+        weights[src, dst] = weight
+    scale = np.sqrt(weights.sum(axis=1) + weights.sum(axis=1).mean() / 2)
+    leading = np.linalg.eigh(weights / np.outer(scale, scale))[1][:, -5:]
+    leading /= np.linalg.norm(leading, axis=1, keepdims=True)
+    vectors = np.array([vector for _, vector in rows_of(embed(literal_frame(spark, edges, EDGES), 5, tolerance=1e-6))])
+    assert vectors @ vectors.T == pytest.approx(leading @ leading.T, abs=2e-3)
+
+
+def test_communities_are_found_even_if_every_joint_move_fails(spark, monkeypatch):
+    monkeypatch.setattr("playlake.operators.communities._ACTIVE_PERCENTS", (100,))
+    (_, first), (_, second) = rows_of(communities(undirected(literal_frame(spark, [(1, 2, 3)], EDGES))))
+    assert first == second

@@ -1,5 +1,6 @@
 """The exact models against brute force, and the learned ones against baselines on held-out days."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from playlake.functions.epoch import DAY_MS, HOUR_MS
 from playlake.models import forecast, lapse, listeners, queries, recommend, songs, sql
+from playlake.models.artists import flow_rank, heard_together
 from playlake.models.holdout import cutoff_ms
 from playlake.plans.sql import LISTENER_PLAYS, PLAYS, SESSION_PLAYS, TRACK_IDS, TRACK_PLAYS
 from playlake.sources.staging import activity_log, log_and_catalog
 from tests import brute_force
 from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
-from tests.datasets import T0, log_of, play
+from tests.datasets import T0, catalog_of, log_of, play, record
 
 
 @statements(
@@ -98,6 +100,38 @@ def test_recommendations_are_full_lists_of_unheard_artists(spark, data_dir):
         assert list(scores) == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
 
 
+def test_recommendations_equal_a_score_over_all_links_however_few_are_followed_first(spark, sample_dir):
+    log, catalog = log_and_catalog(spark, sample_dir)
+    cutoff = cutoff_ms(log, 28)
+    items = f"SELECT DISTINCT userid, sessionid, ts, artist_id FROM ({TRACK_PLAYS}) WHERE ts < {cutoff}"
+    heard = sql_rows(sample_dir, f"{items} AND userid <> '' AND artist_id IS NOT NULL")
+    tastes, links = defaultdict(Counter), defaultdict(Counter)
+    for user, _, _, artist in heard:
+        tastes[user][artist] += 1
+    for (*session, _, artist), (*next_session, _, following) in itertools.pairwise(heard):
+        if session == next_session and None not in session and artist != following:
+            links[artist][following] += 1
+            links[following][artist] += 1
+    fans, expected = Counter(artist for taste in tastes.values() for artist in taste), []
+    for user, taste in tastes.items():
+        evidence = Counter()
+        for artist, plays in taste.items():
+            degree = links[artist].total()
+            evidence.update({other: plays * math.ceil(n / degree * 10**6) for other, n in links[artist].items()})
+        best = sorted(fans.keys() - taste.keys(), key=lambda artist: (-evidence[artist], -fans[artist], artist))[:10]
+        expected += [(user, n, artist, evidence[artist] / taste.total() / 10**6) for n, artist in enumerate(best, 1)]
+    assert rows_of(recommend.recommend_artists(log, catalog, cutoff, first_neighbours=3)) == sorted(expected)
+
+
+def test_artist_graphs_count_plays_whose_time_lies_beyond_the_calendar(spark):
+    catalog = catalog_of(spark, [record("S1", "Rain", "A1", "Ana"), record("S2", "Rain", "A2", "Bo")])
+    turns = [(session, n, name) for session in range(3) for n, name in enumerate(["Ana", "Bo"])]
+    log = log_of(spark, [{**play(sessionid=session, artist=name), "ts": T0 * 10**6 + n} for session, n, name in turns])
+    assert rows_of(heard_together(log, catalog)) == [("A1", 1, "A2", 3, 1.0), ("A2", 1, "A1", 3, 1.0)]
+    (_, first), (_, second) = rows_of(flow_rank(log, catalog))
+    assert first < second
+
+
 def test_recommendations_beat_the_most_popular_artists(spark, large_dir):
     before, after = split_listening(spark, large_dir)
     fans = Counter(artist for heard in before.values() for artist in heard)
