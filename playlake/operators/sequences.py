@@ -7,9 +7,9 @@ section come together to carry the result across the cuts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import ColumnOrName, or_zero
@@ -44,19 +44,39 @@ def with_running_total(
     rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: ColumnOrName, name: str
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``value`` over the group's rows up to and including this."""
+    return _with_running(rows, group, section, order, F.sum, value, name, lambda a, b: or_zero(a) + or_zero(b))
+
+
+def with_running_max(
+    rows: DataFrame, group: Sequence[str], section: str, order: Sequence[str], value: ColumnOrName, name: str
+) -> DataFrame:
+    """Add the column ``name``: the greatest non-null ``value`` of the group's rows up to and including this."""
+    return _with_running(rows, group, section, order, F.max, value, name, F.greatest)
+
+
+def _with_running(
+    rows: DataFrame,
+    group: Sequence[str],
+    section: str,
+    order: Sequence[str],
+    aggregate: Callable[[ColumnOrName], Column],
+    value: ColumnOrName,
+    name: str,
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     # One struct keys both the window and the join: they share a shuffle, and nulls stay equal.
     stretch = F.struct(*group, section).alias("_stretch")
     earlier = Window.partitionBy(*group).orderBy(section).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*group, section)
-        .agg(F.sum(value).alias("_subtotal"))
-        .select(stretch, or_zero(F.sum("_subtotal").over(earlier)).alias("_carried"))
+        .agg(aggregate(value).alias("_subtotal"))
+        .select(stretch, aggregate("_subtotal").over(earlier).alias("_carried"))
     )
     so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.select("*", stretch)
         .join(carried, "_stretch")
-        .withColumn(name, F.col("_carried") + or_zero(F.sum(value).over(so_far)))
+        .withColumn(name, combine(F.col("_carried"), aggregate(value).over(so_far)))
         .drop("_stretch", "_carried")
     )
 

@@ -26,11 +26,11 @@ def track_records(catalog: DataFrame) -> DataFrame:
     return keep_first(catalog_tracks(catalog).select(*TRACK, "song_id", "artist_id"), TRACK)
 
 
-def with_catalog_id(rows: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
-    """Replace each row's track by its least non-null ``id_column``; rows without one are left out."""
+def with_catalog_id(rows: DataFrame, catalog: DataFrame, id_column: str, how: str = "inner") -> DataFrame:
+    """Replace each row's track by its least non-null ``id_column``; rows without one stay only in a left join."""
     identified = catalog_tracks(catalog).where(F.col(id_column).isNotNull())
     ids = identified.groupBy(*TRACK).agg(F.min(id_column).alias(id_column))
-    return lookup(rows, ids, TRACK).drop(*TRACK)
+    return lookup(rows, ids, TRACK, how).drop(*TRACK)
 
 
 def in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -19,15 +19,19 @@ def session_items(log: DataFrame, catalog: DataFrame, id_column: str) -> DataFra
     return with_catalog_id(session_plays(log).select(*PLAY_KEY, *TRACK), catalog, id_column)
 
 
-def with_later_rows(rows: DataFrame, order: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
-    """Add ``value`` of later rows of the session. Sessions are cut in time, so they can be of any size.
+def in_sections(rows: DataFrame) -> DataFrame:
+    """Add the ``section`` of time by which sessions are cut, so that they can be of any size.
 
     Short sections spread a huge session over more tasks, but bring more of its rows together at the
     cuts. They are made about as short as it takes for a month of it to reach every task.
     """
     width_ms = min(max(30 * epoch.DAY_MS // shuffle_tasks(rows), epoch.MINUTE_MS), 2 * epoch.HOUR_MS)
-    sections = rows.withColumn("_section", epoch.period("ts", width_ms))
-    return with_neighbours(sections, SESSION, "_section", order, value, offsets).drop("_section")
+    return rows.withColumn("section", epoch.period("ts", width_ms))
+
+
+def with_later_rows(rows: DataFrame, order: Sequence[str], value: str, offsets: Mapping[str, int]) -> DataFrame:
+    """Add ``value`` of later rows of the session."""
+    return with_neighbours(in_sections(rows), SESSION, "section", order, value, offsets).drop("section")
 
 
 def transitions(items: DataFrame, id_column: str, reach: int = 1) -> DataFrame:

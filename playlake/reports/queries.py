@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.reports import audience, catalog_use, charts, estimates, sessions, traffic
+from playlake.reports import audience, catalog_use, charts, devices, estimates, sessions, traffic
 from playlake.sources.staging import activity_log, log_and_catalog
 from playlake.storage.workspace import scratch_path
 
@@ -84,6 +84,16 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.skip_rates(*log_and_catalog(spark, data_dir))
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's fans and critics, from the likes and dislikes that followed its plays."""
+    return sessions.song_feedback(*log_and_catalog(spark, data_dir))
+
+
+def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, plays, errors and listeners by app, device and operating system."""
+    return devices.device_usage(activity_log(spark, data_dir))
+
+
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each lake table's size before it is built."""
     return estimates.table_sizes(*log_and_catalog(spark, data_dir))

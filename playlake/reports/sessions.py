@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
+from playlake.operators.frames import union_all
 from playlake.operators.joins import lookup
-from playlake.operators.ranking import top_per_group
+from playlake.operators.ranking import keep_first, top_per_group
+from playlake.operators.sequences import with_running_max
 from playlake.plans.matching import with_catalog_id
-from playlake.plans.plays import PLAY_KEY, SESSION, TRACK, distinct_track_plays, has_time, is_play, session_plays
-from playlake.plans.sessions import session_items, transitions, with_later_rows
+from playlake.plans.plays import (
+    PLAY_KEY,
+    SESSION,
+    TRACK,
+    distinct_track_plays,
+    has_listener,
+    has_time,
+    is_play,
+    session_plays,
+)
+from playlake.plans.sessions import in_sections, session_items, transitions, with_later_rows
 
 SKIP_MS = 30 * epoch.SECOND_MS
 
@@ -18,7 +29,7 @@ SKIP_MS = 30 * epoch.SECOND_MS
 def summaries(log: DataFrame) -> DataFrame:
     """One row per app session: its span, events, plays, artists and the page on which it ended."""
     events = log.where(has_time() & F.col("userid").isNotNull() & F.col("sessionid").isNotNull())
-    last_event = F.min(F.struct(-F.col("ts"), F.col("page").isNull(), "page"))
+    last_event = F.min(F.struct(F.bitwise_not("ts"), F.col("page").isNull(), "page"))
     spans = (
         events.select(*PLAY_KEY, "page")
         .distinct()
@@ -37,7 +48,7 @@ def summaries(log: DataFrame) -> DataFrame:
         F.col("sessionid").alias("session_id"),
         epoch.instant("first_ts").alias("first_time"),
         epoch.instant("last_ts").alias("last_time"),
-        (F.col("last_ts") - F.col("first_ts")).alias("span_ms"),
+        F.try_subtract("last_ts", "first_ts").alias("span_ms"),
         "events",
         "plays",
         F.zeroifnull("artists").alias("artists"),
@@ -70,7 +81,7 @@ def skip_rates(log: DataFrame, catalog: DataFrame, skip_ms: int = SKIP_MS) -> Da
     per_track = (
         lookup(heard, followed, PLAY_KEY)
         .groupBy(*TRACK)
-        .agg(F.count("*").alias("judged"), F.count_if(F.col("next_ts") - F.col("ts") < skip_ms).alias("skipped"))
+        .agg(F.count("*").alias("judged"), F.count_if(F.try_subtract("next_ts", "ts") < skip_ms).alias("skipped"))
     )
     return (
         with_catalog_id(per_track, catalog, "song_id")
@@ -78,3 +89,27 @@ def skip_rates(log: DataFrame, catalog: DataFrame, skip_ms: int = SKIP_MS) -> Da
         .agg(F.sum("judged").alias("judged_plays"), F.sum("skipped").alias("skipped_plays"))
         .withColumn("skip_rate", F.col("skipped_plays") / F.col("judged_plays"))
     )
+
+
+def song_feedback(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per song, the users whose last reaction to it was a like or a dislike; a dislike wins a tie.
+
+    A reaction names no song. It belongs to its session's latest play up to then, and is lost if
+    that play is not of a catalogued song.
+    """
+    events = log.where(has_time() & has_listener() & F.col("sessionid").isNotNull())
+    reactions = events.where(F.col("page").isin("Like", "Dislike")).select(*PLAY_KEY, F.col("page").alias("reaction"))
+    started = with_catalog_id(events.where(is_play()).select(*PLAY_KEY, *TRACK), catalog, "song_id", "left")
+    instants = (
+        union_all([started.withColumn("played", F.lit(True)), reactions])
+        .groupBy(*PLAY_KEY)
+        .agg(*(F.min(name).alias(name) for name in ("played", "song_id", "reaction")))
+    )
+    play = F.when(F.col("played"), F.struct("ts", "song_id"))
+    placed = with_running_max(in_sections(instants), SESSION, "section", ["ts"], play, "playing")
+    about_songs = placed.select("userid", "playing.song_id", "ts", "reaction").dropna()
+    verdicts = keep_first(about_songs, ["userid", "song_id"], [F.desc("ts"), "reaction"])
+    likes = F.count_if(F.col("reaction") == "Like")
+    return verdicts.groupBy("song_id").agg(
+        likes.alias("likes"), (F.count("*") - likes).alias("dislikes"), (likes / F.count("*")).alias("like_share")
+    )

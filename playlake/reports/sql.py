@@ -199,3 +199,38 @@ FROM ({LISTENER_PLAYS}) WHERE sessionid IS NOT NULL GROUP BY userid, sessionid
 """
 
 EXACT_TRACK_COUNTS = f"SELECT song, artist, count(*) AS n FROM ({PLAYS}) WHERE song || artist IS NOT NULL GROUP BY ALL"
+
+SONG_FEEDBACK = f"""
+WITH events AS (SELECT * FROM activity_log WHERE ts IS NOT NULL AND sessionid IS NOT NULL AND userid <> ''),
+started AS (
+    SELECT userid, sessionid, ts AS started_at, song_id
+    FROM events LEFT JOIN ({TRACK_IDS}) USING (song, artist) WHERE page = 'NextSong'
+), reactions AS (
+    SELECT userid, song_id, ts, page FROM events JOIN started USING (userid, sessionid)
+    WHERE page IN ('Like', 'Dislike') AND started_at <= ts
+    QUALIFY row_number() OVER (PARTITION BY userid, sessionid, ts, page ORDER BY started_at DESC, song_id) = 1
+), verdicts AS (
+    SELECT * FROM reactions WHERE song_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY userid, song_id ORDER BY ts DESC, page = 'Like') = 1
+)
+SELECT song_id, count(*) FILTER (page = 'Like') AS likes, count(*) FILTER (page = 'Dislike') AS dislikes,
+       likes / count(*) AS like_share
+FROM verdicts GROUP BY song_id
+"""
+
+_AGENT_PART = '[^ /;"()]+'
+
+DEVICE_USAGE = rf"""
+SELECT nullif(agent.app, '') AS app, nullif(agent.device, '') AS device, nullif(agent.os, '') AS os,
+       count(DISTINCT (userid, sessionid)) AS sessions,
+       count(DISTINCT (ts, userid, sessionid)) FILTER (page = 'NextSong') AS plays,
+       count(DISTINCT (ts, userid, sessionid)) FILTER (page = 'Error') AS errors,
+       count(DISTINCT nullif(userid, '')) FILTER (page = 'NextSong') AS listeners
+FROM (
+    SELECT *, regexp_extract(
+        useragent, '^"?({_AGENT_PART})/{_AGENT_PART} \(({_AGENT_PART}); ({_AGENT_PART}) {_AGENT_PART}\)',
+        ['app', 'device', 'os']
+    ) AS agent
+    FROM activity_log
+) GROUP BY ALL
+"""

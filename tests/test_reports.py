@@ -1,5 +1,9 @@
-from playlake.functions.epoch import DAY_MS
-from playlake.reports import charts, queries, sql
+import datetime
+
+import pytest
+
+from playlake.functions.epoch import DAY_MS, HOUR_MS
+from playlake.reports import audience, charts, devices, queries, sessions, sql, traffic
 from tests.compare import assert_equals_statement, rows_of, sql_rows, statements
 from tests.datasets import MONDAY, T0, catalog_of, log_of, play, record
 
@@ -20,6 +24,8 @@ from tests.datasets import MONDAY, T0, catalog_of, log_of, play, record
     (queries.session_summary, sql.SESSION_SUMMARIES),
     (queries.next_song_transitions, sql.NEXT_SONGS),
     (queries.song_skip_rates, sql.SKIP_RATES),
+    (queries.song_feedback, sql.SONG_FEEDBACK),
+    (queries.device_usage, sql.DEVICE_USAGE),
 )
 def test_equals_its_statement(spark, data_dir, query, statement):
     assert_equals_statement(query(spark, data_dir), data_dir, statement)
@@ -32,6 +38,84 @@ def test_the_previous_place_reaches_beyond_the_chart(spark):
     assert rows_of(chart)[-1] == (MONDAY, 1, "S4", 1, 1, 5)
 
 
+@pytest.fixture
+def two_songs(spark):
+    return catalog_of(spark, [record("S1", "Rain", "A1", "Ana"), record("S2", "Sun", "A1", "Ana")])
+
+
+def test_each_step_of_the_funnel_must_follow_the_one_before(spark):
+    def journey(user, viewed, submitted, paid):
+        steps = [(viewed, {"page": "Upgrade"}), (submitted, {"page": "SubmitUpgrade"}), (paid, {"level": "paid"})]
+        return [play(T0, userid=user), *(play(T0 + hours * HOUR_MS, userid=user, **fields) for hours, fields in steps)]
+
+    events = [*journey("a", 1, 2, 3), *journey("b", 1, 5, 5), *journey("c", 2, 1, 3), *journey("d", 0, 1, 2)]
+    assert rows_of(audience.upgrade_funnel(log_of(spark, events))) == [(datetime.date(2024, 12, 1), 4, 3, 2, 1, 3.5)]
+
+
+def test_subtotals_count_a_play_with_two_labels_once(spark):
+    events = [play(T0), play(T0, level="paid"), play(T0 + 1, userid=""), play(T0 + 2 * DAY_MS)]
+    totals = traffic.rollup(log_of(spark, events)).where("rolled_up IN (3, 5, 7)").drop("gender")
+    assert rows_of(totals) == [
+        (3, datetime.date(2024, 12, 1), None, 2, 2, 1),
+        (3, datetime.date(2025, 1, 1), None, 1, 1, 1),
+        (5, None, "free", 3, 2, 1),
+        (5, None, "paid", 1, 1, 1),
+        (7, None, None, 3, 2, 1),
+    ]
+
+
+def test_a_play_loads_the_next_day_until_just_before_its_end(spark):
+    starts = [(-5, 10.9), (-5, 2.0), (4, 2.0), (5, 60.0), (7, 0.5)]
+    log = log_of(spark, [play(T0 + 1000 * second, length=length) for second, length in starts])
+    assert rows_of(traffic.daily_peaks(log)) == [
+        (datetime.date(2024, 12, 29), 1, 1, datetime.datetime(2024, 12, 29, 23, 59, 55)),
+        (MONDAY, 2, 2, datetime.datetime(2024, 12, 30, 0, 0, 4)),
+    ]
+
+
+def test_a_listener_can_return_after_a_missed_week(spark):
+    visits = [("a", 0), ("a", 1), ("a", 14), ("b", 6), ("b", 7), ("b", 20), ("c", 7), ("", 0)]
+    log = log_of(spark, [play(T0 + day * DAY_MS, userid=user) for user, day in visits])
+    assert rows_of(audience.cohort_retention(log)) == [
+        (MONDAY, 0, 2, 2, 1.0),
+        (MONDAY, 1, 1, 2, 0.5),
+        (MONDAY, 2, 2, 2, 1.0),
+        (datetime.date(2025, 1, 6), 0, 1, 1, 1.0),
+    ]
+
+
+@pytest.mark.parametrize("start", [T0, T0 * 10**6], ids=["milliseconds", "beyond the calendar"])
+def test_skips_and_next_songs_need_only_the_order_of_plays(spark, two_songs, start):
+    heard = [(0, "Rain"), (29_999, "Sun"), (59_999, "Rain"), (60_000, "Unlisted"), (70_000, "Rain"), (200_000, "Sun")]
+    log = log_of(spark, [{**play(song=song), "ts": start + ms} for ms, song in heard])
+    assert rows_of(sessions.skip_rates(log, two_songs)) == [("S1", 3, 2, 2 / 3), ("S2", 1, 0, 0.0)]
+    assert rows_of(sessions.next_songs(log, two_songs)) == [("S1", 1, "S2", 2, 1.0), ("S2", 1, "S1", 1, 1.0)]
+
+
+def test_a_reaction_belongs_to_the_last_play_of_its_session(spark, two_songs):
+    events = [
+        *(play(T0, userid=user) for user in "abcde"),
+        *(play(T0 + 9 * DAY_MS, userid=user, page="Like") for user in "abc"),
+        play(T0 + 1, userid="a", page="Dislike"),
+        play(T0 + 9 * DAY_MS, userid="b", page="Dislike"),
+        play(T0 + DAY_MS, userid="c", song="Unlisted"),
+        play(T0, userid="d", song="Sun"),
+        play(T0, userid="d", page="Like"),
+        play(T0 - 1, userid="e", page="Like"),
+        play(T0 + 1, userid="e", page="Like", sessionid=11),
+    ]
+    assert rows_of(sessions.song_feedback(log_of(spark, events), two_songs)) == [("S1", 2, 1, 2 / 3)]
+
+
+def test_only_exactly_spaced_user_agents_are_read(spark):
+    # These user agents are made up.
+    agents = ["Тон/1.2 (Pad; Sky 9)", '"Тон/3 (Pad; Sky 10) more"', "Тон/1  (Pad; Sky 9)", "Тон/1 (Pad; Sky)", None]
+    events = [play(T0 + n, useragent=agent) for n, agent in enumerate(agents)]
+    events += [play(useragent=agents[0], userid="2", page="Error")] * 2
+    expected = [("Тон", "Pad", "Sky", 2, 2, 1, 1), (None, None, None, 1, 3, 0, 1)]
+    assert rows_of(devices.device_usage(log_of(spark, events))) == expected
+
+
 def test_table_sizes_are_within_five_percent(spark, large_dir, messy_dir):
     for folder in (large_dir, messy_dir):
         exact = dict(sql_rows(folder, sql.EXACT_TABLE_SIZES))
