@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playlake.functions import epoch
 from playlake.functions.columns import sum_if
 from playlake.functions.hashing import row_hash
+from playlake.operators.frames import union_all
 from playlake.operators.joins import flag_found
 from playlake.plans import dimensions
 from playlake.plans.matching import catalog_tracks
-from playlake.plans.plays import fact_key, is_play
+from playlake.plans.plays import fact_key, is_play, plays
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:
@@ -36,15 +37,16 @@ def late_arrivals(log: DataFrame) -> DataFrame:
 
 def reconcile(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month of event time: the log rows that became facts, and why the others did not."""
-    titled = flag_found(log, catalog_tracks(dimensions.songs(catalog)), ["song"], "title_known")
+    titled = flag_found(plays(log), catalog_tracks(dimensions.songs(catalog)), ["song"], "title_known")
     flagged = flag_found(titled, catalog_tracks(catalog), ["artist"], "artist_known")
+    other_pages = log.where(~is_play().eqNullSafe(True)).select("ts")
     reason = (
-        F.when(~is_play().eqNullSafe(True), "not_plays")
+        F.when(F.col("title_known").isNull(), "not_plays")
         .when(~F.col("title_known"), "no_title")
         .when(~F.col("artist_known"), "no_artist")
     )
     # Only kept rows carry their key, so the dropped ones combine to a few counts per task.
-    outcomes = flagged.groupBy(
+    outcomes = union_all([flagged, other_pages]).groupBy(
         epoch.year("ts").alias("year"),
         epoch.month("ts").alias("month"),
         reason.alias("reason"),

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.audits import accounting, candidates, comparison, keys, profiling, summary
+from playlake.audits import accounting, candidates, comparison, delivery, keys, profiling, summary
 from playlake.sources import archive, json_files
-from playlake.sources.staging import activity_log, catalog_updates, log_and_catalog, log_lines, song_catalog
+from playlake.sources.staging import (
+    activity_log,
+    catalog_updates,
+    log_and_catalog,
+    log_lines,
+    restored_catalog_glob,
+    restored_log_glob,
+    song_catalog,
+)
+from playlake.storage.workspace import scratch_path
 
 
 def staging_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +24,12 @@ def staging_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.staging_summary(*log_and_catalog(spark, data_dir))
 
 
+def raw_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the raw files with nothing staged, storing the fields and cases found; returns the thirteen counts."""
+    globs = restored_catalog_glob(spark, data_dir), restored_log_glob(spark, data_dir)
+    return delivery.audit_files(spark, *globs, scratch_path(spark, "audit"))["counts"]
+
+
 def audit_candidate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that could become facts, one per user and instant, with their number of copies."""
     return candidates.candidate_copies(activity_log(spark, data_dir))

@@ -1,7 +1,7 @@
 """The audits, stated plainly in DuckDB's SQL. The tests compare with it."""
 
 from playlake.plans.sql import ARTISTS, INDEPENDENT_FACTS, PAIRED_FACTS, PLAYS, SONGS
-from playlake.sources.sql import LOG_OBJECTS, PARSED_LOG_LINES
+from playlake.sources.sql import CATALOG_RECORDS, LOG_OBJECTS, LOG_RECORDS, PARSED_LOG_LINES
 
 _ELIGIBLE = f"{PLAYS} AND ts IS NOT NULL AND userid IS NOT NULL AND level IS NOT NULL"
 
@@ -70,6 +70,8 @@ UNION ALL SELECT 'multiname_artists', count(*) FROM ({MULTINAME_ARTISTS})
 UNION ALL SELECT 'played_artists', count(*) FROM ({PLAYED_ARTISTS}) WHERE played
 """
 
+RAW_FILES_SUMMARY = f"WITH song_catalog AS ({CATALOG_RECORDS}), activity_log AS ({LOG_RECORDS}) {STAGING_SUMMARY}"
+
 KEY_CONFLICTS = f"""
 SELECT * FROM (
     SELECT 'songs' AS dimension, song_id AS id, NULL::VARCHAR AS name,

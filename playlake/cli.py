@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
-from playlake.lake import compaction, incremental, integrity, parking
+from playlake.audits.delivery import audit_files
+from playlake.lake import compaction, erasure, incremental, integrity, parking
 from playlake.lake.layout import TABLE_KEYS, Lake
 from playlake.lake.quarantine import Quarantine
 from playlake.lake.refresh import TRIAL_ROWS, EmptyInputError, Refresh, RefreshOptions
@@ -28,6 +29,15 @@ _QUERY_PACKAGES = ("sources", "plans", "audits", "lake", "streaming", "reports",
 
 _EVENT_STREAMS = ("songplays", "users", "hourly-plays", "trending-songs", "spells", "shared-accounts")
 
+# Faults in the data or the arguments, which need a message and no stack trace.
+_REPORTED_ERRORS = (
+    EmptyInputError,
+    ForeignDataError,
+    compaction.CompactionError,
+    integrity.IntegrityError,
+    runner.OutOfOrderError,
+)
+
 # Required arguments that several commands share.
 _PATHS = {
     "--catalog": "glob of the catalogue's JSON files",
@@ -36,6 +46,8 @@ _PATHS = {
     "--output": "folder to write to",
     "--facts": "folder of the fact table",
     "--parked": "folder of the parked plays",
+    "--late": "folder of the plays that the stream has set aside",
+    "--accounts": "Parquet table of accounts, with the column user_id",
     "--inbox": "folder in which Parquet files of staged events land",
     "--checkpoint": "folder from which the stream resumes",
 }
@@ -73,6 +85,18 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     integrity.verify(spark, _lake(args)).show()
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the data questions about raw files; all findings are saved, and their first rows are shown."""
+    for name, rows in audit_files(spark, args.catalog, args.log, args.output).items():
+        print(name, flush=True)
+        rows.show(args.rows, truncate=60)
+
+
+def erase_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the given accounts' facts and user rows from the stored lake."""
+    erasure.erase_users(_lake(args), spark.read.parquet(args.accounts))
+
+
 def compact_songs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the lake's songs table into few large files, with one folder per year."""
     target = Table(args.output, schemas.SONGS, ("year",))
@@ -86,6 +110,12 @@ def append_plays(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_count("plays parked", parking.park_unmatched(parking.parked_table(args.parked), log, catalog))
 
 
+def append_late_plays(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the plays that the songplays stream has set aside to its facts, while the stream is stopped."""
+    late, catalog = loading.late_plays_table(args.late).read(spark), json_files.read_catalog(spark, args.catalog)
+    _print_count("facts added", incremental.load_plays(incremental.fact_table(args.facts), late, catalog, args.month))
+
+
 def rematch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn parked plays into facts where a catalogue update has delivered their song."""
     parked, facts = parking.parked_table(args.parked), incremental.fact_table(args.facts)
@@ -129,7 +159,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     path = f"{args.output}/{args.job.replace('-', '_')}"
     match args.job:
         case "songplays":
-            tables = loading.facts_table(path), loading.late_plays_table(f"{args.output}/late_plays")
+            tables = incremental.fact_table(path), loading.late_plays_table(f"{args.output}/late_plays")
             job = loading.match_songplays(events, json_files.read_catalog(spark, args.catalog), *tables)
         case "users":
             job = loading.upsert_users(events, loading.users_table(path))
@@ -140,8 +170,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "spells":
             job = spells.track_spells(events, spells.spells_table(path))
         case _:
-            seen = shared_accounts.seen_plays_table(f"{args.output}/seen_plays")
-            job = shared_accounts.flag_shared_accounts(events, shared_accounts.flags_table(path), seen)
+            tables = map(shared_accounts.located_plays_table, (path, f"{args.output}/seen_plays"))
+            job = shared_accounts.flag_shared_accounts(events, *tables)
     runner.run(job, args.checkpoint, args.every)
 
 
@@ -169,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     loads = [add(refresh, "--catalog", "--log"), add(load_catalog, "--catalog"), add(load_log, "--log")]
-    for command in [*loads, add(check), add(compact_songs, "--output")]:
+    for command in [*loads, add(check), add(erase_users, "--accounts"), add(compact_songs, "--output")]:
         command.add_argument("--lake", required=True, help="root of the lake")
         for name in TABLE_KEYS:
             command.add_argument(f"--{name}-prefix", default=name, help=f"folder of {name} below the root")
@@ -179,10 +209,12 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--run-id", help="started again under the same id, a run keeps its finished tables")
         command.add_argument("--allow-empty", action="store_true", help="replace the tables even if an input is empty")
+        command.add_argument("--dense-ids", action="store_true", help="sort the facts to number them without gaps")
 
-    add(append_plays, "--catalog", "--log", "--facts", "--parked").add_argument(
-        "--month", required=True, type=_first_of_month, metavar="YYYY-MM", help="month of the load"
-    )
+    for action, paths in ((append_plays, ("--log", "--parked")), (append_late_plays, ("--late",))):
+        add(action, "--catalog", "--facts", *paths).add_argument(
+            "--month", required=True, type=_first_of_month, metavar="YYYY-MM", help="month of the load"
+        )
     add(rematch, "--data", "--facts", "--parked")
     add(update_songs, "--data", "--output")
     add(stage, "--catalog", "--log", "--output")
@@ -199,7 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
     named = add(query, "--data")
     named.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     named.add_argument("--output", help="new folder for the result")
-    named.add_argument("--rows", type=int, default=20, help="rows to show")
+    for command in (named, add(audit, "--catalog", "--log", "--output")):
+        command.add_argument("--rows", type=int, default=20, help="rows to show")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -215,7 +248,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error("the songplays stream needs --catalog")
     try:
         args.action(spark or build_session(), args)
-    except (EmptyInputError, ForeignDataError, integrity.IntegrityError, compaction.CompactionError) as error:
+    except _REPORTED_ERRORS as error:
         print(f"playlake: {error}", file=sys.stderr)
         return 1
     return 0
@@ -226,7 +259,8 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _refresh_run(args: argparse.Namespace) -> Refresh:
-    return Refresh(_lake(args), RefreshOptions(args.trial, args.run_id, args.allow_empty), _print_count)
+    options = RefreshOptions(args.trial, args.run_id, args.allow_empty, dense_ids=args.dense_ids)
+    return Refresh(_lake(args), options, _print_count)
 
 
 def _first_of_month(text: str) -> datetime.date:

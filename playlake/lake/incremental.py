@@ -14,9 +14,11 @@ from playlake.lake.layout import BY_MONTH
 from playlake.operators.frames import cached
 from playlake.operators.joins import lookup
 from playlake.plans import facts
+from playlake.plans.matching import track_records
 from playlake.plans.plays import FACT_KEY
 from playlake.storage import files
 from playlake.storage.tables import Table
+from playlake.storage.workspace import materialize, release, scratch_scope
 
 
 def fact_table(path: str) -> Table:
@@ -24,11 +26,14 @@ def fact_table(path: str) -> Table:
     return Table(path, f"{schemas.SONGPLAYS}, load_month date, resolved_at timestamp", BY_MONTH)
 
 
-def monthly_loads(log: DataFrame) -> Iterator[tuple[datetime.date, DataFrame]]:
-    """Cut the log into one load per calendar month of delivery, oldest first."""
+def load_by_month(table: Table, log: DataFrame, catalog: DataFrame) -> Iterator[tuple[datetime.date, int]]:
+    """Load a log one calendar month of delivery at a time, oldest first; yields each month and its new facts."""
     months = log.select(F.trunc("file_date", "month")).distinct().collect()
+    tracks = materialize(track_records(catalog))
     for (month,) in sorted(months):
-        yield month, log.where(F.col("file_date").between(month, F.last_day(F.lit(month))))
+        load = log.where(F.col("file_date").between(month, F.last_day(F.lit(month))))
+        yield month, append_new_facts(table, facts.track_facts(load, tracks).withColumn("load_month", F.lit(month)))
+    release(tracks)
 
 
 def load_plays(table: Table, load: DataFrame, catalog: DataFrame, load_month: datetime.date) -> int:
@@ -39,23 +44,35 @@ def load_plays(table: Table, load: DataFrame, catalog: DataFrame, load_month: da
 def append_new_facts(table: Table, candidates: DataFrame) -> int:
     """Number and append the facts whose key is not stored yet, and return how many there were.
 
-    Stored files are never rewritten, and only the keys of the months concerned are read. Whatever
-    part of an earlier attempt reached the table is simply not new, so the call can be repeated.
+    Stored files are never rewritten, and only the keys of the months and the span of time concerned
+    are read. Whatever part of an earlier attempt reached the table is simply not new, so the call
+    can be repeated.
     """
     spark = candidates.sparkSession
+    table.finish_revision(spark)
     first_id = _next_id(spark, table)
-    with cached(candidates):
-        stored = table.read_touched(candidates)
-        new = lookup(candidates, stored.select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
-        numbered = facts.with_dense_ids(new, first_id)
-    size = numbered.count()
-    if size or not files.exists(spark, table.path):
-        # Ids are reserved before they are used: a stop may leave a gap but never a repeated id.
-        files.write_marker(spark, _id_marker(table), str(first_id + size))
-        table.append(numbered.to(stored.schema), arranged=True)
+    with scratch_scope():
+        with cached(candidates):
+            span = candidates.agg(F.unix_micros(F.min("start_time")), F.unix_micros(F.max("start_time"))).first()
+            within = F.col("start_time").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+            stored = table.read_touched(candidates).where(within | F.col("start_time").isNull())
+            new = lookup(candidates, stored.select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
+            numbered = facts.with_dense_ids(new, first_id)
+        size = numbered.count()
+        if size or not files.exists(spark, table.path):
+            # Ids are reserved before they are used: a stop may leave a gap but never a repeated id.
+            files.write_marker(spark, _id_marker(table), str(first_id + size))
+            table.append(numbered.to(stored.schema), arranged=True)
     return size
 
 
+def reserve_stored_ids(spark: SparkSession, table: Table) -> None:
+    """See to it that no later load uses the id of a stored fact, even if that fact is gone by then."""
+    table.finish_revision(spark)
+    if files.exists(spark, table.path) and not files.read_marker(spark, _id_marker(table)):
+        files.write_marker(spark, _id_marker(table), str(_next_id(spark, table)))
+
+
 def _id_marker(table: Table) -> str:
     return f"{table.path}/_NEXT_ID"
 

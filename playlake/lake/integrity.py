@@ -17,7 +17,7 @@ _UNUSED_IS_REPORTED = ("users", "time")
 
 
 class IntegrityError(Exception):
-    """A key is stored more than once, or a fact points to a missing dimension row."""
+    """A table is unfinished, a key is stored more than once, or a fact points to a missing dimension row."""
 
 
 def integrity_report(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -32,6 +32,8 @@ def integrity_report(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def verify(spark: SparkSession, lake: Lake) -> DataFrame:
     """Return the five rows of the integrity report, or raise ``IntegrityError`` if the lake fails."""
+    if unfinished := [name for name in TABLE_KEYS if not lake.table(name).is_complete(spark)]:
+        raise IntegrityError(f"{', '.join(unfinished)}: the last write did not finish")
     report = integrity_report(spark, lake)
     rows = report.collect()
     faults = [

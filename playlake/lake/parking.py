@@ -1,7 +1,7 @@
 """Keeping unmatched plays until their song is delivered.
 
 A large share of all plays is unmatched and each delivery resolves few of them, so the parked table
-is only ever appended to. A play stops being parked when its key appears in the fact table.
+is only ever appended to. The keys that have become facts are noted in a small table beside it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from playlake.plans.facts import FACT_ORDER
 from playlake.plans.matching import catalog_tracks, in_catalog, not_in_catalog
 from playlake.plans.plays import FACT_KEY, TRACK, play_details, with_year_and_month
 from playlake.storage.tables import Table
+from playlake.storage.workspace import materialize, scratch_scope
 
 
 def parked_table(path: str) -> Table:
@@ -28,11 +29,16 @@ def parked_table(path: str) -> Table:
 
 
 def park_unmatched(parked: Table, log: DataFrame, catalog: DataFrame) -> int:
-    """Add the plays of every key that has no matching play, once each, and return how many are new."""
+    """Add the plays of every key that has no matching play, once each, and return how many are new.
+
+    A parked key stops waiting if this log brings a matching play for it.
+    """
     details = with_year_and_month(play_details(log))
     matched_keys = in_catalog(details, catalog).select(*FACT_KEY).distinct()
     unmatched = lookup(not_in_catalog(details, catalog), matched_keys, FACT_KEY, "left_anti", nulls_match=True)
     stored = parked.read_touched(details)
+    overtaken = lookup(stored, matched_keys, FACT_KEY, "left_semi", nulls_match=True)
+    _resolved_keys(parked).append(_waiting(overtaken, parked))
     return parked.append(lookup(unmatched.distinct(), stored, parked.columns, "left_anti", nulls_match=True))
 
 
@@ -46,10 +52,24 @@ def rematch(parked: Table, updates: DataFrame, fact_table: Table) -> int:
         *TRACK, "song_id", "artist_id", "track_id", F.col("delivered_at").alias("resolved_at")
     )
     matches = lookup(parked.read(updates.sparkSession), keep_first(delivered, TRACK, earliest), TRACK)
-    resolved = keep_first(matches, FACT_KEY, [*earliest, *FACT_ORDER])
-    return append_new_facts(fact_table, resolved.drop(*TRACK, "track_id"))
+    with scratch_scope():
+        resolved = materialize(keep_first(_waiting(matches, parked), FACT_KEY, [*earliest, *FACT_ORDER]))
+        added = append_new_facts(fact_table, resolved.drop(*TRACK, "track_id"))
+        # Keys are noted last: after a stop they are resolved again, and found among the facts.
+        _resolved_keys(parked).append(resolved)
+    return added
+
+
+def still_parked(spark: SparkSession, parked: Table) -> DataFrame:
+    """The parked plays that are still waiting for their song. No fact is read."""
+    return _waiting(parked.read(spark), parked)
+
+
+def _resolved_keys(parked: Table) -> Table:
+    return Table(f"{parked.path.rstrip('/')}.resolved", "start_time timestamp, user_id string, session_id bigint")
 
 
-def still_parked(spark: SparkSession, parked: Table, fact_table: Table) -> DataFrame:
-    """The parked plays that are still waiting for their song."""
-    return lookup(parked.read(spark), fact_table.read(spark).select(*FACT_KEY), FACT_KEY, "left_anti", nulls_match=True)
+def _waiting(rows: DataFrame, parked: Table) -> DataFrame:
+    resolved = _resolved_keys(parked)
+    resolved.create(rows.sparkSession)
+    return lookup(rows, resolved.read(rows.sparkSession), FACT_KEY, "left_anti", nulls_match=True)

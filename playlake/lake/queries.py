@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import schemas
+from playlake.functions.columns import or_zero
 from playlake.functions.text import is_filled
-from playlake.lake import compaction, incremental, integrity, parking
-from playlake.lake.layout import TABLE_KEYS, Lake
+from playlake.lake import compaction, erasure, incremental, integrity, parking, song_history
+from playlake.lake.layout import BY_MONTH, TABLE_KEYS, Lake
 from playlake.lake.quarantine import Quarantine
 from playlake.lake.refresh import TRIAL_ROWS, Refresh, RefreshOptions, refresh_from_files
 from playlake.lake.sampling import UserSample
@@ -35,7 +36,7 @@ from playlake.sources.staging import (
     song_catalog,
 )
 from playlake.storage.tables import Table
-from playlake.storage.workspace import scratch_path
+from playlake.storage.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -108,6 +109,24 @@ def lake_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.verify(spark, lake)
 
 
+def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lake and erase its dormant accounts; returns the rows read back before and after."""
+    lake = _new_lake(spark)
+    log, catalog = log_and_catalog(spark, data_dir)
+    Refresh(lake, _SCRATCH_OPTIONS, _log_count).load_all(catalog, log)
+    place = ["table_name", *BY_MONTH]
+
+    def rows_per_user(name: str) -> DataFrame:
+        tables = (lake.read(spark, table).withColumn("table_name", F.lit(table)) for table in erasure.PERSONAL_TABLES)
+        return union_all(tables).groupBy(*place, "user_id").agg(F.count("*").alias(name))
+
+    before = materialize(rows_per_user("rows_before"))
+    erasure.erase_users(lake, materialize(erasure.dormant_accounts(log)))
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
+    users = union_all([before, rows_per_user("rows_after")]).groupBy(*place, "user_id").agg(*totals)
+    return users.groupBy(*place).agg(*totals, F.count_if(users.rows_after < users.rows_before).alias("erased_users"))
+
+
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log lines into typed events and a quarantine; returns each rejected line's reason."""
     quarantine = Quarantine(scratch_path(spark, "screened"))
@@ -122,8 +141,8 @@ def songplays_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.fact_table(scratch_path(spark, "songplays"))
     table.create(spark)
     log, catalog = log_and_catalog(spark, data_dir)
-    for month, load in incremental.monthly_loads(log):
-        _log_count(f"facts added by {month:%Y-%m}", incremental.load_plays(table, load, catalog, month))
+    for month, added in incremental.load_by_month(table, log, catalog):
+        _log_count(f"facts added by {month:%Y-%m}", added)
     columns = (*FACT_KEY, "level", "song_id", "artist_id", "songplay_id", "load_month", "year", "month")
     return table.read(spark).select(*columns)
 
@@ -136,6 +155,14 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+def song_versions_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each song's dated versions; returns them with the plays made while each was in force."""
+    table = song_history.versions_table(scratch_path(spark, "song-versions"))
+    log, catalog = log_and_catalog(spark, data_dir)
+    table.write_new(song_history.song_versions(catalog, catalog_updates(spark, data_dir)))
+    return song_history.with_plays(table.read(spark), log)
+
+
 def rematch_parked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park the unmatched plays and resolve them against later deliveries; returns what became of each."""
     root = scratch_path(spark, "parking")
@@ -143,7 +170,7 @@ def rematch_parked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     parking.park_unmatched(parked, *log_and_catalog(spark, data_dir))
     _log_count("resolved plays", parking.rematch(parked, catalog_updates(spark, data_dir), fact_table))
     resolved = fact_table.read(spark).select(*FACT_KEY, "song_id", "artist_id", "resolved_at")
-    return union_all([resolved, parking.still_parked(spark, parked, fact_table).select(*FACT_KEY).distinct()])
+    return union_all([resolved, parking.still_parked(spark, parked).select(*FACT_KEY).distinct()])
 
 
 def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.columns import sort_order
 from playlake.lake.layout import TABLE_KEYS, Lake
-from playlake.operators.frames import digest
+from playlake.operators.frames import cached, digest
 from playlake.plans import dimensions, facts
 from playlake.plans.plays import plays
 from playlake.sources import json_files
 from playlake.storage import files
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, scratch_scope
 
 TRIAL_ROWS = 5
 
@@ -39,12 +39,15 @@ class RefreshOptions:
         the tables that it had finished. Without an id every table is written.
     allow_empty: go on even if there are no catalogue records or no plays.
     concurrent: write the tables side by side, so that executors stay busy while one is committed.
+    dense_ids: number the facts from 0 in key order, the same in every run. This costs a sort and a
+        scratch copy of the largest table; without it, ids are unique but have gaps.
     """
 
     row_limit: int = 0
     run_id: str | None = None
     allow_empty: bool = False
     concurrent: bool = True
+    dense_ids: bool = False
 
 
 class Refresh:
@@ -59,13 +62,16 @@ class Refresh:
         self.options = options or RefreshOptions()
         self.counts: dict[str, int] = {}
         self._progress = progress
-        self._stamp = f"{self.options.run_id} {self.options.row_limit} {lake.songs_partition_by}"
+        shape = (self.options.row_limit, self.options.dense_ids, lake.songs_partition_by)
+        self._stamp = f"{self.options.run_id} {shape}"
 
     def load_all(self, catalog: DataFrame, log: DataFrame) -> dict[str, int]:
         """Replace all five tables. Both inputs are read in full before any output is touched."""
-        records, play_rows = self._stage("catalog_records", catalog), self._stage("plays", plays(log))
-        tables = _catalog_tables(records)
-        self._write_all(tables | _log_tables(play_rows, **tables))
+        with scratch_scope():
+            records, play_rows = self._stage("catalog_records", catalog), self._stage("plays", plays(log))
+            tables = _catalog_tables(records)
+            with cached(tables["songs"]), cached(tables["artists"]):
+                self._write_all(tables | _log_tables(play_rows, **tables))
         return self.counts
 
     def load_catalog(self, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +83,8 @@ class Refresh:
     def load_log(self, log: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
         """Replace users, time and songplays, resolving plays against the catalogue stage's tables."""
         self._add_to_stamp(songs, artists)
-        self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
+        with scratch_scope():
+            self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
 
     def _stage(self, item: str, rows: DataFrame) -> DataFrame:
         staged = materialize(rows.drop(*_UNUSED_COLUMNS))
@@ -118,13 +125,18 @@ class Refresh:
         return int(size)
 
     def _replace(self, name: str, rows: DataFrame) -> int:
-        limit = self.options.row_limit
+        table, limit = self.lake.table(name), self.options.row_limit
+        # Left pending, an interrupted revision would later be copied over the new rows.
+        table.finish_revision(rows.sparkSession)
         kept = rows.orderBy(*sort_order(*TABLE_KEYS[name])).limit(limit) if limit > 0 else rows
-        if name == "songplays":
+        if name != "songplays":
+            written = table.overwrite(kept)
+        elif self.options.dense_ids:
             # Numbering sorts by time, which already brings each month's rows together.
-            written = self.lake.table(name).overwrite(facts.with_dense_ids(kept), arranged=True)
+            with scratch_scope():
+                written = table.overwrite(facts.with_dense_ids(kept), arranged=True)
         else:
-            written = self.lake.table(name).overwrite(kept)
+            written = table.overwrite(facts.with_unique_ids(table.arrange(kept)), arranged=True)
         return rows.count() if limit > 0 else written
 
     def _report(self, item: str, size: int) -> None:

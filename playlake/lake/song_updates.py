@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake import schemas
-from playlake.functions.hashing import bucket_of
-from playlake.operators.frames import union_all
 from playlake.operators.ranking import keep_first
 from playlake.plans import dimensions
 from playlake.storage.tables import Table
+from playlake.storage.versions import VersionedTable
 
 _SONG_COLUMNS = ("song_id", "title", "artist_id", "year", "duration")
 
@@ -22,41 +21,32 @@ _SONG_COLUMNS = ("song_id", "title", "artist_id", "year", "duration")
 class SongStore:
     """A songs table that takes updates, and beside it the updates that could not be applied.
 
-    Songs are spread over ``buckets`` folders by id, and a merge rewrites only those that it touches.
-    Each row remembers the delivery that it came from, so deliveries can be merged in any order and
-    any number of times.
+    A merge writes only the songs that it changes. Each row remembers the delivery that it came
+    from, so deliveries can be merged in any order and any number of times.
     """
 
     root: str
-    buckets: int = 8
 
     @property
-    def songs(self) -> Table:
-        schema = f"{schemas.SONGS}, in_catalog boolean, delivered_at timestamp, track_id string, bucket int"
-        return Table(f"{self.root}/current_songs", schema, ("bucket",))
+    def songs(self) -> VersionedTable:
+        schema = f"{schemas.SONGS}, in_catalog boolean, delivered_at timestamp, track_id string"
+        return VersionedTable(Table(f"{self.root}/song_versions", schema), _current_songs)
 
     @property
-    def set_aside(self) -> Table:
-        return Table(f"{self.root}/updates_without_id", schemas.CATALOG_UPDATE)
+    def set_aside(self) -> VersionedTable:
+        table = Table(f"{self.root}/updates_without_id", schemas.CATALOG_UPDATE)
+        return VersionedTable(table, lambda rows: keep_first(rows, ["track_id"], dimensions.latest_delivery_first()))
 
     def create(self, catalog: DataFrame) -> None:
         """Start the table with one row per non-null song id of the catalogue, unless that has been done."""
-        rows = self._bucketed(dimensions.songs(catalog)).withColumn("in_catalog", F.lit(True))
-        self.songs.revise(catalog.sparkSession, lambda: rows.to(StructType.fromDDL(self.songs.schema)), "catalog")
+        table = self.songs.versions
+        rows = dimensions.songs(catalog.dropna(subset="song_id")).withColumn("in_catalog", F.lit(True))
+        table.revise(catalog.sparkSession, lambda: rows.to(StructType.fromDDL(table.schema)), "catalog")
 
     def merge(self, updates: DataFrame) -> None:
         """Let each song's latest delivery replace its row as a whole. Nothing is deleted."""
-        newest = dimensions.latest_delivery_first()
-        latest = dimensions.latest_deliveries(updates).select(*_SONG_COLUMNS, "delivered_at", "track_id")
-        winners = self._bucketed(latest).withColumn("in_catalog", F.lit(False))
-
-        def merged() -> DataFrame:
-            stored_and_new = union_all([self.songs.read_touched(winners), winners])
-            known = F.max("in_catalog").over(Window.partitionBy("song_id"))
-            return keep_first(stored_and_new.withColumn("in_catalog", known), ["song_id"], newest)
-
-        self.set_aside.upsert(updates.where(F.col("song_id").isNull()), ["track_id"], newest)
-        self.songs.revise(updates.sparkSession, merged)
+        self.set_aside.add(updates.where(F.col("song_id").isNull()))
+        self.songs.add(dimensions.latest_deliveries(updates).withColumn("in_catalog", F.lit(False)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The songs, each with its ``outcome``: kept from the catalogue, updated or inserted."""
@@ -65,5 +55,7 @@ class SongStore:
         )
         return self.songs.read(spark).select(*_SONG_COLUMNS, outcome.alias("outcome"))
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("song_id").isNotNull()).withColumn("bucket", bucket_of("song_id", self.buckets))
+
+def _current_songs(versions: DataFrame) -> DataFrame:
+    known = F.max("in_catalog").over(Window.partitionBy("song_id"))
+    return keep_first(versions.withColumn("in_catalog", known), ["song_id"], dimensions.latest_delivery_first())

@@ -42,7 +42,7 @@ SELECT 'songs' AS table_name, song_id AS id, title AS name FROM songs
 UNION ALL SELECT 'artists', artist_id, name FROM artists
 """
 
-LOG_STAGE_FACTS = f"{_RAW_LAKE} SELECT * FROM songplays"
+LOG_STAGE_FACTS = f"{_RAW_LAKE} SELECT * EXCLUDE (songplay_id) FROM songplays"
 
 TRIAL_COUNTS = f"{_RAW_LAKE} SELECT item AS table_name, n AS full_rows, least(n, 5) AS written_rows FROM ({_SIZES})"
 
@@ -110,3 +110,36 @@ QUALIFY row_number() OVER (PARTITION BY start_time, user_id, session_id ORDER BY
 SONGS_PER_YEAR = f"""
 SELECT year, count(*) AS songs, count(DISTINCT nullif(artist_id, '')) AS artists FROM ({SONGS}) GROUP BY year
 """
+
+ERASED_ROWS = f"""
+{_STAGED_LAKE}, dormant AS (
+    SELECT userid AS erased FROM activity_log WHERE userid <> ''
+    GROUP BY userid HAVING max(file_date) + 28 <= (SELECT max(file_date) FROM activity_log)
+)
+SELECT table_name, year, month, count(*) AS rows_before, count(*) - count(erased) AS rows_after,
+       count(DISTINCT erased) AS erased_users
+FROM (
+    SELECT 'songplays' AS table_name, year, month, user_id FROM songplays
+    UNION ALL SELECT 'users', NULL, NULL, user_id FROM users
+) LEFT JOIN dormant ON user_id = erased GROUP BY ALL
+"""
+
+SONG_VERSIONS = f"""
+WITH versions AS (
+    SELECT song_id, (row_number() OVER in_time)::INT AS version, title, artist_name, valid_from,
+           lead(valid_from) OVER in_time AS valid_to
+    FROM (
+        SELECT song_id, title, artist_name, NULL AS valid_from FROM song_catalog
+        QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY title, artist_name) = 1
+        UNION ALL
+        SELECT song_id, title, artist_name, delivered_at FROM catalog_updates
+        QUALIFY row_number() OVER (PARTITION BY song_id, delivered_at ORDER BY track_id DESC) = 1
+    )
+    WHERE song_id IS NOT NULL WINDOW in_time AS (PARTITION BY song_id ORDER BY valid_from NULLS FIRST)
+), credited AS (
+    SELECT song_id, version, ts FROM ({PLAYS}) JOIN versions ON song = title AND artist = artist_name
+    WHERE ts >= coalesce(epoch_us(valid_from) / 1000, ts) AND (valid_to IS NULL OR ts < epoch_us(valid_to) / 1000)
+    QUALIFY row_number() OVER (PARTITION BY ts, userid, sessionid, song, artist ORDER BY song_id) = 1
+)
+SELECT versions.*, count(ts) AS plays FROM versions LEFT JOIN credited USING (song_id, version) GROUP BY ALL
+"""

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import or_zero, row_bytes
 from playlake.operators.frames import shuffle_tasks
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -31,6 +30,8 @@ def lookup(
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in zip(on, theirs, strict=True)
     ]
+    if how == "inner" and not nulls_match:
+        rows = rows.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
     key_hash = F.xxhash64(*on)
     hashed = table.withColumn("_lookup", key_hash).withColumnsRenamed(dict(zip(on, theirs, strict=True)))
     joined = rows.join(hashed, [key_hash == F.col("_lookup"), *same], "left" if how == "inner" else how)
@@ -46,25 +47,6 @@ def flag_found(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str)
     return lookup(rows, keys, on, "left").withColumn(name, F.col(name).isNotNull())
 
 
-def stream_lookup(
-    events: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    salts: int = 32,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Inner-join a stateful stream, where adaptive execution is off, to a static table.
-
-    The table is measured first. It is broadcast if its values fit in ``broadcast_limit`` bytes;
-    otherwise it is copied ``salts`` times, and the events of each key are spread over the copies.
-    """
-    if table.agg(or_zero(F.sum(row_bytes(*table.columns)))).first()[0] <= broadcast_limit:
-        return events.join(F.broadcast(table), list(on))
-    copies = table.withColumn("_salt", _each_below(F.lit(salts)))
-    spread = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns) % salts + F.spark_partition_id(), salts))
-    return spread.join(copies, [*on, "_salt"]).drop("_salt")
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 500) -> DataFrame:
     """Many-to-many inner join for keys that may be hot on both sides.
 

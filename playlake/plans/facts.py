@@ -30,7 +30,12 @@ def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame) -> D
 
 def paired_facts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts for plays whose title and artist name stand on one and the same catalogue record."""
-    return _one_per_key(lookup(play_details(log), track_records(catalog), TRACK))
+    return track_facts(log, track_records(catalog))
+
+
+def track_facts(log: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``paired_facts`` for a catalogue that is already reduced to its ``track_records``."""
+    return _one_per_key(lookup(play_details(log), tracks, TRACK))
 
 
 def _one_per_key(matches: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of files below a folder."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

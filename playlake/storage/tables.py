@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,12 +14,17 @@ from pyspark.sql.types import StructType
 
 from playlake.functions.columns import ColumnOrName
 from playlake.operators.frames import literal_frame, shuffle_tasks
+from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
 from playlake.storage import files
 
 # What a table's folder may hold: markers, checksums, partition folders and data files.
 _TABLE_ENTRIES = "{_*,.*,*=*,part-*.parquet}"
 
+# How Spark names the folder of a null or empty value, and the characters that it escapes in others.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class ForeignDataError(ValueError):
     """A folder that was to be replaced is not a table."""
@@ -51,15 +57,18 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those folders that ``rows`` belong in, if any are stored."""
-        spark = rows.sparkSession
-        if not files.exists(spark, self.path):
-            return literal_frame(spark, [], self.schema)
-        if not self.partition_by:
-            return self.read(spark)
-        folder = F.struct(*self.partition_by).cast("string")
-        touched = [row[0] for row in rows.select(*self.partition_by).distinct().select(folder).collect()]
-        return self.read(spark).where(folder.isin(touched))
+        """The stored rows of just those folders that ``rows`` belong in. No other folder is even listed."""
+        return self._read_folders(rows.sparkSession, self._folders_of(rows))
+
+    def is_complete(self, spark: SparkSession) -> bool:
+        """False if the table was never written, or if replacing or revising it was broken off."""
+        return files.exists(spark, f"{self.path}/_SUCCESS") and not self._unfinished_change(spark)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, splitting a folder that is too large for one task."""
+        if self.range_key:
+            return rows.repartitionByRange(shuffle_tasks(rows), *self.partition_by, self.range_key)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def write_new(self, rows: DataFrame, arranged: bool = False) -> int:
         """Write a table whose folder must not exist yet, and return the number of rows.
@@ -99,15 +108,38 @@ class Table:
         next call finishes an interrupted copy. A ``change_id`` is applied once, however often it is
         offered.
         """
-        pending = files.read_marker(spark, f"{self._journal}/pending")
-        if pending and not self._is_applied(spark, pending):
-            self._apply(spark, pending)
+        self.finish_revision(spark)
         change_id = change_id or uuid.uuid4().hex
-        if self._is_applied(spark, change_id):
-            return
-        self._journal_rows.overwrite(new_contents())
-        files.write_marker(spark, f"{self._journal}/pending", change_id)
-        self._apply(spark, change_id)
+        if not self._is_applied(spark, change_id):
+            self._change(new_contents(), change_id)
+
+    def finish_revision(self, spark: SparkSession) -> None:
+        """Copy the journal into the table, if a revision has stopped short of that."""
+        if change := self._unfinished_change(spark):
+            change_id, *cleared = change
+            rows = self._journal_rows.read(spark)
+            if cleared:
+                # Folders that are left without rows have to be replaced too, which only naming them achieves.
+                for folder in cleared:
+                    rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+                self.append(rows)
+            else:
+                self.overwrite_touched(rows)
+            files.write_marker(spark, f"{self._journal}/applied/{change_id}")
+
+    def erase(self, keys: DataFrame) -> None:
+        """Rewrite without them the folders that hold rows with these ``keys``, as safely as ``revise`` does.
+
+        The journal is emptied afterwards, so that the table is the only place that holds its rows.
+        """
+        spark = keys.sparkSession
+        self.finish_revision(spark)
+        if folders := self._folders_of(lookup(self.read(spark), keys, keys.columns, "left_semi")):
+            self.require_replaceable(spark)
+            kept = lookup(self._read_folders(spark, folders), keys, keys.columns, "left_anti")
+            self._change(kept, uuid.uuid4().hex, folders)
+        if files.exists(spark, self._journal_rows.path) and not self._journal_rows.read(spark).isEmpty():
+            self._journal_rows.overwrite(literal_frame(spark, [], self.schema))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], prefer: Sequence[ColumnOrName]) -> None:
         """Merge ``rows`` in: per key, the first of the stored and new rows by ``prefer`` stays.
@@ -131,19 +163,35 @@ class Table:
     def _is_applied(self, spark: SparkSession, change_id: str) -> bool:
         return files.exists(spark, f"{self._journal}/applied/{change_id}")
 
-    def _apply(self, spark: SparkSession, change_id: str) -> None:
-        self.overwrite_touched(self._journal_rows.read(spark))
-        files.write_marker(spark, f"{self._journal}/applied/{change_id}")
+    def _change(self, rows: DataFrame, change_id: str, cleared: Sequence[str] = ()) -> None:
+        self._journal_rows.overwrite(rows)
+        files.write_marker(rows.sparkSession, f"{self._journal}/pending", "\n".join([change_id, *cleared]))
+        self.finish_revision(rows.sparkSession)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together, splitting a folder that is too large for one task."""
-        if self.range_key:
-            return rows.repartitionByRange(shuffle_tasks(rows), *self.partition_by, self.range_key)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    def _unfinished_change(self, spark: SparkSession) -> list[str]:
+        """The id of the change that is journalled but not applied, if any, and the folders that it clears."""
+        change = files.read_marker(spark, f"{self._journal}/pending").split("\n")
+        return change if change[0] and not self._is_applied(spark, change[0]) else []
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders that ``rows`` belong in, from the table's own down and spelt as Spark spells them."""
+
+        def spelt(value: str | None) -> str:
+            return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER)
+
+        values = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct().collect()
+        return sorted({"/".join(f"{name}={spelt(row[name])}" for name in self.partition_by) for row in values})
+
+    def _read_folders(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        paths = [path for path in (f"{self.path}/{folder}" for folder in folders) if files.exists(spark, path)]
+        if not paths:
+            return literal_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str], arranged: bool) -> int:
         rows = rows.select(*self.columns)
         written = Observation()
-        counted = (rows if arranged else self._arrange(rows)).observe(written, F.count("*").alias("rows"))
+        counted = (rows if arranged else self.arrange(rows)).observe(written, F.count("*").alias("rows"))
+        options = {**options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         counted.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         return written.get["rows"]

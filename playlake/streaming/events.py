@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playlake import schemas
 from playlake.functions import epoch
 from playlake.plans.plays import plays
+from playlake.sources.json_files import FILES_OF_ANY_AGE
 
 # An event is on time if it is delivered on its own UTC day or at most this many days later.
 GRACE_DAYS = 2
@@ -21,9 +22,9 @@ WATERMARK_DAYS = GRACE_DAYS + 1
 
 
 def read_events(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """Stream the Parquet files of staged events that land in ``inbox``, in order of ``file_date``."""
+    """Stream the Parquet files of staged events that land in ``inbox``, whatever their modification times."""
     options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(schemas.ACTIVITY_LOG).options(**options).parquet(inbox)
+    return spark.readStream.schema(schemas.ACTIVITY_LOG).options(**options, **FILES_OF_ANY_AGE).parquet(inbox)
 
 
 def is_on_time() -> Column:

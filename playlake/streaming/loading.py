@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake import schemas
-from playlake.functions.hashing import bucket_of
+from playlake.lake.incremental import append_new_facts
 from playlake.lake.layout import BY_MONTH
-from playlake.operators.joins import stream_lookup
 from playlake.plans import dimensions
+from playlake.plans.facts import track_facts
 from playlake.plans.matching import track_records
-from playlake.plans.plays import FACT_KEY, TRACK, play_details, plays, with_year_and_month
+from playlake.plans.plays import play_details, plays, with_year_and_month
 from playlake.sources.json_files import read_log
 from playlake.storage.tables import Table
+from playlake.storage.versions import VersionedTable
 from playlake.storage.workspace import materialize
-from playlake.streaming.events import first_arrivals, is_on_time, on_time_plays
+from playlake.streaming.events import is_on_time, on_time_plays
 from playlake.streaming.runner import Job, each_batch
 
-_KEY = "start_time timestamp, user_id string, session_id bigint"
-
 
 def plays_table(path: str) -> Table:
-    return Table(path, f"{_KEY}, song string, artist string, level string, year int, month int", BY_MONTH)
+    key = "start_time timestamp, user_id string, session_id bigint"
+    return Table(path, f"{key}, song string, artist string, level string, year int, month int", BY_MONTH)
 
 
 def ingest_log_files(spark: SparkSession, glob: str, table: Table) -> Job:
@@ -30,42 +30,41 @@ def ingest_log_files(spark: SparkSession, glob: str, table: Table) -> Job:
     return {"plays": _append(with_year_and_month(play_details(read_log(spark, glob, streaming=True))), table)}
 
 
-def facts_table(path: str) -> Table:
-    details = "level string, song_id string, artist_id string, location string, user_agent string"
-    return Table(path, f"{_KEY}, {details}, year int, month int", BY_MONTH)
-
-
 def late_plays_table(path: str) -> Table:
-    """Plays that missed the stream, unchanged, so that a batch load can pick them up."""
+    """Plays that missed the stream, unchanged, for ``incremental.load_plays`` to add between its runs."""
     return Table(path, schemas.ACTIVITY_LOG)
 
 
 def match_songplays(events: DataFrame, catalog: DataFrame, facts: Table, late_plays: Table) -> Job:
     """Append one fact per key of on-time plays in the catalogue, which is read once, at the start.
 
-    Repeats are dropped after matching, so that an unmatched play cannot use up a matching one's key.
+    ``facts`` is an ``incremental.fact_table``, and each batch is added as a batch load would add it.
+    The stored keys take the place of state, so files may come in any order and nothing is dropped.
     """
-    matched = stream_lookup(play_details(on_time_plays(events)), materialize(track_records(catalog)), TRACK)
+    tracks = materialize(track_records(catalog))
+
+    def store(batch: DataFrame, _number: int) -> None:
+        append_new_facts(facts, track_facts(batch, tracks))
+
     return {
-        "facts": _append(with_year_and_month(first_arrivals(matched, "start_time", FACT_KEY)), facts),
+        "facts": each_batch(on_time_plays(events), "append", store),
         "late_plays": _append(plays(events).where(~is_on_time()), late_plays),
     }
 
 
-def users_table(path: str) -> Table:
-    return Table(path, f"{schemas.USERS}, last_played timestamp, bucket int", ("bucket",))
+def users_table(path: str) -> VersionedTable:
+    return VersionedTable(Table(path, f"{schemas.USERS}, last_played timestamp"), dimensions.latest_versions)
 
 
-def upsert_users(events: DataFrame, table: Table, buckets: int = 8) -> Job:
-    """Keep each user as of their latest play.
+def upsert_users(events: DataFrame, table: VersionedTable) -> Job:
+    """Keep each user as of their latest play. A batch writes one row for each of its users.
 
-    The stored row competes with the new ones under the same order, so a late or repeated play never
-    undoes a newer one, and the stream needs no state. ``buckets`` must stay the same for a table.
+    Stored and new versions compete under the same order, so a late or repeated play never undoes a
+    newer one, and the stream needs no state.
     """
 
     def store(batch: DataFrame, _number: int) -> None:
-        latest = dimensions.latest_versions(batch).withColumn("bucket", bucket_of("user_id", buckets))
-        table.upsert(latest, ["user_id"], dimensions.latest_play_first())
+        table.add(batch)
 
     return {"users": each_batch(dimensions.user_versions(events), "append", store)}
 

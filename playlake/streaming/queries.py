@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.lake.incremental import fact_table
 from playlake.lake.layout import BY_MONTH
+from playlake.plans.facts import FACT_ORDER
+from playlake.plans.plays import FACT_KEY
 from playlake.sources.staging import activity_log, log_and_catalog, restored_log_glob
 from playlake.storage.tables import Table
+from playlake.storage.versions import VersionedTable
 from playlake.storage.workspace import scratch_path
 from playlake.streaming import counters, loading, shared_accounts, spells
 from playlake.streaming.runner import replay, run
 
+_Stored = TypeVar("_Stored", Table, VersionedTable)
+
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of the raw log files, typed and appended to a table by month."""
@@ -24,16 +31,16 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time plays matched to the catalogue, without repeats; late ones are set aside."""
     log, catalog = log_and_catalog(spark, data_dir)
-    facts, late_plays = _new_table(spark, loading.facts_table), _new_table(spark, loading.late_plays_table)
+    facts, late_plays = _new_table(spark, fact_table), _new_table(spark, loading.late_plays_table)
     replay(log, lambda events: loading.match_songplays(events, catalog, facts, late_plays))
-    return facts.read(spark)
+    return facts.read(spark).select(*FACT_KEY, *FACT_ORDER, *BY_MONTH)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user as of their latest play, however late the plays arrive."""
     table = _new_table(spark, loading.users_table)
     replay(activity_log(spark, data_dir), lambda events: loading.upsert_users(events, table))
-    return table.read(spark).drop("bucket")
+    return table.read(spark)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +66,13 @@ def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day, the plays within five minutes after one from another session and place."""
-    flags = _new_table(spark, shared_accounts.flags_table)
-    seen = _new_table(spark, shared_accounts.seen_plays_table)
+    flags = _new_table(spark, shared_accounts.located_plays_table)
+    seen = _new_table(spark, shared_accounts.located_plays_table)
     replay(activity_log(spark, data_dir), lambda events: shared_accounts.flag_shared_accounts(events, flags, seen))
     return shared_accounts.daily_flags(flags.read(spark))
 
 
-def _new_table(spark: SparkSession, define: Callable[[str], Table]) -> Table:
+def _new_table(spark: SparkSession, define: Callable[[str], _Stored]) -> _Stored:
     table = define(scratch_path(spark, "stream-output"))
     table.create(spark)
     return table

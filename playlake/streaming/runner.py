@@ -11,14 +11,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlake import schemas
 from playlake.operators.frames import cached, shuffle_tasks
 from playlake.session import configured
 from playlake.storage.tables import Table
-from playlake.storage.workspace import scratch_path
-from playlake.streaming.events import read_events
+from playlake.storage.workspace import scratch_path, scratch_scope
+from playlake.streaming.events import WATERMARK_DAYS, read_events
 
 Job = Mapping[str, DataStreamWriter]
 
@@ -27,6 +27,10 @@ _POLL_SECONDS = 5
 _REPLAY_ROWS_PER_TASK = 250_000
 
 
+class OutOfOrderError(Exception):
+    """A file came so long after those of later days that a job with bounded state could not count its rows."""
+
+
 def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each non-empty batch and its number to ``store``.
 
@@ -35,7 +39,7 @@ def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame,
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope():
             if batch.count():
                 store(batch, number)
 
@@ -43,19 +47,33 @@ def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame,
 
 
 def run(job: Job, checkpoint: str, every: str | None = None) -> None:
-    """Process what has arrived and stop, or with ``every``, such as "5 minutes", keep running."""
+    """Process what has arrived and stop, or with ``every``, such as "5 minutes", keep running.
+
+    The run fails if a job had to leave rows out for lying behind its watermark.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
         for name, writer in job.items():
             running.append(writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start())
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running = [query for query in running if not _has_ended(query)]
     finally:
         for query in running:
             query.stop()
 
 
+def _has_ended(query: StreamingQuery) -> bool:
+    ended = query.awaitTermination(_POLL_SECONDS)
+    for batch in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            raise OutOfOrderError(
+                f"Batch {batch.batchId} held on-time plays from more than {WATERMARK_DAYS} days before the newest."
+                " They are not counted; replay the inbox into a new output and checkpoint to include them."
+            )
+    return ended
+
+
 def replay(log: DataFrame, job: Callable[[DataFrame], Job], min_parts: int = 2) -> None:
     """Feed a stored log to a job in runs of consecutive delivery days. The job stops and resumes between them.
 

@@ -2,90 +2,93 @@
 
 A play is flagged if, at most five minutes earlier, the user played in another session and another
 place. A stream-to-stream join would pair every play of a busy account with all those around it.
-Here time is cut into half-hour stretches that are swept on their own, and nothing is paired.
+Here running counts are swept over sections of a few seconds, and nothing is paired.
+
+Both tables are kept by day and only appended to. A batch opens just the days that it reaches, so
+its cost does not grow with the stream's age, and files may come in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
 from playlake.functions.text import is_filled
-from playlake.operators.frames import cached
+from playlake.operators.joins import lookup
+from playlake.operators.sequences import with_running_total
 from playlake.plans.plays import has_listener
 from playlake.storage.tables import Table
-from playlake.streaming.events import first_arrivals, on_time_plays
+from playlake.storage.workspace import materialize
+from playlake.streaming.events import on_time_plays
 from playlake.streaming.runner import Job, each_batch
 
 OVERLAP_MS = 5 * epoch.MINUTE_MS
 
-# Must exceed the overlap and divide a day.
-_STRETCH_MS = 30 * epoch.MINUTE_MS
-
-_USER_STRETCH = ["user_id", "stretch"]
-
+_SECTION_MS = 10 * epoch.SECOND_MS
 
-def flags_table(path: str) -> Table:
-    """Flagged plays per user and stretch, which is named by its start in epoch milliseconds."""
-    return Table(path, "user_id string, stretch bigint, flagged_plays bigint, month_start date", ("month_start",))
+_PLAY = ["user_id", "ts", "session_id", "location"]
 
 
-def seen_plays_table(path: str) -> Table:
-    """The plays so far. Those older than the watermark are never needed again and may be expired."""
-    return Table(path, "user_id string, ts bigint, session_id bigint, location string, batch bigint", ("batch",))
+def located_plays_table(path: str) -> Table:
+    """The layout of the flagged plays and of the plays seen so far. Old days of the latter may be expired."""
+    return Table(path, "user_id string, ts bigint, session_id bigint, location string, play_date date", ("play_date",))
 
 
 def daily_flags(flags: DataFrame) -> DataFrame:
-    """The stored flags, summed per user and UTC day."""
-    days = flags.groupBy("user_id", epoch.date("stretch").alias("play_date"))
-    return days.agg(F.sum("flagged_plays").alias("flagged_plays"))
+    """The stored flags, counted per user and UTC day."""
+    return flags.groupBy("user_id", "play_date").agg(F.count("*").alias("flagged_plays"))
 
 
 def flag_shared_accounts(events: DataFrame, flags: Table, seen: Table) -> Job:
-    """Keep the flags current. Each batch recounts just the stretches that its plays fall in or reach."""
+    """Keep the flags current. Each batch is judged together with the stored plays that lie close to its own."""
     placed = on_time_plays(events).where(has_listener() & is_filled("location") & F.col("sessionid").isNotNull())
-    located = placed.select("userid", "ts", "sessionid", "location", epoch.instant("ts"))
-    new_plays = first_arrivals(located.toDF("user_id", "ts", "session_id", "location", "played_at"), "played_at")
-
-    def store(batch: DataFrame, number: int) -> None:
-        seen.overwrite_touched(batch.withColumn("batch", F.lit(number)), arranged=True)
-        # With a literal bound, the scan skips all older files by their statistics.
-        since = batch.agg(F.min("ts")).first()[0] - _STRETCH_MS - OVERLAP_MS
-        recent = seen.read(batch.sparkSession).where(F.col("ts") >= since)
-        touched = _steps(batch).select(*_USER_STRETCH).distinct()
-        with cached(_count_flags(_steps(recent).join(touched, _USER_STRETCH, "left_semi"))) as counts:
-            flags.upsert(counts, _USER_STRETCH, [F.desc("flagged_plays")])
-
-    return {"shared_accounts": each_batch(new_plays, "append", store)}
-
 
-def _steps(plays: DataFrame) -> DataFrame:
-    """Count each play in at its start and out after the overlap, in every stretch that this touches."""
-
-    def stretch_of(at: Column) -> Column:
-        return epoch.period_start(at, _STRETCH_MS).alias("stretch")
-
-    def step(stretch: Column, at: Column, change: int) -> Column:
-        return F.struct(stretch, at.alias("at"), F.lit(change).alias("change"))
-
-    start, end = F.col("ts"), F.col("ts") + OVERLAP_MS + 1
-    steps = F.array(step(stretch_of(start), start, 1), step(stretch_of(end), start, 1), step(stretch_of(end), end, -1))
-    return plays.select("user_id", "session_id", "location", F.inline(F.array_distinct(steps)))
+    def store(batch: DataFrame, _number: int) -> None:
+        period = epoch.period("ts", OVERLAP_MS).alias("period")
+        around = F.explode(F.array(*(F.col("ts") + step * OVERLAP_MS for step in (-1, 0, 1))))
+        reach = batch.select("user_id", around.alias("ts"))
+        stored = seen.read_touched(_dated(reach)).select(*_PLAY, period)
+        close = lookup(stored, reach.select("user_id", period).distinct(), ["user_id", "period"], "left_semi")
+        _add_new(flags, materialize(overlapping_plays(materialize(close.select(*_PLAY).union(batch).distinct()))))
+        _add_new(seen, batch.distinct())
+
+    located = placed.select("userid", "ts", "sessionid", "location").toDF(*_PLAY)
+    return {"shared_accounts": each_batch(located, "append", store)}
+
+
+def overlapping_plays(plays: DataFrame) -> DataFrame:
+    """Of distinct plays, those that have a partner.
+
+    A play's partners are the user's recent plays, less those of its session, less those of its
+    place, plus those of both. Each of the four is a running count that plays enter and leave.
+    """
+
+    def tally(sign: int, *same: str) -> Column:
+        kept = (F.when(F.lit(name in same), F.col(name)).alias(f"same_{name}") for name in ("session_id", "location"))
+        return F.struct(F.lit(sign).alias("sign"), *kept)
+
+    def step(delay_ms: int, change: int) -> Column:
+        return F.struct((F.col("ts") + delay_ms).alias("at"), F.lit(change).alias("change"))
+
+    varied = (F.min("session_id") != F.max("session_id")) & (F.min("location") != F.max("location"))
+    suspects = plays.groupBy("user_id").agg(varied.alias("varied")).where("varied")
+    tallies = F.array(tally(1), tally(-1, "session_id"), tally(-1, "location"), tally(1, "session_id", "location"))
+    steps = (
+        lookup(plays, suspects, ["user_id"], "left_semi")
+        .select(*_PLAY, F.inline(tallies))
+        .select("*", F.inline(F.array(step(0, 1), step(0, 0), step(OVERLAP_MS + 1, -1))))
+        .withColumns({"section": epoch.period("at", _SECTION_MS), "is_reading": F.col("change") == 0})
+    )
+    tallied = ["user_id", "same_session_id", "same_location"]
+    counted = with_running_total(steps, tallied, "section", ["at", "is_reading"], "change", "recent")
+    partners = counted.where("is_reading").groupBy(*_PLAY).agg(F.sum(F.col("sign") * F.col("recent")).alias("partners"))
+    return partners.where(F.col("partners") > 0).select(*_PLAY)
 
 
-def _count_flags(steps: DataFrame) -> DataFrame:
-    """Find each play's partners among the plays counted in at its start, by inclusion and exclusion."""
+def _dated(plays: DataFrame) -> DataFrame:
+    return plays.withColumn("play_date", epoch.date("ts"))
 
-    def counted_in(*same: str) -> Column:
-        return F.sum("change").over(Window.partitionBy(*_USER_STRETCH, *same).orderBy("at"))
 
-    partners = counted_in() - counted_in("session_id") - counted_in("location") + counted_in("session_id", "location")
-    starts_here = (F.col("change") == 1) & (F.col("at") >= F.col("stretch"))
-    return (
-        steps.withColumn("partners", partners)
-        .where(starts_here & (F.col("partners") > 0))
-        .groupBy(*_USER_STRETCH)
-        .agg(F.count("*").alias("flagged_plays"))
-        .withColumn("month_start", epoch.month_start("stretch"))
-    )
+def _add_new(table: Table, plays: DataFrame) -> None:
+    table.append(_dated(plays.join(table.read_touched(_dated(plays)), _PLAY, "left_anti")))

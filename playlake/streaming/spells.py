@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch
-from playlake.operators.frames import digest, union_all
+from playlake.operators.frames import digest, literal_frame, union_all
 from playlake.plans.plays import has_listener
 from playlake.storage.tables import Table
 from playlake.streaming.events import WATERMARK_DAYS, first_arrivals, on_time_plays
@@ -39,11 +39,10 @@ def track_spells(events: DataFrame, table: Table) -> Job:
         def spells() -> DataFrame:
             newest_ms = batch.agg(F.unix_millis(F.max("played_at"))).first()[0]
             out_of_reach = F.unix_millis("last_time") + SILENCE_MS < newest_ms - WATERMARK_DAYS * epoch.DAY_MS
-            still_open = table.read(spark).where(F.col("closed_by") == STILL_OPEN)
+            still_open = table.read_touched(literal_frame(spark, [(STILL_OPEN,)], "closed_by bigint"))
             joined = _join_fragments(union_all([still_open, _fragments(batch)]))
             return joined.withColumn("closed_by", F.when(out_of_reach, number).otherwise(STILL_OPEN).cast("long"))
 
-        table.create(spark)
         # Plays are added to stored counts, so a replayed batch has to be recognized.
         table.revise(spark, spells, change_id=f"{number}-{digest(batch).fingerprint}")
 

@@ -13,16 +13,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("activity_log", "song_catalog", "catalog_updates", "log_lines", "song_files")
-
 
 @functools.cache
 def _connection(data_dir: str):
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
     return connection
 
 

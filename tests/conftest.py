@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
+        "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse").as_uri(),
+        "spark.hadoop.fs.viewfs.mounttable.store.link./data": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -39,15 +42,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
+def _given_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.fixture
+def remote(tmp_path: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The URI of ``tmp_path`` on a file system that only Hadoop's clients can open."""
+    return f"viewfs://store/data/{tmp_path.relative_to(tmp_path_factory.getbasetemp())}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough listeners for the accuracy of estimates and models to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

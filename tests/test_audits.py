@@ -6,6 +6,7 @@ from tests.datasets import NAN
 
 @statements(
     (queries.staging_audit_report, sql.STAGING_SUMMARY),
+    (queries.raw_files_audit, sql.RAW_FILES_SUMMARY),
     (queries.audit_candidate_plays, sql.CANDIDATE_COPIES),
     (queries.audit_matched_plays, sql.MATCHED_CANDIDATES),
     (queries.audit_unmatched_plays, sql.UNMATCHED_CANDIDATES),
@@ -64,3 +65,23 @@ def test_fields_keep_their_spelling_and_count_once_per_line(spark):
 
 def test_the_summary_of_empty_inputs_is_all_zeros(spark, empty_dir):
     assert [n for _, n in rows_of(queries.staging_audit_report(spark, empty_dir))] == [0] * 13
+
+
+def test_fields_are_typed_by_their_written_form(spark):
+    lines = [
+        '{"geo":{"a":1,"a":2},"ok":1}',
+        '{"wide":10000000000000000000.0,"huge":1' + "0" * 50 + ',"power":1e999,"ok":-0}',
+        '{"digits":"12","brace":"{\\"","":[],"OK":false,"ok":null}',
+        '{"hidden":1}],"x":[1',  # Corrupted on purpose.
+    ]
+    assert rows_of(profiling.field_profile(literal_frame(spark, [(line,) for line in lines], "body string"))) == [
+        ("", "array", 1),
+        ("OK", "boolean", 1),
+        ("brace", "string", 1),
+        ("digits", "string", 1),
+        ("geo", "struct", 1),
+        ("huge", "long", 1),
+        ("ok", "long", 2),
+        ("power", "double", 1),
+        ("wide", "double", 1),
+    ]

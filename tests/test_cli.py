@@ -46,6 +46,18 @@ def test_the_stages_run_apart_and_a_failed_check_sets_the_exit_status(run):
     assert "1 orphaned facts" in run("check --lake {}/lake", status=1)
 
 
+def test_auditing_refreshing_and_erasing_on_another_file_system(spark, run, remote, tmp_path):
+    inputs = f"--catalog {remote}/songs/*/*/*/*.json --log {remote}/logs/*/*/*.json"
+    assert "sessionId" in run(f"audit {inputs} --output {remote}/audit")
+    assert ("unmatched", 1) in rows_of(spark.read.parquet(f"{tmp_path}/audit/counts"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit/matched_users")) == [("1", None, None, None)]
+    assert "songplays: 1" in run(f"refresh {inputs} --lake {remote}/lake --run-id tonight --dense-ids")
+    spark.sql("SELECT 1 AS user_id").write.parquet(f"{remote}/accounts")
+    run(f"erase-users --lake {remote}/lake --accounts {remote}/accounts")
+    run(f"check --lake {remote}/lake")
+    assert [spark.read.parquet(f"{tmp_path}/lake/{name}").count() for name in ("songplays", "time")] == [0, 2]
+
+
 def test_a_glob_without_files_is_refused(run):
     assert "no catalog records" in run("load-catalog --catalog {}/songs/*.csv --lake {}/lake", status=1)
 
@@ -75,9 +87,11 @@ def test_screening_real_files(run):
 def test_streams(spark, run, tmp_path):
     run("ingest @{}/log.args --output {}/plays --checkpoint {}/checkpoint")
     assert spark.read.parquet(f"{tmp_path}/plays").count() == 2
-    log_of(spark, [play(T0), play(T0)]).write.parquet(f"{tmp_path}/inbox")
+    log_of(spark, [play(T0), play(T0), play(0, file_date=MONDAY)]).write.parquet(f"{tmp_path}/inbox")
     run("stream songplays @{}/catalog.args --inbox {}/inbox --output {}/live --checkpoint {}/checkpoint")
     assert spark.read.parquet(f"{tmp_path}/live/songplays").count() == 1
+    run("append-late-plays @{}/catalog.args --facts {}/live/songplays --late {}/live/late_plays --month 2024-12")
+    assert spark.read.parquet(f"{tmp_path}/live/songplays").count() == 2
 
 
 @pytest.mark.parametrize("job", ["users", "hourly-plays", "trending-songs", "spells", "shared-accounts"])

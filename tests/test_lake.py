@@ -2,6 +2,7 @@ import datetime
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake import schemas
 from playlake.functions.epoch import DAY_MS
-from playlake.lake import compaction, incremental, integrity, parking, queries, sql
+from playlake.lake import compaction, erasure, incremental, integrity, parking, queries, song_history, sql
 from playlake.lake.layout import TABLE_KEYS, Lake
 from playlake.lake.quarantine import Quarantine
 from playlake.lake.refresh import EmptyInputError, Refresh, RefreshOptions
@@ -28,13 +29,14 @@ DECEMBER, JANUARY = datetime.date(2024, 12, 1), datetime.date(2025, 1, 1)
 @statements(
     (queries.lake_full_refresh, sql.REFRESH_COUNTS),
     (queries.catalog_stage_load, sql.CATALOG_STAGE_ROWS),
-    (queries.log_stage_load, sql.LOG_STAGE_FACTS),
     (queries.lake_trial_run, sql.TRIAL_COUNTS),
     (queries.lake_replace_output, sql.STAGED_LAKE_SIZES),
     (queries.lake_restart_after_stop, sql.RAW_LAKE_SIZES),
     (queries.lake_integrity_check, sql.INTEGRITY_REPORT),
     (queries.quarantine_log_lines, sql.REJECTED_LINES),
     (queries.songplays_incremental_load, sql.FACTS_BY_LOAD),
+    (queries.lake_erase_users, sql.ERASED_ROWS),
+    (queries.song_versions_in_force, sql.SONG_VERSIONS),
     (queries.songs_upsert, sql.UPDATED_SONGS),
     (queries.rematch_parked_plays, sql.PARKED_PLAY_OUTCOMES),
 )
@@ -42,6 +44,17 @@ def test_equals_its_statement(spark, data_dir, query, statement):
     assert_equals_statement(query(spark, data_dir), data_dir, statement)
 
 
+def without_ids(stored):
+    """The facts without their ids, which must be filled and unique."""
+    assert stored.select("songplay_id").dropna().distinct().count() == stored.count()
+    return stored.drop("songplay_id")
+
+
+def test_the_log_stage_stores_its_facts_under_unique_ids_without_numbering_them(spark, data_dir, monkeypatch):
+    monkeypatch.delattr(facts, "with_dense_ids")
+    assert_equals_statement(without_ids(queries.log_stage_load(spark, data_dir)), data_dir, sql.LOG_STAGE_FACTS)
+
+
 @pytest.fixture
 def catalog(spark):
     return catalog_of(spark, [record("S1", "Rain", "A1", "Ana", year=2001), record("S2", "Sun", "A2", "Bo", year=0)])
@@ -67,7 +80,7 @@ def folders(table):
 
 def test_the_stored_tables_hold_the_star_schema(spark, sample_dir, lake):
     log, catalog = log_and_catalog(spark, sample_dir)
-    Refresh(lake).load_all(catalog, log)
+    Refresh(lake, RefreshOptions(dense_ids=True)).load_all(catalog, log)
     expected = (star_sql.SONGS, star_sql.ARTISTS, star_sql.USERS, star_sql.TIME, star_sql.INDEPENDENT_FACTS)
     for name, statement in zip(TABLE_KEYS, expected, strict=True):
         assert_same(lake.read(spark, name), run_sql(sample_dir, statement))
@@ -126,8 +139,10 @@ def test_a_restart_keeps_finished_tables_and_redoes_the_one_that_failed(spark, l
     options = RefreshOptions(run_id="tonight")
     with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
         failing_id = F.raise_error("disk full").cast("long")
-        patch.setattr(facts, "with_dense_ids", lambda rows: rows.withColumn("songplay_id", failing_id))
+        patch.setattr(facts, "with_unique_ids", lambda rows: rows.withColumn("songplay_id", failing_id))
         Refresh(lake, options).load_all(catalog, log)
+    with pytest.raises(integrity.IntegrityError, match="songplays: the last write did not finish"):
+        integrity.verify(spark, lake)
     finished = data_files(lake.table("time"))
     counts = Refresh(lake, options).load_all(catalog, log)
     assert set(counts.values()) == {2} and len(counts) == 7
@@ -189,15 +204,17 @@ def test_a_load_that_stopped_halfway_through_its_commit_is_completed(spark, cata
     assert rows_of(table.read(spark).select("user_id", "songplay_id")) == [("1", 2), ("2", 1)]
 
 
-def test_loads_can_extend_a_refreshed_lake(spark, lake, catalog, log):
-    Refresh(lake).load_all(catalog, log)
+@pytest.mark.parametrize("dense_ids", [False, True])
+def test_loads_can_extend_a_refreshed_lake(spark, lake, catalog, log, dense_ids):
+    Refresh(lake, RefreshOptions(dense_ids=dense_ids)).load_all(catalog, log)
     table = incremental.fact_table(lake.table("songplays").path)
     assert incremental.load_plays(table, log_of(spark, [play(T0), play(T0 + 1)]), catalog, JANUARY) == 1
-    assert rows_of(lake.read(spark, "songplays").select("songplay_id")) == [(0,), (1,), (2,)]
+    assert without_ids(lake.read(spark, "songplays")).count() == 3
+    assert not dense_ids or rows_of(lake.read(spark, "songplays").select("songplay_id")) == [(0,), (1,), (2,)]
 
 
 def test_song_updates_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path):
-    store, updates = SongStore(str(tmp_path), buckets=3), catalog_updates(spark, messy_dir)
+    store, updates = SongStore(str(tmp_path)), catalog_updates(spark, messy_dir)
     store.create(song_catalog(spark, messy_dir))
     for part in (updates.where("track_id < 'T4'"), updates, updates.where("track_id >= 'T4'")):
         store.merge(part)
@@ -205,6 +222,68 @@ def test_song_updates_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp
     assert_same(store.set_aside.read(spark), updates.where("song_id IS NULL"))
 
 
+def test_merging_thirty_updates_writes_thirty_rows(spark, sample_dir, tmp_path):
+    store = SongStore(str(tmp_path))
+    store.create(song_catalog(spark, sample_dir))
+    updates = dimensions.latest_deliveries(catalog_updates(spark, sample_dir)).orderBy("track_id").limit(30)
+    for _ in range(2):
+        before = set(tmp_path.rglob("*.parquet"))
+        store.merge(updates)
+        written = set(tmp_path.rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(path).num_rows for path in written) == 30
+
+
+def test_a_play_goes_to_the_least_song_id_in_force_at_its_instant(spark, catalog):
+    def update(track_id, ms, *fields):
+        at = datetime.datetime.fromtimestamp(T0 / 1000, datetime.timezone.utc) + datetime.timedelta(milliseconds=ms)
+        return {"track_id": track_id, "delivered_at": at, **record(*fields, "A1", "Ana")}
+
+    updates = [update("T1", 10, "S1", "Lost"), update("T2", 10, "S1", "Hail"), update("T3", 4.5, "S0", "Rain")]
+    versions = song_history.song_versions(catalog, frame(spark, updates, schemas.CATALOG_UPDATE))
+    log = log_of(spark, [play(T0 + ms, song=song) for ms in (4, 4, 5, 9, 10) for song in ("Rain", "Hail")])
+    assert rows_of(song_history.with_plays(versions, log).select("song_id", "version", "title", "plays")) == [
+        ("S0", 1, "Rain", 3),
+        ("S1", 1, "Rain", 1),
+        ("S1", 2, "Hail", 1),
+        ("S2", 1, "Sun", 0),
+    ]
+
+
+@pytest.mark.parametrize("stop_in", [None, "songplays", "users"])
+def test_erasing_leaves_no_trace_and_all_other_rows(spark, catalog, tmp_path, remote, monkeypatch, stop_in):
+    lake, append, accounts = Lake(remote), Table.append, frame(spark, [{"user_id": "2"}, {}], "user_id string")
+    gone = [play(ts, userid="2") for ts in (T0, T0 + 3 * DAY_MS, None)]
+    Refresh(lake).load_all(catalog, log_of(spark, [play(T0), play(T0, userid=None), play(0), *gone]))
+    expected = {name: rows_of(lake.read(spark, name).where("NOT user_id <=> '2'")) for name in erasure.PERSONAL_TABLES}
+    untouched = set(tmp_path.glob("songplays/year=1970/*/*"))
+
+    def stop_after_clearing(self, rows):
+        if self.path.endswith(stop_in):
+            raise InterruptedError
+        append(self, rows)
+
+    if stop_in:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "append", stop_after_clearing)
+            erasure.erase_users(lake, accounts)
+        assert not lake.table(stop_in).is_complete(spark)
+    erasure.erase_users(lake, accounts)
+    stored = set(tmp_path.rglob("*"))
+    erasure.erase_users(lake, accounts)
+    assert untouched < stored == set(tmp_path.rglob("*"))
+    assert {name: rows_of(lake.read(spark, name)) for name in erasure.PERSONAL_TABLES} == expected
+    contents = [row for path in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
+    assert "2" not in {row.get("user_id") for row in contents}
+    integrity.verify(spark, lake)
+
+
+def test_a_parked_key_stops_waiting_when_a_later_load_matches_it(spark, catalog, tmp_path):
+    parked = parking.parked_table(f"{tmp_path}/parked")
+    for load, waiting in (([play(T0, song="New"), play(T0 + 1, song="New")], 2), ([play(T0)], 1)):
+        parking.park_unmatched(parked, log_of(spark, load), catalog)
+        assert parking.still_parked(spark, parked).count() == waiting
+
+
 def test_parked_plays_become_facts_once_and_the_rest_stay(spark, catalog, tmp_path):
     parked, table = parking.parked_table(f"{tmp_path}/parked"), incremental.fact_table(f"{tmp_path}/facts")
     log = log_of(spark, [play(T0), play(T0, song="New"), play(T0 + 1, song="New"), play(T0 + 2, song="Never")])
@@ -212,7 +291,7 @@ def test_parked_plays_become_facts_once_and_the_rest_stay(spark, catalog, tmp_pa
     for expected in (1, 0):
         assert parking.park_unmatched(parked, log, catalog) == 2 * expected
         assert parking.rematch(parked, frame(spark, [delivery], schemas.CATALOG_UPDATE), table) == expected
-        assert rows_of(parking.still_parked(spark, parked, table).select("song")) == [("Never",)]
+        assert rows_of(parking.still_parked(spark, parked).select("song")) == [("Never",)]
     assert rows_of(table.read(spark).select(F.unix_millis("start_time"), "song_id")) == [(T0 + 1, "S3")]
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from playlake.operators.cooccurrence import top_partners
 from playlake.operators.edit_distance import within_two_edits
 from playlake.operators.frames import digest, literal_frame
-from playlake.operators.joins import lookup, stream_lookup, tiled_join
+from playlake.operators.joins import lookup, tiled_join
 from playlake.operators.numbering import number_rows
 from playlake.operators.ranking import keep_first, top_per_group
 from playlake.operators.sequences import exact_median, with_neighbours, with_running_total
 from playlake.operators.set_similarity import similar_sets
+from playlake.storage.workspace import materialize
 from tests.brute_force import edit_distance, jaccard_pairs
 from tests.compare import assert_same, executed_plan, in_order, rows_of
 
@@ -103,12 +104,10 @@ def test_tiled_join_equals_a_plain_join(series):
     assert_same(tiled_join(left, right, ["owner"], tile_rows=7), left.join(right, "owner"))
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1, "_salt")])
-def test_stream_lookup_broadcasts_only_a_table_that_fits(spark, series, configure, limit, strategy):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_an_inner_lookup_drops_null_keys_at_the_scan(spark, series):
     table = literal_frame(spark, [("hot", 1), ("b", 2)], "owner string, extra int")
-    joined = stream_lookup(series, table, ["owner"], salts=4, broadcast_limit=limit)
-    assert strategy in executed_plan(joined)
+    joined = lookup(materialize(series), table, ["owner"])
+    assert "IsNotNull(owner)" in executed_plan(joined)
     assert_same(joined, series.join(table, "owner"))
 
 

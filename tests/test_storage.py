@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators.frames import literal_frame
+from playlake.operators.ranking import keep_first
 from playlake.storage import workspace
 from playlake.storage.tables import Table
-from tests.compare import executed_plan, rows_of
+from playlake.storage.versions import VersionedTable
+from tests.compare import rows_of
 
 SCHEMA = "key string, part int, n bigint"
 
@@ -33,7 +35,14 @@ def test_an_emptied_table_keeps_its_columns(spark, table):
 def test_only_touched_folders_are_read_and_null_is_one(spark, table):
     touched = table.read_touched(literal_frame(spark, [("x", None, 0), ("y", 2, 0), ("z", 9, 0)], SCHEMA))
     assert rows_of(touched) == [("b", 2, 20), ("c", None, 30)]
-    assert "PartitionFilters: []" not in executed_plan(touched)
+    assert not any("part=1" in path for path in touched.inputFiles())
+
+
+def test_touched_folders_are_found_under_escaped_names(spark, tmp_path):
+    rows = literal_frame(spark, [(key, 1, 1) for key in ("a/b=c", "{x}[y]*", "50% é")], SCHEMA)
+    table = Table(str(tmp_path / "table"), SCHEMA, ("key", "part"))
+    table.write_new(rows)
+    assert rows_of(table.read_touched(rows)) == rows_of(rows)
 
 
 def test_an_upsert_leaves_the_files_of_other_folders_alone(spark, table, tmp_path):
@@ -77,6 +86,34 @@ def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path, configure)
     assert all(str(tmp_path) in path for path in workspace.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_frees_its_scratch_tables_and_nothing_else(spark, table, tmp_path, configure):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({workspace.CHECKPOINT_SETTING: str(tmp_path)})
+
+    @workspace.materialized
+    def doubled(rows):
+        return workspace.materialize(rows).union(workspace.materialize(rows))
+
+    with workspace.scratch_scope():
+        stored = table.read(spark)
+        result = doubled(stored)
+        workspace.release(stored)
+        assert (result.count(), len(list(tmp_path.glob("playlake-*/*")))) == (6, 1)
+    assert (stored.count(), list(tmp_path.glob("playlake-*/*"))) == (3, [])
+
+
+def test_versions_are_appended_until_they_are_worth_folding(spark, tmp_path):
+    versions = Table(str(tmp_path / "versions"), SCHEMA)
+    table = VersionedTable(versions, lambda rows: keep_first(rows, ["key"], [F.desc("n")]), spare_files=5)
+    table.add(literal_frame(spark, [(str(key), key, 0) for key in range(5000)], SCHEMA))
+    sizes = []
+    for n in (3, 1, 3, 2, 6, 5):
+        table.add(literal_frame(spark, [("7", 7, n)], SCHEMA))
+        sizes.append(versions.read(spark).count())
+    assert sizes[:2] == [5001, 5002] and 5000 in sizes
+    assert (table.read(spark).count(), rows_of(table.read(spark).where("n > 0"))) == (5000, [("7", 7, 6)])
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

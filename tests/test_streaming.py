@@ -1,18 +1,26 @@
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playlake.functions.epoch import DAY_MS, MINUTE_MS
+from playlake.lake import incremental
+from playlake.lake.layout import BY_MONTH
+from playlake.operators.frames import literal_frame
+from playlake.plans.facts import FACT_ORDER
+from playlake.plans.plays import FACT_KEY
 from playlake.plans.sql import USERS_AS_LAST_SEEN
+from playlake.session import SETTINGS
 from playlake.sources.staging import log_and_catalog
 from playlake.storage.tables import Table
 from playlake.streaming import counters, loading, queries, shared_accounts, spells, sql
 from playlake.streaming.events import read_events
-from playlake.streaming.runner import replay, run
+from playlake.streaming.runner import OutOfOrderError, replay, run
 from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
-from tests.datasets import MONDAY, T0, log_line, log_of, play, write_files
+from tests.datasets import MONDAY, T0, catalog_of, log_line, log_of, play, record, write_files
 
 TUESDAY, WEDNESDAY = (MONDAY + datetime.timedelta(days) for days in (1, 2))
 
@@ -41,9 +49,10 @@ def test_streamed_facts_have_one_matching_play_per_key(spark, sample_dir):
 
 def test_late_plays_are_set_aside_and_repeats_dropped_over_many_restarts(spark, messy_dir, tmp_path):
     log, catalog = log_and_catalog(spark, messy_dir)
-    facts, late = loading.facts_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
+    facts, late = incremental.fact_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
     replay(log, lambda events: loading.match_songplays(events, catalog, facts, late), min_parts=5)
-    assert_one_possible_fact_per_key(rows_of(facts.read(spark)), messy_dir)
+    stored = facts.read(spark).select(*FACT_KEY, *FACT_ORDER, *BY_MONTH)
+    assert_one_possible_fact_per_key(rows_of(stored), messy_dir)
     assert_same(late.read(spark), run_sql(messy_dir, sql.LATE_PLAYS))
 
 
@@ -104,7 +113,7 @@ def test_the_watermark_spares_the_latest_on_time_play_and_ignores_fast_clocks(sp
 
 
 def test_a_play_that_arrives_later_flags_one_of_the_next_day(spark, tmp_path, deliver):
-    flags, seen = shared_accounts.flags_table(f"{tmp_path}/flags"), shared_accounts.seen_plays_table(f"{tmp_path}/seen")
+    flags, seen = (shared_accounts.located_plays_table(f"{tmp_path}/{name}") for name in ("flags", "seen"))
     before_midnight = T0 + DAY_MS - MINUTE_MS
 
     def job(events):
@@ -114,3 +123,62 @@ def test_a_play_that_arrives_later_flags_one_of_the_next_day(spark, tmp_path, de
     assert rows_of(flags.read(spark)) == []
     deliver(job, [play(before_midnight, sessionid=11, location="Oslo", file_date=WEDNESDAY)])
     assert rows_of(shared_accounts.daily_flags(flags.read(spark))) == [("1", TUESDAY, 1)]
+
+
+def test_a_busy_half_hour_of_one_account_is_swept_by_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    swept, sweep = [], shared_accounts.with_running_total
+    monkeypatch.setattr(shared_accounts, "with_running_total", lambda *args: swept.append(sweep(*args)) or swept[0])
+    rows = [("1", T0 + 1000 * n, n % 2, "Oslo" if n == 100 else "Rome") for n in range(1800)]
+    plays = literal_frame(spark, rows, "user_id string, ts bigint, session_id bigint, location string")
+    assert rows_of(shared_accounts.overlapping_plays(plays)) == [rows[100], *rows[101:401:2]]
+    loads = [size for _, size in swept[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.2 * sum(loads)
+
+
+def test_a_batch_of_shared_accounts_opens_no_earlier_day(spark, tmp_path, deliver):
+    flags, seen = (shared_accounts.located_plays_table(f"{tmp_path}/{name}") for name in ("flags", "seen"))
+    # Made-up damage, which would fail any job that listed these folders.
+    write_files(tmp_path, {f"{name}/play_date=2020-01-01/odd=1/part-0.parquet": ["junk"] for name in ("flags", "seen")})
+    for events in ([play(T0)], [play(T0 + 1, sessionid=11, location="Oslo")]):
+        deliver(lambda events: shared_accounts.flag_shared_accounts(events, flags, seen), events)
+    assert spark.read.parquet(f"{flags.path}/play_date={MONDAY}").count() == 1
+
+
+def test_a_file_dated_a_month_back_is_taken_once(spark, tmp_path, deliver):
+    plays, users = loading.plays_table(f"{tmp_path}/plays"), loading.users_table(f"{tmp_path}/users")
+    for user, age_days in (("1", 0), ("2", 30), ("3", 0)):
+        before = set(tmp_path.rglob("*"))
+        write_files(tmp_path, {f"logs/{user}.json": [log_line(play(userid=user))]})
+        log_of(spark, [play(userid=user)]).write.mode("append").parquet(f"{tmp_path}/inbox")
+        for path in set(tmp_path.rglob("*")) - before:
+            os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        run(loading.ingest_log_files(spark, f"{tmp_path}/logs/*.json", plays), f"{tmp_path}/checkpoint")
+        deliver(lambda events: loading.upsert_users(events, users), [])
+    for table in (plays, users):
+        assert rows_of(table.read(spark).select("user_id")) == [("1",), ("2",), ("3",)]
+
+
+def test_files_out_of_order_lose_no_fact_and_set_aside_plays_can_be_loaded(spark, tmp_path, deliver):
+    facts, late = incremental.fact_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
+    catalog, missed = catalog_of(spark, [record("S1", "Rain", "A1", "Ana")]), play(T0 - 9 * DAY_MS, file_date=MONDAY)
+    for events in ([play(T0), missed], [play(T0 + 20 * DAY_MS)], [play(T0 + 21 * DAY_MS)], [play(T0), play(T0 + 1)]):
+        deliver(lambda events: loading.match_songplays(events, catalog, facts, late), events)
+    assert [incremental.load_plays(facts, late.read(spark), catalog, MONDAY) for _ in range(2)] == [1, 0]
+    stored = rows_of(spark.read.parquet(facts.path).select(F.unix_millis("start_time") - T0))
+    assert stored == [(-9 * DAY_MS,), (0,), (1,), (20 * DAY_MS,), (21 * DAY_MS,)]
+
+
+def test_a_stateful_job_on_rocksdb_fails_rather_than_lose_a_file_unnoticed(spark, tmp_path, deliver, configure):
+    configure({name: value for name, value in SETTINGS.items() if "stateStore" in name})
+    table = counters.hourly_table(f"{tmp_path}/hourly")
+
+    def job(events):
+        return counters.count_hourly_plays(events, table)
+
+    for _ in range(2):
+        deliver(job, [play(T0 + 20 * DAY_MS)])
+    assert rows_of(table.read(spark).select("plays")) == [(1,)]
+    assert list(tmp_path.glob("checkpoint/hourly_plays/state/**/*.zip"))
+    with pytest.raises(OutOfOrderError):
+        deliver(job, [play(T0)])
