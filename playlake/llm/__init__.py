@@ -8,6 +8,7 @@ these rules, and each docstring adds its own:
   all its columns and the result columns after them. A result column replaces an input column of
   the same name; no other name is reserved.
 * An empty table gives an empty result with the usual columns.
+* The input is read more than once rather than copied, so it must give the same rows each time.
 """
 
 import sys

@@ -37,7 +37,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and one listed
     twice gets the sum. An empty or null text gets no copies. Repeated rows each count towards
-    their source and share one draw. Input columns named like the results are replaced.
+    their source and share one draw, as if they were one longer document. Input columns named like
+    the results are replaced.
     """
     return annotate(docs, _key(), _draw(docs, weights, budget, max_epochs, seed))
 

@@ -27,6 +27,7 @@ def test_every_template_is_recognized_as_a_wrapped_comment_header():
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         ("This project is licensed under the MIT license", "MIT"),
         ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("All rights reserved.", RESERVED),
         ("Mit.", None),
         ("We argued for hours about whether the MIT License or the weather was to blame for it.", None),
         ("The apache helicopter, version 2, was reserved for the general public.", None),
