@@ -23,8 +23,9 @@ def dormant_accounts(log: DataFrame, days: int = 28) -> DataFrame:
 def erase_users(lake: Lake, accounts: DataFrame) -> None:
     """Remove the facts and user rows of every ``user_id`` in ``accounts``; all other rows stay as they are.
 
-    Only the months that hold such facts are rewritten. Facts go first, so that none is ever left
-    without its user. After a stop, the same call finishes the work, and a repeat writes nothing.
+    Only the months that hold such facts are rewritten, with the columns of incremental loads too.
+    Facts go first, so that none is ever left without its user. After a stop, the same call
+    finishes the work, and a repeat writes nothing.
     """
     facts = fact_table(lake.table("songplays").path)
     reserve_stored_ids(accounts.sparkSession, facts)

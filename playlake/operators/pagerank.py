@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, degrees
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import materialize, release
 
 # Steps that run as one plan, and so share one shuffle of the edges, before the lineage is cut.
 _STEPS = 8
@@ -32,10 +32,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     ranks = links.where(F.col("share") == 0).select(F.col("src").alias("node"), F.lit(1.0).alias("rank_0"))
     if ranks.isEmpty():
         return ranks.toDF("node", "score")
+    history = ranks
     while True:
-        history = materialize(_iterate(links, ranks))
+        superseded, history = history, materialize(_iterate(links, ranks))
+        release(superseded)
         rank, change, total = _extrapolate(history)
         if 2 * change / (1 - damping) <= tolerance * total:
+            release(links)
             return history.select("node", (rank / total).alias("score"))
         ranks = history.select("node", rank.alias("rank_0"))
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +84,8 @@ def restore_catalog(archive: DataFrame) -> str:
 def _write_tree(lines: DataFrame, glob: str) -> str:
     """Write each run of rows with one ``target`` as that file.
 
-    Spark's writers cannot choose file names, so tasks write through Arrow's file systems. A retried
-    task rewrites its own files from their start.
+    Spark's writers cannot choose file names, so tasks write through Arrow's file systems. A file gets
+    its name only when it is whole, so a lost or doubled task leaves nothing that a reader sees.
     """
     spark = lines.sparkSession
     root = scratch_path(spark, "delivery")
@@ -91,17 +93,27 @@ def _write_tree(lines: DataFrame, glob: str) -> str:
     files.make_folder(spark, f"{root}/{posixpath.dirname(glob).replace('*', 'empty')}")
     root_uri = re.sub(r"^s3[an]:", "s3:", files.qualified(spark, root)).replace(" ", "%20")
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            targets = pc.run_end_encode(batch["target"])
+            grouped = pa.ListArray.from_arrays([0, *targets.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+            contents = (joined.as_buffer() for joined in pc.binary_join(grouped, b""))
+            yield from zip(targets.values.to_pylist(), contents, strict=True)
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for target, run in groupby(rows, key=lambda row: row[0]):
+        for target, parts in groupby(runs(batches), key=lambda run: run[0]):
             if ".." in target.split("/"):
                 raise ValueError(f"Archived path leaves its tree: {target}")
-            file_system.create_dir(posixpath.dirname(f"{base}/{target}"))
-            with file_system.open_output_stream(f"{base}/{target}", compression=None, buffer_size=2**16) as out:
-                for _, body in run:
-                    out.write(f"{body}\n".encode())
+            folder = posixpath.dirname(f"{base}/{target}")
+            file_system.create_dir(folder)
+            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft, compression=None) as out:
+                for _, content in parts:
+                    out.write(content)
+            file_system.move(draft, f"{base}/{target}")
         return iter(())
 
-    lines.select("target", "body").mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
+    ended = lines.select("target", F.concat_ws("", "body", F.lit("\n")).alias("line"))
+    ended.mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
     return root

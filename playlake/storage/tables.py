@@ -58,7 +58,7 @@ class Table:
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` belong in. No other folder is even listed."""
-        return self._read_folders(rows.sparkSession, self._folders_of(rows))
+        return self._read_folders(rows.sparkSession, self._folders_of(rows) if self.partition_by else [""])
 
     def is_complete(self, spark: SparkSession) -> bool:
         """False if the table was never written, or if replacing or revising it was broken off."""

@@ -91,4 +91,4 @@ def _dated(plays: DataFrame) -> DataFrame:
 
 
 def _add_new(table: Table, plays: DataFrame) -> None:
-    table.append(_dated(plays.join(table.read_touched(_dated(plays)), _PLAY, "left_anti")))
+    table.append(_dated(lookup(plays, table.read_touched(_dated(plays)), _PLAY, "left_anti")))

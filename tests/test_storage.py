@@ -52,6 +52,13 @@ def test_an_upsert_leaves_the_files_of_other_folders_alone(spark, table, tmp_pat
     assert set(tmp_path.glob("table/part=2/*.parquet")) == untouched
 
 
+def test_an_upsert_of_no_rows_keeps_a_table_without_folders(spark, table, tmp_path):
+    flat = Table(str(tmp_path / "flat"), SCHEMA)
+    flat.write_new(table.read(spark))
+    flat.upsert(literal_frame(spark, [], SCHEMA), ["key"], ["n"])
+    assert rows_of(flat.read(spark)) == rows_of(table.read(spark))
+
+
 def add_one(spark, table, change_id):
     table.revise(spark, lambda: table.read(spark).withColumn("n", F.col("n") + 1), change_id)
 
