@@ -4,6 +4,7 @@ A corpus is a DataFrame with ``doc_id`` and ``text`` and any other columns. All
 these rules, and each docstring adds its own:
 
 * A null text is an empty text, and every text is processed whole, however long it is.
+* Bytes that are not UTF-8 fail no job; where characters matter, they count as U+FFFD.
 * An operator that judges documents returns every input row once, repeated rows included, with
   all its columns and the result columns after them. A result column replaces an input column of
   the same name; no other name is reserved.

@@ -26,6 +26,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The whole text with U+FFFD for any bytes that are not UTF-8, which Python and Arrow would refuse."""
+    return F.make_valid_utf8(whole_text())
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
@@ -64,7 +69,8 @@ def annotate(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` is a ``key`` of ``chosen``, a repeated row once. The texts are shuffled once."""
     distinct_rows = keep_first(hide_columns(docs, key=row_key()), ["key"])
-    return restore_columns(distinct_rows.join(chosen, "key", "left_semi"), docs)
+    # Spark would move a semi join ahead of the step that thins out the repeats.
+    return restore_columns(distinct_rows.join(chosen.select("key"), "key"), docs)
 
 
 def _hidden_names(rows: DataFrame) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.corpus import KEY_TYPE, annotate, content_key, hide_columns, restore_columns, row_key, whole_text
+from playlake.llm.corpus import KEY_TYPE, annotate, content_key, decodable_text, hide_columns, restore_columns, row_key
 from playlake.llm.templates import NAME, UNIT, Tokens
 from playlake.llm.words import matrix_rows, pieces, text_function
 from playlake.operators.joins import lookup
@@ -73,7 +73,7 @@ class Decontaminator:
             .join(items.select(F.col("key").alias("item"), "tokens"), "item")
             .where(F.size("item_values") == F.least("tokens", F.lit(self.window)))
         )
-        texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+        texts = docs.select(row_key().alias("key"), decodable_text().alias("text"))
         met = lookup(_windows(texts, widths, _bloom_filter(asked)).drop("kinds"), asked, ["hash"])
         leaked = _coverage(met).where(F.col("covered") >= F.least("tokens", F.lit(self.min_tokens)))
         named = lookup(leaked, items.select(F.col("key").alias("item"), "item_id", "items"), ["item"])
@@ -88,7 +88,7 @@ class Decontaminator:
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """One row per different text, with its number of ``tokens`` and of ``items``."""
         count_tokens = text_function(lambda texts: pa.array(Tokens(texts).words.counts), "bigint")
-        listed = benchmark.select("item_id", whole_text().alias("text")).distinct()
+        listed = benchmark.select("item_id", decodable_text().alias("text")).distinct()
         texts = listed.groupBy("text").agg(F.min("item_id").alias("item_id"), F.count("*").alias("items"))
         sized = materialize(texts.withColumns({"key": content_key(), "tokens": count_tokens("text")}))
         return sized.where(F.col("tokens") >= self.min_item_tokens)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.corpus import annotate, content_key, whole_text
+from playlake.llm.corpus import annotate, content_key, decodable_text
 from playlake.llm.license_templates import RESERVED, TEMPLATES
 from playlake.llm.words import text_function
 from playlake.operators.joins import lookup
@@ -114,7 +114,7 @@ def _resolved(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
     def match(texts: pa.Array) -> pa.Array:
         return pa.array([matcher.best_match(text) for text in texts.to_pylist()], _MATCH)
 
-    found = text_function(match, "declared string, similarity double")(whole_text())
+    found = text_function(match, "declared string, similarity double")(decodable_text())
     matched = files.select(content_key("path").alias("key"), "path", _folder().alias("folder"), found.alias("found"))
     scanned = materialize(matched.select("key", "path", "folder", "found.*").distinct())
     declares = F.col("declared").isNotNull()

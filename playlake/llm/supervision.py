@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.corpus import whole_text
+from playlake.llm.corpus import decodable_text
 from playlake.operators.ranking import keep_first
 from playlake.storage.workspace import materialized
 
@@ -30,7 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         raise ValueError(f"a sample must have between 1 and {MAX_SAMPLE_ROWS} rows, not {rows}")
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().where(F.col("label").isin(0, 1))
     drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn.limit(rows)), "doc_id")
+    texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(drawn.limit(rows)), "doc_id")
     return keep_first(texts, ["doc_id"])
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.corpus import hide_columns, restore_columns, whole_text
+from playlake.llm.corpus import decodable_text, hide_columns, restore_columns
 from playlake.llm.folding import word_folder
 from playlake.llm.supervision import Calibration, labelled_sample
 from playlake.llm.words import text_function
@@ -118,7 +118,7 @@ class ToxicityModel:
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         score = self.calibration.probability([F.sqrt(_intensity())])
-        matched = hide_columns(docs, matches=self.lexicon.matches(whole_text()))
+        matched = hide_columns(docs, matches=self.lexicon.matches(decodable_text()))
         return matched.withColumns({"hits": F.col("matches.hits"), "intensity": _intensity(), "score": score})
 
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlake.llm.corpus import read_table
@@ -31,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
 
 @pytest.mark.parametrize(("table", "expected"), [("odd", {4, 5, 6, 7, None}), ("empty", set())])
 def test_odd_rows_and_empty_tables(spark, tmp_path, request, table, expected):
-    request.getfixturevalue(table).write.parquet(f"{tmp_path}/documents.parquet")
+    # One text is corrupted on purpose, with bytes that are not UTF-8.
+    damaged = F.when(F.col("doc_id") == 7, F.concat("text", F.expr("string(X'FF20C3')"))).otherwise(F.col("text"))
+    request.getfixturevalue(table).withColumn("text", damaged).write.parquet(f"{tmp_path}/documents.parquet")
     literal_frame(spark, [], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     literal_frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
