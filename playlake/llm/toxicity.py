@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.corpus import decodable_text, hide_columns, restore_columns
 from playlake.llm.folding import word_folder
 from playlake.llm.supervision import Calibration, labelled_sample
-from playlake.llm.words import text_function
+from playlake.llm.words import Words, pieces, text_function
 from playlake.storage.workspace import materialize, materialized, scratch_scope
 
 REJECT_FROM = 0.7
@@ -167,14 +169,17 @@ def _word_uses(sample: DataFrame) -> DataFrame:
     """
     fold = word_folder()
 
-    def split(texts: pa.Array) -> pa.Array:
-        return pa.array([fold(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            texts = pa.array([" ".join(fold(text)) for text in rows["text"].to_pylist()], pa.string())
+            words = Words(texts)
+            text, position = words.windows(1)
+            before = np.where(position > 0, np.roll(words.hashes(), 1), 0).astype(np.int32)
+            terms = pc.split_pattern(texts.filter(words.counts > 0), " ").flatten()
+            yield pa.record_batch([terms, rows["label"].take(text), before], ["term", "label", "before"])
 
-    words = sample.select("label", text_function(split, "array<string>")("text").alias("term"))
-    neighbours = words.withColumn("before", F.array_prepend("term", ""))
-    uses = neighbours.select("label", F.inline_outer(F.arrays_zip("term", "before"))).dropna()
     return (
-        uses.select("term", "label", F.hash("before"))
+        sample.mapInArrow(list_uses, "term string, label int, before int")
         .distinct()
         .groupBy("term")
         .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
