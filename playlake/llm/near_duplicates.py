@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.corpus import annotate, content_key, keep_once, row_key, whole_text
+from playlake.llm.corpus import annotate, content_key, decodable_text, keep_once, row_key
 from playlake.llm.dart_minhash import MAX_TEXTS, Shingles, signatures, weighted_jaccard
 from playlake.llm.words import matrix_rows, pieces, scramble, text_function
-from playlake.operators.components import connected_components
+from playlake.operators.components import component_leaders, follow
 from playlake.operators.graphs import attach
 from playlake.operators.joins import lookup, tiled_join
 from playlake.operators.ranking import keep_first
@@ -78,54 +78,44 @@ class NearDuplicates:
 
     @materialized
     def _classes(self, docs: DataFrame) -> DataFrame:
-        keyed = docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
+        keyed = docs.select(row_key().alias("key"), "doc_id", decodable_text().alias("text"))
         signed = keyed.withColumns({"content": content_key(), "signature": self._signature()})
         signed = materialize(signed.select("key", "doc_id", "content", "signature.*"))
         different = keep_first(signed, ["content"], ["key"])
         nodes = materialize(different.withColumn("node", F.monotonically_increasing_id()))
         members = _shared_buckets(nodes)
         texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), keyed)
-        classes = self._components(members, texts)
+        chained = component_leaders(self._confirmed(self._neighbours(members), texts))
+        bridges = self._confirmed(self._across_classes(_with_leaders(members, chained), texts), texts)
+        bridged = component_leaders(bridges.select(F.col("leader").alias("src"), F.col("other_leader").alias("dst")))
 
-        rows = lookup(signed.groupBy("key", "content", "doc_id").count(), nodes.select("content", "node"), ["content"])
-        rows = materialize(lookup(rows, classes, ["node"], "left").withColumn("class", F.coalesce("class", "node")))
+        classes = follow(_with_leaders(nodes.select("content", "node"), chained), bridged)
+        rows = materialize(lookup(signed.groupBy("key", "content", "doc_id").count(), classes, ["content"]))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
-        summaries = rows.groupBy("class").agg(first, F.sum("count").alias("class_size"))
-        return lookup(rows, summaries, ["class"]).select(
+        summaries = rows.groupBy("leader").agg(first, F.sum("count").alias("class_size"))
+        return lookup(rows, summaries, ["leader"]).select(
             "key", F.col("first.doc_id").alias("class_id"), "class_size", (rows.key == F.col("first.key")).alias("kept")
         )
 
-    def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``class`` of each ``node`` that shares a bucket."""
-        neighbours = materialize(self._neighbours(members))
-        rough = connected_components(texts.select("node"), self._confirmed(neighbours, texts))
-        rough = rough.select("node", F.col("component").alias("class"))
-        untried = self._across_classes(members, rough, texts).join(neighbours, ["src", "dst"], "left_anti")
-        bridges = attach(self._confirmed(untried, texts), rough, "src", "dst").select("src_class", "dst_class")
-        merged = connected_components(rough.select("class").distinct().toDF("node"), bridges.toDF("src", "dst"))
-        renamed = lookup(rough, merged.withColumnRenamed("node", "class"), ["class"])
-        return renamed.select("node", F.col("component").alias("class"))
-
     def _neighbours(self, members: DataFrame) -> DataFrame:
         """Likely links between texts that are next to each other when a bucket is sorted by part of the sketch."""
         block = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("bucket_size") / _CHAIN_BLOCK))
         plane = F.get("sketch", F.pmod("bucket", F.size("sketch")).cast("int"))
         chain = Window.partitionBy("bucket", block).orderBy(plane, "node")
         pairs = members.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "total", "sketch")})
-        return self._screened(pairs, deviations=0)
-
-    def _across_classes(self, members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-        """Every possible link between texts of different classes that share a bucket."""
-        mixed = _mixed_buckets(lookup(members.drop("bucket_size"), classes, ["node"]))
-        crowded = F.col("strays") > self.crowd
-        crowd = materialize(mixed.where(crowded).select("node", "total", "sketch", "class").distinct())
-        if not crowd.isEmpty():
+        return self._screened(pairs, deviations=0).select("src", "dst").distinct()
+
+    def _across_classes(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Every possible link between texts that share a bucket but not yet a ``leader``."""
+        mixed, crowded = _mixed_buckets(members.drop("bucket_size")), F.col("strays") > self.crowd
+        if not mixed.where(crowded).isEmpty():
+            crowd = mixed.where(crowded).select("node", "total", "sketch", "leader").distinct()
             mixed = mixed.where(~crowded).unionByName(_mixed_buckets(self._by_rare_shingles(crowd, texts)))
         others = mixed.select("bucket", *(F.col(name).alias(f"other_{name}") for name in mixed.drop("bucket").columns))
-        pairs = tiled_join(mixed.where("stray"), others, ["bucket"]).where(
-            (F.col("class") != F.col("other_class")) & (~F.col("other_stray") | (F.col("node") < F.col("other_node")))
-        )
-        return self._screened(pairs, _SKETCH_DEVIATIONS)
+        once = ~F.col("other_stray") | (F.col("leader") < F.col("other_leader"))
+        pairs = self._screened(tiled_join(mixed.where("stray"), others, ["bucket"]).where(once), _SKETCH_DEVIATIONS)
+        leaders = F.least("leader", "other_leader"), F.greatest("leader", "other_leader")
+        return pairs.select("src", "dst", *leaders).toDF("src", "dst", "leader", "other_leader").distinct()
 
     @materialized
     def _by_rare_shingles(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
@@ -148,7 +138,7 @@ class NearDuplicates:
         return prefixes.select("bucket", *crowd.columns)
 
     def _screened(self, pairs: DataFrame, deviations: float) -> DataFrame:
-        """The different ``src`` and ``dst`` among the pairs whose lengths and sketches allow the threshold."""
+        """The pairs whose lengths and sketches allow the threshold, with their nodes as ``src`` and ``dst``."""
         differs = [F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(self._words * _SKETCH_BITS)]
         unequal = sum(
             F.bit_count(functools.reduce(lambda a, b: a.bitwiseOR(b), differs[word :: self._words]))
@@ -159,10 +149,8 @@ class NearDuplicates:
         most = mean + deviations * math.sqrt(mean * (1 - chance))
         lengths = F.least("total", "other_total") / F.greatest("total", "other_total")
         likely = pairs.where((lengths >= self.threshold) & (unequal <= most))
-        ends = F.least("node", "other_node").alias("src"), F.greatest("node", "other_node").alias("dst")
-        return likely.select(*ends).distinct()
+        return likely.withColumns({"src": F.least("node", "other_node"), "dst": F.greatest("node", "other_node")})
 
-    @materialized
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         width = self.shingle_words
 
@@ -170,7 +158,7 @@ class NearDuplicates:
             return pa.array(weighted_jaccard(Shingles.of(left, width), Shingles.of(right, width)))
 
         similarity = text_function(compare, "double", MAX_TEXTS)("src_text", "dst_text")
-        return attach(pairs, texts, "src", "dst").where(similarity >= self.threshold).select("src", "dst")
+        return attach(pairs, texts, "src", "dst").where(similarity >= self.threshold)
 
     @property
     def _words(self) -> int:
@@ -198,7 +186,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row per ``bucket`` and ``node``, for the few buckets that hold more than one."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return lookup(lookup(entries, materialize(shared), ["bucket"]), nodes.select("node", "total", "sketch"), ["node"])
+    return lookup(lookup(entries, shared, ["bucket"]), nodes.select("node", "total", "sketch"), ["node"])
 
 
 @materialized
@@ -206,12 +194,17 @@ def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
     return keep_first(lookup(keyed, nodes.select("key", "node"), ["key"]).select("node", "text"), ["node"])
 
 
+def _with_leaders(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add the ``leader`` that stands for each node's class; a node without links is its own."""
+    return follow(rows.withColumn("leader", F.col("node")), leaders)
+
+
 @materialized
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes. A ``stray`` is outside its bucket's largest class."""
-    shares = members.groupBy("bucket", "class").count()
+    shares = members.groupBy("bucket", "leader").count()
     mixed = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "class"))["class"].alias("largest"), (F.sum("count") - F.max("count")).alias("strays")
+        F.max(F.struct("count", "leader"))["leader"].alias("largest"), (F.sum("count") - F.max("count")).alias("strays")
     )
     marked = lookup(members, mixed.where(F.col("strays") > 0), ["bucket"])
-    return marked.withColumn("stray", F.col("class") != F.col("largest")).drop("largest")
+    return marked.withColumn("stray", F.col("leader") != F.col("largest")).drop("largest")
