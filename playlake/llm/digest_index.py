@@ -12,7 +12,7 @@ from playlake.llm.corpus import ascii_lower, keep_once, row_key, whole_text
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
 from playlake.storage import files
-from playlake.storage.workspace import materialize, materialized
+from playlake.storage.workspace import materialize, materialized, scratch_scope
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -48,11 +48,13 @@ class DigestIndex:
 
     def append(self, delivery: DataFrame) -> None:
         """Add the ``digests`` that the index lacks, each with the largest ``doc_id`` that has it."""
-        self.unseen(delivery).write.insertInto(self._table(delivery.sparkSession))
+        with scratch_scope():
+            self.unseen(delivery).write.insertInto(self._table(delivery.sparkSession))
 
     def unseen(self, delivery: DataFrame) -> DataFrame:
         """The entries that ``append`` would add, by a sort-merge anti-join."""
-        entries = delivery.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Unless the entries are stored, Spark joins before it groups and sends all copies of a text to one task.
+        entries = materialize(delivery.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         return self._merged(entries, "left_anti")
 
     @materialized
