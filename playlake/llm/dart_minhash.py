@@ -51,6 +51,11 @@ class Shingles(NamedTuple):
     def hashes(self) -> np.ndarray:
         return self.keys & 2**_HASH_BITS - 1
 
+    def parities(self, slots: int) -> np.ndarray:
+        """Per text, whether an odd number of its shingles hash to each of ``slots``."""
+        cells = self.texts * slots + self.hashes.view(np.int64) % slots
+        return np.bincount(cells, self.counts, len(self.totals) * slots).reshape(-1, slots) % 2 == 1
+
 
 def weighted_jaccard(left: Shingles, right: Shingles) -> np.ndarray:
     """Text by text, the sum of the smaller counts over the sum of the larger ones."""

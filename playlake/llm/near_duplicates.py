@@ -6,8 +6,8 @@ a group of near copies, so the links are found in two steps:
 1. Each text is compared with its neighbour in each bucket. That joins up groups of any size with
    a number of comparisons proportional to the texts.
 2. Where a bucket still holds several classes, those outside its largest are tried against the
-   rest. If they are many, as under a shared template, an exact prefix filter takes over: similar
-   texts must share one of their rarest shingles.
+   rest. In a large bucket, as under a shared template, an exact prefix filter takes over: similar
+   texts must share one of their rarest shingles, and early enough (Xiao et al., WWW 2008).
 
 No candidate is dropped for the size of its bucket, and every link is confirmed on the whole texts.
 """
@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ from playlake.operators.joins import lookup, tiled_join
 from playlake.operators.ranking import keep_first
 from playlake.storage.workspace import materialize, materialized
 
+# What is known of a text without reading it.
+_SUMMARY = ("node", "total", "sketch", "parities")
+
+_PARITY_WORDS = 8
+
 # A sketch keeps this many bits of each coordinate, as bit planes of 64 coordinates.
 _SKETCH_BITS = 4
 
@@ -42,6 +47,9 @@ _SKETCH_DEVIATIONS = 4
 # A large bucket is chained in random blocks of about this many texts, each on its own.
 _CHAIN_BLOCK = 256
 
+# The prefix filter takes its texts in parts of about this many shingles.
+_PART_SHINGLES = 2**18
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -49,7 +57,7 @@ class NearDuplicates:
 
     With the default 32 ``bands`` of 6 ``rows``, the signatures overlook a pair of exactly 0.8 about
     once in 10,000 times, and more similar pairs far more rarely. ``crowd`` only chooses a method:
-    the prefix filter takes the buckets in which more texts than this lie outside the largest class.
+    the prefix filter takes the buckets of more texts than this.
     """
 
     shingle_words: int = 5
@@ -102,53 +110,77 @@ class NearDuplicates:
         block = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("bucket_size") / _CHAIN_BLOCK))
         plane = F.get("sketch", F.pmod("bucket", F.size("sketch")).cast("int"))
         chain = Window.partitionBy("bucket", block).orderBy(plane, "node")
-        pairs = members.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "total", "sketch")})
+        pairs = members.withColumns({f"other_{name}": F.lag(name).over(chain) for name in _SUMMARY})
         return self._screened(pairs, deviations=0).select("src", "dst").distinct()
 
     def _across_classes(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Every possible link between texts that share a bucket but not yet a ``leader``."""
-        mixed, crowded = _mixed_buckets(members.drop("bucket_size")), F.col("strays") > self.crowd
+        mixed = _mixed_buckets(members.drop("bucket_size")).withColumn("rest", F.col("total"))
+        crowded = F.col("members") > self.crowd
         if not mixed.where(crowded).isEmpty():
-            crowd = mixed.where(crowded).select("node", "total", "sketch", "leader").distinct()
-            mixed = mixed.where(~crowded).unionByName(_mixed_buckets(self._by_rare_shingles(crowd, texts)))
+            crowd = mixed.where(crowded).select(*_SUMMARY, "leader").distinct().join(texts, "node")
+            mixed = mixed.where(~crowded).unionByName(_mixed_buckets(self._by_rare_shingles(crowd)))
         others = mixed.select("bucket", *(F.col(name).alias(f"other_{name}") for name in mixed.drop("bucket").columns))
         once = ~F.col("other_stray") | (F.col("leader") < F.col("other_leader"))
-        pairs = self._screened(tiled_join(mixed.where("stray"), others, ["bucket"]).where(once), _SKETCH_DEVIATIONS)
+        # From their rarest common shingle on, two texts can share no more than the lesser rest.
+        overlap = F.least("rest", "other_rest")
+        in_reach = overlap / (F.col("total") + F.col("other_total") - overlap) >= self.threshold
+        met = tiled_join(mixed.where("stray"), others, ["bucket"])
+        pairs = self._screened(met.where(once & in_reach), _SKETCH_DEVIATIONS)
         leaders = F.least("leader", "other_leader"), F.greatest("leader", "other_leader")
         return pairs.select("src", "dst", *leaders).toDF("src", "dst", "leader", "other_leader").distinct()
 
     @materialized
-    def _by_rare_shingles(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
-        """Put each text in a ``bucket`` per shingle, rarest first, until the rest could not reach the threshold."""
-        width = self.shingle_words
+    def _by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
+        """Put each text in a ``bucket`` per shingle, rarest first, until the ``rest`` could not reach the threshold.
 
-        def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for piece in pieces(batch["text"], max_rows=MAX_TEXTS):
-                    found = Shingles.of(batch["text"][piece], width)
-                    columns = [batch["node"][piece].take(found.texts), found.hashes.view(np.int64), found.counts]
-                    yield pa.record_batch(columns, ["node", "bucket", "weight"])
-
-        crowd_texts = texts.join(crowd, "node", "left_semi")
-        shingles = materialize(crowd_texts.mapInArrow(list_shingles, "node bigint, bucket bigint, weight bigint"))
-        shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
-        commoner = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        ranked = lookup(shingles, shared, ["bucket"]).withColumn("rest", F.sum("weight").over(commoner))
-        prefixes = ranked.join(crowd, "node").where(F.col("rest") / F.col("total") >= self.threshold)
-        return prefixes.select("bucket", *crowd.columns)
+        Shingles are counted within bounded parts of the crowd first and sent on in packets, so a common
+        one travels once a part. Only those that several texts hold come back.
+        """
+        crowd, width, threshold = materialize(crowd), self.shingle_words, self.threshold
+        parts = math.ceil(crowd.agg(F.sum("total")).first()[0] / _PART_SHINGLES)
+
+        def count_holders(texts: pd.DataFrame) -> pd.DataFrame:
+            counts = _shingle_table(texts, width).groupby(["part", "bucket"], as_index=False).size()
+            return counts.assign(route=counts["bucket"] % parts).groupby(["part", "route"], as_index=False).agg(list)
+
+        def add_up(packets: pd.DataFrame) -> pd.DataFrame:
+            counts = packets.explode(["bucket", "size"], ignore_index=True).astype("int64")
+            counts["holders"] = counts.groupby("bucket")["size"].transform("sum")
+            return counts.loc[counts["holders"] > 1, ["part", "bucket", "holders"]]
+
+        def rarest(texts: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+            ranked = _shingle_table(texts, width).merge(shared).sort_values(["holders", "bucket"], ascending=False)
+            ranked["rest"] = ranked.groupby("node")["weight"].cumsum()
+            return ranked.loc[ranked["rest"] / ranked["total"] >= threshold, ["node", "bucket", "rest"]]
+
+        part = F.pmod(F.xxhash64("node"), parts).alias("part")
+        by_part = crowd.select(part, "node", "total", "text").groupBy("part")
+        packet = "part bigint, route bigint, bucket array<bigint>, size array<bigint>"
+        by_route = by_part.applyInPandas(count_holders, packet).groupBy("route")
+        shared = materialize(by_route.applyInPandas(add_up, "part bigint, bucket bigint, holders bigint"))
+        with_holders = by_part.cogroup(shared.groupBy("part"))
+        prefixes = with_holders.applyInPandas(rarest, "node bigint, bucket bigint, rest bigint")
+        return lookup(prefixes, crowd.drop("text"), ["node"])
 
     def _screened(self, pairs: DataFrame, deviations: float) -> DataFrame:
-        """The pairs whose lengths and sketches allow the threshold, with their nodes as ``src`` and ``dst``."""
-        differs = [F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(self._words * _SKETCH_BITS)]
+        """The pairs whose summaries allow the threshold, with their nodes as ``src`` and ``dst``."""
+
+        def differing(name: str, length: int) -> list[Column]:
+            return [F.col(name)[at].bitwiseXOR(F.col(f"other_{name}")[at]) for at in range(length)]
+
+        planes = differing("sketch", self._words * _SKETCH_BITS)
         unequal = sum(
-            F.bit_count(functools.reduce(lambda a, b: a.bitwiseOR(b), differs[word :: self._words]))
+            F.bit_count(functools.reduce(lambda a, b: a.bitwiseOR(b), planes[word :: self._words]))
             for word in range(self._words)
         )
         chance = (1 - self.threshold) * (1 - 2**-_SKETCH_BITS)
         mean = 64 * self._words * chance
-        most = mean + deviations * math.sqrt(mean * (1 - chance))
-        lengths = F.least("total", "other_total") / F.greatest("total", "other_total")
-        likely = pairs.where((lengths >= self.threshold) & (unequal <= most))
+        # Each differing parity proves a shingle that only one of the texts has (Sandes, Teodoro and Melo, 2020).
+        unshared = sum(map(F.bit_count, differing("parities", _PARITY_WORDS)))
+        both = F.col("total") + F.col("other_total")
+        possible = (both - unshared) / (both + unshared) >= self.threshold
+        likely = pairs.where(possible & (unequal <= mean + deviations * math.sqrt(mean * (1 - chance))))
         return likely.withColumns({"src": F.least("node", "other_node"), "dst": F.greatest("node", "other_node")})
 
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -166,7 +198,7 @@ class NearDuplicates:
         return math.ceil(self.bands * self.rows / 64)
 
     def _signature(self) -> Column:
-        """Of the ``text``: its ``total`` of shingles, its ``buckets``, one per band, and its ``sketch``."""
+        """Of the ``text``: its ``total`` of shingles, its ``buckets``, one per band, ``sketch`` and ``parities``."""
         width, bands, rows, coordinates = self.shingle_words, self.bands, self.rows, 64 * self._words
 
         def sign(texts: pa.Array) -> pa.Array:
@@ -175,10 +207,12 @@ class NearDuplicates:
             placed = scramble(values + np.arange(coordinates, dtype=np.uint64))
             buckets = placed[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2)
             planes = np.packbits(np.hstack([values >> bit & 1 == 1 for bit in range(_SKETCH_BITS)]), axis=1)
-            fields = [shingles.totals, matrix_rows(buckets), matrix_rows(planes.view(np.int64))]
-            return pa.StructArray.from_arrays(fields, ["total", "buckets", "sketch"])
+            parities = np.packbits(shingles.parities(64 * _PARITY_WORDS), axis=1)
+            lists = (matrix_rows(matrix.view(np.int64)) for matrix in (buckets, planes, parities))
+            return pa.StructArray.from_arrays([shingles.totals, *lists], ["total", "buckets", "sketch", "parities"])
 
-        return text_function(sign, "total bigint, buckets array<bigint>, sketch array<bigint>", MAX_TEXTS)("text")
+        returns = "total bigint, buckets array<bigint>, sketch array<bigint>, parities array<bigint>"
+        return text_function(sign, returns, MAX_TEXTS)("text")
 
 
 @materialized
@@ -186,7 +220,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row per ``bucket`` and ``node``, for the few buckets that hold more than one."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return lookup(lookup(entries, shared, ["bucket"]), nodes.select("node", "total", "sketch"), ["node"])
+    return lookup(lookup(entries, shared, ["bucket"]), nodes.select(*_SUMMARY), ["node"])
 
 
 @materialized
@@ -194,6 +228,15 @@ def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
     return keep_first(lookup(keyed, nodes.select("key", "node"), ["key"]).select("node", "text"), ["node"])
 
 
+def _shingle_table(texts: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Replace each ``text`` by a row per different shingle, as ``bucket`` and ``weight``."""
+    column, rest, tables = pa.array(texts["text"], pa.large_string()), texts.drop(columns="text"), []
+    for piece in pieces(column, max_rows=MAX_TEXTS):
+        found = Shingles.of(column[piece], width)
+        tables.append(rest.iloc[piece.start + found.texts].assign(bucket=found.hashes.view("i8"), weight=found.counts))
+    return pd.concat(tables, ignore_index=True)
+
+
 def _with_leaders(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     """Add the ``leader`` that stands for each node's class; a node without links is its own."""
     return follow(rows.withColumn("leader", F.col("node")), leaders)
@@ -204,7 +247,9 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes. A ``stray`` is outside its bucket's largest class."""
     shares = members.groupBy("bucket", "leader").count()
     mixed = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "leader"))["leader"].alias("largest"), (F.sum("count") - F.max("count")).alias("strays")
+        F.max(F.struct("count", "leader"))["leader"].alias("largest"),
+        F.sum("count").alias("members"),
+        F.count("*").alias("classes"),
     )
-    marked = lookup(members, mixed.where(F.col("strays") > 0), ["bucket"])
-    return marked.withColumn("stray", F.col("leader") != F.col("largest")).drop("largest")
+    marked = lookup(members, mixed.where(F.col("classes") > 1), ["bucket"])
+    return marked.withColumn("stray", F.col("leader") != F.col("largest")).drop("largest", "classes")

@@ -68,8 +68,9 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
     assert all((signatures(Shingles.of(texts[n : n + 1], 5), 64) == together[n]).all() for n in range(60))
 
 
-@pytest.mark.parametrize("crowd", [0, 64])
-def test_drifting_copies_and_a_shared_template_equal_brute_force(spark, crowd):
+@pytest.mark.parametrize("crowd", [0, 64, 1000])
+def test_drifting_copies_and_a_shared_template_equal_brute_force(spark, crowd, monkeypatch):
+    monkeypatch.setattr("playlake.llm.near_duplicates._PART_SHINGLES", 5000)
     draw, family, template = random.Random(3), [prose("root", 150)], prose("template", 120)
     for _ in range(250):
         family.append(edited(draw.choice(family), draw, draw.choice([0, 1, 3, 4])))
