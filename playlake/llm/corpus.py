@@ -67,7 +67,7 @@ def annotate(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` is a ``key`` of ``chosen``, a repeated row once. The texts are shuffled once."""
+    """One row for each of the different ``row_key`` values in the ``key`` of ``chosen``. Texts are shuffled once."""
     distinct_rows = keep_first(hide_columns(docs, key=row_key()), ["key"])
     # Spark would move a semi join ahead of the step that thins out the repeats.
     return restore_columns(distinct_rows.join(chosen.select("key"), "key"), docs)

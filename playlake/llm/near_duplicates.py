@@ -36,6 +36,7 @@ from playlake.storage.workspace import materialize, materialized
 # What is known of a text without reading it.
 _SUMMARY = ("node", "total", "sketch", "parities")
 
+# The 64-bit words of shingle parities kept per text. They rule out pairs of up to some hundreds of words.
 _PARITY_WORDS = 8
 
 # A sketch keeps this many bits of each coordinate, as bit planes of 64 coordinates.
@@ -86,6 +87,7 @@ class NearDuplicates:
 
     @materialized
     def _classes(self, docs: DataFrame) -> DataFrame:
+        """The results per row ``key``. Exact copies become one ``node`` before any bucket is formed."""
         keyed = docs.select(row_key().alias("key"), "doc_id", decodable_text().alias("text"))
         signed = keyed.withColumns({"content": content_key(), "signature": self._signature()})
         signed = materialize(signed.select("key", "doc_id", "content", "signature.*"))

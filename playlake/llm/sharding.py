@@ -95,7 +95,7 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, one subfolder per shard, and return a scan of it.
 
-    Every file holds a run of consecutive slots in order.
+    Every file is in order of slot. If the rows come straight from ``assign_shards``, its slots are consecutive.
     """
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
