@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.columns import or_zero
 from playlake.llm.corpus import annotate, ascii_lower
-from playlake.operators.frames import shuffle_tasks
+from playlake.operators.frames import shuffle_tasks, union_all
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
 from playlake.storage.workspace import materialize, materialized
@@ -67,9 +67,10 @@ def mine_rules(
     blocked share of all that it fits. A rule that contains another is left out. ``token`` is its
     rarest token, under which it is indexed.
 
-    FP-growth lists every subset of a frequent basket, so a URL proposes combinations from only its
-    ``basket_tokens`` most telling tokens. Support and confidence are counted on all tokens of all
-    URLs. Repeated rows count once, null labels are ignored, and without blocked URLs there is no rule.
+    FP-growth lists every subset of a frequent basket, so the combinations in a URL with more than
+    ``basket_tokens`` frequent tokens are grown a token at a time instead. The rules are the same for
+    any such bound. Repeated rows count once, null labels are ignored, and without blocked URLs there
+    is no rule.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     baskets = materialize(
@@ -78,16 +79,33 @@ def mine_rules(
         .withColumn("basket_id", F.monotonically_increasing_id())
     )
     needed = max(min_urls, math.ceil(min_support * baskets.agg(or_zero(F.sum("blocked"))).first()[0]), 1)
-    counts = F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence")
+    counts = F.sum("blocked").alias("support"), F.sum("urls").alias("spread")
     postings = baskets.select(F.explode("basket").alias("token"), "basket_id", "blocked", "urls")
-    frequent = materialize(
-        postings.groupBy("token").agg(*counts, F.sum("urls").alias("spread")).where(F.col("support") >= needed)
+    supported = postings.groupBy("token").agg(*counts).where(F.col("support") >= needed)
+    frequent = materialize(supported.select("token", F.col("spread").alias("token_spread")))
+    transactions = materialize(
+        lookup(postings.where(F.col("blocked") > 0), frequent, ["token"])
+        .groupBy("basket_id", "blocked")
+        .agg(F.collect_list("token").alias("basket"))
     )
-    itemsets = _frequent_itemsets(postings, frequent, needed, basket_tokens).where(F.size("tokens") <= rule_tokens)
-    by_token = lookup(itemsets.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    candidates = materialize(keep_first(by_token, ["tokens"], ["spread", "token"]).select("token", "tokens"))
-    measured = _fitting(baskets, candidates).groupBy("token", "tokens").agg(*counts)
-    rules = materialize(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
+
+    def measure(itemsets: DataFrame) -> DataFrame:
+        by_token = lookup(itemsets.withColumn("token", F.explode("tokens")), frequent, ["token"])
+        indexed = materialize(keep_first(by_token, ["tokens"], ["token_spread", "token"]))
+        counted = _fitting(baskets, indexed).groupBy(*indexed.columns).agg(*counts).where(F.col("support") >= needed)
+        return materialize(counted.withColumn("confidence", F.col("support") / F.col("spread")))
+
+    short, confident = F.size("basket") <= basket_tokens, F.col("confidence") >= min_confidence
+    measured = [measure(_frequent_itemsets(transactions.where(short), needed).where(F.size("tokens") <= rule_tokens))]
+    # Tokens that fit the very URLs that their rarest one fits are part of no shortest rule.
+    narrowing = (F.size("tokens") == 1) | (F.col("spread") < F.col("token_spread"))
+    long = transactions.where(~short)
+    proposed = long.select(F.explode(F.transform("basket", lambda token: F.array(token))).alias("tokens"))
+    while not proposed.isEmpty():
+        measured.append(measure(proposed.distinct()))
+        proposed = _extended(long, measured[-1].where(~confident & narrowing & (F.size("tokens") < rule_tokens)))
+
+    rules = union_all(measured).where(confident).select("tokens", "token", "support", "confidence").distinct()
     nested = _fitting(rules.select(F.col("tokens").alias("basket")), rules).where(F.size("tokens") < F.size("basket"))
     return rules.join(nested.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
 
@@ -136,21 +154,22 @@ def _listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return keep_first(fits, ["key"], [F.length("rule").desc(), F.length("domain").desc(), F.desc("verdict")])
 
 
-def _frequent_itemsets(postings: DataFrame, frequent: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
-    """The sorted ``tokens`` that at least ``needed`` blocked URLs have together."""
-    by_confidence = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    transactions = materialize(
-        lookup(postings.where(F.col("blocked") > 0), frequent, ["token"])
-        .groupBy("basket_id", "blocked")
-        .agg(F.slice(by_confidence["token"], 1, basket_tokens).alias("items"))
-        # More copies of a basket than are needed cannot make anything more frequent than it has to be.
-        .select(F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(needed)))), "items")
-    )
-    share = (needed - 0.5) / max(transactions.count(), needed)
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_tasks(postings)).fit(transactions)
+def _frequent_itemsets(transactions: DataFrame, needed: int) -> DataFrame:
+    """The sorted ``tokens`` that at least ``needed`` of these blocked URLs have together, by FP-growth."""
+    # More copies of a basket than are needed cannot make anything more frequent than it has to be.
+    copies = transactions.select(F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(needed)))), "basket")
+    share = (needed - 0.5) / max(copies.count(), needed)
+    model = FPGrowth(itemsCol="basket", minSupport=share, numPartitions=shuffle_tasks(copies)).fit(copies)
     return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _extended(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The sorted ``tokens`` of each itemset, with one later token of a ``basket`` that holds it."""
+    later = F.filter("basket", lambda token: token > F.element_at("tokens", -1))
+    grown = F.transform(later, lambda token: F.array_append("tokens", token))
+    return _fitting(baskets, itemsets).select(F.explode(grown).alias("tokens"))
+
+
 def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``basket`` with the rules that it holds whole. Only rules indexed under one of its tokens are tried."""
     tried = lookup(baskets.withColumn("token", F.explode("basket")), rules, ["token"])

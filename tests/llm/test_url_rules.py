@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from playlake.llm import queries
 from playlake.llm.corpus import read_table
 from playlake.llm.url_rules import judge_urls, keyword_labels, mine_rules
@@ -15,7 +17,8 @@ RESULTS = ["host", "path", "rule", "verdict", "mined_rule", "confidence"]
 LABELS, LISTED = "url string, blocked boolean", "host string, path string, verdict string"
 
 
-def test_mined_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("basket_tokens", [2, 12])
+def test_mined_rules_equal_brute_force(spark, basket_tokens):
     draw, words = random.Random(5), "free cash win now news blog shop help docs".split()
     baskets = [set(draw.sample(words, draw.randint(1, 5))) for _ in range(600)]
     spam = [{"free", "cash"} <= basket or {"win", "now", "shop"} <= basket for basket in baskets]
@@ -27,7 +30,8 @@ def test_mined_rules_equal_brute_force(spark):
             expected[frozenset(tokens)] = (sum(fitting), sum(fitting) / len(fitting))
     urls = [f"https://{n}/{'/'.join(basket)}" for n, basket in enumerate(baskets)]
     rows = list(zip(urls, labels, strict=True))
-    mined = mine_rules(literal_frame(spark, [*rows, *rows[:50], (None, True), (urls[0], None)], LABELS), min_urls=5)
+    labelled = literal_frame(spark, [*rows, *rows[:50], (None, True), (urls[0], None)], LABELS)
+    mined = mine_rules(labelled, min_urls=5, basket_tokens=basket_tokens)
     found = {frozenset(token[5:] for token in rule.tokens): (rule.support, rule.confidence) for rule in mined.collect()}
     assert found == expected and len(expected) >= 2
 
@@ -47,6 +51,15 @@ def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     assert {len(rule.tokens) for rule in mined.collect()} == {1}
 
 
+def test_a_rule_is_found_among_many_tokens_that_each_tell_more(spark):
+    long_path = "/".join(prose("path", 100))
+    kinds = [(f"{long_path}/quick/lucky", True), (f"{long_path}/quick", False), (f"{long_path}/lucky", False)]
+    kinds += [("quick", False), ("lucky", False)] * 4
+    rows = [(f"http://{n}/{path}", blocked) for n, (path, blocked) in enumerate(kinds * 5)]
+    mined = mine_rules(literal_frame(spark, rows, LABELS))
+    assert [(rule.tokens, rule.support) for rule in mined.collect()] == [(["path:lucky", "path:quick"], 5)]
+
+
 def test_listed_rules_and_odd_urls(spark):
     cases = {
         "https://WWW.Example.NET/en/a?x=/#y": ("www.example.net", "/en/a", "example.net/en/", "allow"),
