@@ -66,6 +66,14 @@ class DigestIndex:
         resolved = lookup(delivery, holders, ["digest"])
         return resolved.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
+    def copy_into(self, spark: SparkSession, target: DigestIndex) -> None:
+        """Give ``target`` the entries that it lacks. This index is only read, and a stopped copy can be repeated.
+
+        Every delivery adds a file to each bucket. A copy into a new folder has one file per bucket
+        again, and may have more buckets than an index that has outgrown its own.
+        """
+        target.append(self.read(spark).withColumnRenamed("keep_id", "doc_id"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The entries as they are now, with their bucketing known to Spark."""
         return spark.table(self._table(spark))

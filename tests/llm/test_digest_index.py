@@ -52,6 +52,18 @@ def test_the_index_is_merged_in_place(spark, index):
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
 
 
+def test_a_copy_has_one_file_per_bucket_and_knows_the_same_texts(spark, index, tmp_path):
+    for first in (0, 100, 200):
+        index.append(digests(delivery(spark, {n: str(n) for n in range(first, first + 100)})))
+    copy = DigestIndex(str(tmp_path / "copy"), buckets=6)
+    for _ in range(2):
+        index.copy_into(spark, copy)
+        assert len(copy.read(spark).inputFiles()) == 6
+    assert len(index.read(spark).inputFiles()) == 12
+    assert_same(copy.read(spark), index.read(spark))
+    assert ids(copy.deduplicate(delivery(spark, {900: "150", 901: "new"}))) == [901]
+
+
 def test_odd_rows(odd, index):
     kept = index.deduplicate(odd)
     assert kept.columns == odd.columns
