@@ -26,6 +26,9 @@ _POLL_SECONDS = 5
 
 _REPLAY_ROWS_PER_TASK = 250_000
 
+# Up to this many parts of a replay each scan the log. For more, filing it by day first is cheaper.
+_DIRECT_PARTS = 4
+
 
 class OutOfOrderError(Exception):
     """A file came so long after those of later days that a job with bounded state could not count its rows."""
@@ -92,6 +95,10 @@ def replay(log: DataFrame, job: Callable[[DataFrame], Job], min_parts: int = 2)
     }
 
     folder = scratch_path(spark, "replay")
+    if len(days) > _DIRECT_PARTS * length:
+        by_day = Table(f"{folder}/days", schemas.ACTIVITY_LOG, ("file_date",))
+        by_day.write_new(log)
+        log = by_day.read(spark)
     inbox = Table(f"{folder}/inbox", schemas.ACTIVITY_LOG)
     inbox.create(spark)
     writers = job(read_events(spark, inbox.path))

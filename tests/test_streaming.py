@@ -2,6 +2,7 @@ import datetime
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from playlake.sources.staging import log_and_catalog
 from playlake.storage.tables import Table
 from playlake.streaming import counters, loading, queries, shared_accounts, spells, sql
 from playlake.streaming.events import read_events
-from playlake.streaming.runner import OutOfOrderError, replay, run
+from playlake.streaming.runner import OutOfOrderError, each_batch, replay, run
 from tests.compare import assert_equals_statement, assert_same, rows_of, run_sql, sql_rows, statements
 from tests.datasets import MONDAY, T0, catalog_of, log_line, log_of, play, record, write_files
 
@@ -56,6 +57,25 @@ def test_late_plays_are_set_aside_and_repeats_dropped_over_many_restarts(spark,
     assert_same(late.read(spark), run_sql(messy_dir, sql.LATE_PLAYS))
 
 
+def test_a_replay_in_many_parts_delivers_each_row_once_in_order_and_scans_the_log_twice(spark, sample_dir):
+    log, _ = log_and_catalog(spark, sample_dir)
+    scanned, batches = spark.sparkContext.accumulator(0), []
+
+    def counting(pieces):
+        for piece in pieces:
+            scanned.add(len(piece))
+            yield piece
+
+    def job(events):
+        return {"seen": each_batch(events, "append", lambda batch, _: batches.append(batch.toArrow()))}
+
+    replay(log.mapInArrow(counting, log.schema), job, min_parts=6)
+    days = [day for batch in batches for day in sorted(set(batch["file_date"].to_pylist()))]
+    assert len(batches) == 6 and days == sorted(set(days))
+    assert_same(pa.concat_tables(batches), log)
+    assert scanned.value == 2 * log.count()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land events in an inbox and let the job catch up from its checkpoint."""
