@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.functions.columns import sort_order
 from playlake.lake.layout import TABLE_KEYS, Lake
@@ -128,16 +129,16 @@ class Refresh:
         table, limit = self.lake.table(name), self.options.row_limit
         # Left pending, an interrupted revision would later be copied over the new rows.
         table.finish_revision(rows.sparkSession)
-        kept = rows.orderBy(*sort_order(*TABLE_KEYS[name])).limit(limit) if limit > 0 else rows
-        if name != "songplays":
-            written = table.overwrite(kept)
-        elif self.options.dense_ids:
-            # Numbering sorts by time, which already brings each month's rows together.
-            with scratch_scope():
+        with scratch_scope():
+            kept, size = _first_rows(rows, TABLE_KEYS[name], limit) if limit > 0 else (rows, None)
+            if name != "songplays":
+                written = table.overwrite(kept)
+            elif self.options.dense_ids:
+                # Numbering sorts by time, which already brings each month's rows together.
                 written = table.overwrite(facts.with_dense_ids(kept), arranged=True)
-        else:
-            written = table.overwrite(facts.with_unique_ids(table.arrange(kept)), arranged=True)
-        return rows.count() if limit > 0 else written
+            else:
+                written = table.overwrite(facts.with_unique_ids(table.arrange(kept)), arranged=True)
+        return written if size is None else size
 
     def _report(self, item: str, size: int) -> None:
         self.counts[item] = size
@@ -145,6 +146,15 @@ class Refresh:
             self._progress(item, size)
 
 
+def _first_rows(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, int]:
+    """The first rows by ``key`` and the number of all rows, from one evaluation."""
+    built = Observation()
+    first = materialize(rows.observe(built, F.count("*").alias("rows")).orderBy(*sort_order(*key)).limit(limit))
+    size = first.count()
+    # Spark drops the observation from a plan that turns out to be empty.
+    return first, size if size < limit else built.get["rows"]
+
+
 def _catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
     return {"songs": dimensions.songs(records), "artists": dimensions.artists(records)}
 
