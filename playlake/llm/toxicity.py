@@ -39,7 +39,7 @@ EXCEPTION_PHRASES = (
 # Added to a text's length when normalizing, so that one term does not make a tiny text extreme.
 _PRIOR_WORDS = 50
 
-_STEM_LENGTHS = range(4, 9)
+_SHORTEST_STEM, _LONGEST_STEM = 3, 12
 
 _MATCHES = pa.struct([("words", pa.int64()), ("hits", pa.int64()), ("weight", pa.float64())])
 
@@ -143,17 +143,10 @@ def _telling_terms(sample: DataFrame, min_ratio: float) -> DataFrame:
     """Per ``term``: the log of its ratio of rates as ``weight``, and a log-likelihood ratio as ``evidence``."""
     words = materialize(_word_uses(sample))
     vocabulary, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    cuts = F.array_compact(F.array(*(F.when(F.length("term") >= n, F.left("term", F.lit(n))) for n in _STEM_LENGTHS)))
-    # A stem has to prove itself without its commonest word, or every insult would condemn all words that start alike.
-    stems = (
-        words.select(F.explode(cuts).alias("stem"), "toxic", "clean")
-        .groupBy(F.concat("stem", F.lit("*")).alias("term"))
-        .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
-    )
     share = ((all_toxic or 0) + 1) / ((all_toxic or 0) + (all_clean or 0) + 2)
     toxic, clean = F.col("toxic"), F.col("clean") + 0.5
     uses = toxic + clean
-    terms = words.unionByName(stems).select(
+    terms = words.unionByName(_stem_uses(words)).select(
         "term",
         F.log(toxic / share / (clean / (1 - share))).alias("weight"),
         (toxic * F.log(toxic / uses / share) + clean * F.log(clean / uses / (1 - share))).alias("evidence"),
@@ -162,6 +155,24 @@ def _telling_terms(sample: DataFrame, min_ratio: float) -> DataFrame:
     return terms.where((terms.weight >= math.log(min_ratio)) & (terms.evidence >= math.log(vocabulary + 1)))
 
 
+def _stem_uses(words: DataFrame) -> DataFrame:
+    """The uses of each stem, without the toxic ones of its most toxic next letter.
+
+    So a stem counts only where the endings branch out. Otherwise every insult, or family of
+    insults, would condemn all the words that start like it.
+    """
+    lengths = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length("term"), F.lit(_LONGEST_STEM)))
+    next_letter = F.substring("term", F.col("length") + 1, 1)
+    return (
+        words.where(F.length("term") >= _SHORTEST_STEM)
+        .withColumn("length", F.explode(lengths))
+        .groupBy(F.concat(F.left("term", "length"), F.lit("*")).alias("stem"), next_letter)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .groupBy(F.col("stem").alias("term"))
+        .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
 def _word_uses(sample: DataFrame) -> DataFrame:
     """How often each word is used in ``toxic`` and in ``clean`` texts.
 

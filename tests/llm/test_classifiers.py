@@ -71,6 +71,20 @@ def test_a_lexicon_is_learned_and_copies_do_not_condemn_their_words(spark):
     assert rows_of(model.drop_toxic(corpus(spark, fresh)).select("doc_id")) == [(2,), (3,)]
 
 
+def test_a_stem_ends_where_the_endings_branch_out(spark):
+    draw, vocabulary = random.Random(8), prose("vocabulary", 300)
+    stems = ["zyx", "quizzywump"]
+
+    def text(*extra):
+        return " ".join(draw.sample([*draw.choices(vocabulary, k=60), *extra], 60 + len(extra)))
+
+    toxic = [text(*(stem + ending for stem, ending in zip(stems, prose(n, 2), strict=True))) for n in range(80)]
+    texts = [*toxic, *(text() for _ in range(400))]
+    model = ToxicityModel.train(corpus(spark, texts), labels_of(spark, [(n, int(n < 80)) for n in range(480)]))
+    fresh = [text("zyxing", "zyxish"), text("quizzywumping", "quizzywumpy"), text("quiz", "quizzes", "quizzical")]
+    assert rows_of(model.drop_toxic(corpus(spark, fresh)).select("doc_id")) == [(2,)]
+
+
 def test_the_sample_is_bounded_and_settles_odd_labels(spark, odd):
     labels = labels_of(spark, [(1, 1), (2, None), (3, 7), (4, 0), (4, 1), (5, 0), (None, 1), (99, 1)])
     assert rows_of(labelled_sample(odd, labels, 10).select("doc_id", "label")) == [(1, 1), (4, 1), (5, 0)]
