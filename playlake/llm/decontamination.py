@@ -3,6 +3,9 @@
 Windows of tokens are hashed as written and as templates, and joined to the benchmark's. Windows
 that meet at the same shift form an alignment, and its template matches count only if its slots
 are filled consistently. A Bloom filter of the benchmark keeps all other windows out of the shuffle.
+
+Documents that have the same windows in common with the benchmark, their excerpt, are judged once.
+So the items that use a stock phrase meet each different excerpt with it, and not each document.
 """
 
 from __future__ import annotations
@@ -13,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.corpus import KEY_TYPE, annotate, content_key, decodable_text, hide_columns, restore_columns, row_key
 from playlake.llm.templates import NAME, UNIT, Tokens
 from playlake.llm.words import matrix_rows, pieces, text_function
-from playlake.operators.joins import lookup
+from playlake.operators.joins import lookup, tiled_join
 from playlake.storage.workspace import materialize, materialized
 
 # The Bloom filter never has more 64-bit words than this (32 MB). A larger benchmark only lets more windows through.
@@ -74,16 +77,18 @@ class Decontaminator:
             .where(F.size("item_values") == F.least("tokens", F.lit(self.window)))
         )
         texts = docs.select(row_key().alias("key"), decodable_text().alias("text"))
-        met = lookup(_windows(texts, widths, _bloom_filter(asked)).drop("kinds"), asked, ["hash"])
+        excerpts = _excerpts(_windows(texts, widths, _bloom_filter(asked)).drop("kinds"), asked)
+        met = tiled_join(excerpts.drop("key").distinct(), asked, ["hash"])
         leaked = _coverage(met).where(F.col("covered") >= F.least("tokens", F.lit(self.min_tokens)))
         named = lookup(leaked, items.select(F.col("key").alias("item"), "item_id", "items"), ["item"])
         rank = F.struct((-F.col("covered") / F.col("tokens")).alias("rest"), "item_id", "reparameterized")
-        return (
-            named.groupBy("key")
+        verdicts = (
+            named.groupBy("excerpt")
             .agg(F.lit(True).alias("contaminated"), F.sum("items").alias("leaked_items"), F.min(rank).alias("best"))
             .select("*", "best.item_id", (-F.col("best.rest")).alias("coverage"), "best.reparameterized")
             .drop("best")
         )
+        return lookup(excerpts.select("key", "excerpt").distinct(), verdicts, ["excerpt"]).drop("excerpt")
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """One row per different text, with its number of ``tokens`` and of ``items``."""
@@ -94,8 +99,17 @@ class Decontaminator:
         return sized.where(F.col("tokens") >= self.min_item_tokens)
 
 
+def _excerpts(windows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The windows that some item has, placed from each document's first, with 128 bits for them all as ``excerpt``."""
+    document = Window.partitionBy("key")
+    shared = lookup(windows, asked.select("hash").distinct(), ["hash"], "left_semi").distinct()
+    placed = shared.withColumn("position", F.col("position") - F.min("position").over(document))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "hash", "position", "values")).over(document) for seed in range(2))
+    return materialize(placed.withColumn("excerpt", F.struct(*halves)))
+
+
 def _coverage(met: DataFrame) -> DataFrame:
-    """Per document and item: how many of the item's tokens are ``covered``, and whether any slot differs.
+    """Per excerpt and item: how many of the item's tokens are ``covered``, and whether any slot differs.
 
     Slots are consistent if names are replaced one for one and a unit always by the same unit.
     Numbers are free, because equal numbers in a question are often unrelated quantities.
@@ -112,10 +126,10 @@ def _coverage(met: DataFrame) -> DataFrame:
     as_written = F.when(F.col("values") == F.col("item_values"), place)
     return (
         met.select("*", F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("offset", "token"))
-        .groupBy("key", "item", "tokens", F.col("position") - F.col("item_position"))
+        .groupBy("excerpt", "item", "tokens", F.col("position") - F.col("item_position"))
         .agg(F.when(consistent, F.collect_set(place)).otherwise(F.collect_set(as_written)).alias("places"))
-        .select("key", "item", "tokens", F.inline("places"))
-        .groupBy("key", "item", "tokens")
+        .select("excerpt", "item", "tokens", F.inline("places"))
+        .groupBy("excerpt", "item", "tokens")
         .agg(F.count_distinct("at").alias("covered"), F.bool_or("changed").alias("reparameterized"))
     )
 

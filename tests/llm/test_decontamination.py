@@ -47,6 +47,22 @@ def test_copies_are_caught_in_any_guise_and_other_questions_are_not(spark, monke
     assert rows_of(kept.select("doc_id")) == [(n,) for n, contaminated, *_ in expected if not contaminated]
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    met, coverage = [], decontamination._coverage
+
+    def counting(pairs):
+        met.append(pairs.count())
+        return coverage(pairs)
+
+    monkeypatch.setattr(decontamination, "_coverage", counting)
+    phrase = prose("stock phrase", 9)
+    items = [(n, " ".join(phrase + prose(f"item {n}", 20))) for n in range(600)]
+    texts = [" ".join([*prose(n, n % 50), *phrase, "only", *prose(f"after {n}", 20)]) for n in range(1000)]
+    flagged = Decontaminator().flag(corpus(spark, [*texts, items[7][1], items[8][1]]), benchmark_of(spark, items))
+    assert rows_of(flagged.where("contaminated").select("doc_id", "item_id")) == [(1000, 7), (1001, 8)]
+    assert sum(met) < 10 * len(items)
+
+
 def test_odd_rows(spark, odd):
     benchmark = benchmark_of(spark, [(None, " ".join(prose("twice", 20))), (2, " ".join(prose("long", 250_000)[-15:]))])
     rows = assert_rows_pass_through(Decontaminator().flag(odd, benchmark), odd, RESULTS)
