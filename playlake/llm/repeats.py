@@ -35,6 +35,9 @@ _RESULTS = "n_words bigint, n_removed bigint, repeats array<struct<start: bigint
 # The text that a task hashes at a time. Runs that repeat within it are settled there and sent on once.
 _PIECE_BYTES = 2**21
 
+# A large corpus has millions of buckets, more than a shuffle can have partitions, so a task takes several in turn.
+_MAX_TASKS = 2**15
+
 
 def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 2**23) -> DataFrame:
     """Add ``n_words``, ``n_removed``, the maximal ``repeats`` as ranges of words, and ``kept_text``.
@@ -42,8 +45,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 2**23)
     A word is removed if it lies in a run of ``window`` words that also starts anywhere else, in
     any document. All occurrences go, judged on the input. Words are separated by ASCII white space
     and compared exactly, through fingerprints of over 64 bits. ``kept_text`` is the text without
-    the repeats and the white space after each. One task matches the hashes of about
-    ``bucket_bytes`` of text.
+    the repeats and the white space after each. A task matches the hashes of about
+    ``bucket_bytes`` of text at a time.
 
     A text shorter than a window is kept whole, and a null text is empty. A repeated row is another
     occurrence. Ids may be null or shared. Input columns named like the results are replaced.
@@ -96,7 +99,8 @@ def _lone_runs(packets: DataFrame, print_type: type, buckets: int) -> DataFrame:
         lone = asked[np.searchsorted(prints, asked["print"], "right") - np.searchsorted(prints, asked["print"]) == 1]
         return pa.table({name: lone[name].astype(np.int64) for name in ("hash", "crc", "position")})
 
-    grouped = packets.repartitionById(buckets, "bucket").groupBy("bucket")
+    tasks = max(shuffle_tasks(packets), min(buckets, _MAX_TASKS))
+    grouped = packets.repartitionById(tasks, "bucket").groupBy("bucket")
     lone = grouped.applyInArrow(match, "hash bigint, crc bigint, position bigint")
     listed = lone.groupBy("hash", "crc").agg(F.collect_list(F.col("position").cast("int")).alias("positions"))
     return listed.select(F.struct("hash", "crc").alias("key"), "positions")

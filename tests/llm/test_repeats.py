@@ -53,6 +53,14 @@ def test_a_passage_in_every_document_goes_and_the_layout_of_the_rest_stays(spark
     assert kept == {n: f" Title {n}\nend{n}\tof it\n" for n in range(300)} | {300: "", 301: "lo " * 35}
 
 
+def test_a_task_takes_many_buckets_in_turn(spark, monkeypatch):
+    monkeypatch.setattr("playlake.llm.repeats._MAX_TASKS", 8)
+    texts = [" ".join(prose(n, 30) + prose(f"shared {n % 70}", 10)) for n in range(100)]
+    rows = remove_repeats(corpus(spark, texts), 9, bucket_bytes=50).toArrow().to_pylist()
+    assert sum(row["n_removed"] for row in rows) == 600
+    assert_equals_brute_force(rows, 9)
+
+
 def test_odd_rows(odd):
     rows = assert_rows_pass_through(remove_repeats(odd, 8), odd, RESULTS)
     assert [row["n_removed"] for row in rows if row["doc_id"] == 4] == [60, 60]
