@@ -64,9 +64,10 @@ def assign_shards(
     or else at the nearest change of key. A shard is cut further into as many ranges as the session
     has shuffle partitions for, so a few huge shards still occupy the whole cluster.
 
-    Rows with equal keys, such as repeated rows, share a shard and get slots of their own. A null or
-    empty text has just the overhead. A text larger than a shard's share, or a table of few rows,
-    leaves some shards empty. Input columns named like the results are replaced.
+    Rows with equal keys, such as repeated rows, share a shard and get slots of their own. Without a
+    ``key`` these lie at random in their range, so that a mix's repeats do not fill one training batch.
+    A null or empty text has just the overhead. A text larger than a shard's share, or a table of
+    few rows, leaves some shards empty. Input columns named like the results are replaced.
     """
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be positive")
@@ -82,13 +83,13 @@ def assign_shards(
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_below[part - part % parts] for part, rows in enumerate(rows_below)]
     part = _rank_among([splitter.key for splitter in splitters if splitter.key is not None])
-    place = F.row_number().over(Window.partitionBy("part").orderBy("key", "tie")) - 1
-    placed = (
-        keyed.withColumn("part", part)
-        .repartitionById(shards * parts, "part")
-        .withColumn("slot", constant(first_slots, "array<bigint>")[F.col("part")] + place)
-        .withColumn("shard", F.floor(F.col("part") / parts).cast("int"))
-    )
+    in_order = Window.partitionBy("part").orderBy("key", "tie")
+    dealt = keyed.withColumn("part", part).repartitionById(shards * parts, "part")
+    if key is None:
+        earlier_repeats = F.row_number().over(in_order) - F.rank().over(in_order)
+        dealt = dealt.withColumn("key", F.xxhash64("key", earlier_repeats))
+    slot = constant(first_slots, "array<bigint>")[F.col("part")] + F.row_number().over(in_order) - 1
+    placed = dealt.withColumns({"slot": slot, "shard": F.floor(F.col("part") / parts).cast("int")})
     return restore_columns(placed, docs, ["size", "shard", "slot"])
 
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -59,6 +60,16 @@ def test_a_huge_group_of_copies_is_cut_and_the_layout_does_not_matter(spark):
     assert rows_of(assign_shards(docs.repartition(7), 8, copies_together())) == rows_of(assigned)
 
 
+def test_repeated_rows_do_not_follow_each_other_in_a_shuffled_shard(spark):
+    once = corpus(spark, [f"text number {n}" for n in range(1000)])
+    docs = materialize(once.union(once))
+    assigned = assign_shards(docs, 4)
+    assert executed_plan(assigned).count("Exchange ") == 1
+    shards = gapless_shards(assigned.collect()).values()
+    assert sum(one.doc_id == other.doc_id for shard in shards for one, other in itertools.pairwise(shard)) < 30
+    assert rows_of(assign_shards(docs.repartition(7), 4)) == rows_of(assigned)
+
+
 def test_odd_rows_and_more_shards_than_rows(odd):
     rows = assert_rows_pass_through(assign_shards(odd, 24), odd, RESULTS)
     assert set(gapless_shards(rows)) <= set(range(24))
