@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.corpus import KEY_TYPE, annotate, content_key, decodable_text, hide_columns, restore_columns, row_key
-from playlake.llm.templates import NAME, UNIT, Tokens
+from playlake.llm.templates import LITERAL, NAME, NUMBER, UNIT, Tokens
 from playlake.llm.words import matrix_rows, pieces, text_function
 from playlake.operators.joins import lookup, tiled_join
 from playlake.storage.workspace import materialize, materialized
@@ -109,13 +109,18 @@ def _excerpts(windows: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def _coverage(met: DataFrame) -> DataFrame:
-    """Per excerpt and item: how many of the item's tokens are ``covered``, and whether any slot differs.
+    """Per excerpt and item: how many of the item's tokens are ``covered``, and whether some are only as a template.
 
     Slots are consistent if names are replaced one for one and a unit always by the same unit.
     Numbers are free, because equal numbers in a question are often unrelated quantities.
+
+    Any run of numbers or names fits any other, so an alignment must also be anchored by words that it
+    keeps, be they literal, names or units: as many in all as half a window has tokens. Fewer do if it
+    spans the whole item and either changes only numbers, or has a literal word and is longer than a window.
     """
     kind, theirs, ours = F.col("token.kinds"), F.col("token.item_values"), F.col("token.values")
-    place = F.struct((F.col("item_position") + F.col("offset")).alias("at"), (theirs != ours).alias("changed"))
+    at, as_written = F.col("item_position") + F.col("offset"), F.col("values") == F.col("item_values")
+    place = F.struct(at.alias("at"), as_written.alias("as_written"))
 
     def different(value: Column, *kinds: int) -> Column:
         return F.size(F.collect_set(F.when(kind.isin(*kinds), value)))
@@ -123,14 +128,20 @@ def _coverage(met: DataFrame) -> DataFrame:
     consistent = (different(F.struct(theirs, ours), NAME, UNIT) == different(theirs, NAME, UNIT)) & (
         different(ours, NAME) == different(theirs, NAME)
     )
-    as_written = F.when(F.col("values") == F.col("item_values"), place)
+    kept_words = F.size(F.collect_set(F.when((kind != NUMBER) & (theirs == ours), at)))
+    width, whole = F.max(F.size("kinds")), F.size(F.collect_set(at)) == F.col("tokens")
+    same_words = (kept_words > 0) & F.bool_and((kind == NUMBER) | (theirs == ours))
+    long_pattern = F.bool_or(kind == LITERAL) & (F.col("tokens") > width)
+    anchored = (2 * kept_words >= width) | (whole & (same_words | long_pattern))
+    places = F.when(consistent & anchored, F.collect_set(place)).otherwise(F.collect_set(F.when(as_written, place)))
+    covered, verbatim = F.size(F.collect_set("at")), F.size(F.collect_set(F.when(F.col("as_written"), F.col("at"))))
     return (
         met.select("*", F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("offset", "token"))
         .groupBy("excerpt", "item", "tokens", F.col("position") - F.col("item_position"))
-        .agg(F.when(consistent, F.collect_set(place)).otherwise(F.collect_set(as_written)).alias("places"))
+        .agg(places.alias("places"))
         .select("excerpt", "item", "tokens", F.inline("places"))
         .groupBy("excerpt", "item", "tokens")
-        .agg(F.count_distinct("at").alias("covered"), F.bool_or("changed").alias("reparameterized"))
+        .agg(covered.alias("covered"), (verbatim < covered).alias("reparameterized"))
     )
 
 

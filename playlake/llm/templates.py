@@ -71,13 +71,13 @@ class Tokens:
         self.kinds[self._among(NUMBER_WORDS) | (self.words.data[self.words.starts] - ord("0") < 10)] = NUMBER
 
     def windows(self, width: int) -> tuple[Windows, Windows]:
-        """Every window as it is written, and as a template if it has slots but is at least half literal."""
+        """Every window as it is written, and as a template if it has slots."""
         text, position = self.words.windows(width)
         start = self.words.bounds[text] + position
         written = Windows(text, position, start, span_hashes(self.values, start, width))
         slots_before = np.concatenate([[0], np.cumsum(self.kinds != LITERAL)])
         slots = slots_before[start + width] - slots_before[start]
-        slotted = written.where(np.flatnonzero((slots > 0) & (2 * slots <= width)))
+        slotted = written.where(np.flatnonzero(slots))
         canonical = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
         return written, slotted._replace(hash=span_hashes(canonical, slotted.start, width))
 

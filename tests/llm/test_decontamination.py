@@ -47,6 +47,44 @@ def test_copies_are_caught_in_any_guise_and_other_questions_are_not(spark, monke
     assert rows_of(kept.select("doc_id")) == [(n,) for n, contaminated, *_ in expected if not contaminated]
 
 
+def test_items_that_are_mostly_slots_are_caught_and_bare_runs_of_slots_are_not(spark):
+    def numbers(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    # These benchmark items and their copies are made up for the test.
+    runs = "Tom ran {} km on Monday, {} km on Tuesday and {} km on Friday. How many km did Tom run?"
+    laps = "Sum 5 kg of Oats, 3 kg of Rice, 8 kg of Corn, 2 kg of Rye, 6 kg of Wheat."
+    items = [
+        runs.format(5, 3, 8),
+        f"Find the mean of {numbers(1, 30)} and round it.",
+        f"Sort: {numbers(40, 14)}",
+        "Convert 5 km to miles.",
+        "Ann: 5 kg, Bob: 3 kg, Eve: 8 kg. Ann minus Bob?",
+        laps,
+        "Who is Mary Ann Evans?",
+        numbers(70, 20),
+    ]
+    clean = (False, 0, None, None, None)
+    cases = [
+        (runs.format(5, 3, 8), (True, 1, 0, 1.0, False)),
+        (runs.format(6, 4, 9), (True, 1, 0, 1.0, True)),
+        (runs.format(6, 4, 9).replace("Tom", "Ravi").replace("km", "miles"), (True, 1, 0, 1.0, True)),
+        (runs.format(6, 4, 9).partition(" How")[0], (True, 1, 0, 15 / 21, True)),
+        (runs.format(6, 4, 9).replace("Tom", "Ravi", 1), clean),
+        (f"Find the mean of {numbers(101, 30)} and round it.", (True, 1, 1, 1.0, True)),
+        (f"Sort: {numbers(140, 14)}", (True, 1, 2, 1.0, True)),
+        ("Convert 7 km to miles.", (True, 1, 3, 1.0, True)),
+        ("Ida: 1 lb, Max: 2 lb, Joe: 4 lb. Ida minus Max?", (True, 1, 4, 1.0, True)),
+        (laps, (True, 1, 5, 1.0, False)),
+        ("This is New York City.", clean),
+        (numbers(70, 20), (True, 1, 7, 1.0, False)),
+        (f"Scores: {numbers(200, 60)}", clean),
+    ]
+    docs = corpus(spark, [" ".join([*prose(n, 9), text, *prose(-n, 9)]) for n, (text, _) in enumerate(cases)])
+    flagged = Decontaminator().flag(docs, benchmark_of(spark, list(enumerate(items))))
+    assert rows_of(flagged.select("doc_id", *RESULTS)) == [(n, *result) for n, (_, result) in enumerate(cases)]
+
+
 def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
     met, coverage = [], decontamination._coverage
 
