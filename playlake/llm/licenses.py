@@ -28,6 +28,8 @@ _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)*)?(\
 _PUNCTUATION_AS_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WORDLESS_LINE = re.compile(r"\n[^\w\n]*\n")
 _HEADER = re.compile(r'(?:\s*(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;|%)[^\n]*))*', re.DOTALL)
+_SENTENCE_END = re.compile(r"""[.!?;]["')]*\s|\s[-|–—·•]+\s|/\*|\*/|<!--|-->|(?<=\S)[ \t]+(?://|#)""")
+_COPYRIGHT = re.compile(r"copyright(?:\s*\(c\))?|\(c\)|©", re.IGNORECASE)
 
 _Term = bytes | tuple[bytes, bytes]
 
@@ -59,6 +61,7 @@ class LicenseMatcher:
         for first, second in self._idf.keys() - self._vocabulary:
             self._followers[first].add(second)
         self._squares = {term: np.array(entries) ** (1, 2) for term, entries in self._postings.items()}
+        self._openings = {tuple(_words(text)[:2]) for _, text in templates}
 
     def vector(self, passage: str) -> dict[_Term, float]:
         """The unit vector of a passage, with logarithmic term frequencies."""
@@ -68,16 +71,40 @@ class LicenseMatcher:
         return {term: weight / norm for term, weight in weights.items()}
 
     def best_match(self, text: str) -> tuple[str | None, float | None]:
-        """The licence and cosine of the closest template to the whole text, its header, a paragraph or a line.
+        """The licence and cosine of the closest template to the text, its header, a paragraph, a line or a sentence.
 
         A granted licence wins over a reservation of rights, and the least identifier among equals.
         """
         if not self._could_match(text):
             return None, None
         passages = {text, _HEADER.match(text)[0], *_WORDLESS_LINE.split(text), *text.splitlines()}
-        matches = [match for passage in filter(self._could_match, passages) for match in self._matches(passage)]
+        likely = set(filter(self._could_match, passages))
+        parts = {part for passage in likely for part in self._parts(passage)}
+        likely.update(filter(self._could_match, parts - passages))
+        matches = [match for passage in likely for match in self._matches(passage)]
         return min(matches, key=lambda match: (match[0] == RESERVED, -match[1], match[0]), default=(None, None))
 
+    def _parts(self, passage: str) -> Iterator[str]:
+        """Each sentence, also without its copyright holder, and each run of sentences worded like the templates."""
+        sentences = _SENTENCE_END.split(passage)
+        notices = [self._without_holder(sentence) for sentence in sentences]
+        yield from sentences + notices
+        yield from (" ".join(run) for familiar, run in itertools.groupby(notices, self._familiar) if familiar)
+
+    def _without_holder(self, sentence: str) -> str:
+        """A holder's clause runs from a copyright mark up to the opening words of a template."""
+        mark = _COPYRIGHT.search(sentence)
+        words = _words(sentence[mark.end() :]) if mark else []
+        for start, pair in enumerate(itertools.pairwise(words)):
+            if pair in self._openings:
+                return b" ".join(words[start:]).decode()
+        return sentence
+
+    def _familiar(self, sentence: str) -> bool:
+        """Whether most of its pairs of words occur in templates."""
+        known = [pair in self._idf for pair in itertools.pairwise(_words(sentence))]
+        return 2 * sum(known) >= len(known)
+
     def _matches(self, passage: str) -> list[tuple[str, float]]:
         cosines: dict[int, float] = defaultdict(float)
         for term, weight in self.vector(passage).items():

@@ -37,6 +37,30 @@ def test_notices_match_anywhere_in_a_text_and_mentions_do_not(text, expected):
     assert MATCHER.best_match(f"{' '.join(prose(1, 5000))}\n{text}\nThe end.")[0] == expected
 
 
+# These headers and their copyright holders are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// Copyright (c) 2020 Acme Corp. Licensed under the MIT License.", "MIT"),
+        ("// Copyright (c) 2020 Acme Widget Corp, licensed under the MIT License", "MIT"),
+        ("# Copyright 2020 Acme Widget Corp. All rights reserved. Released under the ISC License.", "ISC"),
+        ("© 2020 Acme Widget Corp, all rights reserved", RESERVED),
+        ("/*! widget v1.2 | by Acme Corp | Licensed under the MIT License */var a=b(c,d,e,f,g)", "MIT"),
+        ("import widget, gadget, gizmo as w, sprocket as s  # SPDX-License-Identifier: MIT", "MIT"),
+        ("# A widget kit by Acme Corp. Licensed under\n# the MIT License. Ask Acme Corp about gadgets.", "MIT"),
+        ("We met at noon. Some liked tea, the MIT License, and long walks by the sea. Others left.", None),
+    ],
+)
+def test_a_notice_may_share_its_line_with_other_words(text, expected):
+    assert MATCHER.best_match(f"{text}\n{' '.join(prose(1, 300))}")[0] == expected
+
+
+def test_every_template_is_recognized_within_one_long_line():
+    for name, wording in TEMPLATES:
+        line = ". ".join(" ".join(words) for words in (prose(1, 300), wording.split(), prose(2, 300)))
+        assert MATCHER.best_match(line) == (name, 1.0), wording
+
+
 def test_the_quick_bound_never_hides_a_match():
     for words in (wording.split() for _, wording in TEMPLATES):
         for passage in (" ".join(part) for part in (words[:2], words[1:], words[::2], words[len(words) // 2 :])):
