@@ -57,12 +57,11 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_support: float = 0.005,
     min_urls: int = 3,
-    rule_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Rules "a URL with all these ``tokens`` is blocked", mined from rows of ``url`` and ``blocked``.
 
-    A rule has at most ``rule_tokens`` tokens. Its ``support``, the number of blocked URLs that it
+    A rule may have any number of tokens. Its ``support``, the number of blocked URLs that it
     fits, is at least ``min_urls`` and the share ``min_support`` of them; its ``confidence`` is the
     blocked share of all that it fits. A rule that contains another is left out. ``token`` is its
     rarest token, under which it is indexed.
@@ -96,18 +95,17 @@ def mine_rules(
         return materialize(counted.withColumn("confidence", F.col("support") / F.col("spread")))
 
     short, confident = F.size("basket") <= basket_tokens, F.col("confidence") >= min_confidence
-    measured = [measure(_frequent_itemsets(transactions.where(short), needed).where(F.size("tokens") <= rule_tokens))]
-    # Tokens that fit the very URLs that their rarest one fits are part of no shortest rule.
-    narrowing = (F.size("tokens") == 1) | (F.col("spread") < F.col("token_spread"))
-    long = transactions.where(~short)
-    proposed = long.select(F.explode(F.transform("basket", lambda token: F.array(token))).alias("tokens"))
-    while not proposed.isEmpty():
-        measured.append(measure(proposed.distinct()))
-        proposed = _extended(long, measured[-1].where(~confident & narrowing & (F.size("tokens") < rule_tokens)))
-
-    rules = union_all(measured).where(confident).select("tokens", "token", "support", "confidence").distinct()
-    nested = _fitting(rules.select(F.col("tokens").alias("basket")), rules).where(F.size("tokens") < F.size("basket"))
-    return rules.join(nested.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+    from_short, long = materialize(_frequent_itemsets(transactions.where(short), needed)), transactions.where(~short)
+    # A token that excludes no allowed URL cannot raise a confidence, whatever is added, so no shortest rule has it.
+    narrowing = F.col("spread") - F.col("support") < F.col("subset_allowed")
+    measured = [measure(frequent.select(F.array("token").alias("tokens")))]
+    growing = measured[0].where(~confident)
+    while not growing.isEmpty():
+        proposed = from_short.where(F.size("tokens") == len(measured) + 1).union(_extended(long, growing))
+        level = measure(_grown_from(proposed.distinct(), growing))
+        measured.append(level.drop("subset_allowed"))
+        growing = level.where(~confident & narrowing)
+    return union_all(measured).where(confident).select("tokens", "token", "support", "confidence")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -170,6 +168,22 @@ def _extended(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     return _fitting(baskets, itemsets).select(F.explode(grown).alias("tokens"))
 
 
+def _grown_from(proposed: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The ``tokens`` that are among the ``itemsets`` whichever one is left out.
+
+    ``subset_allowed`` is the least number of allowed URLs that any of those subsets fits.
+    """
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    known = itemsets.select(F.col("tokens").alias("subset"), (F.col("spread") - F.col("support")).alias("allowed"))
+    return (
+        lookup(proposed.withColumn("subset", F.explode(subsets)), known, ["subset"])
+        .groupBy("tokens")
+        .agg(F.count("*").alias("subsets"), F.min("allowed").alias("subset_allowed"))
+        .where(F.col("subsets") == F.size("tokens"))
+        .drop("subsets")
+    )
+
+
 def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``basket`` with the rules that it holds whole. Only rules indexed under one of its tokens are tried."""
     tried = lookup(baskets.withColumn("token", F.explode("basket")), rules, ["token"])

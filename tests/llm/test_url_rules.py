@@ -45,6 +45,17 @@ def test_mined_rules_equal_brute_force(spark, basket_tokens):
     ]
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 5, 12])
+def test_rules_are_as_long_as_confidence_needs(spark, basket_tokens):
+    patterns = [("cash", "free", "now", "win"), ("big", "claim", "gift", "prize", "today")]
+    kinds = [((*words, *extra), True) for words in patterns for extra in ((), ("page",))] + [(("page",), False)]
+    kinds += [(some, False) for words in patterns for some in itertools.combinations(words, len(words) - 1)]
+    rows = [(f"http://{n}/{'/'.join(words)}", blocked) for n, (words, blocked) in enumerate(kinds * 2)]
+    mined = mine_rules(literal_frame(spark, rows, LABELS), basket_tokens=basket_tokens)
+    found = [(tuple(token[5:] for token in rule.tokens), rule.support, rule.confidence) for rule in mined.collect()]
+    assert sorted(found) == [(words, 4, 1.0) for words in sorted(patterns)]
+
+
 def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     long_path = "/".join(prose("path", 300))
     mined = mine_rules(literal_frame(spark, [(f"http://{n}/{long_path}", True) for n in range(5)], LABELS))
