@@ -1,7 +1,7 @@
 """Live counts over event time.
 
-Both jobs aggregate in update mode, so periods that are still open show in the table. Counts only
-grow, so storing the greater of the old and new figure is right even when a batch is replayed.
+Periods that are still open show in the tables. Counts only grow, so storing the greater of the old
+and new figure is right even when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from playlake.functions import epoch
 from playlake.lake.layout import BY_MONTH
-from playlake.operators.frames import union_all
+from playlake.operators.frames import literal_frame, union_all
 from playlake.operators.ranking import top_per_group
-from playlake.plans.plays import TRACK, fact_key, has_listener, has_track, with_year_and_month
+from playlake.plans.plays import PLAY_KEY, TRACK, distinct_track_plays, has_listener, has_track, with_year_and_month
 from playlake.storage.tables import Table
 from playlake.streaming.events import first_arrivals, on_time_plays
 from playlake.streaming.runner import Job, each_batch
 
+# A chart starts with every slot and covers this many of them.
+_SLOT_MS = 6 * epoch.HOUR_MS
+_CHART_SLOTS = 4
+
 
 def hourly_table(path: str) -> Table:
     return Table(path, "hour_start timestamp, plays bigint, listeners bigint, year int, month int", BY_MONTH)
@@ -55,23 +59,49 @@ def trending_table(path: str) -> Table:
 def chart_trending_songs(events: DataFrame, table: Table, places: int = 10) -> Job:
     """Keep the most played tracks of each 24 hours that start at 00, 06, 12 or 18 UTC.
 
-    A track enters a chart only by gaining plays, so the new chart lies within the stored chart and
-    the counts that the batch changed.
+    As streaming state, each play would cost up to five entries. Plays are instead kept by day in a
+    table beside the charts, whose old days may be expired. A batch recounts just the charts that it
+    falls in, from just their days, so files may come in any order.
     """
-    heard = on_time_plays(events).where(has_track()).select(*fact_key(), *TRACK)
-    counts = (
-        first_arrivals(heard, "start_time")
-        .groupBy(F.window("start_time", "24 hours", "6 hours"), *TRACK)
-        .agg(F.count("*").alias("plays"))
-        .select(F.col("window.start").alias("window_start"), *TRACK, "plays")
-    )
+    schema = "ts bigint, userid string, sessionid bigint, song string, artist string, play_date date"
+    seen = Table(f"{table.path.rstrip('/')}.plays", schema, ("play_date",))
+    slot = epoch.period("ts", _SLOT_MS)
 
     def store(batch: DataFrame, _number: int) -> None:
+        spark = batch.sparkSession
+        seen.append(_dated(batch))
+        starts = {row[0] - back for row in batch.select(slot).distinct().collect() for back in range(_CHART_SLOTS)}
+        slots = {start + ahead for start in starts for ahead in range(_CHART_SLOTS)}
+        days = _dated(literal_frame(spark, [(number * _SLOT_MS,) for number in slots], "ts bigint"))
+        counts = _chart_counts(seen.read_touched(days).where(slot.isin(slots))).where(F.col("start").isin(starts))
+        touched = _windowed(literal_frame(spark, [(start,) for start in starts], "start bigint"))
+        order = [F.desc("plays"), *TRACK]
+
         def charts() -> DataFrame:
-            contenders = union_all([table.read_touched(batch), batch])
+            recounted = _windowed(top_per_group(counts, ["start"], order, places))
+            contenders = union_all([table.read_touched(touched), recounted])
             latest = contenders.groupBy(*BY_MONTH, "window_start", *TRACK).agg(F.max("plays").alias("plays"))
-            return top_per_group(latest, ["window_start"], [F.desc("plays"), *TRACK], places)
+            return top_per_group(latest, ["window_start"], order, places)
+
+        table.revise(spark, charts)
+
+    heard = on_time_plays(events).where(has_track()).select(*PLAY_KEY, *TRACK)
+    return {"trending_songs": each_batch(heard, "append", store)}
+
+
+def _chart_counts(heard: DataFrame) -> DataFrame:
+    """The distinct ``plays`` of each track in the chart that begins with the slot ``start``."""
+    per_slot = distinct_track_plays(heard).groupBy(*TRACK, epoch.period("ts", _SLOT_MS).alias("slot")).count()
+    start = F.explode(F.array(*(F.col("slot") - back for back in range(_CHART_SLOTS))))
+    # Even a hit is one row per slot by now, and its copies for the overlapping charts need no shuffle.
+    per_chart = per_slot.repartition(*TRACK).withColumn("start", start)
+    return per_chart.groupBy(*TRACK, "start").agg(F.sum("count").alias("plays"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("play_date", epoch.date("ts"))
 
-        table.revise(batch.sparkSession, charts)
 
-    return {"trending_songs": each_batch(with_year_and_month(counts, "window_start"), "update", store)}
+def _windowed(rows: DataFrame) -> DataFrame:
+    timed = rows.withColumn("window_start", epoch.instant(F.col("start") * _SLOT_MS))
+    return with_year_and_month(timed, "window_start")

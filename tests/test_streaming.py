@@ -202,3 +202,23 @@ def test_a_stateful_job_on_rocksdb_fails_rather_than_lose_a_file_unnoticed(spark
     assert list(tmp_path.glob("checkpoint/hourly_plays/state/**/*.zip"))
     with pytest.raises(OutOfOrderError):
         deliver(job, [play(T0)])
+
+
+def test_charts_need_no_streaming_state_and_count_resent_and_replayed_plays_once(spark, tmp_path, deliver, monkeypatch):
+    table, revise = counters.trending_table(f"{tmp_path}/charts"), Table.revise
+
+    def job(events):
+        return counters.chart_trending_songs(events, table, places=1)
+
+    def revise_and_stop(*args, **options):
+        revise(*args, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "revise", revise_and_stop)
+        deliver(job, [play(T0), play(T0 + 1), play(T0 + 2, song="Sun")])
+    deliver(job, [play(T0, file_date=TUESDAY), play(T0 - 1, song="Sun"), play(T0 - 2, song="Sun")])
+    hours = (F.unix_millis("window_start") - T0) / (60 * MINUTE_MS)
+    stored = sorted(rows_of(table.read(spark).select(hours, "song", "plays")))
+    assert stored == [(-24, "Sun", 2), (-18, "Sun", 3), (-12, "Sun", 3), (-6, "Sun", 3), (0, "Rain", 2)]
+    assert not list(tmp_path.glob("checkpoint/trending_songs/state/*"))
