@@ -2,17 +2,74 @@
 
 Spark's Word2Vec keeps the vectors of the whole vocabulary on one machine and broadcasts them. Here
 they stay a DataFrame throughout; only a square matrix of the vectors' length is ever collected.
+
+Sending a vector along every link would shuffle the graph many times over in each step. Instead,
+nodes are dealt into strips, each of which is one row that holds its vectors as a matrix, and strips
+into blocks of bounded size. The links from a block into a strip are packed once, as a tile. In a
+step, a task reads one block and some of its tiles, and only the sums per strip are shuffled.
 """
 
+import math
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.frames import union_all
 from playlake.operators.graphs import attach, degrees
-from playlake.storage.workspace import materialize, materialized, release
+from playlake.operators.joins import lookup
+from playlake.operators.numbering import number_rows
+from playlake.session import configured
+from playlake.storage.tables import Table
+from playlake.storage.workspace import materialize, materialized, release, scratch_path
+
+# Tasks call this module's helpers, and executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Spark would otherwise run a union of single partitions as a single task.
+_TASKS_STAY_APART = {"spark.sql.unionOutputPartitioning": "false"}
+
+# About the most that a task holds: one block of vectors, and one lane of that block's tiles.
+_BLOCK_BYTES = 256 * 2**20
+_LANE_LINKS = 8_000_000
+
+# About the most that a row holds.
+_STRIP_BYTES = 2 * 2**20
+_TILE_LINKS = 500_000
+
+# The vectors of this many links stay in a core's cache while they are added up.
+_CACHED_LINKS = 2048
+
+_TILE = "block int, lane int, strip int, targets binary, counts binary, sources binary, shares binary"
+_STRIP = "strip int, matrix binary, products array<double>"
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Node number n lies in strip ``n % strips`` at slot ``n // strips``, and strip s in block ``s % blocks``."""
+
+    dimensions: int
+    blocks: int
+    lanes: int
+    strips: int
+    slots: int
+
+    @classmethod
+    def fitting(cls, nodes: int, links: int, dimensions: int, cores: int) -> "_Grid":
+        size = 4 * dimensions * nodes
+        blocks = max(1, math.ceil(size / _BLOCK_BYTES))
+        tiles = max(1, math.ceil(links / _TILE_LINKS))
+        lanes = math.ceil(max(min(cores, tiles), links / _LANE_LINKS) / blocks)
+        strips = lanes * math.ceil(max(blocks, tiles / blocks, size / _STRIP_BYTES) / lanes)
+        return cls(dimensions, blocks, lanes, strips, math.ceil(nodes / strips))
+
+    def unpack(self, matrix: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(matrix.as_buffer(), "float32").reshape(self.slots, self.dimensions)
 
 
 @materialized
@@ -28,57 +85,151 @@ def embed(edges: DataFrame, dimensions: int = 32, tolerance: float = 0.002) -> D
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
     graph = materialize(edges)
-    nodes = materialize(degrees(graph))
-    padding = (nodes.agg(F.avg("degree")).first()[0] or 0.0) / 2
+    nodes = number_rows(degrees(graph), ["node"], "number")
+    size, mean_degree = nodes.agg(F.count("*"), F.avg("degree")).first()
+    grid = _Grid.fitting(size, graph.count(), dimensions, edges.sparkSession.sparkContext.defaultParallelism)
+    padding = (mean_degree or 0.0) / 2
     share = F.col("weight") / F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
-    links = materialize(attach(graph, nodes, "src", "dst").select("src", "dst", share.alias("share")))
-    summed = _weighted_sum("share", "src_vector", dimensions).cast("array<float>").alias("vector")
+    tiles = _tiles(attach(graph, nodes, "src", "dst").withColumn("share", share), grid)
 
-    def step(arrivals: DataFrame) -> DataFrame:
-        return materialize(arrivals.groupBy(F.col("dst").alias("node")).agg(summed))
-
-    # Start vectors follow from the node alone, so the first step needs no join.
-    start = F.array(*(F.xxhash64("src", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
-    vectors = step(links.withColumn("src_vector", start))
+    vectors = _step(tiles, _start_vectors(nodes, grid), np.eye(dimensions), grid)
     products, strength = _axis_products(vectors, dimensions), 0.0
     while True:
-        earlier, vectors = vectors, step(attach(links, _orthonormal(vectors, products), "src"))
+        earlier, vectors = vectors, _step(tiles, vectors, _orthonormal_axes(products), grid)
         release(earlier)
         products = _axis_products(vectors, dimensions)
         if products.trace() - strength <= tolerance * products.trace():
-            return _orthonormal(vectors, products, unit_rows=True)
+            found = _unit_vectors(vectors, _orthonormal_axes(products), grid)
+            return lookup(nodes, found, ["number"]).select("node", "vector")
         strength = products.trace()
 
 
-def _weighted_sum(weight: str, vector: str, dimensions: int) -> Column:
-    return F.array(*(F.sum(F.col(weight).cast("double") * F.col(vector)[axis]) for axis in range(dimensions)))
+def _tiles(links: DataFrame, grid: _Grid) -> DataFrame:
+    """Store the links as tiles, in a folder per block and lane.
 
+    A tile lists the slots that it reaches as ``targets``, ordered by their ``counts`` of links, and
+    in the same order each link's row in the block and its share.
+    """
 
-def _axis_products(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The dot product of every two axes, over all nodes."""
+    def pack(tile: pa.Table) -> pa.Table:
+        block, strip = divmod(tile["tile"][0].as_py(), grid.strips)
+        slots, sources, shares = (tile[name].to_numpy() for name in ("slot", "source", "share"))
+        counts = np.bincount(slots)
+        targets = np.argsort(counts, kind="stable")
+        order = np.argsort(np.argsort(targets)[slots] << 32 | sources)
+        targets = targets[counts[targets] > 0]
+        numbers = {"targets": targets, "counts": counts[targets], "sources": sources[order]}
+        packed = {name: values.astype("int32").tobytes() for name, values in numbers.items()}
+        place = {"block": block, "lane": strip % grid.lanes, "strip": strip}
+        return _row(**place, **packed, shares=shares[order].tobytes())
+
+    src_strip, src_slot = F.col("src_number") % grid.strips, F.floor(F.col("src_number") / grid.strips)
+    placed = links.select(
+        (src_strip % grid.blocks * grid.strips + F.col("dst_number") % grid.strips).cast("int").alias("tile"),
+        F.floor(F.col("dst_number") / grid.strips).cast("int").alias("slot"),
+        (F.floor(src_strip / grid.blocks) * grid.slots + src_slot).cast("int").alias("source"),
+        "share",
+    )
+    table = Table(scratch_path(links.sparkSession, "tiles"), _TILE, ("block", "lane"))
+    by_tile = placed.repartitionById(grid.blocks * grid.strips, "tile").groupBy("tile")
+    table.write_new(by_tile.applyInArrow(pack, _TILE), arranged=True)
+    return table.read(links.sparkSession)
+
+
+def _start_vectors(nodes: DataFrame, grid: _Grid) -> DataFrame:
+    """Strips of vectors that follow from each node alone."""
+
+    def pack(strip: pa.Table) -> pa.Table:
+        matrix = np.zeros((grid.slots, grid.dimensions), "float32")
+        values = strip["vector"].combine_chunks().flatten().to_numpy()
+        matrix[strip["number"].to_numpy() // grid.strips] = values.reshape(-1, grid.dimensions)
+        return _strip(strip["strip"][0].as_py(), matrix)
+
+    start = F.array(*(F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in range(grid.dimensions)))
+    dealt = nodes.select("node", "number", (F.col("number") % grid.strips).cast("int").alias("strip"))
+    by_strip = dealt.repartitionById(grid.strips, "strip").withColumn("vector", start).groupBy("strip")
+    return materialize(by_strip.applyInArrow(pack, _STRIP))
+
+
+def _step(tiles: DataFrame, vectors: DataFrame, axes: np.ndarray, grid: _Grid) -> DataFrame:
+    """Turn the vectors onto ``axes`` and sum them along the links."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, lane = np.zeros((math.ceil(grid.strips / grid.blocks), grid.slots, grid.dimensions), "float32"), []
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            if row["matrix"].is_valid:
+                block[row["strip"].as_py() // grid.blocks] = grid.unpack(row["matrix"]) @ axes
+            else:
+                lane.append(row.as_py())
+        for tile in lane:
+            sums = _weighted_sums(tile, block.reshape(-1, grid.dimensions), grid.slots)
+            yield from _strip(tile["strip"], sums).to_batches()
+
+    def add(parts: pa.Table) -> pa.Table:
+        matrix = sum(grid.unpack(part).astype(float) for part in parts["matrix"]).astype("float32")
+        return _strip(parts["strip"][0].as_py(), matrix)
+
+    def task(block: int, lane: int) -> DataFrame:
+        own_tiles = tiles.where(f"block = {block} AND lane = {lane}").drop("block", "lane")
+        own_vectors = vectors.where(f"strip % {grid.blocks} = {block}").select("strip", "matrix")
+        return union_all([own_vectors, own_tiles]).coalesce(1).mapInArrow(multiply, _STRIP)
+
+    sums = union_all(task(block, lane) for block in range(grid.blocks) for lane in range(grid.lanes))
+    if grid.blocks > 1:
+        sums = sums.repartitionById(grid.blocks * grid.lanes, "strip").groupBy("strip").applyInArrow(add, _STRIP)
+    with configured(sums.sparkSession, _TASKS_STAY_APART):
+        return materialize(sums)
+
+
+def _weighted_sums(tile: dict, block: np.ndarray, slots: int) -> np.ndarray:
+    """What a tile's links bring each slot. Slots with equally many links are multiplied together."""
+    targets, counts, sources = (np.frombuffer(tile[name], "int32") for name in ("targets", "counts", "sources"))
+    shares, sums, done = np.frombuffer(tile["shares"]), np.zeros((slots, block.shape[1]), "float32"), 0
+    lengths, firsts = np.unique(counts, return_index=True)
+    for length, alike in zip(lengths.tolist(), np.split(targets, firsts[1:]), strict=True):
+        at_once = max(1, _CACHED_LINKS // length)
+        for first in range(0, len(alike), at_once):
+            reached = alike[first : first + at_once]
+            links = slice(done, done := done + len(reached) * length)
+            neighbours = block.take(sources[links].reshape(-1, length), axis=0)
+            sums[reached] = (shares[links].reshape(-1, 1, length) @ neighbours)[:, 0]
+    return sums
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matrix = np.stack(batch["vector"]).astype(float)
-            yield pd.DataFrame({"cell": range(dimensions**2), "product": (matrix.T @ matrix).ravel()})
 
+def _axis_products(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """The dot product of every two axes, over all nodes."""
     products = np.zeros(dimensions**2)
-    partial = vectors.select("vector").mapInPandas(multiply, "cell int, product double")
-    for cell, total in partial.groupBy("cell").sum("product").collect():
+    for cell, total in vectors.select(F.posexplode("products")).groupBy("pos").sum("col").collect():
         products[cell] = total
     return products.reshape(dimensions, dimensions)
 
 
-def _orthonormal(vectors: DataFrame, products: np.ndarray, unit_rows: bool = False) -> DataFrame:
-    """Give every pattern equal weight; the strongest would otherwise drown the rest."""
+def _orthonormal_axes(products: np.ndarray) -> np.ndarray:
+    """Axes that give every pattern equal weight; the strongest would otherwise drown the rest."""
     strengths, patterns = np.linalg.eigh(products)
     present = strengths > 1e-12 * strengths.max()
-    axes = patterns[:, present] / np.sqrt(strengths[present]) @ patterns[:, present].T
+    return patterns[:, present] / np.sqrt(strengths[present]) @ patterns[:, present].T
+
+
+def _unit_vectors(vectors: DataFrame, axes: np.ndarray, grid: _Grid) -> DataFrame:
+    """A row per node ``number`` with its ``vector``, turned onto ``axes`` and scaled to length one."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            turned = grid.unpack(row["matrix"]) @ axes
+            lengths = np.linalg.norm(turned, axis=1, keepdims=True)
+            values = (turned / np.where(lengths > 0, lengths, 1)).astype("float32").ravel()
+            lists = pa.ListArray.from_arrays(np.arange(grid.slots + 1) * grid.dimensions, values)
+            numbers = np.arange(grid.slots) * grid.strips + row["strip"].as_py()
+            yield pa.record_batch({"number": numbers, "vector": lists})
+
+    return vectors.select("strip", "matrix").mapInArrow(unpack, "number bigint, vector array<float>")
+
+
+def _strip(number: int, matrix: np.ndarray) -> pa.Table:
+    """A strip's row, with its part of the dot product of every two axes."""
+    return _row(strip=number, matrix=matrix.tobytes(), products=(matrix.T.astype(float) @ matrix).ravel())
 
-    @F.pandas_udf("array<float>")
-    def whiten(batch: pd.Series) -> pd.Series:
-        whitened = np.stack(batch) @ axes
-        lengths = np.linalg.norm(whitened, axis=1, keepdims=True)
-        return pd.Series(list((whitened / np.where(unit_rows & (lengths > 0), lengths, 1)).astype("float32")))
 
-    return vectors.withColumn("vector", whiten("vector"))
+def _row(**cells: int | bytes | np.ndarray) -> pa.Table:
+    return pa.table({name: [np.int32(cell) if isinstance(cell, int) else cell] for name, cell in cells.items()})

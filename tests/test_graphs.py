@@ -83,3 +83,13 @@ def test_communities_are_found_even_if_every_joint_move_fails(spark, monkeypatch
     monkeypatch.setattr("playlake.operators.communities._ACTIVE_PERCENTS", (100,))
     (_, first), (_, second) = rows_of(communities(undirected(literal_frame(spark, [(1, 2, 3)], EDGES))))
     assert first == second
+
+
+def test_the_embedding_is_the_same_however_the_graph_is_tiled(spark, monkeypatch):
+    edges = ring_of_cliques(spark, 5, size=5)
+    whole = rows_of(embed(edges, 5, tolerance=0.05))
+    for name, limit in {"_BLOCK_BYTES": 200, "_STRIP_BYTES": 70, "_LANE_LINKS": 20}.items():
+        monkeypatch.setattr(f"playlake.operators.embedding.{name}", limit)
+    tiled = rows_of(embed(edges, 5, tolerance=0.05))
+    assert [node for node, _ in tiled] == list(range(25))
+    assert np.array([row[1] for row in tiled]) == pytest.approx(np.array([row[1] for row in whole]), abs=1e-5)
