@@ -70,7 +70,7 @@ class Lake:
 
         def counts(name: str) -> DataFrame:
             months = BY_MONTH if self.table(name).partition_by == BY_MONTH else ()
-            return self.read(spark, name).groupBy(F.lit(name).alias("table_name"), *months).count()
+            return self.table(name).read_whole(spark).groupBy(F.lit(name).alias("table_name"), *months).count()
 
         return union_all(map(counts, TABLE_KEYS)).select("table_name", *BY_MONTH, F.col("count").alias("n"))
 

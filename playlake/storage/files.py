@@ -20,6 +20,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name under which the operating system knows ``path``, if it lies on a local or mounted disk."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to ``path``."""
     file_system, location = _locate(spark, path)

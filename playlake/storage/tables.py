@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,13 +16,12 @@ from playlake.operators.frames import literal_frame, shuffle_tasks
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
 from playlake.storage import files
+from playlake.storage.folders import folder_name, read_folders, write_folders
 
 # What a table's folder may hold: markers, checksums, partition folders and data files.
 _TABLE_ENTRIES = "{_*,.*,*=*,part-*.parquet}"
 
-# How Spark names the folder of a null or empty value, and the characters that it escapes in others.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class ForeignDataError(ValueError):
@@ -36,7 +34,7 @@ class Table:
 
     ``range_key`` is for layouts with very many small folders, whose cost is in opening files and
     not in bytes. Such a table is range-partitioned on its folders and this unique key, which keeps
-    all tasks busy however small the data is.
+    all tasks busy however small the data is. On a mounted disk it is written by ``write_folders``.
     """
 
     path: str
@@ -56,6 +54,16 @@ class Table:
         """The stored rows in the declared types and order. Empty folder values come back null."""
         return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def read_whole(self, spark: SparkSession) -> DataFrame:
+        """Like ``read``, with each row's ``_file``, for jobs that visit every folder.
+
+        Very many small folders on a mounted disk are listed and opened by the tasks alone. A filter
+        then spares none of them.
+        """
+        if root := self._scattered_root(spark):
+            return read_folders(spark, root, self.schema)
+        return self.read(spark).withColumn("_file", F.col("_metadata.file_path"))
+
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` belong in. No other folder is even listed."""
         return self._read_folders(rows.sparkSession, self._folders_of(rows) if self.partition_by else [""])
@@ -75,12 +83,12 @@ class Table:
 
         With any write, pass ``arranged`` if the rows of a folder already lie together, to save a shuffle.
         """
-        return self._write(rows, "errorifexists", {}, arranged)
+        return self._write_whole(rows, "errorifexists", {}, arranged)
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
         """Replace the whole table, stale folders included."""
         self.require_replaceable(rows.sparkSession)
-        return self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, arranged)
+        return self._write_whole(rows, "overwrite", {"partitionOverwriteMode": "static"}, arranged)
 
     def overwrite_touched(self, rows: DataFrame, arranged: bool = False) -> int:
         """Replace only the folders that ``rows`` belong in."""
@@ -175,12 +183,8 @@ class Table:
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in, from the table's own down and spelt as Spark spells them."""
-
-        def spelt(value: str | None) -> str:
-            return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER)
-
         values = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct().collect()
-        return sorted({"/".join(f"{name}={spelt(row[name])}" for name in self.partition_by) for row in values})
+        return sorted({folder_name(self.partition_by, row) for row in values})
 
     def _read_folders(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         paths = [path for path in (f"{self.path}/{folder}" for folder in folders) if files.exists(spark, path)]
@@ -188,10 +192,27 @@ class Table:
             return literal_frame(spark, [], self.schema)
         return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
 
+    def _scattered_root(self, spark: SparkSession) -> str | None:
+        """Where the table is mounted, if it is one of very many small folders."""
+        return files.mounted_path(spark, self.path) if self.range_key and self.partition_by else None
+
+    def _write_whole(self, rows: DataFrame, mode: str, options: dict[str, str], arranged: bool) -> int:
+        spark = rows.sparkSession
+        if not (root := self._scattered_root(spark)):
+            return self._write(rows, mode, options, arranged)
+        rows = rows.select(*self.columns)
+        # A write of no rows leaves it to Spark to refuse or replace earlier output, as ``mode`` says.
+        emptying = rows.limit(0).write.mode(mode).options(**options).option(_MARK_SUCCESS, "false")
+        emptying.partitionBy(*self.partition_by).parquet(self.path)
+        written = write_folders(rows if arranged else self.arrange(rows), root, self.partition_by)
+        files.write_marker(spark, f"{self.path}/_SUCCESS")
+        spark.catalog.refreshByPath(self.path)
+        return written
+
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str], arranged: bool) -> int:
         rows = rows.select(*self.columns)
         written = Observation()
         counted = (rows if arranged else self.arrange(rows)).observe(written, F.count("*").alias("rows"))
-        options = {**options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {**options, _MARK_SUCCESS: "true"}
         counted.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         return written.get["rows"]

@@ -125,3 +125,36 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def scattered_rows(spark):
+    keys = ("a/b=c", "{x}[y]*", "50% é+", "%41", "007", "_a", "", None)
+    return literal_frame(spark, [(key, part, n) for n, key in enumerate(keys) for part in (0, None)], SCHEMA)
+
+
+def test_many_small_folders_cost_one_file_each_and_read_as_if_spark_wrote_them(spark, tmp_path):
+    plain = Table(f"{tmp_path}/plain", SCHEMA, ("part", "key"))
+    scattered = Table(f"{tmp_path}/many folders", SCHEMA, ("part", "key"), range_key="n")
+    scattered.write_new(literal_frame(spark, [("stale", 9, 0)], SCHEMA))
+    assert scattered.overwrite(scattered_rows(spark)) == plain.overwrite(scattered_rows(spark)) == 16
+    assert rows_of(scattered.read(spark)) == rows_of(plain.read(spark)) and scattered.is_complete(spark)
+    ours, sparks = ({path.parts[-2:] for path in tmp_path.glob(f"{name}/*/*")} for name in ("many folders", "plain"))
+    assert ours == sparks
+    assert {path.suffix for path in tmp_path.glob("many folders/*/*/*")} == {".parquet"}
+
+
+def test_a_failed_write_of_many_small_folders_shows_no_rows(spark, tmp_path):
+    scattered = Table(f"{tmp_path}/table", SCHEMA, ("part", "key"), range_key="n")
+    with pytest.raises(Exception, match="too long"):
+        scattered.overwrite(literal_frame(spark, [("a", 1, 1), ("b" * 300, 1, 2)], SCHEMA))
+    assert not scattered.is_complete(spark) and scattered.read(spark).isEmpty()
+
+
+def test_many_small_folders_are_listed_by_tasks_and_give_the_same_rows(spark, tmp_path, remote):
+    mounted, distant = (Table(f"{root}/table", SCHEMA, ("part", "key"), range_key="n") for root in (tmp_path, remote))
+    distant.overwrite(scattered_rows(spark))
+    for table in (mounted, distant):
+        assert rows_of(table.read_whole(spark).drop("_file")) == rows_of(table.read(spark))
+    found = mounted.read_whole(spark)
+    assert {path for *_, path in rows_of(found)} == set(map(str, tmp_path.rglob("*.parquet")))
+    assert found.inputFiles() == []
