@@ -23,7 +23,7 @@ class IntegrityError(Exception):
 def integrity_report(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per table: its rows, null keys, repeated keys, facts that miss it, and rows no fact uses."""
     facts = lake.read(spark, "songplays")
-    reports = [_check_dimension(name, lake.read(spark, name), facts) for name in FOREIGN_KEYS]
+    reports = [_check_dimension(name, lake.table(name).read_whole(spark), facts) for name in FOREIGN_KEYS]
     fact_report = _totals("songplays", _key_counts("songplays", facts).drop(*TABLE_KEYS["songplays"]))
     return union_all([*reports, fact_report.withColumn("orphans", F.lit(0))]).select(
         "table_name", "total_rows", "null_keys", "repeated_keys", "orphans", "unused_rows"

@@ -342,3 +342,19 @@ def test_the_sampled_catalogue_is_what_the_sampled_users_play(spark, messy_dir,
     played = sampled_log.where("page = 'NextSong'")
     assert_same(sampled_log, log.where(sample.is_drawn()))
     assert_same(sampled_catalog, catalog.join(played, F.expr("title = song AND artist_name = artist"), "left_semi"))
+
+
+@pytest.fixture
+def listed_layouts(monkeypatch):
+    """The folder layouts of the tables whose files were all listed in one place."""
+    layouts, read = set(), Table.read
+    monkeypatch.setattr(Table, "read", lambda table, spark: layouts.add(table.partition_by) or read(table, spark))
+    return layouts
+
+
+def test_a_repeated_song_is_found_without_listing_all_song_files_in_one_place(spark, lake, catalog, listed_layouts):
+    Refresh(lake).load_all(catalog, log_of(spark, [play()]))
+    lake.table("songs").append(frame(spark, [{"song_id": "S1", "artist_id": "A9", "year": 1950}], schemas.SONGS))
+    with pytest.raises(integrity.IntegrityError, match="songs: 1 repeated keys, 0 orphaned"):
+        integrity.verify(spark, lake)
+    assert lake.songs_partition_by not in listed_layouts
