@@ -32,7 +32,7 @@ def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int =
         raise ValueError("A table cannot be compacted onto itself.")
     folder = target.partition_by
     # Opening the small files is the slow part, so it is done once.
-    rows = materialize(_with_files(spark, source))
+    rows = materialize(source.read_whole(spark))
     before = rows.groupBy(*folder).agg(
         F.count_distinct("_file").alias("files_before"), F.sum(row_bytes(*source.columns)).alias("bytes")
     )
@@ -41,12 +41,8 @@ def compact(spark: SparkSession, source: Table, target: Table, file_bytes: int =
     placed = lookup(rows, before, folder, nulls_match=True).withColumn("_piece", piece)
     target.write_new(placed.repartition(shuffle_tasks(placed), *folder, "_piece"), arranged=True)
 
-    rewritten = _with_files(spark, target)
+    rewritten = target.read_whole(spark)
     if digest(rows.select(*source.columns)) != digest(rewritten.select(*source.columns)):
         raise CompactionError(f"{target.path} differs from {source.path}")
     after = rewritten.groupBy(*folder).agg(F.count_distinct("_file").alias("files_after"))
     return lookup(before.drop("bytes"), after, folder, nulls_match=True)
-
-
-def _with_files(spark: SparkSession, table: Table) -> DataFrame:
-    return table.read(spark).withColumn("_file", F.col("_metadata.file_path"))

@@ -358,3 +358,11 @@ def test_a_repeated_song_is_found_without_listing_all_song_files_in_one_place(sp
     with pytest.raises(integrity.IntegrityError, match="songs: 1 repeated keys, 0 orphaned"):
         integrity.verify(spark, lake)
     assert lake.songs_partition_by not in listed_layouts
+
+
+def test_compaction_does_not_list_all_small_files_in_one_place(spark, tmp_path, listed_layouts):
+    source, target = Lake(str(tmp_path)).table("songs"), Table(f"{tmp_path}/compact", schemas.SONGS, ("year",))
+    songs = [{"song_id": f"S{n}", "artist_id": f"A{n}", "year": 1999} for n in range(20)]
+    source.overwrite(frame(spark, songs, schemas.SONGS))
+    assert rows_of(compaction.compact(spark, source, target)) == [(1999, 20, 1)]
+    assert source.partition_by not in listed_layouts
