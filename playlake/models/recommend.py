@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,10 @@ _RANKS_PER_ROW = 1000
 _SHORTLIST_FACTOR = 3
 _DEEPENING = 16
 
+# About how many links one task follows, and how many of those for any one user.
+_LINKS_PER_BUCKET = 8_000_000
+_LINKS_PER_PIECE = 1_000_000
+
 
 @materialized
 def recommend_artists(
@@ -69,15 +77,19 @@ def _best_lists(heard: DataFrame, model: DataFrame, least_chance: int, places: i
     An artist's evidence is at most its ``lead`` plus the user's ``slack``, which counts the best weak
     link of every heard artist. A list is right if any of its rows is ``certain``.
     """
-    strong, weak = model.where(F.col("chance") >= least_chance), model.where(F.col("chance") < least_chance)
-    ceilings = weak.groupBy("src").agg(F.max("chance").alias("ceiling"))
-    tastes = materialize(lookup(heard, ceilings, ["src"], "left").fillna({"ceiling": 0}))
+    is_strong = F.col("chance") >= least_chance
+    strong, weak = model.where(is_strong), model.where(~is_strong)
+    ceilings = model.groupBy("src").agg(
+        F.max(F.when(~is_strong, F.col("chance"))).alias("ceiling"), F.count_if(is_strong).alias("links")
+    )
+    tastes = materialize(lookup(heard, ceilings, ["src"], "left").fillna({"ceiling": 0, "links": 0}))
     evidence, allowance = F.col("plays") * F.col("chance"), F.col("plays") * F.col("ceiling")
     users = tastes.groupBy("userid").agg(
         F.sum("plays").alias("all_plays"), F.count("*").alias("artists"), F.sum(allowance).alias("slack")
     )
+    length = max(places, min(_SHORTLIST_FACTOR * places, MAX_PLACES))
     options = [
-        lookup(tastes, strong, ["src"]).withColumns({"evidence": evidence, "lead": evidence - allowance}),
+        _leading_artists(tastes, strong, length),
         _first_ranks(users, places).where(F.col("rank") < artists),
         tastes.select("userid", F.col("src").alias("rank"), F.lit(True).alias("heard")),
     ]
@@ -87,7 +99,6 @@ def _best_lists(heard: DataFrame, model: DataFrame, least_chance: int, places: i
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("evidence", "lead")), F.count("heard").alias("heard"))
         .where(F.col("heard") == 0)
     )
-    length = max(places, min(_SHORTLIST_FACTOR * places, MAX_PLACES))
     shortlists = materialize(top_per_group(unheard, ["userid"], [F.desc("lead"), "rank"], length))
     asked = lookup(tastes.where(F.col("ceiling") > 0), shortlists.select("userid", "rank"), ["userid"])
     rest = lookup(asked, weak, ["src", "rank"]).withColumn("evidence", evidence)
@@ -103,6 +114,54 @@ def _best_lists(heard: DataFrame, model: DataFrame, least_chance: int, places: i
     )
 
 
+def _leading_artists(tastes: DataFrame, strong: DataFrame, length: int) -> DataFrame:
+    """The ``evidence`` and ``lead`` that the strong links give each user's first ``length`` unheard artists.
+
+    Users are dealt into buckets, and an artist's links are sent once to a bucket, not to each
+    listener. A user with very many links is cut into pieces, which report every artist they reach.
+    """
+    loads = materialize(tastes.groupBy("userid").agg(F.sum("links").alias("load")))
+    total = loads.agg(or_zero(F.sum("load"))).first()[0]
+    buckets = max(tastes.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _LINKS_PER_BUCKET))
+    pieces = F.ceil(F.col("load") / _LINKS_PER_PIECE)
+    bucket = F.pmod(F.xxhash64("userid", F.col("src") % pieces), buckets).cast("int")
+    dealt = materialize(
+        lookup(tastes, loads.where(F.col("load") > 0), ["userid"]).select(
+            bucket.alias("bucket"), "userid", "src", "plays", "ceiling", (pieces == 1).alias("whole")
+        )
+    )
+    base = _CERTAINTY + 1
+    packed = strong.groupBy("src").agg(F.collect_list(F.col("rank") * base + F.col("chance")).alias("links"))
+    needed = lookup(dealt.select("bucket", "src").distinct(), packed, ["src"]).toDF("wanted_by", "artist", "links")
+
+    def follow(heard: pa.Table, model: pa.Table) -> pa.Table:
+        heard, model = heard.sort_by("userid"), model.sort_by("artist")
+        src, plays, ceiling, whole = (heard[name].to_numpy() for name in ("src", "plays", "ceiling", "whole"))
+        lists = model["links"].combine_chunks()
+        links, offsets = lists.flatten().to_numpy(), np.append(0, lists.value_lengths().to_numpy().cumsum())
+        starts, ends = (offsets[np.searchsorted(model["artist"].to_numpy(), src, side)] for side in ("left", "right"))
+        users = heard["userid"].combine_chunks().dictionary_encode().indices.to_numpy()
+        found = []
+        for own in np.split(np.arange(len(users)), np.flatnonzero(np.diff(users)) + 1):
+            sizes = ends[own] - starts[own]
+            via = np.repeat(own, sizes)
+            reached, chance = np.divmod(links[np.repeat(ends[own] - sizes.cumsum(), sizes) + np.arange(len(via))], base)
+            ranks, slots = np.unique(reached, return_inverse=True)
+            evidence, lead = np.zeros((2, len(ranks)), "int64")
+            np.add.at(evidence, slots, plays[via] * chance)
+            np.add.at(lead, slots, plays[via] * (chance - ceiling[via]))
+            kept = np.flatnonzero(~np.isin(ranks, src[own]))
+            if whole[own[0]]:
+                kept = kept[np.argsort(-lead[kept], kind="stable")[:length]]
+            found.append(np.stack([np.full(len(kept), own[0]), ranks[kept], evidence[kept], lead[kept]]))
+        rows, *figures = np.concatenate(found, axis=1)
+        return pa.table([heard["userid"].take(rows), *figures], ["userid", "rank", "evidence", "lead"])
+
+    by_bucket = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+    with_links = by_bucket.cogroup(needed.repartitionById(buckets, "wanted_by").groupBy("wanted_by"))
+    return with_links.applyInArrow(follow, "userid string, rank bigint, evidence bigint, lead bigint")
+
+
 def _neighbour_model(items: DataFrame, popularity: DataFrame) -> DataFrame:
     """The ``chance`` of a step from the artist ranked ``src`` to the one ranked ``rank``."""
     moves = undirected(transitions(items.where(F.col("sessionid").isNotNull()), "artist_id"))

@@ -12,6 +12,7 @@ from playlake.functions.epoch import DAY_MS, HOUR_MS
 from playlake.models import forecast, lapse, listeners, queries, recommend, songs, sql
 from playlake.models.artists import flow_rank, heard_together
 from playlake.models.holdout import cutoff_ms
+from playlake.operators.frames import literal_frame
 from playlake.plans.sql import LISTENER_PLAYS, PLAYS, SESSION_PLAYS, TRACK_IDS, TRACK_PLAYS
 from playlake.sources.staging import activity_log, log_and_catalog
 from tests import brute_force
@@ -207,3 +208,16 @@ def test_the_forecast_beats_repeating_the_week_before(spark, large_dir):
     _, actual, predicted = np.array(rows_of(queries.forecast_hourly_plays(spark, large_dir))).T
     _, week_before, _ = np.array(rows_of(forecast.forecast_hourly_plays(log, cutoff_ms(log, 14)))).T
     assert abs(predicted - actual).sum() < 0.85 * abs(week_before - actual).sum()
+
+
+def test_only_a_shortlist_leaves_the_task_that_follows_a_users_links(spark):
+    tastes = [("1", 0, 2, 1, 50), ("1", 50, 1, 0, 0)]
+    tastes = literal_frame(spark, tastes, "userid string, src bigint, plays bigint, ceiling bigint, links bigint")
+    strong = literal_frame(spark, [(0, n, 10 + n) for n in range(1, 51)], "src bigint, rank bigint, chance bigint")
+    assert rows_of(recommend._leading_artists(tastes, strong, 2)) == [("1", 48, 116, 114), ("1", 49, 118, 116)]
+
+
+def test_recommendations_are_the_same_when_users_are_cut_into_pieces(spark, sample_dir, monkeypatch):
+    whole = rows_of(queries.recommend_artists(spark, sample_dir))
+    monkeypatch.setattr(recommend, "_LINKS_PER_PIECE", 100)
+    assert rows_of(queries.recommend_artists(spark, sample_dir)) == whole
