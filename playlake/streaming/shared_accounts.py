@@ -71,11 +71,9 @@ def overlapping_plays(plays: DataFrame) -> DataFrame:
     def step(delay_ms: int, change: int) -> Column:
         return F.struct((F.col("ts") + delay_ms).alias("at"), F.lit(change).alias("change"))
 
-    varied = (F.min("session_id") != F.max("session_id")) & (F.min("location") != F.max("location"))
-    suspects = plays.groupBy("user_id").agg(varied.alias("varied")).where("varied")
     tallies = F.array(tally(1), tally(-1, "session_id"), tally(-1, "location"), tally(1, "session_id", "location"))
     steps = (
-        lookup(plays, suspects, ["user_id"], "left_semi")
+        _suspect_plays(plays)
         .select(*_PLAY, F.inline(tallies))
         .select("*", F.inline(F.array(step(0, 1), step(0, 0), step(OVERLAP_MS + 1, -1))))
         .withColumns({"section": epoch.period("at", _SECTION_MS), "is_reading": F.col("change") == 0})
@@ -86,6 +84,18 @@ def overlapping_plays(plays: DataFrame) -> DataFrame:
     return partners.where(F.col("partners") > 0).select(*_PLAY)
 
 
+def _suspect_plays(plays: DataFrame) -> DataFrame:
+    """The plays in or just before an hour in which their user is in several sessions and places.
+
+    No other play has a partner or is one, so only these are worth the twelve rows that the sweep takes.
+    """
+    hours = F.array(*(epoch.period(F.col("ts") + delay_ms, epoch.HOUR_MS) for delay_ms in (0, OVERLAP_MS)))
+    placed = plays.withColumn("hour", F.explode(F.array_distinct(hours)))
+    varied = (F.min("session_id") != F.max("session_id")) & (F.min("location") != F.max("location"))
+    suspects = placed.groupBy("user_id", "hour").agg(varied.alias("varied")).where("varied")
+    return materialize(lookup(placed, suspects, ["user_id", "hour"], "left_semi").select(*_PLAY).distinct())
+
+
 def _dated(plays: DataFrame) -> DataFrame:
     return plays.withColumn("play_date", epoch.date("ts"))
 

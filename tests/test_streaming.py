@@ -222,3 +222,13 @@ def test_charts_need_no_streaming_state_and_count_resent_and_replayed_plays_once
     stored = sorted(rows_of(table.read(spark).select(hours, "song", "plays")))
     assert stored == [(-24, "Sun", 2), (-18, "Sun", 3), (-12, "Sun", 3), (-6, "Sun", 3), (0, "Rain", 2)]
     assert not list(tmp_path.glob("checkpoint/trending_songs/state/*"))
+
+
+def test_plays_far_in_time_from_any_other_place_are_not_swept(spark, monkeypatch):
+    swept, sweep = [], shared_accounts.with_running_total
+    monkeypatch.setattr(shared_accounts, "with_running_total", lambda *args: swept.append(args[0]) or sweep(*args))
+    close = [("1", T0 - 5 * MINUTE_MS, 1, "Rome"), ("1", T0, 2, "Oslo")]
+    far = [("1", T0 + day * DAY_MS, 2 + day, f"Town {day}") for day in range(1, 9)]
+    plays = literal_frame(spark, close + far, "user_id string, ts bigint, session_id bigint, location string")
+    assert rows_of(shared_accounts.overlapping_plays(plays)) == close[1:]
+    assert rows_of(swept[0].select(*plays.columns).distinct()) == close
