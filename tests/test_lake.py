@@ -366,3 +366,15 @@ def test_compaction_does_not_list_all_small_files_in_one_place(spark, tmp_path,
     source.overwrite(frame(spark, songs, schemas.SONGS))
     assert rows_of(compaction.compact(spark, source, target)) == [(1999, 20, 1)]
     assert source.partition_by not in listed_layouts
+
+
+def test_songs_take_one_file_per_folder_which_erasure_leaves_alone(spark, lake, catalog):
+    def song_files():
+        return {path: path.read_bytes() for path in Path(lake.table("songs").path).glob("*/*/*")}
+
+    Refresh(lake).load_all(catalog, log_of(spark, [play(), play(userid="2")]))
+    before = song_files()
+    erasure.erase_users(lake, frame(spark, [{"user_id": "1"}], "user_id string"))
+    assert rows_of(lake.read(spark, "songplays").select("user_id")) == [("2",)]
+    assert song_files() == before
+    assert len(before) == lake.read(spark, "songs").select(*lake.songs_partition_by).distinct().count()
