@@ -134,7 +134,10 @@ def _add_long_overlap(pairs: DataFrame, baskets: DataFrame, kinds: DataFrame) ->
             F.when(both_long, F.greatest("src_kind", "dst_kind")).alias("more"),
         )
     )
-    probes = tiled_join(typed.select("fewer", "more").distinct(), baskets.toDF("fewer", "basket"), ["fewer"])
+    # Most pairs have an item without long baskets. In a join, their null kinds would all meet in one partition.
+    overlapping, apart = typed.where(F.col("fewer").isNotNull()), typed.where(F.col("fewer").isNull())
+    probes = tiled_join(overlapping.select("fewer", "more").distinct(), baskets.toDF("fewer", "basket"), ["fewer"])
     found = lookup(probes, baskets.toDF("more", "basket"), ["more", "basket"], "left_semi")
-    counted = lookup(typed, found.groupBy("fewer", "more").count(), ["fewer", "more"], "left")
-    return counted.select("src", "dst", (F.col("shared") + or_zero("count")).alias("shared"))
+    counted = lookup(overlapping, found.groupBy("fewer", "more").count(), ["fewer", "more"], "left")
+    added = counted.withColumn("shared", F.col("shared") + or_zero("count"))
+    return union_all([added, apart]).select("src", "dst", "shared")

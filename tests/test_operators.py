@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playlake.operators import cooccurrence
 from playlake.operators.cooccurrence import top_partners
 from playlake.operators.edit_distance import within_two_edits
 from playlake.operators.frames import digest, literal_frame
@@ -159,3 +160,18 @@ def test_similar_sets_include_all_copies_and_no_false_pair(spark):
     true = {pair for pair in jaccard_pairs(large) if pair[0] < pair[1] and pair[3] >= 0.7}
     assert {pair for pair in true if pair[3] == 1} <= found <= true
     assert len(found) >= 0.98 * len(true)
+
+
+def test_pairs_outside_long_baskets_do_not_gather_under_a_null_key(spark, monkeypatch):
+    null_keys = []
+
+    def watched(rows, table, on, *how):
+        if on == ["fewer", "more"]:
+            null_keys.append(rows.where("fewer IS NULL").count())
+        return lookup(rows, table, on, *how)
+
+    monkeypatch.setattr(cooccurrence, "lookup", watched)
+    members = [(node, basket) for basket, nodes in enumerate([(0, 1, 2), (0, 1), (7, 8)]) for node in nodes]
+    found = top_partners(literal_frame(spark, members, "node int, basket int"), 1, 1, short_basket=2)
+    assert rows_of(found.select("src", "dst", "shared")) == [(0, 1, 2), (1, 0, 2), (2, 0, 1), (7, 8, 1), (8, 7, 1)]
+    assert null_keys == [0]
