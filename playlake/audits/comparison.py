@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from playlake.lake.layout import BY_MONTH, TABLE_KEYS
 from playlake.operators.frames import union_all
 from playlake.operators.joins import lookup
+from playlake.operators.numbering import number_rows
 from playlake.plans import dimensions, facts
-from playlake.plans.plays import FACT_KEY
+from playlake.plans.plays import FACT_KEY, plays
 from playlake.storage.workspace import materialize
 
 
@@ -36,7 +37,12 @@ def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str], by: Sequen
 
 
 def paired_matching_impact(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per month, how the facts would change if title and name had to stand on one catalogue record."""
+    """Per month, how the facts would change if title and name had to stand on one catalogue record.
+
+    Places, devices and ids are only ordered and compared here, so they are shuffled as numbers.
+    """
+    log, catalog = _as_ranks(plays(log), "location", "useragent"), _as_ranks(catalog, "song_id", "artist_id")
+    catalog = materialize(catalog)
     independent = _catalog_dependent_tables(log, catalog)["songplays"]
     return count_changes(independent, facts.paired_facts(log, catalog), FACT_KEY, BY_MONTH)
 
@@ -52,6 +58,15 @@ def update_impact(log: DataFrame, catalog: DataFrame, updates: DataFrame) -> Dat
     )
 
 
+def _as_ranks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of each column by numbers that sort and compare alike. Nulls stay null."""
+    ranked = rows
+    for column in columns:
+        ranks = number_rows(rows.select(column).dropna().distinct(), [column], "_rank")
+        ranked = lookup(ranked, ranks, [column], "left").withColumn(column, F.col("_rank")).drop("_rank")
+    return ranked
+
+
 def _catalog_dependent_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     songs, artists = dimensions.songs(catalog), dimensions.artists(catalog)
     return {"songs": songs, "artists": artists, "songplays": facts.independent_facts(log, songs, artists)}

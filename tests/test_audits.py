@@ -1,7 +1,7 @@
-from playlake.audits import profiling, queries, sql
+from playlake.audits import comparison, profiling, queries, sql
 from playlake.operators.frames import literal_frame
 from tests.compare import assert_equals_statement, rows_of, statements
-from tests.datasets import NAN
+from tests.datasets import NAN, T0, catalog_of, log_of, play, record
 
 
 @statements(
@@ -85,3 +85,14 @@ def test_fields_are_typed_by_their_written_form(spark):
         ("power", "double", 1),
         ("wide", "double", 1),
     ]
+
+
+def test_both_matchings_are_compared_without_shuffling_places_devices_or_ids_as_text(spark, monkeypatch):
+    compared, count = [], comparison.count_changes
+    monkeypatch.setattr(comparison, "count_changes", lambda *args: compared.extend(args[:2]) or count(*args))
+    catalog = catalog_of(spark, [record("S1", "Rain", "A1", "Ana"), record("S2", "Sun", "A1", "Bo")])
+    # Only separate matching accepts Rain by Bo, which becomes the fact where its device sorts first.
+    crossed = [play(T0 + n, artist="Bo", useragent=agent) for n, agent in enumerate(["a", "z", None, "a"])]
+    log = log_of(spark, [*crossed, *(play(T0 + n, useragent="m") for n in range(3))])
+    assert rows_of(comparison.paired_matching_impact(log, catalog)) == [(2024, 12, 0, 1, 1, 2)]
+    assert [name for facts in compared for name, kind in facts.dtypes if kind == "string"] == ["user_id", "level"] * 2
