@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Spark would otherwise run a union of single partitions as a single task.
 _TASKS_STAY_APART = {"spark.sql.unionOutputPartitioning": "false"}
 
-# About the most that a task holds: one block of vectors, and one lane of that block's tiles.
+# About the most that a task holds: one block of vectors (twice that in the first step), and one lane of its tiles.
 _BLOCK_BYTES = 256 * 2**20
 _LANE_LINKS = 8_000_000
 
@@ -68,8 +68,8 @@ class _Grid:
         strips = lanes * math.ceil(max(blocks, tiles / blocks, size / _STRIP_BYTES) / lanes)
         return cls(dimensions, blocks, lanes, strips, math.ceil(nodes / strips))
 
-    def unpack(self, matrix: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(matrix.as_buffer(), "float32").reshape(self.slots, self.dimensions)
+    def unpack(self, matrix: pa.Scalar, dtype: str = "float32") -> np.ndarray:
+        return np.frombuffer(matrix.as_buffer(), dtype).reshape(self.slots, self.dimensions)
 
 
 @materialized
@@ -92,7 +92,7 @@ def embed(edges: DataFrame, dimensions: int = 32, tolerance: float = 0.002) -> D
     share = F.col("weight") / F.sqrt((F.col("src_degree") + padding) * (F.col("dst_degree") + padding))
     tiles = _tiles(attach(graph, nodes, "src", "dst").withColumn("share", share), grid)
 
-    vectors = _step(tiles, _start_vectors(nodes, grid), np.eye(dimensions), grid)
+    vectors = _step(tiles, _start_vectors(nodes, grid), np.eye(dimensions), grid, "float64")
     products, strength = _axis_products(vectors, dimensions), 0.0
     while True:
         earlier, vectors = vectors, _step(tiles, vectors, _orthonormal_axes(products), grid)
@@ -137,10 +137,10 @@ def _tiles(links: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def _start_vectors(nodes: DataFrame, grid: _Grid) -> DataFrame:
-    """Strips of vectors that follow from each node alone."""
+    """Strips of vectors that follow from each node alone, in double precision."""
 
     def pack(strip: pa.Table) -> pa.Table:
-        matrix = np.zeros((grid.slots, grid.dimensions), "float32")
+        matrix = np.zeros((grid.slots, grid.dimensions))
         values = strip["vector"].combine_chunks().flatten().to_numpy()
         matrix[strip["number"].to_numpy() // grid.strips] = values.reshape(-1, grid.dimensions)
         return _strip(strip["strip"][0].as_py(), matrix)
@@ -151,14 +151,14 @@ def _start_vectors(nodes: DataFrame, grid: _Grid) -> DataFrame:
     return materialize(by_strip.applyInArrow(pack, _STRIP))
 
 
-def _step(tiles: DataFrame, vectors: DataFrame, axes: np.ndarray, grid: _Grid) -> DataFrame:
+def _step(tiles: DataFrame, vectors: DataFrame, axes: np.ndarray, grid: _Grid, dtype: str = "float32") -> DataFrame:
     """Turn the vectors onto ``axes`` and sum them along the links."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, lane = np.zeros((math.ceil(grid.strips / grid.blocks), grid.slots, grid.dimensions), "float32"), []
+        block, lane = np.zeros((math.ceil(grid.strips / grid.blocks), grid.slots, grid.dimensions), dtype), []
         for row in (row for batch in batches for row in batch.to_struct_array()):
             if row["matrix"].is_valid:
-                block[row["strip"].as_py() // grid.blocks] = grid.unpack(row["matrix"]) @ axes
+                block[row["strip"].as_py() // grid.blocks] = grid.unpack(row["matrix"], dtype) @ axes
             else:
                 lane.append(row.as_py())
         for tile in lane:
