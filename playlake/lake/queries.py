@@ -42,6 +42,7 @@ logger = logging.getLogger(__name__)
 
 # A scratch lake holds nothing that an empty input could destroy.
 _SCRATCH_OPTIONS = RefreshOptions(allow_empty=True)
+_STAGING_OPTIONS = RefreshOptions(allow_empty=True, stored_inputs=True)
 
 
 def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def lake_replace_output(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     refresh_from_files(spark, *_raw_globs(spark, data_dir), lake, _SCRATCH_OPTIONS, _log_count)
     log, catalog = log_and_catalog(spark, data_dir)
-    Refresh(lake, _SCRATCH_OPTIONS, _log_count).load_all(catalog, log)
+    Refresh(lake, _STAGING_OPTIONS, _log_count).load_all(catalog, log)
     return lake.row_counts(spark)
 
 
@@ -105,7 +106,7 @@ def lake_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake from the staging tables and test its keys and links; raises if it fails."""
     lake = _new_lake(spark)
     log, catalog = log_and_catalog(spark, data_dir)
-    Refresh(lake, _SCRATCH_OPTIONS, _log_count).load_all(catalog, log)
+    Refresh(lake, _STAGING_OPTIONS, _log_count).load_all(catalog, log)
     return integrity.verify(spark, lake)
 
 
@@ -113,7 +114,7 @@ def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake and erase its dormant accounts; returns the rows read back before and after."""
     lake = _new_lake(spark)
     log, catalog = log_and_catalog(spark, data_dir)
-    Refresh(lake, _SCRATCH_OPTIONS, _log_count).load_all(catalog, log)
+    Refresh(lake, _STAGING_OPTIONS, _log_count).load_all(catalog, log)
     place = ["table_name", *BY_MONTH]
 
     def rows_per_user(name: str) -> DataFrame:

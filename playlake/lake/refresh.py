@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.functions.columns import sort_order
 from playlake.lake.layout import TABLE_KEYS, Lake
 from playlake.operators.frames import cached, digest
 from playlake.plans import dimensions, facts
 from playlake.plans.plays import plays
+from playlake.session import configured
 from playlake.sources import json_files
 from playlake.storage import files
 from playlake.storage.workspace import materialize, scratch_scope
@@ -24,6 +26,9 @@ Progress = Callable[[str, int], None]
 
 _UNUSED_COLUMNS = ("num_songs", "iteminsession", "length", "file_date")
 
+# Where a task's part of the catalogue proves this small, it is hashed, so that the plays need no sorting.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
+
 
 class EmptyInputError(ValueError):
     """An input held nothing to load, so going on would have emptied the lake."""
@@ -41,6 +46,8 @@ class RefreshOptions:
     concurrent: write the tables side by side, so that executors stay busy while one is committed.
     dense_ids: number the facts from 0 in key order, the same in every run. This costs a sort and a
         scratch copy of the largest table; without it, ids are unique but have gaps.
+    stored_inputs: the inputs are Parquet tables outside the lake, which a scratch copy would make no
+        cheaper to read. They are read where they lie, and must not change during the run.
     """
 
     row_limit: int = 0
@@ -48,12 +55,13 @@ class RefreshOptions:
     allow_empty: bool = False
     concurrent: bool = True
     dense_ids: bool = False
+    stored_inputs: bool = False
 
 
 class Refresh:
     """One run against one lake. ``counts`` holds the records read and the full size of each table.
 
-    Inputs are parsed once into scratch tables, from which each lake table reads only its columns.
+    Raw inputs are parsed once into scratch tables, from which each lake table reads only its columns.
     ``progress`` is called with each entry of ``counts`` as soon as it is known.
     """
 
@@ -66,7 +74,7 @@ class Refresh:
         self._stamp = f"{self.options.run_id} {shape}"
 
     def load_all(self, catalog: DataFrame, log: DataFrame) -> dict[str, int]:
-        """Replace all five tables. Both inputs are read in full before any output is touched."""
+        """Replace all five tables. Both inputs are read in full before any earlier output is touched."""
         with scratch_scope():
             records, play_rows = self._stage("catalog_records", catalog), self._stage("plays", plays(log))
             tables = _catalog_tables(records)
@@ -87,14 +95,20 @@ class Refresh:
             self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
 
     def _stage(self, item: str, rows: DataFrame) -> DataFrame:
-        staged = materialize(rows.drop(*_UNUSED_COLUMNS))
-        size = staged.count()
+        staged = rows.drop(*_UNUSED_COLUMNS)
+        if not self.options.stored_inputs:
+            staged = materialize(staged)
+        at_risk = self.options.stored_inputs and self._has_output(rows.sparkSession)
+        size = _read_through(staged) if at_risk else staged.count()
         if not size and not self.options.allow_empty:
             raise EmptyInputError(f"Found no {item.replace('_', ' ')}; the stored tables are left as they were.")
         self._add_to_stamp(staged)
         self._report(item, size)
         return staged
 
+    def _has_output(self, spark: SparkSession) -> bool:
+        return any(files.exists(spark, self.lake.table(name).path) for name in TABLE_KEYS)
+
     def _add_to_stamp(self, *inputs: DataFrame) -> None:
         """Tie the markers of a restartable run to its inputs, so that changed input is loaded again."""
         if self.options.run_id:
@@ -104,7 +118,7 @@ class Refresh:
         spark = next(iter(tables.values())).sparkSession
         for name in tables:
             self.lake.table(name).require_replaceable(spark)
-        with ThreadPoolExecutor(len(tables)) as pool:
+        with configured(spark, _HASH_JOINS), ThreadPoolExecutor(len(tables)) as pool:
             if self.options.concurrent:
                 started = [pool.submit(inheritable_thread_target(spark)(self._write), *job) for job in tables.items()]
                 sizes = (write.result() for write in started)
@@ -136,7 +150,8 @@ class Refresh:
             with scratch_scope():
                 written = table.overwrite(facts.with_dense_ids(kept), arranged=True)
         else:
-            written = table.overwrite(facts.with_unique_ids(table.arrange(kept)), arranged=True)
+            # The facts are built with each month's rows together.
+            written = table.overwrite(facts.with_unique_ids(kept), arranged=True)
         return rows.count() if limit > 0 else written
 
     def _report(self, item: str, size: int) -> None:
@@ -145,6 +160,11 @@ class Refresh:
             self._progress(item, size)
 
 
+def _read_through(rows: DataFrame) -> int:
+    """Count rows by reading every value, so that a damaged file fails here; a plain count reads no column."""
+    return rows.agg(F.count("*"), *map(F.count, rows.columns)).first()[0]
+
+
 def _catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
     return {"songs": dimensions.songs(records), "artists": dimensions.artists(records)}
 
@@ -153,7 +173,7 @@ def _log_tables(play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> d
     return {
         "users": dimensions.users(play_rows),
         "time": dimensions.time(play_rows),
-        "songplays": facts.independent_facts(play_rows, songs, artists),
+        "songplays": facts.independent_facts(play_rows, songs, artists, by_month=True),
     }
 
 

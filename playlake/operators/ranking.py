@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import ColumnOrName, sort_order
+from playlake.operators.frames import literal_frame, shuffle_tasks
 
 # Up to this limit Spark, by default, cuts every group down on the map side before the shuffle.
 MAX_PLACES = 1000
 
+# A task gets enough rows to be worth a file, and few enough to sort them in memory.
+TASK_ROWS = (100_000, 750_000)
+
+# A folder's keys are counted in this many buckets, among which that of a hot key stands out.
+_KEY_BUCKETS = 64
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], places: int, name: str = "place"
@@ -38,3 +47,36 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
     if not order:
         return rows.distinct()
     return top_per_group(rows, key, order, 1, "_place").drop("_place")
+
+
+def keep_first_by_folder(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    folder: Sequence[str],
+    estimate: DataFrame,
+    task_rows: tuple[int, int] = TASK_ROWS,
+) -> DataFrame:
+    """``keep_first``, whose one shuffle also brings each folder's rows together for a partitioned write.
+
+    The key must determine the ``folder`` columns. A folder is split by key among as many tasks as
+    its size calls for. Sizes are counted at once in ``estimate``, a frame with the key and folder
+    columns that is cheaper to compute than ``rows``; it decides the balance but never the result.
+    If a key repeats often enough to fill a task, repeats are dropped in a shuffle of their own first.
+    """
+    folder_hash = F.xxhash64(*folder).alias("_folder")
+    buckets = estimate.groupBy(folder_hash, F.pmod(F.xxhash64(*key), _KEY_BUCKETS)).count()
+    sizes = buckets.groupBy("_folder").agg(F.sum("count"), F.max("count")).collect()
+    least, most = task_rows
+    share = min(max(sum(size for _, size, _ in sizes) / shuffle_tasks(rows), least), most)
+    if not sizes or any(fullest - size / _KEY_BUCKETS > share for _, size, fullest in sizes):
+        return keep_first(rows, key, order).hint("rebalance", *folder)
+
+    widths = {name: math.ceil(size / share) for name, size, _ in sorted(sizes)}
+    *starts, tasks = accumulate(widths.values(), initial=0)
+    spans = zip(widths, starts, widths.values(), strict=True)
+    shares = literal_frame(rows.sparkSession, spans, "_folder bigint, _start int, _width int")
+    placed = rows.select("*", folder_hash).join(F.broadcast(shares), "_folder", "left")
+    task = F.coalesce(F.col("_start") + F.pmod(F.xxhash64(*key), "_width"), F.pmod(F.xxhash64(*key), tasks))
+    dealt = placed.select(*rows.columns, task.cast("int").alias("_task")).repartitionById(tasks, "_task")
+    return keep_first(dealt, [*key, "_task"], order).drop("_task")

@@ -10,7 +10,7 @@ from playlake import schemas
 from playlake.functions import epoch
 from playlake.operators.joins import lookup
 from playlake.operators.numbering import number_rows
-from playlake.operators.ranking import keep_first
+from playlake.operators.ranking import keep_first, keep_first_by_folder
 from playlake.plans.matching import catalog_tracks, track_records
 from playlake.plans.plays import FACT_KEY, TRACK, fact_key, listener_plays, play_details, with_year_and_month
 
@@ -18,14 +18,23 @@ from playlake.plans.plays import FACT_KEY, TRACK, fact_key, listener_plays, play
 FACT_ORDER = ("level", "song_id", "artist_id", "location", "user_agent")
 
 
-def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame, by_month: bool = False) -> DataFrame:
     """Facts for plays whose title is in ``songs`` and whose artist name is in ``artists``.
 
     The two are looked up separately, so a fact can pair one artist's song with another artist.
+    That is done once per distinct track, so the plays pass through one join however large the catalogue.
+
+    With ``by_month``, each month's facts come out together, ready to be written without another shuffle.
     """
     titles = songs.groupBy(F.col("title").alias("song")).agg(F.min("song_id").alias("song_id"))
     names = artists.groupBy(F.col("name").alias("artist")).agg(F.min("artist_id").alias("artist_id"))
-    return _one_per_key(lookup(lookup(play_details(log), titles, ["song"]), names, ["artist"]))
+    details = play_details(log)
+    tracks = lookup(lookup(details.select(*TRACK).distinct(), titles, ["song"]), names, ["artist"])
+    matches = lookup(details, tracks, TRACK)
+    if not by_month:
+        return _one_per_key(matches)
+    dated = with_year_and_month(matches.drop(*TRACK))
+    return keep_first_by_folder(dated, FACT_KEY, FACT_ORDER, ("year", "month"), with_year_and_month(details))
 
 
 def paired_facts(log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -56,6 +56,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder into another, as a job's commit does. A repeat moves those that are left."""
+    file_system, location = _locate(spark, source)
+    if not file_system.exists(location):
+        return
+    make_folder(spark, target)
+    for entry in file_system.listStatus(location):
+        if (name := entry.getPath().getName()).startswith("part-"):
+            _, published = _locate(spark, f"{target}/{name}")
+            if not file_system.exists(published) and not file_system.rename(entry.getPath(), published):
+                raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. That folder alone is removed when Spark exits."""
 

@@ -15,6 +15,7 @@ from playlake.functions.columns import ColumnOrName
 from playlake.operators.frames import literal_frame, shuffle_tasks
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import keep_first
+from playlake.session import configured
 from playlake.storage import files
 from playlake.storage.folders import folder_name, read_folders, write_folders
 
@@ -23,11 +24,32 @@ _TABLE_ENTRIES = "{_*,.*,*=*,part-*.parquet}"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A task that meets only a few folders keeps a file open for each, in place of sorting its rows by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class ForeignDataError(ValueError):
     """A folder that was to be replaced is not a table."""
 
 
+@dataclass(frozen=True)
+class StagedFolders:
+    """Finished folders of a journal that has the columns and layout of the table that they are meant for."""
+
+    spark: SparkSession
+    journal: Table
+    folders: Sequence[str]
+
+    def move_into(self, table: Table) -> int:
+        """Hand over the files that are still in the journal, and return their number of rows."""
+        size = self.journal._read_folders(self.spark, self.folders).count()
+        for folder in self.folders:
+            files.publish(self.spark, f"{self.journal.path}/{folder}", f"{table.path}/{folder}")
+        files.write_marker(self.spark, f"{table.path}/_SUCCESS")
+        self.spark.catalog.refreshByPath(table.path)
+        return size
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table lies and how it is laid out. A table has one writer at a time.
@@ -101,8 +123,10 @@ class Table:
         if files.count_matches(spark, self.path, "*") > files.count_matches(spark, self.path, _TABLE_ENTRIES):
             raise ForeignDataError(f"{self.path} holds files that belong to no table, so it is not replaced.")
 
-    def append(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Add rows to the table."""
+    def append(self, rows: DataFrame | StagedFolders, arranged: bool = False) -> int:
+        """Add rows to the table. Staged folders hand over their files, which are not written again."""
+        if isinstance(rows, StagedFolders):
+            return rows.move_into(self)
         # Under a shared attempt number, a commit would also publish what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
         return self._write(rows, "append", attempt, arranged)
@@ -119,35 +143,46 @@ class Table:
         self.finish_revision(spark)
         change_id = change_id or uuid.uuid4().hex
         if not self._is_applied(spark, change_id):
-            self._change(new_contents(), change_id)
+            self._journal_rows.overwrite(new_contents())
+            self._commit(spark, change_id)
 
     def finish_revision(self, spark: SparkSession) -> None:
-        """Copy the journal into the table, if a revision has stopped short of that."""
+        """Bring the journal into the table, if a revision has stopped short of that."""
         if change := self._unfinished_change(spark):
             change_id, *cleared = change
-            rows = self._journal_rows.read(spark)
-            if cleared:
-                # Folders that are left without rows have to be replaced too, which only naming them achieves.
-                for folder in cleared:
-                    rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-                self.append(rows)
+            if not cleared:
+                self.overwrite_touched(self._journal_rows.read(spark))
+            elif files.exists(spark, self._journal_folders.path):
+                # Once files begin to move, the table holds their only copy and must not be cleared again.
+                if not files.exists(spark, marker := f"{self._journal}/cleared/{change_id}"):
+                    self._clear(spark, cleared)
+                    files.write_marker(spark, marker)
+                self.append(StagedFolders(spark, self._journal_folders, cleared))
             else:
-                self.overwrite_touched(rows)
+                # Earlier versions journalled an erasure as plain rows.
+                self._clear(spark, cleared)
+                self.append(self._journal_rows.read(spark))
             files.write_marker(spark, f"{self._journal}/applied/{change_id}")
 
     def erase(self, keys: DataFrame) -> None:
         """Rewrite without them the folders that hold rows with these ``keys``, as safely as ``revise`` does.
 
-        The journal is emptied afterwards, so that the table is the only place that holds its rows.
+        The rows that stay are written once, unshuffled, to a journal in the table's layout, whose files
+        then move into place. Afterwards the table is the only place that holds its rows.
         """
         spark = keys.sparkSession
         self.finish_revision(spark)
         if folders := self._folders_of(lookup(self.read(spark), keys, keys.columns, "left_semi")):
             self.require_replaceable(spark)
             kept = lookup(self._read_folders(spark, folders), keys, keys.columns, "left_anti")
-            self._change(kept, uuid.uuid4().hex, folders)
-        if files.exists(spark, self._journal_rows.path) and not self._journal_rows.read(spark).isEmpty():
-            self._journal_rows.overwrite(literal_frame(spark, [], self.schema))
+            # Rewriting a file takes far longer than scanning it, so several tasks per core even out the load.
+            tasks = {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
+            with configured(spark, _UNSORTED_WRITES | tasks):
+                self._journal_folders.overwrite(kept, arranged=True)
+            self._commit(spark, uuid.uuid4().hex, folders)
+        for journal in (self._journal_rows, self._journal_folders):
+            if files.exists(spark, journal.path) and not (journal.is_complete(spark) and journal.read(spark).isEmpty()):
+                journal.overwrite(literal_frame(spark, [], self.schema))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], prefer: Sequence[ColumnOrName]) -> None:
         """Merge ``rows`` in: per key, the first of the stored and new rows by ``prefer`` stays.
@@ -168,13 +203,22 @@ class Table:
     def _journal_rows(self) -> Table:
         return Table(f"{self._journal}/rows", self.schema)
 
+    @property
+    def _journal_folders(self) -> Table:
+        return Table(f"{self._journal}/folders", self.schema, self.partition_by)
+
     def _is_applied(self, spark: SparkSession, change_id: str) -> bool:
         return files.exists(spark, f"{self._journal}/applied/{change_id}")
 
-    def _change(self, rows: DataFrame, change_id: str, cleared: Sequence[str] = ()) -> None:
-        self._journal_rows.overwrite(rows)
-        files.write_marker(rows.sparkSession, f"{self._journal}/pending", "\n".join([change_id, *cleared]))
-        self.finish_revision(rows.sparkSession)
+    def _commit(self, spark: SparkSession, change_id: str, cleared: Sequence[str] = ()) -> None:
+        files.write_marker(spark, f"{self._journal}/pending", "\n".join([change_id, *cleared]))
+        self.finish_revision(spark)
+
+    def _clear(self, spark: SparkSession, folders: Sequence[str]) -> None:
+        """Folders that are left without rows have to be replaced too, which only naming them achieves."""
+        nothing = literal_frame(spark, [], self.schema).drop(*self.partition_by)
+        for folder in folders:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _unfinished_change(self, spark: SparkSession) -> list[str]:
         """The id of the change that is journalled but not applied, if any, and the folders that it clears."""

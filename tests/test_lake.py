@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake import schemas
 from playlake.functions.epoch import DAY_MS
-from playlake.lake import compaction, erasure, incremental, integrity, parking, queries, song_history, sql
+from playlake.lake import compaction, erasure, incremental, integrity, parking, queries, refresh, song_history, sql
 from playlake.lake.layout import TABLE_KEYS, Lake
 from playlake.lake.quarantine import Quarantine
 from playlake.lake.refresh import EmptyInputError, Refresh, RefreshOptions
@@ -378,3 +378,22 @@ def test_songs_take_one_file_per_folder_which_erasure_leaves_alone(spark, lake,
     assert rows_of(lake.read(spark, "songplays").select("user_id")) == [("2",)]
     assert song_files() == before
     assert len(before) == lake.read(spark, "songs").select(*lake.songs_partition_by).distinct().count()
+
+
+def test_a_refresh_neither_copies_stored_inputs_nor_shuffles_its_facts_again(spark, lake, catalog, log, monkeypatch):
+    arranged, arrange = set(), Table.arrange
+    monkeypatch.setattr(Table, "arrange", lambda table, rows: arranged.add(table) or arrange(table, rows))
+    monkeypatch.delattr(refresh, "materialize")
+    counts = Refresh(lake, RefreshOptions(stored_inputs=True)).load_all(catalog, log.union(log))
+    assert (counts["plays"], counts["songplays"], len(data_files(lake.table("songplays")))) == (4, 2, 2)
+    assert lake.table("songplays") not in arranged
+
+
+def test_an_unreadable_column_of_a_stored_input_leaves_the_lake_as_it_was(spark, lake, catalog, log):
+    Refresh(lake).load_all(catalog, log)
+    before = set(Path(lake.root).rglob("*"))
+    # The damage is made up for the test.
+    damaged = log.withColumn("useragent", F.when(log.userid == "2", F.raise_error("damaged")).otherwise(log.useragent))
+    with pytest.raises(PySparkException, match="damaged"):
+        Refresh(lake, RefreshOptions(stored_inputs=True)).load_all(catalog, damaged)
+    assert set(Path(lake.root).rglob("*")) == before

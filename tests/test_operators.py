@@ -13,7 +13,7 @@ from playlake.operators.edit_distance import within_two_edits
 from playlake.operators.frames import digest, literal_frame
 from playlake.operators.joins import lookup, tiled_join
 from playlake.operators.numbering import number_rows
-from playlake.operators.ranking import keep_first, top_per_group
+from playlake.operators.ranking import keep_first, keep_first_by_folder, top_per_group
 from playlake.operators.sequences import exact_median, with_neighbours, with_running_total
 from playlake.operators.set_similarity import similar_sets
 from playlake.storage.workspace import materialize
@@ -175,3 +175,31 @@ def test_pairs_outside_long_baskets_do_not_gather_under_a_null_key(spark, monkey
     found = top_partners(literal_frame(spark, members, "node int, basket int"), 1, 1, short_basket=2)
     assert rows_of(found.select("src", "dst", "shared")) == [(0, 1, 2), (1, 0, 2), (2, 0, 1), (7, 8, 1), (8, 7, 1)]
     assert null_keys == [0]
+
+
+def foldered_rows(spark, key):
+    return spark.range(3000).selectExpr("id", f"{key} AS key").withColumn("folder", F.expr("IF(key > 99, 1, NULL)"))
+
+
+def test_one_shuffle_drops_repeats_and_splits_only_the_large_folder(spark):
+    rows = foldered_rows(spark, "nullif(id % 1500, 0)")
+    kept = keep_first_by_folder(rows, ["key"], ["id"], ["folder"], rows, task_rows=(400, 400))
+    assert rows_of(kept) == rows_of(keep_first(rows, ["key"], ["id"]))
+    assert executed_plan(kept).count(" Exchange ") == 1
+    tasks = kept.groupBy(F.spark_partition_id().alias("task"), "folder").count().collect()
+    assert len({row.task for row in tasks}) == len(tasks) == 8
+    assert [row.folder for row in tasks].count(None) == 1 and max(row["count"] for row in tasks) < 300
+
+
+@pytest.mark.parametrize("counted", ["id < 0", "id < 50", "id > 2000"])
+def test_a_wrong_estimate_of_the_folders_changes_no_row(spark, counted):
+    rows = foldered_rows(spark, "id % 1500")
+    kept = keep_first_by_folder(rows, ["key"], ["id"], ["folder"], rows.where(counted), task_rows=(400, 400))
+    assert rows_of(kept) == rows_of(rows.where("id < 1500"))
+
+
+def test_a_hot_key_is_cut_down_before_rows_are_gathered_by_folder(spark, monkeypatch):
+    rows = foldered_rows(spark, "least(id, 999)")
+    monkeypatch.setattr(type(rows), "repartitionById", None)
+    kept = keep_first_by_folder(rows, ["key"], ["id"], ["folder"], rows, task_rows=(400, 400))
+    assert rows_of(kept) == rows_of(rows.where("id < 1000"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.frames import literal_frame
 from playlake.operators.ranking import keep_first
-from playlake.storage import workspace
+from playlake.storage import files, workspace
 from playlake.storage.tables import Table
 from playlake.storage.versions import VersionedTable
 from tests.compare import rows_of
@@ -81,6 +81,51 @@ def test_a_revision_that_stops_halfway_through_the_table_is_finished_by_the_next
     assert [n for *_, n in rows_of(table.read(spark))] == [11, 21, 31]
 
 
+def erase_key(spark, table, key):
+    table.erase(literal_frame(spark, [(key,)], "key string"))
+
+
+def test_erasing_writes_the_other_rows_once_and_does_not_shuffle_them(spark, table, monkeypatch):
+    table.append(literal_frame(spark, [("x", 1, 1), ("x", None, 2), ("x", 3, 3)], SCHEMA))
+    sizes, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda *args: sizes.append(write(*args)))
+    monkeypatch.delattr(Table, "arrange")
+    erase_key(spark, table, "x")
+    assert sizes == [2] and table.is_complete(spark)
+    assert rows_of(table.read(spark)) == [("a", 1, 10), ("b", 2, 20), ("c", None, 30)]
+
+
+@pytest.mark.parametrize("copy_only", [False, True])
+def test_an_erasure_that_stops_between_two_moves_loses_and_doubles_nothing(
+    spark, table, tmp_path, monkeypatch, copy_only
+):
+    table.append(literal_frame(spark, [("x", part, 0) for part in (1, 2, None)], SCHEMA))
+    publish = files.publish
+
+    def move_and_stop(session, source, target):
+        if copy_only:
+            # An object store moves a file by copying it first.
+            shutil.copytree(source, target, dirs_exist_ok=True)
+        else:
+            publish(session, source, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish", move_and_stop)
+        erase_key(spark, table, "x")
+    assert not table.is_complete(spark)
+    erase_key(spark, table, "x")
+    assert rows_of(table.read(spark)) == [("a", 1, 10), ("b", 2, 20), ("c", None, 30)]
+    assert table.is_complete(spark) and not list(tmp_path.glob("table.journal/**/*.parquet"))
+
+
+def test_an_erasure_that_was_journalled_as_plain_rows_is_finished(spark, table):
+    Table(f"{table.path}.journal/rows", SCHEMA).write_new(table.read(spark).where("key = 'a'"))
+    files.write_marker(spark, f"{table.path}.journal/pending", "stopped\npart=1\npart=2")
+    table.finish_revision(spark)
+    assert rows_of(table.read(spark)) == [("a", 1, 10), ("c", None, 30)]
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, table, tmp_path):
     shutil.copytree(tmp_path / "table/part=1", tmp_path / "table/_temporary/0/task_1_0001_m_000000/part=7")
     table.append(literal_frame(spark, [("d", 1, 40)], SCHEMA))
