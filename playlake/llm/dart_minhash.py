near_duplicate_classes: throw each MinHash dart once

Symptom: Signing the texts was the costliest stage, and most of its time was Python.
Evidence: Throwing darts took 2.0 of 3.3 s in a profile. A text with an empty coordinate started over with twice the darts, and every dart paid for a weight test that only repeated shingles need.
Fix: Throw a few whole ranks at a time and carry on from there, test weights only above the lowest region, and count parities in integers. Signatures are the same bit for bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1171 -> 1014 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11748 -> 4657 s, shuffle 20.28 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 26.53 -> 26.53 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 4133 -> 1320 s, shuffle 1.70 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -10,6 +10,7 @@ k log k hits or so have to be thrown, however long the text is.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +55,7 @@ class Shingles(NamedTuple):
     def parities(self, slots: int) -> np.ndarray:
         """Per text, whether an odd number of its shingles hash to each of ``slots``."""
         cells = self.texts * slots + self.hashes.view(np.int64) % slots
-        return np.bincount(cells, self.counts, len(self.totals) * slots).reshape(-1, slots) % 2 == 1
+        return np.bincount(cells[self.counts & 1 == 1], minlength=len(self.totals) * slots).reshape(-1, slots) & 1 == 1
 
 
 def weighted_jaccard(left: Shingles, right: Shingles) -> np.ndarray:
@@ -66,40 +67,49 @@ def weighted_jaccard(left: Shingles, right: Shingles) -> np.ndarray:
 
 
 def signatures(shingles: Shingles, coordinates: int) -> np.ndarray:
-    """A row of ``coordinates`` 64-bit values per text."""
+    """A row of ``coordinates`` 64-bit values per text.
+
+    Darts are thrown for a few whole ranks at a time, each only once, until every coordinate has a hit.
+    """
     earliest = np.full((len(shingles.totals), coordinates), np.inf)
     texts, hashes, counts = shingles.texts, shingles.hashes, shingles.counts
-    darts = coordinates * (math.log(coordinates) + 2)
+    darts, reached = coordinates * max(math.log(coordinates) - 1, 1), np.zeros_like(shingles.totals)
     while len(texts):
-        shingle, coordinate, rank = _hits(hashes, counts, darts / shingles.totals[texts], coordinates)
-        np.minimum.at(earliest.ravel(), texts[shingle] * coordinates + coordinate, rank)
+        ranks = np.ceil(darts / shingles.totals).astype(np.int64)
+        for text, coordinate, rank in _hits(texts, hashes, counts, reached, ranks, coordinates):
+            np.minimum.at(earliest.ravel(), text * coordinates + coordinate, rank)
         unfinished = np.isinf(earliest).any(axis=1)[texts]
-        texts, hashes, counts, darts = texts[unfinished], hashes[unfinished], counts[unfinished], 2 * darts
+        texts, hashes, counts = texts[unfinished], hashes[unfinished], counts[unfinished]
+        darts, reached = 2 * coordinates, reached + ranks
     return scramble(earliest.view(np.uint64))
 
 
 def _hits(
-    hashes: np.ndarray, weights: np.ndarray, max_ranks: np.ndarray, coordinates: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingle, coordinate and rank of every dart below a shingle's weight and greatest rank.
+    texts: np.ndarray, hashes: np.ndarray, weights: np.ndarray, reached: np.ndarray, ranks: np.ndarray, coordinates: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of the text, coordinate and rank of every dart below a shingle's weight.
+
+    ``reached`` and ``ranks`` say for each text at which rank to begin and how many to cover.
 
     The weight axis is cut into regions of height 1, 2, 4 and so on, and each region along the rank
-    axis into cells of area one. Counts are never below 1, so no finer regions are needed.
+    axis into cells of area one. Counts are never below 1, so no finer regions are needed, and every
+    dart of the lowest region is a hit.
     """
-    shingle, level = expand(np.frexp(weights)[1])
-    height = np.ldexp(1.0, level)
-    reach, filled = max_ranks[shingle] * height, (weights[shingle] + 1) / height - 1
-    region, cell = expand(np.ceil(reach).astype(np.int64))
-    region_hashes = scramble(hashes[shingle] | level.view(np.uint64) << _HASH_BITS)
-    cell_hashes = scramble(region_hashes[region] + cell.view(np.uint64) * BASES[0])
-    found = []
-    for number, step in enumerate(_POISSON_STEPS, 1):
-        more = np.flatnonzero(cell_hashes >= step)
-        region, cell, cell_hashes = region[more], cell[more], cell_hashes[more]
-        # Of a dart's 64 bits, 32 place it along the cell, 16 across it, and 16 choose its coordinate.
-        dart = scramble(cell_hashes + number * BASES[1] % 2**64).view(np.int64)
-        along = cell + (dart & 0xFFFFFFFF) / 2**32
-        hit = np.flatnonzero((along < reach[region]) & ((dart >> 32 & 0xFFFF) / 2**16 < filled[region]))
-        found.append((region[hit], (dart[hit] >> 48 & 0xFFFF) * coordinates >> 16, along[hit]))
-    region, coordinate, along = map(np.concatenate, zip(*found, strict=True))
-    return shingle[region], coordinate, along / height[region]
+    for level in range(int(weights.max()).bit_length()):
+        height = 2**level
+        if level:
+            heavy = np.flatnonzero(weights >= height)
+            texts, hashes, weights = texts[heavy], hashes[heavy], weights[heavy]
+        shingle, cell = expand((ranks * height)[texts])
+        cell += (reached * height)[texts][shingle]
+        cell_hashes = scramble(scramble(hashes | level << _HASH_BITS)[shingle] + cell.view(np.uint64) * BASES[0])
+        for number, step in enumerate(_POISSON_STEPS, 1):
+            more = np.flatnonzero(cell_hashes >= step)
+            if not len(more):
+                break
+            shingle, cell, cell_hashes = shingle[more], cell[more], cell_hashes[more]
+            # Of a dart's 64 bits, 32 place it along the cell, 16 across it, and 16 choose its coordinate.
+            dart = scramble(cell_hashes + number * BASES[1] % 2**64).view(np.int64)
+            hit = (dart >> 32 & 0xFFFF) / 2**16 < (weights[shingle] + 1) / height - 1 if level else slice(None)
+            along = cell[hit] + (dart[hit] & 0xFFFFFFFF) / 2**32
+            yield texts[shingle[hit]], (dart[hit] >> 48 & 0xFFFF) * coordinates >> 16, along / height

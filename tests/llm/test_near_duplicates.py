@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -5,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import dart_minhash, queries
 from playlake.llm.corpus import read_table
 from playlake.llm.dart_minhash import Shingles, signatures, weighted_jaccard
 from playlake.llm.near_duplicates import NearDuplicates
@@ -68,6 +69,32 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
     assert all((signatures(Shingles.of(texts[n : n + 1], 5), 64) == together[n]).all() for n in range(60))
 
 
+def varied_shingles():
+    repetitive = ["a " * 70_000, "a b c d e f " * 37, "x y z " * 5 + "and more"]
+    distinct = [" ".join(f"w{n}" for n in range(length)) for length in (1, 5, 6, 40, 600, 600, 3000)]
+    return Shingles.of(pa.array([None, "", " \n", *repetitive, *distinct]), 5)
+
+
+def test_signatures_and_parities_of_odd_texts_keep_their_values():
+    shingles = varied_shingles()
+    values = [signatures(shingles, coordinates) for coordinates in (1, 64, 192)] + [shingles.parities(512)]
+    digest = hashlib.md5(b"".join(matrix.tobytes() for matrix in values)).hexdigest()
+    assert digest == "a4d1ecad0bf25944b750153bd36a246b"
+
+
+def test_no_dart_is_thrown_twice(monkeypatch):
+    thrown, throw = [], dart_minhash._hits
+
+    def recording(*args):
+        for hits in throw(*args):
+            thrown.extend(zip(*hits, strict=True))
+            yield hits
+
+    monkeypatch.setattr(dart_minhash, "_hits", recording)
+    signatures(varied_shingles(), 192)
+    assert len(thrown) == len(set(thrown)) > 0
+
+
 @pytest.mark.parametrize("crowd", [0, 64, 1000])
 def test_drifting_copies_and_a_shared_template_equal_brute_force(spark, crowd, monkeypatch):
     monkeypatch.setattr("playlake.llm.near_duplicates._PART_SHINGLES", 5000)
