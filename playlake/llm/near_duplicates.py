near_duplicate_classes: screen pairs on plain columns

Symptom: The join that screens pairs across classes used more JVM CPU than any other stage.
Evidence: It indexed the sketch and parity arrays for every pair. Its generated loop was 8,914 bytes, above the 8,000 that the JVM will compile.
Fix: Turn the arrays into plain columns once per row, before the join. The loop is now 5,550 bytes and the test on each pair is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1171 -> 1014 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11748 -> 4657 s, shuffle 20.28 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 26.53 -> 26.53 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 4133 -> 1320 s, shuffle 1.70 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -113,6 +113,7 @@ class NearDuplicates:
         plane = F.get("sketch", F.pmod("bucket", F.size("sketch")).cast("int"))
         chain = Window.partitionBy("bucket", block).orderBy(plane, "node")
         pairs = members.withColumns({f"other_{name}": F.lag(name).over(chain) for name in _SUMMARY})
+        pairs = self._flattened(self._flattened(pairs), "other_")
         return self._screened(pairs, deviations=0).select("src", "dst").distinct()
 
     def _across_classes(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -122,6 +123,8 @@ class NearDuplicates:
         if not mixed.where(crowded).isEmpty():
             crowd = mixed.where(crowded).select(*_SUMMARY, "leader").distinct().join(texts, "node")
             mixed = mixed.where(~crowded).unionByName(_mixed_buckets(self._by_rare_shingles(crowd)))
+        # Indexing the arrays in the join would be done for every pair, in a loop too long for the JVM to compile.
+        mixed = self._flattened(mixed)
         others = mixed.select("bucket", *(F.col(name).alias(f"other_{name}") for name in mixed.drop("bucket").columns))
         once = ~F.col("other_stray") | (F.col("leader") < F.col("other_leader"))
         # From their rarest common shingle on, two texts can share no more than the lesser rest.
@@ -165,11 +168,17 @@ class NearDuplicates:
         prefixes = with_holders.applyInPandas(rarest, "node bigint, bucket bigint, rest bigint")
         return lookup(prefixes, crowd.drop("text"), ["node"])
 
+    def _flattened(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Replace the arrays ``sketch`` and ``parities`` by a numbered column for each of their words."""
+        lengths = {f"{prefix}sketch": self._words * _SKETCH_BITS, f"{prefix}parities": _PARITY_WORDS}
+        words = {f"{name}_{at}": F.col(name)[at] for name, length in lengths.items() for at in range(length)}
+        return rows.withColumns(words).drop(*lengths)
+
     def _screened(self, pairs: DataFrame, deviations: float) -> DataFrame:
-        """The pairs whose summaries allow the threshold, with their nodes as ``src`` and ``dst``."""
+        """The pairs whose flattened summaries allow the threshold, with their nodes as ``src`` and ``dst``."""
 
         def differing(name: str, length: int) -> list[Column]:
-            return [F.col(name)[at].bitwiseXOR(F.col(f"other_{name}")[at]) for at in range(length)]
+            return [F.col(f"{name}_{at}").bitwiseXOR(F.col(f"other_{name}_{at}")) for at in range(length)]
 
         planes = differing("sketch", self._words * _SKETCH_BITS)
         unequal = sum(

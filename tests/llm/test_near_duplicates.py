@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -95,6 +96,19 @@ def test_no_dart_is_thrown_twice(monkeypatch):
     assert len(thrown) == len(set(thrown)) > 0
 
 
+def test_the_join_of_pairs_indexes_no_arrays(spark, monkeypatch):
+    plans, confirm = [], NearDuplicates._confirmed
+
+    def planning(self, pairs, texts):
+        plans.append(pairs._jdf.queryExecution().optimizedPlan().toString())
+        return confirm(self, pairs, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_confirmed", planning)
+    NearDuplicates().classify(corpus(spark, [" ".join(prose("shared", 100) + prose(n, 26)) for n in range(6)]))
+    screens = [line for line in plans[-1].splitlines() if "bit_count" in line]
+    assert screens and not any(re.search(r"#\d+\[\d+\]", line) for line in screens)
+
+
 @pytest.mark.parametrize("crowd", [0, 64, 1000])
 def test_drifting_copies_and_a_shared_template_equal_brute_force(spark, crowd, monkeypatch):
     monkeypatch.setattr("playlake.llm.near_duplicates._PART_SHINGLES", 5000)
