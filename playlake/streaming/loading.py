@@ -11,7 +11,7 @@ from playlake.lake.layout import BY_MONTH
 from playlake.plans import dimensions
 from playlake.plans.facts import track_facts
 from playlake.plans.matching import track_records
-from playlake.plans.plays import play_details, plays, with_year_and_month
+from playlake.plans.plays import PLAY_KEY, TRACK, play_details, plays, with_year_and_month
 from playlake.sources.json_files import read_log
 from playlake.storage.tables import Table
 from playlake.storage.versions import VersionedTable
@@ -46,8 +46,10 @@ def match_songplays(events: DataFrame, catalog: DataFrame, facts: Table, late_pl
     def store(batch: DataFrame, _number: int) -> None:
         append_new_facts(facts, track_facts(batch, tracks))
 
+    # Spark does not prune a batch's scan to the columns that ``store`` uses.
+    on_time = on_time_plays(events).select("page", *PLAY_KEY, *TRACK, "level", "location", "useragent")
     return {
-        "facts": each_batch(on_time_plays(events), "append", store),
+        "facts": each_batch(on_time, "append", store, cache=False),
         "late_plays": _append(plays(events).where(~is_on_time()), late_plays),
     }
 

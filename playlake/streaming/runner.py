@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +35,19 @@ class OutOfOrderError(Exception):
     """A file came so long after those of later days that a job with bounded state could not count its rows."""
 
 
-def each_batch(updates: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    updates: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None], cache: bool = True
+) -> DataStreamWriter:
     """A writer that hands each non-empty batch and its number to ``store``.
 
     The batch is cached and read to its end first: state is then updated exactly once, however
-    often ``store`` reads it.
+    often ``store`` reads it. A stream without state whose ``store`` reads it once needs no ``cache``.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        with cached(batch), scratch_scope():
-            if batch.count():
+        with cached(batch) if cache else nullcontext(), scratch_scope():
+            has_rows = batch.count() > 0 if cache else not batch.isEmpty()
+            if has_rows:
                 store(batch, number)
 
     return updates.writeStream.outputMode(output_mode).foreachBatch(process)

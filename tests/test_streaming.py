@@ -88,6 +88,39 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
+def test_a_batch_of_plays_is_neither_cached_nor_counted(spark, tmp_path, deliver, monkeypatch):
+    catalog = catalog_of(spark, [record("S1", "Rain", "A1", "Ana")])
+    facts, late = incremental.fact_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
+    held, persist = [], type(catalog).persist
+
+    def recording(rows):
+        held.append(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(type(catalog), "persist", recording)
+    monkeypatch.setattr(type(catalog), "count", None)
+    deliver(lambda events: loading.match_songplays(events, catalog, facts, late), [play(T0), play(T0 + 1)])
+    assert len(held) == 1 and "song_id" in held[0]
+    assert rows_of(facts.read(spark).select("songplay_id")) == [(0,), (1,)]
+
+
+def test_null_keys_repeats_and_empty_batches_leave_no_gap_in_the_ids(spark, tmp_path, deliver):
+    catalog = catalog_of(spark, [record("S1", "Rain", "A1", "Ana"), record("S2", None, "A1", "Ana")])
+    facts, late = incremental.fact_table(f"{tmp_path}/facts"), loading.late_plays_table(f"{tmp_path}/late")
+    nobody = play(T0, userid=None, sessionid=None)
+
+    def job(events):
+        return loading.match_songplays(events, catalog, facts, late)
+
+    deliver(job, [play(T0, page="Home"), play(None)])
+    assert not (tmp_path / "facts").exists()
+    for events in ([play(T0, song=None)], [nobody, nobody], [nobody, play(T0 + 1)], [nobody], [play(T0 + 2)]):
+        deliver(job, events)
+    stored = facts.read(spark).select("songplay_id", F.unix_millis("start_time") - T0)
+    assert rows_of(stored) == [(0, 0), (1, 1), (2, 2)]
+    assert rows_of(late.read(spark).select("ts")) == [(None,)]
+
+
 def test_files_are_ingested_once_as_they_land(spark, tmp_path):
     table = loading.plays_table(f"{tmp_path}/plays")
     for name, events in [("12/a.json", [play(T0), play(T0)]), ("01/b.json", [play(0)]), ("01/c.tmp", [play(T0)])]:
