@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import sort_order
 from playlake.lake.layout import TABLE_KEYS, Lake
 from playlake.operators.frames import cached, digest
+from playlake.operators.ranking import FolderSize
 from playlake.plans import dimensions, facts
 from playlake.plans.plays import plays
 from playlake.session import configured
@@ -76,15 +77,15 @@ class Refresh:
     def load_all(self, catalog: DataFrame, log: DataFrame) -> dict[str, int]:
         """Replace all five tables. Both inputs are read in full before any earlier output is touched."""
         with scratch_scope():
-            records, play_rows = self._stage("catalog_records", catalog), self._stage("plays", plays(log))
-            tables = _catalog_tables(records)
+            tables = _catalog_tables(self._stage_catalog(catalog))
+            play_rows, months = self._stage_plays(log)
             with cached(tables["songs"]), cached(tables["artists"]):
-                self._write_all(tables | _log_tables(play_rows, **tables))
+                self._write_all(tables | _log_tables(play_rows, months, **tables))
         return self.counts
 
     def load_catalog(self, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replace songs and artists, and return them whole, whatever the row limit."""
-        tables = _catalog_tables(self._stage("catalog_records", catalog))
+        tables = _catalog_tables(self._stage_catalog(catalog))
         self._write_all(tables)
         return tables["songs"], tables["artists"]
 
@@ -92,19 +93,32 @@ class Refresh:
         """Replace users, time and songplays, resolving plays against the catalogue stage's tables."""
         self._add_to_stamp(songs, artists)
         with scratch_scope():
-            self._write_all(_log_tables(self._stage("plays", plays(log)), songs, artists))
-
-    def _stage(self, item: str, rows: DataFrame) -> DataFrame:
+            self._write_all(_log_tables(*self._stage_plays(log), songs, artists))
+
+    def _stage_catalog(self, catalog: DataFrame) -> DataFrame:
+        records, at_risk = self._stage(catalog)
+        self._accept("catalog_records", records, _read_through(records) if at_risk else records.count())
+        return records
+
+    def _stage_plays(self, log: DataFrame) -> tuple[DataFrame, list[FolderSize]]:
+        """The plays and the sizes of their months. One pass measures these, counts the plays and finds damage."""
+        play_rows, at_risk = self._stage(plays(log))
+        months = facts.month_sizes(play_rows, also_read=play_rows.columns if at_risk else ())
+        self._accept("plays", play_rows, sum(month.rows for month in months))
+        return play_rows, months
+
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows to load, and whether damage to them could still show after earlier output is gone."""
         staged = rows.drop(*_UNUSED_COLUMNS)
         if not self.options.stored_inputs:
-            staged = materialize(staged)
-        at_risk = self.options.stored_inputs and self._has_output(rows.sparkSession)
-        size = _read_through(staged) if at_risk else staged.count()
+            return materialize(staged), False
+        return staged, self._has_output(rows.sparkSession)
+
+    def _accept(self, item: str, staged: DataFrame, size: int) -> None:
         if not size and not self.options.allow_empty:
             raise EmptyInputError(f"Found no {item.replace('_', ' ')}; the stored tables are left as they were.")
         self._add_to_stamp(staged)
         self._report(item, size)
-        return staged
 
     def _has_output(self, spark: SparkSession) -> bool:
         return any(files.exists(spark, self.lake.table(name).path) for name in TABLE_KEYS)
@@ -169,11 +183,13 @@ def _catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
     return {"songs": dimensions.songs(records), "artists": dimensions.artists(records)}
 
 
-def _log_tables(play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
+def _log_tables(
+    play_rows: DataFrame, months: list[FolderSize], songs: DataFrame, artists: DataFrame
+) -> dict[str, DataFrame]:
     return {
         "users": dimensions.users(play_rows),
         "time": dimensions.time(play_rows),
-        "songplays": facts.independent_facts(play_rows, songs, artists, by_month=True),
+        "songplays": facts.independent_facts(play_rows, songs, artists, by_month=True, months=months),
     }
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import ColumnOrName, sort_order
@@ -22,6 +23,12 @@ TASK_ROWS = (100_000, 750_000)
 _KEY_BUCKETS = 64
 
 
+class FolderSize(NamedTuple):
+    folder_hash: int
+    rows: int
+    fullest_bucket: int
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], places: int, name: str = "place"
 ) -> DataFrame:
@@ -49,24 +56,37 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
     return top_per_group(rows, key, order, 1, "_place").drop("_place")
 
 
+def folder_sizes(
+    rows: DataFrame, key: Sequence[str], folder: Sequence[str], also_read: Sequence[str] = ()
+) -> list[FolderSize]:
+    """Count the rows of each folder and of its fullest bucket of keys.
+
+    The same pass reads every value of the columns ``also_read``, so that damage to them fails here.
+    """
+    values = sum(map(F.count, also_read), F.lit(0)).alias("values")
+    by_bucket = rows.groupBy(_folder_hash(folder), F.pmod(F.xxhash64(*key), _KEY_BUCKETS))
+    buckets = by_bucket.agg(F.count("*").alias("count"), values)
+    sizes = buckets.groupBy("_folder").agg(F.sum("count"), F.max("count"), F.sum("values")).collect()
+    return [FolderSize(name, size, fullest) for name, size, fullest, _ in sizes]
+
+
 def keep_first_by_folder(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[ColumnOrName],
     folder: Sequence[str],
-    estimate: DataFrame,
+    estimate: DataFrame | Sequence[FolderSize],
     task_rows: tuple[int, int] = TASK_ROWS,
 ) -> DataFrame:
     """``keep_first``, whose one shuffle also brings each folder's rows together for a partitioned write.
 
     The key must determine the ``folder`` columns. A folder is split by key among as many tasks as
     its size calls for. Sizes are counted at once in ``estimate``, a frame with the key and folder
-    columns that is cheaper to compute than ``rows``; it decides the balance but never the result.
+    columns that is cheaper to compute than ``rows``, unless its ``folder_sizes`` are given in its
+    place. They decide the balance but never the result.
     If a key repeats often enough to fill a task, repeats are dropped in a shuffle of their own first.
     """
-    folder_hash = F.xxhash64(*folder).alias("_folder")
-    buckets = estimate.groupBy(folder_hash, F.pmod(F.xxhash64(*key), _KEY_BUCKETS)).count()
-    sizes = buckets.groupBy("_folder").agg(F.sum("count"), F.max("count")).collect()
+    sizes = folder_sizes(estimate, key, folder) if isinstance(estimate, DataFrame) else estimate
     least, most = task_rows
     share = min(max(sum(size for _, size, _ in sizes) / shuffle_tasks(rows), least), most)
     if not sizes or any(fullest - size / _KEY_BUCKETS > share for _, size, fullest in sizes):
@@ -76,7 +96,11 @@ def keep_first_by_folder(
     *starts, tasks = accumulate(widths.values(), initial=0)
     spans = zip(widths, starts, widths.values(), strict=True)
     shares = literal_frame(rows.sparkSession, spans, "_folder bigint, _start int, _width int")
-    placed = rows.select("*", folder_hash).join(F.broadcast(shares), "_folder", "left")
+    placed = rows.select("*", _folder_hash(folder)).join(F.broadcast(shares), "_folder", "left")
     task = F.coalesce(F.col("_start") + F.pmod(F.xxhash64(*key), "_width"), F.pmod(F.xxhash64(*key), tasks))
     dealt = placed.select(*rows.columns, task.cast("int").alias("_task")).repartitionById(tasks, "_task")
     return keep_first(dealt, [*key, "_task"], order).drop("_task")
+
+
+def _folder_hash(folder: Sequence[str]) -> Column:
+    return F.xxhash64(*folder).alias("_folder")

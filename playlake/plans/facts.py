@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,21 +12,35 @@ from playlake import schemas
 from playlake.functions import epoch
 from playlake.operators.joins import lookup
 from playlake.operators.numbering import number_rows
-from playlake.operators.ranking import keep_first, keep_first_by_folder
+from playlake.operators.ranking import FolderSize, folder_sizes, keep_first, keep_first_by_folder
 from playlake.plans.matching import catalog_tracks, track_records
-from playlake.plans.plays import FACT_KEY, TRACK, fact_key, listener_plays, play_details, with_year_and_month
+from playlake.plans.plays import FACT_KEY, TRACK, fact_key, listener_plays, play_details, plays, with_year_and_month
 
 # Of several matching plays with one key, the first in this order becomes the fact.
 FACT_ORDER = ("level", "song_id", "artist_id", "location", "user_agent")
 
 
-def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame, by_month: bool = False) -> DataFrame:
+def month_sizes(log: DataFrame, also_read: Sequence[str] = ()) -> list[FolderSize]:
+    """The ``folder_sizes`` of all plays, matched or not. Plays without a date are one month."""
+    others = {f"_read_{position}": name for position, name in enumerate(also_read)}
+    keys = plays(log).select(*fact_key(), *(F.col(name).alias(alias) for alias, name in others.items()))
+    return folder_sizes(with_year_and_month(keys), FACT_KEY, ("year", "month"), list(others))
+
+
+def independent_facts(
+    log: DataFrame,
+    songs: DataFrame,
+    artists: DataFrame,
+    by_month: bool = False,
+    months: Sequence[FolderSize] | None = None,
+) -> DataFrame:
     """Facts for plays whose title is in ``songs`` and whose artist name is in ``artists``.
 
     The two are looked up separately, so a fact can pair one artist's song with another artist.
     That is done once per distinct track, so the plays pass through one join however large the catalogue.
 
     With ``by_month``, each month's facts come out together, ready to be written without another shuffle.
+    Giving the log's ``month_sizes`` as ``months`` then saves a scan of it.
     """
     titles = songs.groupBy(F.col("title").alias("song")).agg(F.min("song_id").alias("song_id"))
     names = artists.groupBy(F.col("name").alias("artist")).agg(F.min("artist_id").alias("artist_id"))
@@ -34,7 +50,8 @@ def independent_facts(log: DataFrame, songs: DataFrame, artists: DataFrame, by_m
     if not by_month:
         return _one_per_key(matches)
     dated = with_year_and_month(matches.drop(*TRACK))
-    return keep_first_by_folder(dated, FACT_KEY, FACT_ORDER, ("year", "month"), with_year_and_month(details))
+    estimate = with_year_and_month(details) if months is None else months
+    return keep_first_by_folder(dated, FACT_KEY, FACT_ORDER, ("year", "month"), estimate)
 
 
 def paired_facts(log: DataFrame, catalog: DataFrame) -> DataFrame:

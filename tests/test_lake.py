@@ -389,6 +389,31 @@ def test_a_refresh_neither_copies_stored_inputs_nor_shuffles_its_facts_again(spa
     assert lake.table("songplays") not in arranged
 
 
+def test_one_pass_checks_counts_and_sizes_the_plays(spark, lake, catalog, log):
+    Refresh(lake).load_all(catalog, log)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(pieces):
+        for piece in pieces:
+            scanned.add(len(piece))
+            yield piece
+
+    Refresh(lake, RefreshOptions(stored_inputs=True)).load_all(catalog, log.mapInArrow(counting, log.schema))
+    # The other four are for users, time, the distinct tracks and the facts.
+    assert scanned.value == 5 * log.count()
+
+
+def test_repeated_plays_and_those_without_a_date_or_key_are_counted(spark, lake, catalog, log):
+    Refresh(lake).load_all(catalog, log)
+    nobody, options = play(None, userid=None, sessionid=None), RefreshOptions(allow_empty=True, stored_inputs=True)
+    undated = play() | {"ts": 10**18}
+    odd = log_of(spark, [play(T0), play(T0), nobody, nobody, undated, play(T0, song=None), play(page=None)])
+    counts = Refresh(lake, options).load_all(catalog, odd.withColumn("user_id", F.lit("extra")))
+    assert [counts[item] for item in ("plays", "users", "time", "songplays")] == [6, 2, 2, 3]
+    counts = Refresh(lake, options).load_all(catalog, odd.limit(0))
+    assert (counts["plays"], counts["songplays"], lake.read(spark, "songplays").count()) == (0, 0, 0)
+
+
 def test_an_unreadable_column_of_a_stored_input_leaves_the_lake_as_it_was(spark, lake, catalog, log):
     Refresh(lake).load_all(catalog, log)
     before = set(Path(lake.root).rglob("*"))
